@@ -119,4 +119,6 @@ class Lookup:
         """`rows` joined with this table as the right side."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), on, how)
-        return skew_join(rows, self.rows, on, how)
+        # Salting reads its input twice, which would double the work of each join before it.
+        stored = stage(rows)
+        return skew_join(stored.rows, self.rows, on, how, stored.n_rows)

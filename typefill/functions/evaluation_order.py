@@ -1,0 +1,13 @@
+"""Control over how often Catalyst evaluates an expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(expensive: Column) -> Column:
+    """The same value, for a `select` of its own, computed just once per row.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it. It
+    cannot do so with the output of a generator, and this one yields exactly one row.
+    """
+    return F.explode(F.array(expensive))

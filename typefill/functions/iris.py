@@ -25,6 +25,15 @@ def key(iri: Column | str) -> Column:
     return F.md5(iri)
 
 
+def term_key(*parts: Column | str) -> Column:
+    """A 64-bit stand-in for a predicate end or a type inside a computation.
+
+    Among a million terms, the odds that any two share it are three in a hundred million. There
+    are too many resources for that to hold, so it is never used for them.
+    """
+    return F.xxhash64(*parts)
+
+
 def has_escape(iri: Column) -> Column:
     return iri.rlike(_ESCAPE)
 
@@ -41,9 +50,8 @@ def unescape(iri: Column) -> Column:
     quote and every backslash that starts no such escape has been protected.
     """
     protected = F.regexp_replace(iri, f'"|{_LITERAL_BACKSLASH}', r"\\$0")
-    document = F.concat(F.lit('["'), protected, F.lit('"]'))
-    decoded = F.from_json(document, "array<string>", {"allowUnquotedControlChars": "true"})
-    return F.when(iri.contains("\\u"), F.get(decoded, 0)).otherwise(iri)
+    decoded = F.get_json_object(F.concat(F.lit('["'), protected, F.lit('"]')), "$[0]")
+    return F.when(iri.contains("\\u"), decoded).otherwise(iri)
 
 
 def escape(iri: Column) -> Column:

@@ -70,7 +70,7 @@ def loss_derivatives(resources: pd.DataFrame, votes: pd.DataFrame) -> pd.DataFra
             + squared @ (spread * np.square(score)) * seen
         ).sum(axis=1)
     ends = votes.drop_duplicates("axis")[["lang", "axis"]]
-    return ends.assign(loss=loss, slope=slope, curvature=curvature)
+    return ends.assign(loss=loss, slope=2 * slope, curvature=2 * curvature)
 
 
 def nearest_in_blocks(

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typefill.execution.joins import Lookup
 from typefill.execution.scratch import Scratch, materialize
+from typefill.functions.iris import term_key
 from typefill.learning import kernels
 from typefill.operators.profiles import typed
 from typefill.operators.statistics import Model
@@ -22,12 +23,15 @@ _MAX_LOG_STEP = 2.0
 
 
 def _sharded(resources: DataFrame, shards: Lookup) -> DataFrame:
+    def end_key(end: Column) -> Column:
+        return term_key("lang", end["predicate"], end["outin"])
+
     return shards.join(resources, EDITION).select(
         "lang",
         F.pmod(F.xxhash64("resource"), "n_shards").alias("shard"),
-        F.transform("ends", lambda end: F.xxhash64(end["predicate"], end["outin"])).alias("axes"),
+        F.transform("ends", end_key).alias("axes"),
         F.col("ends.tf").alias("tfs"),
-        F.transform("types.type", lambda type_: F.xxhash64(type_)).alias("labels"),
+        F.transform("types", lambda assertion: term_key(assertion["type"])).alias("labels"),
     )
 
 
@@ -56,7 +60,7 @@ def learn_weights(
     known = typed(profiles)
     n_shards = F.ceil(F.count("*") / resources_per_shard).alias("n_shards")
     shards = Lookup.measure(known.groupBy("lang").agg(n_shards))
-    votes = model.votes.rows.withColumns({"axis": F.xxhash64(*END), "label": F.xxhash64("type")})
+    votes = model.votes.rows.withColumnsRenamed({"end_key": "axis", "type_key": "label"})
     percentages = votes.select("lang", "axis", "label", "percentage")
     weights = votes.groupBy("lang", "axis", *END).agg(F.max("weight").alias("weight"))
 

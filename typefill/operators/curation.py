@@ -67,10 +67,8 @@ def unsupported_assertions(
     profiles: DataFrame, model: Model, floor: float = SCORE_FLOOR
 ) -> DataFrame:
     """Asserted types that score below the floor, with the resource's `degree`."""
-    asserted = typed(profiles).select(
-        *RESOURCE, "degree", "ends", F.col("types.type").alias("candidates")
-    )
-    scores = scoring.score_evidence(scoring.candidate_evidence(asserted, model), [*PAIR, "degree"])
+    evidence = scoring.candidate_evidence(scoring.nominate_asserted(typed(profiles)), model)
+    scores = scoring.score_evidence(evidence, "degree")
     return scores.where(F.col("score") < floor).select(*PAIR, "score", "degree")
 
 

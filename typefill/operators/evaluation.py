@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typefill.execution.scratch import materialize
 from typefill.functions import buckets
 from typefill.operators.profiles import assertions_of, frequencies_of, typed
 from typefill.operators.scoring import score
-from typefill.operators.statistics import COUNT_KEY, Counts, Model
+from typefill.operators.statistics import Counts, Model
 from typefill.vocabulary import ACCEPT_THRESHOLD, PAIR, RESOURCE, SCORE_FLOOR
 
 THRESHOLD_PERCENTS = list(range(5, 100, 5))
@@ -46,14 +45,8 @@ def cross_validated_pairs(profiles: DataFrame, min_score: float = ACCEPT_THRESHO
     by = ["lang", "fold"]
     folded = profiles.withColumn("fold", buckets.fold_of(F.col("resource")))
     other_folds = F.array_remove(F.lit(list(range(buckets.N_FOLDS))), F.col("fold"))
-    training_counts = materialize(
-        Counts.of(folded, by)
-        .stacked()
-        .withColumn("fold", F.explode(other_folds))
-        .groupBy(*by, *COUNT_KEY)
-        .agg(F.sum("n").alias("n"))
-    )
-    models = Model.from_counts(Counts.unstacked(training_counts, by))
+    lent = Counts.of(folded, by).rows.withColumn("fold", F.explode(other_folds))
+    models = Model.from_counts(Counts.summed(lent, by))
     tested = typed(folded)
     return with_truth(score(frequencies_of(tested, "fold"), models, min_score), tested)
 

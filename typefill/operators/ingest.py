@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typefill.functions import csv_records, iris, ntriples
+from typefill.functions.evaluation_order import once
 from typefill.vocabulary import PROPERTIES, RDF_TYPE, STATEMENT, TYPES
 
 TERMS = ("subject", "predicate", "object")
@@ -35,7 +36,12 @@ def extract_types(lines: DataFrame, type_predicate: str | None = RDF_TYPE) -> Da
 
 def unescape_iris(rows: DataFrame, columns: Sequence[str] = TERMS) -> DataFrame:
     """Decode the escapes in the columns, so that both spellings of an IRI join."""
-    return rows.withColumns({column: iris.unescape(F.col(column)) for column in columns})
+    decoded = F.struct(*[iris.unescape(F.col(column)).alias(column) for column in columns])
+    return (
+        rows.withColumn("decoded", once(decoded))
+        .withColumns({column: F.col("decoded")[column] for column in columns})
+        .drop("decoded")
+    )
 
 
 def mark_namespace(edges: DataFrame, editions: DataFrame) -> DataFrame:
@@ -67,9 +73,7 @@ def namespace_statements(
 
 
 def _split_records(lines: DataFrame) -> DataFrame:
-    # A generator keeps Catalyst from repeating the split in every filter on the fields.
-    fields = F.explode(F.array(csv_records.leading_fields(F.col("value"))))
-    return lines.withColumn("fields", fields)
+    return lines.withColumn("fields", once(csv_records.leading_fields(F.col("value"))))
 
 
 def _is_loadable() -> Column:

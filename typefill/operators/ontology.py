@@ -124,11 +124,10 @@ def induced_declarations(
         .otherwise("differs")
     )
     return (
-        counts.distributions()
+        counts.distributions_with_priors()
         .where(F.col("percentage") >= min_percentage)
-        .join(counts.types, [*EDITION, "type"])
         .groupBy(*EDITION, *END)
-        .agg(F.min(F.struct("n", "type", "percentage")).alias("rarest"))
+        .agg(F.min(F.struct("type_count", "type", "percentage")).alias("rarest"))
         .join(declared, END, "left")
         .select(*EDITION, *END, "rarest.type", "rarest.percentage", status.alias("status"))
     )

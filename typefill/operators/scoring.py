@@ -12,11 +12,10 @@ score at one of the resource's ends is a candidate, and only candidates collect
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from typefill.functions.iris import term_key
 from typefill.operators.profiles import frequencies_of, untyped
 from typefill.operators.statistics import Model
 from typefill.vocabulary import ACCEPT_THRESHOLD, END, PAIR, RESOURCE, SCORE_DIGITS, SCORE_FLOOR
@@ -39,7 +38,7 @@ def rounded_ratio(votes: Column, weights: Column) -> Column:
 
 def all_evidence(frequencies: DataFrame, model: Model) -> DataFrame:
     """Every vote, however small: each frequency with `type`, `percentage` and `weight`."""
-    return model.votes.join(frequencies, [*model.by, *END])
+    return model.votes.join(frequencies, [*model.by, *END]).drop("end_key", "type_key")
 
 
 def nominate(frequencies: DataFrame, model: Model, min_score: float) -> DataFrame:
@@ -48,56 +47,77 @@ def nominate(frequencies: DataFrame, model: Model, min_score: float) -> DataFram
     The result is partitioned by resource, so with a broadcast model the votes that follow are
     made and summed inside one task and never shuffled.
     """
-    end_key = [*model.by, *END]
     is_strong = F.col("percentage") >= min_score - _ROUNDING_SLACK
     nominations = model.votes.reduced(
-        lambda votes: votes.groupBy(end_key).agg(
+        lambda votes: votes.groupBy("end_key").agg(
             F.max("weight").alias("weight"),
-            F.collect_list(F.when(is_strong, F.col("type"))).alias("nominees"),
+            F.collect_list(F.when(is_strong, F.col("type_key"))).alias("nominees"),
         )
     )
     return (
-        nominations.join(frequencies, end_key)
+        nominations.join(frequencies.withColumn("end_key", term_key(*model.by, *END)), ["end_key"])
         .groupBy(*model.by, "resource")
         .agg(
-            F.collect_list(F.struct(*END, "tf")).alias("ends"),
+            F.collect_list(F.struct("end_key", "tf")).alias("ends"),
             F.sum(vote_weight()).alias("total_weight"),
             F.array_distinct(F.flatten(F.collect_list("nominees"))).alias("candidates"),
         )
     )
 
 
+def nominate_asserted(profiles: DataFrame) -> DataFrame:
+    """Profiles in the shape that `nominate` gives, with their asserted types as candidates."""
+
+    def keyed(end: Column) -> Column:
+        key = term_key("lang", end["predicate"], end["outin"])
+        return F.struct(key.alias("end_key"), end["tf"].alias("tf"))
+
+    candidates = F.transform("types", lambda assertion: term_key(assertion["type"]))
+    ends = F.transform("ends", keyed)
+    return profiles.select(*RESOURCE, "degree", ends.alias("ends"), candidates.alias("candidates"))
+
+
 def candidate_evidence(resources: DataFrame, model: Model) -> DataFrame:
     """The votes that each resource's `ends` cast for its `candidates`; other columns are kept."""
     ballots = (
-        resources.withColumn("type", F.explode("candidates"))
+        resources.withColumn("type_key", F.explode("candidates"))
         .select("*", F.inline("ends"))
         .drop("candidates", "ends")
     )
-    return model.votes.join(ballots, [*model.by, *END, "type"])
+    votes = model.votes.reduced(lambda table: table.drop(*model.by))
+    return votes.join(ballots, ["end_key", "type_key"])
 
 
-def score_evidence(evidence: DataFrame, pair: Sequence[str] = PAIR) -> DataFrame:
-    """`(*pair, score)` from votes; the score is null if they weigh nothing."""
-    score_of_pair = rounded_ratio(F.sum(vote()), F.sum(vote_weight()))
-    return evidence.groupBy(*pair).agg(score_of_pair.alias("score"))
+def _score(frequencies: DataFrame, model: Model, min_score: float, total: Column) -> DataFrame:
+    names = model.votes.reduced(lambda votes: votes.select("type_key", "type").distinct())
+    means = (
+        candidate_evidence(nominate(frequencies, model, min_score), model)
+        .groupBy(*model.by, "resource", "type_key")
+        .agg(F.try_divide(F.sum(vote()), total).alias("mean"))
+        .where(F.col("mean") >= min_score - _ROUNDING_SLACK)
+    )
+    scores = names.join(means, ["type_key"]).select(
+        *model.by, "resource", "type", F.round("mean", SCORE_DIGITS).alias("score")
+    )
+    return accept(scores, min_score)
 
 
 def score(frequencies: DataFrame, model: Model, min_score: float = SCORE_FLOOR) -> DataFrame:
     """`(lang, resource, type, score)` for all pairs that score at least `min_score`."""
-    evidence = candidate_evidence(nominate(frequencies, model, min_score), model)
-    return accept(score_evidence(evidence, [*model.by, "resource", "type"]), min_score)
+    return _score(frequencies, model, min_score, F.sum(vote_weight()))
 
 
 def score_fully_normalized(
     frequencies: DataFrame, model: Model, min_score: float = SCORE_FLOOR
 ) -> DataFrame:
     """The stricter vote, in which an end that never had a type counts against it."""
-    evidence = candidate_evidence(nominate(frequencies, model, min_score), model)
-    scores = evidence.groupBy(*model.by, "resource", "type").agg(
-        rounded_ratio(F.sum(vote()), F.max("total_weight")).alias("score")
-    )
-    return accept(scores, min_score)
+    return _score(frequencies, model, min_score, F.max("total_weight"))
+
+
+def score_evidence(evidence: DataFrame, *keep: str) -> DataFrame:
+    """The score of every pair in a table of votes; null if its votes weigh nothing."""
+    score_of_pair = rounded_ratio(F.sum(vote()), F.sum(vote_weight()))
+    return evidence.groupBy(*PAIR, *keep).agg(score_of_pair.alias("score"))
 
 
 def accept(scores: DataFrame, threshold: float = ACCEPT_THRESHOLD) -> DataFrame:

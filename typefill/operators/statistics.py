@@ -13,35 +13,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from typefill.execution.joins import Lookup
+from typefill.functions.iris import term_key
 from typefill.operators.rows import complete_assertions
 from typefill.vocabulary import EDITION, END
 
-# Beside the edition, the key of stacked counts. A null stands for "any".
-COUNT_KEY = [*END, "type"]
-
 
 def type_counts(assertions: DataFrame) -> DataFrame:
-    """`(lang, type, n)`: assertions per type, also repeated ones and those of unlinked resources."""
+    """`(lang, type, n)`: assertions per type, with repeats and those of unlinked resources."""
     return complete_assertions(assertions).groupBy("lang", "type").agg(F.count("*").alias("n"))
 
 
-def resource_counts(resources: DataFrame, by: Sequence[str] = EDITION) -> DataFrame:
-    """`(*by, n)` from one row per linked resource."""
-    return resources.groupBy(*by).agg(F.count("*").alias("n"))
+def type_priors(counted_types: DataFrame, resources: DataFrame) -> DataFrame:
+    """The priors without the rest of a fit, from `type_counts` and one row per linked resource."""
+    sizes = resources.groupBy("lang").agg(F.count("*").alias("n"))
+    return _priors(counted_types.unionByName(sizes, allowMissingColumns=True), EDITION)
+
 
+def _with_share(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each type's count with its `share` of the count for any type in the same group."""
+    is_total = F.col("type").isNull()
+    total = F.max(F.when(is_total, F.col("n"))).over(Window.partitionBy(*group))
+    return counts.withColumn("share", F.col("n") / total).where(~is_total)
 
-def type_priors(types: DataFrame, resources: DataFrame, by: Sequence[str] = EDITION) -> DataFrame:
-    """`(*by, type, type_count, probability)`; the probability is null without linked resources."""
-    return (
-        types.withColumnRenamed("n", "type_count")
-        .join(resources, list(by), "left")
-        .select(*by, "type", "type_count", (F.col("type_count") / F.col("n")).alias("probability"))
+
+def _priors(margin: DataFrame, by: Sequence[str]) -> DataFrame:
+    return _with_share(margin, by).select(
+        *by, "type", F.col("n").alias("type_count"), F.col("share").alias("probability")
     )
 
 
@@ -52,78 +54,74 @@ def _summed_deviation() -> Column:
 
 @dataclass(frozen=True)
 class Counts:
-    """The four counts from which a model follows, each in a column `n`.
+    """The table of predicate ends against types, with its margins, from which a model follows.
+
+    `rows` is `(*by, predicate, outin, type, n)`, where a null stands for "any":
 
-    All are sums over resources. The counts of a graph are therefore the sum of the counts of its
-    parts, which is what incremental updates and cross-validation build on.
+        end   type  n
+        k     t     pairs of a link at k and an assertion of t
+        k     null  links at k
+        null  t     assertions of t
+        null  null  linked resources
+
+    Every count is a sum over resources. The counts of a graph are therefore the sum of the counts
+    of its parts, which is what incremental updates and cross-validation build on.
     """
 
-    resources: DataFrame  # linked resources
-    types: DataFrame  # assertions, per type
-    ends: DataFrame  # links, per predicate end
-    matches: DataFrame  # pairs of link and assertion, per predicate end and type
+    rows: DataFrame
     by: Sequence[str] = ("lang",)  # the columns that tell independent models apart
 
     @classmethod
     def of(cls, profiles: DataFrame, by: Sequence[str] = EDITION) -> Counts:
-        assertions = profiles.select(*by, F.inline("types"))
-        ends = profiles.select(*by, F.inline("ends"))
-        matches = (
-            profiles.where("is_typed")
-            .select(*by, "types", F.inline("ends"))
-            .select(*by, *END, "tf", F.inline("types"))
-        )
-        return cls(
-            resources=resource_counts(profiles.where(F.col("degree") > 0), by),
-            types=assertions.groupBy(*by, "type").agg(F.sum("copies").alias("n")),
-            ends=ends.groupBy(*by, *END).agg(F.sum("tf").alias("n")),
-            matches=matches.groupBy(*by, *END, "type").agg(
-                F.sum(F.col("tf") * F.col("copies")).alias("n")
-            ),
-            by=by,
+        """Count in one pass, by giving every profile one "any" end and one "any" type."""
+        any_end = F.expr("named_struct('predicate', string(null), 'outin', int(null), 'tf', 1L)")
+        any_type = F.expr("named_struct('type', string(null), 'copies', 1L)")
+        cells = (
+            profiles.withColumn("types", F.array_append("types", any_type))
+            .select(*by, "degree", "types", F.inline(F.array_append("ends", any_end)))
+            .select(*by, "degree", *END, "tf", F.inline("types"))
+            .where(F.col("type").isNotNull() | (F.col("degree") > 0))
         )
-
-    def stacked(self) -> DataFrame:
-        """All counts in one table, `(*by, predicate, outin, type, n)`."""
-        union = partial(DataFrame.unionByName, allowMissingColumns=True)
-        return reduce(union, [self.matches, self.ends, self.types, self.resources])
+        return cls.summed(cells.withColumn("n", F.col("tf") * F.col("copies")), by)
 
     @classmethod
-    def unstacked(cls, stacked: DataFrame, by: Sequence[str] = EDITION) -> Counts:
-        has_end, has_type = F.col("predicate").isNotNull(), F.col("type").isNotNull()
-        return cls(
-            resources=stacked.where(~has_end & ~has_type).select(*by, "n"),
-            types=stacked.where(~has_end & has_type).select(*by, "type", "n"),
-            ends=stacked.where(has_end & ~has_type).select(*by, *END, "n"),
-            matches=stacked.where(has_end & has_type).select(*by, *END, "type", "n"),
-            by=by,
-        )
+    def summed(cls, rows: DataFrame, by: Sequence[str] = EDITION) -> Counts:
+        """Add up partial counts, which may be negative; cells that come to zero disappear."""
+        sums = rows.groupBy(*by, *END, "type").agg(F.sum("n").alias("n"))
+        return cls(sums.where(F.col("n") != 0), by)
 
     def priors(self) -> DataFrame:
-        return type_priors(self.types, self.resources, self.by)
+        """`(*by, type, type_count, probability)`; without linked resources the latter is null."""
+        return _priors(self.rows.where(F.col("predicate").isNull()), self.by)
 
     def distributions(self) -> DataFrame:
         """`(*by, predicate, outin, type, n_matches, percentage)` for the types seen at an end."""
-        percentage = (F.col("n_matches") / F.col("n")).alias("percentage")
+        shares = _with_share(self.rows.where(F.col("predicate").isNotNull()), [*self.by, *END])
+        return shares.withColumnsRenamed({"n": "n_matches", "share": "percentage"})
+
+    def distributions_with_priors(self) -> DataFrame:
+        """The distributions with the `type_count` and `probability` of the type on each row."""
+        is_margin, same_type = F.col("predicate").isNull(), Window.partitionBy("type", *self.by)
+
+        def at_margin(column: str) -> Column:
+            return F.max(F.when(is_margin, F.col(column))).over(same_type)
+
         return (
-            self.matches.withColumnRenamed("n", "n_matches")
-            .join(self.ends, [*self.by, *END])
-            .select(*self.by, *END, "type", "n_matches", percentage)
+            _with_share(self.rows, [*self.by, *END])
+            .withColumns({"type_count": at_margin("n"), "probability": at_margin("share")})
+            .where(~is_margin)
+            .withColumnsRenamed({"n": "n_matches", "share": "percentage"})
         )
 
     def weights(self) -> DataFrame:
         """`(*by, predicate, outin, weight)` for the ends at which a typed resource stands."""
-        return self._with_priors().groupBy(*self.by, *END).agg(_summed_deviation().alias("weight"))
+        ends = self.distributions_with_priors().groupBy(*self.by, *END)
+        return ends.agg(_summed_deviation().alias("weight"))
 
     def weighted_distributions(self) -> DataFrame:
-        """The distributions with the type's `probability` and the end's `weight` on each row."""
+        """The distributions with the type's prior and the end's `weight` on each row."""
         weight = _summed_deviation().over(Window.partitionBy(*self.by, *END))
-        return self._with_priors().withColumn("weight", weight)
-
-    def _with_priors(self) -> DataFrame:
-        distributions = self.distributions()
-        joined = distributions.join(self.priors(), [*self.by, "type"])
-        return joined.select(*distributions.columns, "probability")
+        return self.distributions_with_priors().withColumn("weight", weight)
 
 
 @dataclass(frozen=True)
@@ -131,7 +129,8 @@ class Model:
     """The votes that a link can cast: `(*by, predicate, outin, type, percentage, weight)`.
 
     Their number depends on the vocabulary and not on the size of the graph. It is measured all
-    the same, and a model too large to broadcast is joined with salting.
+    the same, and a model too large to broadcast is joined with salting. `end_key` and `type_key`
+    let the many rows of a vote be joined and summed on numbers instead of IRIs.
     """
 
     votes: Lookup
@@ -151,4 +150,7 @@ class Model:
 
     @classmethod
     def from_votes(cls, votes: DataFrame, by: Sequence[str] = EDITION) -> Model:
-        return cls(Lookup.measure(votes.select(*by, *END, "type", "percentage", "weight")), by)
+        keyed = votes.select(*by, *END, "type", "percentage", "weight").withColumns(
+            {"end_key": term_key(*by, *END), "type_key": term_key("type")}
+        )
+        return cls(Lookup.measure(keyed), by)

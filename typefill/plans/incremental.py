@@ -25,8 +25,8 @@ from typefill.operators.profiles import (
     resource_profiles,
 )
 from typefill.operators.rows import split_statements
-from typefill.operators.statistics import COUNT_KEY, Counts
-from typefill.sources.batch_table import SEED, BatchTable, latest, summed
+from typefill.operators.statistics import Counts
+from typefill.sources.batch_table import SEED, BatchTable, latest
 from typefill.sources.tables import SCHEMAS
 from typefill.vocabulary import EDITION, END, PAIR, RDF_TYPE, RESOURCE, STATEMENT
 
@@ -118,20 +118,20 @@ class RunningStatistics:
 
     def seed(self, edges: DataFrame, assertions: DataFrame) -> None:
         """Start from a loaded release, unless that has been done."""
-        self._publish(SEED, Counts.of(self._profiles.seed(edges, assertions)).stacked())
+        self._publish(SEED, Counts.of(self._profiles.seed(edges, assertions)))
 
     def update(self, batch_id: int, differences: DataFrame, scratch: Scratch) -> None:
         """Take out what the touched resources had contributed and put in what they do now."""
         old, new = self._profiles.update(batch_id, differences, scratch)
         signed = new.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1)))
-        changed = Counts.of(signed, [*EDITION, "sign"]).stacked()
+        changed = Counts.of(signed, [*EDITION, "sign"]).rows
         change = changed.withColumn("n", F.col("n") * F.col("sign")).drop("sign")
-        add_up = summed([*EDITION, *COUNT_KEY], ["n"])
-        self._publish(batch_id, add_up(self._counts.read(before=batch_id).unionByName(change)))
+        earlier = self._counts.read(before=batch_id)
+        self._publish(batch_id, Counts.summed(earlier.unionByName(change)))
 
-    def _publish(self, batch_id: int, stacked_counts: DataFrame) -> None:
-        counts = Counts.unstacked(self._counts.replace(batch_id, stacked_counts))
-        self.model.replace(batch_id, counts.weighted_distributions())
+    def _publish(self, batch_id: int, counts: Counts) -> None:
+        stored = Counts(self._counts.replace(batch_id, counts.rows))
+        self.model.replace(batch_id, stored.weighted_distributions())
 
 
 def apply_change_feed(

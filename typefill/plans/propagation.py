@@ -11,22 +11,18 @@ from typefill.execution import filesystem
 from typefill.execution.scratch import Scratch
 from typefill.operators.profiles import frequencies_of, resource_profiles, untyped
 from typefill.operators.scoring import score
-from typefill.operators.statistics import COUNT_KEY, Counts, Model
-from typefill.vocabulary import ACCEPT_THRESHOLD, EDITION, RESOURCE
+from typefill.operators.statistics import Counts, Model
+from typefill.vocabulary import ACCEPT_THRESHOLD, RESOURCE
 
 _PAIRS = "lang string, resource string, type string, score double"
 
 
-def _with_accepted(stacked_counts: DataFrame, resources: DataFrame, pairs: DataFrame) -> DataFrame:
+def _with_accepted(counts: Counts, resources: DataFrame, pairs: DataFrame) -> Counts:
     """The counts after untyped resources have gained these pairs; links are not counted again."""
     gained = F.collect_list(F.struct("type", F.lit(1).cast("long").alias("copies")))
-    types = pairs.groupBy(RESOURCE).agg(gained.alias("types"), F.lit(True).alias("is_typed"))
-    added = Counts.of(resources.drop("types", "is_typed").join(types, RESOURCE)).stacked()
-    return (
-        stacked_counts.unionByName(added.where(F.col("type").isNotNull()))
-        .groupBy(*EDITION, *COUNT_KEY)
-        .agg(F.sum("n").alias("n"))
-    )
+    types = pairs.groupBy(RESOURCE).agg(gained.alias("types"))
+    added = Counts.of(resources.drop("types").join(types, RESOURCE)).rows
+    return Counts.summed(counts.rows.unionByName(added.where(F.col("type").isNotNull())))
 
 
 def propagate_types(
@@ -50,16 +46,15 @@ def propagate_types(
     with Scratch(spark) as scratch:
         profiles = scratch.stage(resource_profiles(edges, assertions), digest=F.bit_xor(content))
         run = f"{output}/input={profiles.measures['digest'] or 0}/threshold={threshold}"
-        counts = scratch.keep(Counts.of(profiles.rows).stacked())
+        counts = Counts(scratch.keep(Counts.of(profiles.rows).rows))
         remaining = untyped(profiles.rows)
         for number in range(1, max_passes + 1):
             if passes:
-                counts = scratch.keep(_with_accepted(counts, remaining, passes[-1]))
+                counts = Counts(scratch.keep(_with_accepted(counts, remaining, passes[-1]).rows))
                 remaining = scratch.keep(remaining.join(passes[-1], RESOURCE, "left_anti"))
             folder = f"{run}/round_no={number}"
             if not filesystem.is_committed(spark, folder):
-                model = Model.from_counts(Counts.unstacked(counts))
-                accepted = score(frequencies_of(remaining), model, threshold)
+                accepted = score(frequencies_of(remaining), Model.from_counts(counts), threshold)
                 accepted.write.mode("overwrite").parquet(folder)
             stored = spark.read.schema(_PAIRS).parquet(folder)
             passes.append(stored.withColumn("round_no", F.lit(number)))

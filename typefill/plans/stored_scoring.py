@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typefill.execution.scratch import materialize
+from typefill.execution.scratch import stage
 from typefill.operators import keys, scoring
 from typefill.operators.profiles import (
     build_profiles,
@@ -17,13 +17,7 @@ from typefill.operators.profiles import (
 )
 from typefill.operators.rows import complete_assertions
 from typefill.operators.statistics import Counts, Model
-from typefill.sources.editions import (
-    EditionMarks,
-    Langs,
-    languages_of,
-    only_editions,
-    store_editions,
-)
+from typefill.sources.editions import EditionMarks, Langs, only_editions, store_editions
 from typefill.sources.exports import publish_pairs
 from typefill.sources.statistics_store import Statistics, StatisticsStore
 from typefill.vocabulary import ACCEPT_THRESHOLD, RESOURCE, SCORE_FLOOR
@@ -42,8 +36,8 @@ def fit_statistics(
 ) -> None:
     """Fit the chosen editions and replace their statistics; without `langs`, the whole store."""
     profiles = build_profiles(only_editions(edges, langs), only_editions(assertions, langs))
-    stacked_counts = materialize(Counts.of(profiles).stacked())
-    counts = Counts.unstacked(stacked_counts)
+    counted = stage(Counts.of(profiles).rows, langs=F.collect_set("lang"))
+    counts = Counts(counted.rows)
     statistics = Statistics(
         key_dictionaries=keys.profile_dictionaries(profiles),
         type_priors=counts.priors(),
@@ -53,7 +47,7 @@ def fit_statistics(
         untyped_resources=keys.with_key(untyped(profiles), "resource"),
     )
     if langs is None:
-        langs = sorted({*languages_of(stacked_counts), *store.editions()})
+        langs = sorted({*counted.measures["langs"], *store.editions()})
     store.save(statistics, langs)
 
 

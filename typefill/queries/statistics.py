@@ -87,7 +87,7 @@ TYPE_COUNTS_SQL = f"WITH {GRAPH} SELECT lang, type, type_count FROM priors"
 def type_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each type's assertions and their ratio to the linked resources of the edition."""
     edges, assertions = read_graph(spark, data_dir)
-    resources = statistics.resource_counts(keys.resource_dictionary(edges))
+    resources = keys.resource_dictionary(edges)
     return statistics.type_priors(statistics.type_counts(assertions), resources)
 
 

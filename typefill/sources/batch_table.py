@@ -60,7 +60,7 @@ class BatchTable:
         batches_per_snapshot: int = 32,
     ):
         self._spark = spark
-        self._path = path
+        self.path = path
         self._schema = StructType.fromDDL(schema).add(_WRITTEN_BY, LongType())
         self._columns = self._schema.names[:-1]
         self._combine = combine
@@ -77,7 +77,7 @@ class BatchTable:
         """Take in a batch with one row per key, unless it is there already; return it as stored."""
         if not self._is_committed(_BATCH, batch_id):
             if batch_id < self.next_batch_id():
-                raise ValueError(f"{self._path} has moved past batch {batch_id}")
+                raise ValueError(f"{self.path} has moved past batch {batch_id}")
             self._write(_BATCH, batch_id, rows)
             if self._combine and len(self._live_parts()) > self._batches_per_snapshot:
                 self.replace(batch_id, self.read())
@@ -115,7 +115,7 @@ class BatchTable:
 
     def _parts(self) -> list[tuple[str, int]]:
         """All folders as kind and number, newest first and a snapshot before its batch."""
-        names = [name.partition("=") for name in filesystem.list_names(self._spark, self._path)]
+        names = [name.partition("=") for name in filesystem.list_names(self._spark, self.path)]
         parts = [(kind, int(number)) for kind, _, number in names if kind in (_BATCH, _SNAPSHOT)]
         return sorted(parts, key=lambda part: (part[1], part[0] == _SNAPSHOT), reverse=True)
 
@@ -129,7 +129,7 @@ class BatchTable:
         return live
 
     def _folder(self, kind: str, number: int) -> str:
-        return f"{self._path}/{kind}={number}"
+        return f"{self.path}/{kind}={number}"
 
     def _is_committed(self, kind: str, number: int) -> bool:
         return filesystem.is_committed(self._spark, self._folder(kind, number))
@@ -138,7 +138,7 @@ class BatchTable:
         stamped = rows.select(*self._columns, F.lit(number).cast("long").alias(_WRITTEN_BY))
         stamped.write.mode("overwrite").parquet(self._folder(kind, number))
         if not self._is_committed(kind, number):
-            raise RuntimeError(f"{self._path} needs an output committer that writes _SUCCESS")
+            raise RuntimeError(f"{self.path} needs an output committer that writes _SUCCESS")
 
     def _scan(self, parts: list[tuple[str, int]]) -> DataFrame:
         if not parts:

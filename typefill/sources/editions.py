@@ -46,7 +46,8 @@ def write_editions(
         return
 
     spark = rows.sparkSession
-    folders = [f"{path}/lang={checked(lang)}" for lang in langs]
+    present = set(filesystem.list_names(spark, path))
+    folders = [f"{path}/lang={lang}" for lang in langs if f"lang={lang}" in present]
     earlier = {folder: filesystem.list_names(spark, folder) for folder in folders}
     writer.option("partitionOverwriteMode", "dynamic").save(path)
 
@@ -63,6 +64,18 @@ def store_editions(rows: DataFrame, path: str, langs: Langs = None) -> DataFrame
     return only_editions(stored, langs).select(*rows.columns)
 
 
+def read_text_editions(spark: SparkSession, path: str, langs: Langs = None) -> DataFrame:
+    """The `(lang, value)` lines of text files that lie in one folder per edition."""
+    schema = "value string, lang string"
+    names = filesystem.list_names(spark, path)
+    # Without any edition folder, the text reader would not know `lang` as a partition column.
+    if filesystem.exists(spark, path) and all(name.startswith(("_", ".")) for name in names):
+        lines = spark.createDataFrame([], schema).limit(0)
+    else:
+        lines = spark.read.schema(schema).text(path)
+    return only_editions(lines, langs).select("lang", "value")
+
+
 class EditionMarks:
     """One small file per edition that names the version whose output is whole.
 

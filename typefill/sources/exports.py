@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typefill.functions import ntriples
-from typefill.sources.editions import Langs, only_editions, store_editions, write_editions
+from typefill.sources.editions import Langs, read_text_editions, store_editions, write_editions
 
 
 def _statement() -> Column:
@@ -30,5 +30,4 @@ def publish_pairs(pairs: DataFrame, output: str, langs: Langs = None) -> DataFra
 
 def read_ntriples(spark: SparkSession, path: str, langs: Langs = None) -> DataFrame:
     """The `(lang, line)` rows of an export by edition."""
-    lines = spark.read.schema("line string, lang string").text(path)
-    return only_editions(lines, langs).select("lang", "line")
+    return read_text_editions(spark, path, langs).withColumnRenamed("value", "line")

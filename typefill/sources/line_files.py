@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from typefill.execution.parallel import run_together
 from typefill.functions import csv_records, ntriples
-from typefill.sources.editions import Langs, checked, only_editions, write_editions
+from typefill.sources.editions import Langs, checked, read_text_editions, write_editions
 from typefill.vocabulary import PROPERTIES, TYPES
 
 LANG_PLACEHOLDER = "{lang}"
@@ -38,7 +38,7 @@ class ReleaseFiles:
 
 def _read_location(spark: SparkSession, location: str, langs: Langs) -> DataFrame:
     if LANG_PLACEHOLDER not in location:
-        return only_editions(spark.read.schema("value string, lang string").text(location), langs)
+        return read_text_editions(spark, location, langs)
     if not langs:
         raise ValueError(f"Name the languages to put into {location}")
     editions = [

@@ -1,6 +1,7 @@
 """The Parquet tables of a knowledge graph, as they lie together in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # The IRI that stands for the type predicate inside these tables.
 TYPE_PREDICATE = "http://rdf.example/ns#type"
@@ -27,7 +28,8 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(schema.names)
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
