@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from typefill.sources.tables import SCHEMAS
+from typefill.sources.tables import SCHEMAS, TYPE_PREDICATE
+
+START = datetime(2025, 3, 8, 12, tzinfo=timezone.utc)
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -32,6 +37,27 @@ def arrow_table(name: str, records: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, record)) for record in records], schema)
 
 
+def table(spark: SparkSession, name: str, records: Iterable[Sequence]) -> DataFrame:
+    """Rows with the schema of one of the input tables."""
+    return spark.createDataFrame(arrow_table(name, records))
+
+
+def parse(text: str, lang: str = "en") -> list[tuple[str, ...]]:
+    """Rows of one edition from a text such as "a knows b, b knows c"."""
+    return [(lang, *item.split()) for item in text.split(",") if item.strip()]
+
+
+def change(number: int, kind: str, statement: str, minute: float, delay: float = 0) -> tuple:
+    """A row of the feed, made so many minutes after `START` and published after a delay."""
+    changed_at = START + timedelta(minutes=minute)
+    terms = [TYPE_PREDICATE if term == "a" else term for term in statement.split()]
+    return (number, "en", kind, *terms, changed_at, changed_at + timedelta(minutes=delay))
+
+
+def read_records(data_dir: str, name: str) -> list[tuple]:
+    return rows(pq.read_table(f"{data_dir}/{name}.parquet"))
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """A folder of input tables; those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -40,6 +66,35 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def text_lines(folder: Path) -> list[str]:
+    """The sorted lines of all text files that Spark wrote below a folder."""
+    files = folder.rglob("part-*.txt")
+    return sorted(line for file in files for line in file.read_text("utf-8").split("\n")[:-1])
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The files that Spark wrote below a folder; every write gives them new names."""
+    return set(folder.rglob("part-*"))
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stop_at(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator:
+    """Make a function crash when its arguments meet a condition, and expect the block to fail."""
+    original = getattr(owner, name)
+
+    def failing(*args, **kwargs):
+        if when(*args):
+            raise Stopped("stopped for the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, failing), pytest.raises(Exception, match="stopped for"):
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
@@ -52,12 +107,12 @@ def sql_of(query: Callable) -> str | None:
     return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)
 
 
-def rows(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    if isinstance(table, pa.Table):
-        return list(zip(*[column.to_pylist() for column in table.columns]))
-    return [tuple(row) for row in table]
+def rows(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
+    if isinstance(result, DataFrame):
+        result = result.toArrow()
+    if isinstance(result, pa.Table):
+        return list(zip(*[column.to_pylist() for column in result.columns]))
+    return [tuple(row) for row in result]
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -77,15 +132,15 @@ def _same(actual: object, expected: object) -> bool:
 
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same rows equally often, in any order."""
-    actual, expected = (sorted(rows(table), key=_sort_key) for table in (actual, expected))
+    actual, expected = (sorted(rows(side), key=_sort_key) for side in (actual, expected))
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), (found, wanted)
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
     """The result has the columns, types and rows that the statement gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    expected = run_sql(data_dir, sql)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
     assert_same_rows(actual, expected)
