@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows
-from typefill.sources.batch_table import SEED, BatchTable, latest, summed
+from typefill.sources.batch_table import BatchTable, latest, summed
 
 SCHEMA = "key string, n bigint"
 
@@ -19,13 +19,22 @@ def counts(spark):
 
 def test_a_batch_counts_once(spark, counts, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA, summed(["key"], ["n"]))
-    table.replace(SEED, counts(a=1, b=1))
+    table.seed(counts(a=1, b=1))
     table.add(0, counts(a=2, b=-1))
     table.add(0, counts(a=2, b=-1))
     assert_same_rows(table.read(), [("a", 3)])
     assert_same_rows(table.read(before=0), [("a", 1), ("b", 1)])
 
 
+def test_batches_too_large_to_broadcast_give_the_same(spark, counts, tmp_path, as_if_huge):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, latest(["key"]))
+    table.seed(counts(a=1, b=1))
+    table.add(0, counts(a=0, c=3))
+    table.seed(counts(ignored=1))
+    assert_same_rows(table.read(), [("a", 0), ("b", 1), ("c", 3)])
+    assert_same_rows(table.lookup(counts(a=0, z=0).select("key")), [("a", 0)])
+
+
 def test_an_uncommitted_batch_is_invisible_and_written_again(spark, counts, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     (tmp_path / "batch=0").mkdir()
@@ -46,12 +55,12 @@ def test_an_earlier_batch_cannot_be_slipped_in(spark, counts, tmp_path):
 @pytest.mark.parametrize(("combine", "total"), [(summed(["key"], ["n"]), 21), (latest(["key"]), 6)])
 def test_snapshots_keep_the_content_and_bound_the_files(spark, counts, tmp_path, combine, total):
     table = BatchTable(spark, str(tmp_path), SCHEMA, combine, batches_per_snapshot=2)
-    table.replace(SEED, counts(other=9))
+    table.seed(counts(other=9))
     for batch_id in range(6):
         table.add(batch_id, counts(a=batch_id + 1))
 
     assert_same_rows(table.read(), [("a", total), ("other", 9)])
-    assert_same_rows(table.read(matching=counts(a=0).select("key")), [("a", total)])
+    assert_same_rows(table.lookup(counts(a=0).select("key")), [("a", total)])
     needed = table.read().inputFiles() + table.read(before=5).inputFiles()
     needed_folders = {Path(file).parent.name for file in needed}
     assert needed_folders == {"snapshot=3", "batch=4", "snapshot=5"}

@@ -82,7 +82,8 @@ def test_export_resumes_with_the_editions_that_are_due(spark, store, tmp_path):
 def test_scoring_a_release_only_reads_the_store(spark, store, tmp_path):
     files = data_files(tmp_path)
     edges, known = graph(spark, "n p x, m p x, n unknown y", "m U", ["en", "fr"])
-    assert rows(stored_scoring.score_release(store, edges, known)) == [("en", "n", "T", 0.75)]
+    model = stored_scoring.stored_model(store.load())
+    assert rows(stored_scoring.score_release(model, edges, known)) == [("en", "n", "T", 0.75)]
     assert data_files(tmp_path) == files
 
 

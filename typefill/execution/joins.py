@@ -98,6 +98,15 @@ def _field_bytes(field: StructField) -> Column:
     return F.coalesce(payload, F.lit(0)).cast("long") + _BYTES_PER_FIELD
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.coalesce(F.sum(sum(map(_field_bytes, rows.schema), F.lit(0))), F.lit(0))
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a table that is cheap to read again against the broadcast limit."""
+    return stored.agg(_total_bytes(stored)).first()[0] <= _setting(stored, BROADCAST_LIMIT)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table of measured size: broadcast if it is small, joined with salting if it is not."""
@@ -107,9 +116,8 @@ class Lookup:
 
     @classmethod
     def measure(cls, rows: DataFrame) -> Lookup:
-        table = stage(rows, n_bytes=F.sum(sum(map(_field_bytes, rows.schema), F.lit(0))))
-        n_bytes = table.measures["n_bytes"] or 0
-        return cls(table.rows, n_bytes <= _setting(rows, BROADCAST_LIMIT))
+        table = stage(rows, n_bytes=_total_bytes(rows))
+        return cls(table.rows, table.measures["n_bytes"] <= _setting(rows, BROADCAST_LIMIT))
 
     def reduced(self, reduce: Callable[[DataFrame], DataFrame]) -> Lookup:
         """The lookup after a filter, projection or aggregation, which cannot make it larger."""

@@ -2,7 +2,7 @@
 
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,13 +79,13 @@ def fold(iri: Column) -> Column:
     a trip through Python.
     """
 
-    @F.pandas_udf("string")
-    def fold_unicode(texts: pd.Series) -> pd.Series:
-        def fold_text(text: str) -> str:
-            decomposed = unicodedata.normalize("NFD", text)
-            return "".join(c for c in decomposed if unicodedata.category(c) != "Mn").lower()
+    def fold_text(text: str) -> str:
+        decomposed = unicodedata.normalize("NFD", text)
+        return "".join(c for c in decomposed if unicodedata.category(c) != "Mn").lower()
 
-        return texts.map(fold_text, na_action="ignore")
+    @F.arrow_udf("string")
+    def fold_unicode(texts: pa.Array) -> pa.Array:
+        return pa.array([text and fold_text(text) for text in texts.to_pylist()], pa.string())
 
     is_ascii = F.octet_length(iri) == F.length(iri)
     return F.when(is_ascii, F.lower(iri)).otherwise(fold_unicode(F.when(~is_ascii, iri)))

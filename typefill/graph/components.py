@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typefill.execution.joins import skew_join
@@ -26,16 +26,27 @@ def _regrouped(groups: Staged, outer: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("outer", "group").alias("group"))
 
 
-def _neighbourhood_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """`(node, group)`: among each node and its neighbours, the first in a random order."""
-    own_lot, neighbour_lot = (F.xxhash64(F.lit(seed), end) for end in ("source", "target"))
-    leader = F.when(neighbour_lot < own_lot, F.col("target")).otherwise(F.col("source"))
-    return (
+def _groups(scratch: Scratch, links: DataFrame, seed: int) -> Staged:
+    """`(node, group)`, where each group is named after a node near all of its members.
+
+    Every node draws a lot and picks the neighbour with the lowest. It then joins its pick or the
+    pick of its pick, whichever has the lower lot. A star thus becomes one group whatever its hub
+    has drawn, and a chain shrinks to less than half.
+    """
+
+    def lot(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    picks = scratch.stage(
         both_directions(links)
-        .groupBy("source")
-        .agg(F.min_by("target", neighbour_lot).alias("target"))
-        .select(F.col("source").alias("node"), leader.alias("group"))
+        .groupBy(F.col("source").alias("node"))
+        .agg(F.min_by("target", lot("target")).alias("pick"))
     )
+    joined = skew_join(picks.rows, picks.rows.toDF("pick", "next"), ["pick"], at_most=picks.n_rows)
+    group = F.when(lot("next") < lot("pick"), F.col("next")).otherwise(F.col("pick"))
+    groups = scratch.stage(joined.select("node", group.alias("group")))
+    scratch.discard(picks)
+    return groups
 
 
 def _contracted(links: Staged, groups: DataFrame) -> DataFrame:
@@ -50,19 +61,17 @@ def _contracted(links: Staged, groups: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """The nodes with a `component` number that those joined by `(source, target)` links share.
 
-    Randomised contraction: each node joins the leader of its leader, the groups become the nodes
-    of a smaller graph, and so on until no link is left. The graph shrinks by a constant factor
-    each time, so even a single long chain needs only logarithmically many iterations.
+    Randomised contraction: nearby nodes form groups, the groups become the nodes of a smaller
+    graph, and so on until no link is left. The graph shrinks by a constant factor each time, so
+    even a single long chain needs only logarithmically many iterations.
     """
     with Scratch(nodes.sparkSession) as scratch:
         levels: list[Staged] = []
         remaining = scratch.stage(_undirected(links))
         while remaining.n_rows:
-            leaders = scratch.stage(_neighbourhood_leaders(remaining.rows, seed=len(levels)))
-            levels.append(scratch.stage(_regrouped(leaders, leaders.rows)))
+            levels.append(_groups(scratch, remaining.rows, seed=len(levels)))
             previous, remaining = remaining, scratch.stage(_contracted(remaining, levels[-1].rows))
             scratch.discard(previous)
-            scratch.discard(leaders)
         if not levels:
             return nodes.withColumn("component", F.col("node"))
 

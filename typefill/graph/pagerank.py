@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typefill.execution.joins import SLICE, HotKeys, Lookup, skew_join
@@ -10,16 +10,18 @@ from typefill.execution.scratch import Scratch, Staged, materialize
 from typefill.graph.numbering import Numbering
 from typefill.operators.profiles import endpoints
 
-# The node that stands for an amount which every resource of an edition holds.
-_POOL = -(2**62)
-
 _STEPS_PER_TABLE = 5
 
 
+def _pool() -> Column:
+    """The edition's extra node, numbered below any resource: an amount that each of them holds."""
+    return F.xxhash64("lang").bitwiseAND(2**62 - 1).bitwiseOR(-(2**63))
+
+
 def _transitions(
     scratch: Scratch, nodes: DataFrame, links: Staged, sizes: Lookup, damping: float
 ) -> DataFrame:
-    """`(lang, source, target, share)`: the part of its value that a node passes on in one step.
+    """`(source, target, share)`: the part of its value that a node passes on in one step.
 
     A resource passes the damped part along its links and the rest, or everything if it has no
     links, to all resources alike: to the pool. As the pool is one unit on every resource, it
@@ -32,23 +34,20 @@ def _transitions(
     rest = F.when(F.col("out_degree").isNull(), 1.0).otherwise(1 - damping)
     sources = nodes.select("lang", F.col("node").alias("source"))
     to_pool = sizes.join(sources.join(out_degrees, "source", "left"), ["lang"]).select(
-        "lang", "source", F.lit(_POOL).alias("target"), (rest / F.col("size")).alias("share")
+        "lang", "source", _pool().alias("target"), (rest / F.col("size")).alias("share")
     )
     from_resources = scratch.keep(along_links.union(to_pool))
-    from_pool = (
-        from_resources.groupBy("lang", "target")
-        .agg(F.sum("share").alias("share"))
-        .withColumn("source", F.lit(_POOL))
+    from_pool = scratch.keep(
+        from_resources.groupBy(_pool().alias("source"), "target").agg(F.sum("share").alias("share"))
     )
-    return from_resources.unionByName(from_pool)
+    return from_resources.drop("lang").union(from_pool)
 
 
 def _iterate(scratch: Scratch, values: DataFrame, transitions: DataFrame, steps: int) -> DataFrame:
-    """Move `(lang, source, value)` along the transitions, which are salted and sorted only once."""
-    node = ["source", "lang"]
-    slices = scratch.stage(HotKeys.of(transitions, node).slices)
-    hot = HotKeys(node, slices.rows) if slices.n_rows else None
-    key = [*node, SLICE] if hot else node
+    """Move `(source, value)` along the transitions, which are salted and sorted only once."""
+    slices = scratch.stage(HotKeys.of(transitions, ["source"]).slices)
+    hot = HotKeys(["source"], slices.rows) if slices.n_rows else None
+    key = ["source", SLICE] if hot else ["source"]
     salted = hot.split(transitions) if hot else transitions
     fixed = salted.repartition(*key).sortWithinPartitions(*key).persist()
     try:
@@ -59,7 +58,7 @@ def _iterate(scratch: Scratch, values: DataFrame, transitions: DataFrame, steps:
             values = (
                 fixed.hint("merge")
                 .join(hot.spread(values) if hot else values, key)
-                .groupBy(F.col("target").alias("source"), "lang")
+                .groupBy(F.col("target").alias("source"))
                 .agg(F.sum(F.col("share") * F.col("value")).alias("value"))
             )
         return materialize(values)
@@ -79,18 +78,16 @@ def pagerank(
     numbering = Numbering.of(endpoints(edges, assertions))
     nodes = numbering.nodes.rows
     sizes = Lookup.measure(nodes.groupBy("lang").agg(F.count("*").alias("size")))
-    start = sizes.rows.select(
-        "lang", F.lit(_POOL).alias("source"), (1 / F.col("size")).alias("value")
-    )
+    pools = sizes.reduced(lambda table: table.withColumn("source", _pool()))
+    start = pools.rows.select("source", (1 / F.col("size")).alias("value"))
     counted = numbering.links(edges).groupBy("lang", "source", "target")
     with Scratch(edges.sparkSession) as scratch:
         links = scratch.stage(counted.agg(F.count("*").alias("n")))
         transitions = _transitions(scratch, nodes, links, sizes, damping)
         values = _iterate(scratch, start, transitions, steps)
 
-    is_pool = F.col("source") == _POOL
-    pools = Lookup.measure(values.where(is_pool).select("lang", F.col("value").alias("pool")))
-    own = values.select(F.col("source").alias("node"), "value")
-    importance = (F.col("pool") + F.coalesce("value", F.lit(0.0))).alias("importance")
-    joined = pools.join(nodes.join(own, "node", "left"), ["lang"])
+    pooled = pools.join(values, ["source"]).select("lang", F.col("value").alias("pooled"))
+    own = nodes.join(values.withColumnRenamed("source", "node"), "node", "left")
+    importance = (F.col("pooled") + F.coalesce("value", F.lit(0.0))).alias("importance")
+    joined = Lookup.measure(pooled).join(own, ["lang"])
     return joined.select("lang", "resource", "is_typed", importance)

@@ -17,18 +17,49 @@ from pyspark.sql import functions as F
 from typefill.execution.joins import Lookup
 from typefill.execution.parallel import run_together
 from typefill.execution.scratch import stage
+from typefill.functions.iris import term_key
+from typefill.functions.tuning import sort_prefix
 from typefill.learning.features import with_kind
 from typefill.operators.profiles import assertions_of, frequencies_of
 from typefill.vocabulary import END, PAIR, RESOURCE
 
 _KINDS = (
-    "kind string, log_size double, log_unseen double,"
+    "kind bigint, log_size double, log_unseen double,"
     " types array<struct<type string, share double>>"
 )
-_LIFTS = "predicate string, outin int, kind string, log_lift double"
+_LIFTS = "predicate string, outin int, kind bigint, log_lift double"
+
+# A kind that is this much less probable than the best one is ruled out.
+_NEGLIGIBLE_ODDS = 1e-3
+
+# An end that a kind has this much less often than usual is taken for noise, like an unseen one.
+_NOISE_RATIO = 0.3
+
+
+def _kinds(counts: DataFrame, smoothing: float) -> DataFrame:
+    has_type = F.col("type").isNotNull()
+    # Every resource of a kind has the kind as a type, so its largest type count is its size.
+    size = F.max(F.when(has_type, F.col("n"))).over(Window.partitionBy("kind"))
+    share = F.struct("type", (F.col("n") / F.col("size")).alias("share"))
+    n_ends = F.sum(F.when(~has_type, F.col("n")))
+    return (
+        counts.withColumn("size", size)
+        .groupBy("kind")
+        .agg(
+            F.log(F.max("size")).alias("log_size"),
+            F.log(smoothing / (n_ends + smoothing)).alias("log_unseen"),
+            F.collect_list(F.when(has_type, share)).alias("types"),
+        )
+    )
+
 
-# Kinds less probable than this add nothing to a type.
-_NEGLIGIBLE = 1e-3
+def _lifts(ends: DataFrame, n_ends: int, smoothing: float) -> DataFrame:
+    return (
+        ends.withColumn("usual", F.sum("n").over(Window.partitionBy(END)) / n_ends)
+        .withColumn("expected", F.col("usual") * F.sum("n").over(Window.partitionBy("kind")))
+        .where(F.col("n") >= _NOISE_RATIO * F.col("expected"))
+        .select(*END, "kind", F.log1p(F.col("n") / (smoothing * F.col("usual"))).alias("log_lift"))
+    )
 
 
 @dataclass(frozen=True)
@@ -45,7 +76,7 @@ class TypeClassifier:
     @classmethod
     def train(cls, typed_profiles: DataFrame, smoothing: float = 30.0) -> TypeClassifier:
         """Each kind gets `smoothing` imagined ends, spread like those of all resources."""
-        labelled = with_kind(typed_profiles)
+        labelled = with_kind(typed_profiles).withColumn("kind", term_key("kind"))
         counts = stage(
             frequencies_of(labelled, "kind")
             .unionByName(assertions_of(labelled, "kind"), allowMissingColumns=True)
@@ -54,24 +85,9 @@ class TypeClassifier:
             n_ends=F.sum(F.when(F.col("type").isNull(), F.col("n"))),
         )
         ends = counts.rows.where(F.col("type").isNull())
-        usual = F.sum("n").over(Window.partitionBy(END)) / (counts.measures["n_ends"] or 1)
-        log_lift = F.log1p(F.col("n") / (smoothing * usual))
-
-        # Every resource of a kind has the kind as a type, so its largest type count is its size.
-        has_type = F.col("type").isNotNull()
-        size = F.max(F.when(has_type, F.col("n"))).over(Window.partitionBy("kind"))
-        share = F.struct("type", (F.col("n") / F.col("size")).alias("share"))
-        n_ends = F.sum(F.when(~has_type, F.col("n")))
-        kinds = (
-            counts.rows.withColumn("size", size)
-            .groupBy("kind")
-            .agg(
-                F.log(F.max("size")).alias("log_size"),
-                F.log(smoothing / (n_ends + smoothing)).alias("log_unseen"),
-                F.collect_list(F.when(has_type, share)).alias("types"),
-            )
+        return cls(
+            _kinds(counts.rows, smoothing), _lifts(ends, counts.measures["n_ends"] or 1, smoothing)
         )
-        return cls(kinds, ends.select(*END, "kind", log_lift.alias("log_lift")))
 
     def save(self, folder: str) -> None:
         run_together(
@@ -102,14 +118,15 @@ class TypeClassifier:
             .groupBy(*RESOURCE, "is_typed", "n_ends", "kind")
             .agg(F.sum("log_lift").alias("log_lift"))
         )
-        resource = Window.partitionBy(RESOURCE)
+        resource = Window.partitionBy(sort_prefix(*RESOURCE), *RESOURCE)
         log_odds = F.col("log_size") + F.col("n_ends") * F.col("log_unseen") + F.col("log_lift")
         posteriors = (
             kinds.reduced(lambda table: table.drop("types"))
             .join(lifted, ["kind"])
-            .withColumn("odds", F.exp(log_odds - F.max(log_odds).over(resource)))
+            .withColumn("log_odds", log_odds)
+            .withColumn("odds", F.exp(F.col("log_odds") - F.max("log_odds").over(resource)))
+            .where(F.col("odds") >= _NEGLIGIBLE_ODDS)
             .withColumn("posterior", F.col("odds") / F.sum("odds").over(resource))
-            .where(F.col("posterior") >= _NEGLIGIBLE)
         )
         probability = F.least(F.sum(F.col("posterior") * F.col("share")), F.lit(1.0))
         return (

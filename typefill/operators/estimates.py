@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from typefill.execution.joins import Lookup
 from typefill.execution.scratch import materialize
+from typefill.functions.tuning import sort_prefix
 from typefill.operators.profiles import assertion_counts, gather_profiles, predicate_frequencies
 from typefill.operators.rows import complete_edges
 from typefill.operators.statistics import Counts
@@ -58,16 +59,18 @@ def score_quantiles(scores: DataFrame, asserted: DataFrame, accuracy: int = 1000
 
     `asserted` holds distinct pairs. A quantile's rank is off by at most 1/`accuracy`.
     """
+    group = ["lang", "type", "is_asserted"]
     flagged = asserted.select(*PAIR, F.lit(True).alias("is_asserted"))
     quantiles = F.percentile_approx("score", [0.1, 0.5, 0.9], accuracy)
     return (
         scores.join(flagged, PAIR, "left")
         .fillna({"is_asserted": False})
-        .groupBy("lang", "type", "is_asserted")
+        .groupBy(sort_prefix(*group), *group)
         .agg(
             F.count("*").alias("n_scores"),
             *[quantiles[index].alias(name) for index, name in enumerate(["p10", "p50", "p90"])],
         )
+        .drop("sort_prefix")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typefill.functions import csv_records, iris, ntriples
-from typefill.functions.evaluation_order import once
+from typefill.functions.tuning import once
 from typefill.vocabulary import PROPERTIES, RDF_TYPE, STATEMENT, TYPES
 
 TERMS = ("subject", "predicate", "object")

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from typefill.execution.joins import Lookup
 from typefill.functions import iris
-from typefill.operators.profiles import assertions_of, edge_ends, frequencies_of
+from typefill.operators.profiles import edge_ends
 from typefill.operators.rows import complete_assertions, complete_edges
+from typefill.operators.statistics import Counts
+from typefill.vocabulary import SUBJECT_END
 
 
 def encode_keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -58,12 +60,13 @@ def key_dictionaries(edges: DataFrame, assertions: DataFrame) -> DataFrame:
     )
 
 
-def profile_dictionaries(profiles: DataFrame) -> DataFrame:
-    """`key_dictionaries` from profiles, whose resources are distinct already."""
+def profile_dictionaries(profiles: DataFrame, counts: Counts) -> DataFrame:
+    """`key_dictionaries` without a shuffle, from tables whose rows are distinct already."""
+    has_type, is_subject_end = F.col("type").isNotNull(), F.col("outin") == SUBJECT_END
     return _in_one_table(
         resource=with_key(profiles.where(F.col("degree") > 0), "resource"),
-        predicate=_dictionary(frequencies_of(profiles), "predicate"),
-        type=_dictionary(assertions_of(profiles), "type"),
+        predicate=with_key(counts.rows.where(is_subject_end & ~has_type), "predicate"),
+        type=with_key(counts.rows.where(F.col("predicate").isNull() & has_type), "type"),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typefill.execution.scratch import materialize
+from typefill.functions.tuning import sort_prefix
 from typefill.operators.rows import complete_assertions, complete_edges
 from typefill.vocabulary import END, PAIR, RESOURCE
 
@@ -43,18 +44,19 @@ def assertion_counts(assertions: DataFrame, copies: str | None = None) -> DataFr
 
 
 def gather_profiles(frequencies: DataFrame, counted_assertions: DataFrame) -> DataFrame:
-    """Profiles from `predicate_frequencies` and `assertion_counts`; counts of zero are left out."""
+    """Profiles from `predicate_frequencies` and `assertion_counts`; zero counts are left out."""
     is_end, is_assertion = F.col("tf") > 0, F.col("copies") > 0
     return (
         frequencies.unionByName(counted_assertions, allowMissingColumns=True)
         .repartition(*RESOURCE)
-        .groupBy(RESOURCE)
+        .groupBy(sort_prefix(*RESOURCE), *RESOURCE)
         .agg(
             F.collect_list(F.when(is_end, F.struct(*END, "tf"))).alias("ends"),
             F.collect_list(F.when(is_assertion, F.struct("type", "copies"))).alias("types"),
             F.coalesce(F.sum("tf"), F.lit(0)).alias("degree"),
             (F.count_if(is_assertion) > 0).alias("is_typed"),
         )
+        .drop("sort_prefix")
     )
 
 

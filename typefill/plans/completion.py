@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from typefill.execution.scratch import Scratch
 from typefill.graph.redirects import alias_lookup, replace_aliases
 from typefill.operators import scoring
 from typefill.operators.ingest import unescape_iris
-from typefill.operators.profiles import build_profiles
+from typefill.operators.profiles import resource_profiles
 from typefill.operators.rows import complete_assertions, complete_edges
 from typefill.plans import conversion, stored_scoring
 from typefill.sources.editions import Langs, only_editions, store_editions
@@ -26,8 +27,10 @@ def complete_types(
     threshold: float = ACCEPT_THRESHOLD,
 ) -> DataFrame:
     """Infer types per edition. Writes `output/accepted` and `output/ntriples`."""
-    profiles = build_profiles(only_editions(edges, langs), only_editions(assertions, langs))
-    return publish_pairs(scoring.infer_types(profiles, threshold), output, langs)
+    graph = only_editions(edges, langs), only_editions(assertions, langs)
+    with Scratch(edges.sparkSession) as scratch:
+        profiles = scratch.keep(resource_profiles(*graph))
+        return publish_pairs(scoring.infer_types(profiles, threshold), output, langs)
 
 
 def complete_one_graph(
@@ -35,8 +38,10 @@ def complete_one_graph(
 ) -> DataFrame:
     """Infer types over the whole input as one data set; the tables need no `lang` column."""
     pooled = [table.withColumn("lang", F.lit("all")) for table in (edges, assertions)]
-    pairs = scoring.infer_types(build_profiles(*pooled), threshold).drop("lang")
-    pairs.write.mode("overwrite").parquet(f"{output}/accepted")
+    with Scratch(edges.sparkSession) as scratch:
+        profiles = scratch.keep(resource_profiles(*pooled))
+        pairs = scoring.infer_types(profiles, threshold).drop("lang")
+        pairs.write.mode("overwrite").parquet(f"{output}/accepted")
     accepted = edges.sparkSession.read.schema(pairs.schema).parquet(f"{output}/accepted")
     write_ntriples_together(accepted, f"{output}/ntriples")
     return accepted

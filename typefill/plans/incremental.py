@@ -60,18 +60,23 @@ class StoredStatements:
 
     def seed(self, edges: DataFrame, assertions: DataFrame) -> None:
         """Start from a loaded release, unless that has been done."""
-        self.states.replace(SEED, changes.loaded_state(edges, assertions, self._type_predicate))
+        self.states.seed(changes.loaded_state(edges, assertions, self._type_predicate))
 
     def merge(self, batch_id: int, feed: DataFrame) -> DataFrame:
-        """Take in changes; return the `copies` that each statement concerned gains or loses."""
+        """Take in a batch of the feed; return the state that it alone would lead to."""
         valid = changes.valid_changes(feed, self._type_predicate)
         decided, _ = run_together(
             self._spark,
             lambda: self.states.add(batch_id, changes.decided_state(valid)),
             lambda: self.invalid.add(batch_id, changes.invalid_changes(feed).distinct()),
         )
-        earlier = self.states.read(before=batch_id, matching=decided.select(STATEMENT))
-        return changes.copy_differences(decided, earlier)
+        return decided
+
+    def update(self, batch_id: int, feed: DataFrame, scratch: Scratch) -> DataFrame:
+        """Like `merge`, but return the `copies` that each statement concerned gains or loses."""
+        decided = self.merge(batch_id, feed)
+        earlier = self.states.lookup(decided.select(STATEMENT), before=batch_id)
+        return scratch.keep(changes.copy_differences(decided, earlier))
 
     def present(self) -> DataFrame:
         """The statements that exist now, with their `copies`."""
@@ -86,19 +91,20 @@ class StoredProfiles:
 
     def seed(self, edges: DataFrame, assertions: DataFrame) -> DataFrame:
         """Start from a loaded release, unless that has been done; return its profiles."""
-        return self._table.replace(SEED, resource_profiles(edges, assertions))
+        self._table.seed(resource_profiles(edges, assertions))
+        return self._table.read(before=0)
 
     def update(
         self, batch_id: int, differences: DataFrame, scratch: Scratch
     ) -> tuple[DataFrame, DataFrame]:
         """Apply gained and lost `copies` of statements.
 
-        Returns the profiles of the resources that these statements name, before and after. The
-        work is proportional to their number, however many links a hub among them has.
+        Returns the profiles of the resources that these statements name, before and after. Only
+        these are shuffled and written, and a hub among them is one row like any other.
         """
         edges, assertions = split_statements(differences)
-        touched = edge_ends(edges).select(RESOURCE).union(assertions.select(RESOURCE)).distinct()
-        old = scratch.keep(self._table.read(before=batch_id, matching=touched))
+        touched = edge_ends(edges).select(RESOURCE).union(assertions.select(RESOURCE))
+        old = scratch.keep(self._table.lookup(touched, before=batch_id))
         frequencies = frequencies_of(old).unionByName(predicate_frequencies(edges, "copies"))
         typings = assertions_of(old).unionByName(assertion_counts(assertions, "copies"))
         new = gather_profiles(
@@ -118,7 +124,8 @@ class RunningStatistics:
 
     def seed(self, edges: DataFrame, assertions: DataFrame) -> None:
         """Start from a loaded release, unless that has been done."""
-        self._publish(SEED, Counts.of(self._profiles.seed(edges, assertions)))
+        if not self.model.is_seeded():
+            self._publish(SEED, Counts.of(self._profiles.seed(edges, assertions)))
 
     def update(self, batch_id: int, differences: DataFrame, scratch: Scratch) -> None:
         """Take out what the touched resources had contributed and put in what they do now."""
@@ -174,6 +181,6 @@ def refresh_statistics(
     )
     for batch_id in range(statistics.model.next_batch_id(), len(batches)):
         with Scratch(spark) as scratch:
-            differences = scratch.keep(statements.merge(batch_id, batches[batch_id]))
+            differences = statements.update(batch_id, batches[batch_id], scratch)
             statistics.update(batch_id, differences, scratch)
     return statistics.model.read()

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typefill.execution.parallel import run_together
-from typefill.execution.scratch import materialize
+from typefill.execution.scratch import Scratch
 from typefill.operators.changes import ADD, DELETE, apply_changes
-from typefill.operators.profiles import build_profiles
+from typefill.operators.profiles import resource_profiles
 from typefill.operators.releases import pair_changes
 from typefill.operators.rows import complete_assertions, split_statements
 from typefill.operators.scoring import infer_types
@@ -62,15 +62,18 @@ def export_changeset(
     Writes the table `changeset` and the N-Triples `added` and `retracted` below `output`.
     """
     spark = edges.sparkSession
+    with Scratch(spark) as scratch:
 
-    def pairs_after_edits() -> DataFrame:
-        edited = materialize(apply_changes(edges, assertions, feed, type_predicate))
-        return infer_types(build_profiles(*split_statements(edited), copies="copies"), threshold)
+        def old_pairs() -> DataFrame:
+            return infer_types(scratch.keep(resource_profiles(edges, assertions)), threshold)
 
-    old_pairs, new_pairs = run_together(
-        spark, lambda: infer_types(build_profiles(edges, assertions), threshold), pairs_after_edits
-    )
-    changeset = store_editions(pair_changes(old_pairs, new_pairs), f"{output}/changeset")
+        def new_pairs() -> DataFrame:
+            edited = scratch.keep(apply_changes(edges, assertions, feed, type_predicate))
+            profiles = resource_profiles(*split_statements(edited), copies="copies")
+            return infer_types(scratch.keep(profiles), threshold)
+
+        differences = pair_changes(*run_together(spark, old_pairs, new_pairs))
+        changeset = store_editions(differences, f"{output}/changeset")
     exports = [
         partial(write_ntriples, changeset.where(F.col("change_kind") == kind), f"{output}/{name}")
         for kind, name in ((ADD, "added"), (DELETE, "retracted"))

@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typefill.execution.scratch import stage
+from typefill.execution.parallel import run_together
+from typefill.execution.scratch import Scratch
 from typefill.operators import keys, scoring
 from typefill.operators.profiles import (
-    build_profiles,
     frequencies_of,
     predicate_frequencies,
+    resource_profiles,
     untyped,
 )
 from typefill.operators.rows import complete_assertions
@@ -31,24 +32,28 @@ _TOTALS = {
 }
 
 
-def fit_statistics(
-    edges: DataFrame, assertions: DataFrame, store: StatisticsStore, langs: Langs = None
-) -> None:
-    """Fit the chosen editions and replace their statistics; without `langs`, the whole store."""
-    profiles = build_profiles(only_editions(edges, langs), only_editions(assertions, langs))
-    counted = stage(Counts.of(profiles).rows, langs=F.collect_set("lang"))
-    counts = Counts(counted.rows)
-    statistics = Statistics(
-        key_dictionaries=keys.profile_dictionaries(profiles),
+def _statistics(profiles: DataFrame, counts: Counts) -> Statistics:
+    return Statistics(
+        key_dictionaries=keys.profile_dictionaries(profiles, counts),
         type_priors=counts.priors(),
         predicate_frequencies=frequencies_of(profiles),
         type_distributions=counts.distributions().drop("n_matches"),
         predicate_weights=counts.weights(),
         untyped_resources=keys.with_key(untyped(profiles), "resource"),
     )
-    if langs is None:
-        langs = sorted({*counted.measures["langs"], *store.editions()})
-    store.save(statistics, langs)
+
+
+def fit_statistics(
+    edges: DataFrame, assertions: DataFrame, store: StatisticsStore, langs: Langs = None
+) -> None:
+    """Fit the chosen editions and replace their statistics; without `langs`, the whole store."""
+    graph = only_editions(edges, langs), only_editions(assertions, langs)
+    with Scratch(store.spark) as scratch:
+        profiles = scratch.keep(resource_profiles(*graph))
+        counted = scratch.stage(Counts.of(profiles).rows, langs=F.collect_set("lang"))
+        if langs is None:
+            langs = sorted({*counted.measures["langs"], *store.editions()})
+        store.save(_statistics(profiles, Counts(counted.rows)), langs)
 
 
 def manifest(statistics: Statistics) -> DataFrame:
@@ -77,12 +82,20 @@ def score_untyped(statistics: Statistics, min_score: float = SCORE_FLOOR) -> Dat
     return scoring.score(frequencies, stored_model(statistics), min_score)
 
 
-def keyed_candidates(store: StatisticsStore, output: str, langs: Langs = None) -> DataFrame:
-    """Store the candidates by key in `output/keyed_scores`; return them with readable IRIs."""
-    statistics = store.load(langs)
-    keyed = keys.encode_scores(score_untyped(statistics))
-    stored = store_editions(keyed, f"{output}/keyed_scores", langs)
-    return keys.decode_scores(stored, statistics.key_dictionaries)
+def keyed_candidates(edges: DataFrame, assertions: DataFrame, output: str) -> DataFrame:
+    """Write `keyed_scores` and `key_dictionaries`; return the former, decoded by the latter."""
+    spark = edges.sparkSession
+    with Scratch(spark) as scratch:
+        profiles = scratch.keep(resource_profiles(edges, assertions))
+        counts = Counts(scratch.keep(Counts.of(profiles).rows))
+        scores = scoring.score(frequencies_of(untyped(profiles)), Model.from_counts(counts))
+        dictionaries = keys.profile_dictionaries(profiles, counts)
+        stored = run_together(
+            spark,
+            lambda: store_editions(keys.encode_scores(scores), f"{output}/keyed_scores"),
+            lambda: store_editions(dictionaries, f"{output}/key_dictionaries"),
+        )
+    return keys.decode_scores(*stored)
 
 
 def score_all_resources(
@@ -122,12 +135,9 @@ def export_editions(
 
 
 def score_release(
-    store: StatisticsStore,
-    edges: DataFrame,
-    known_assertions: DataFrame,
-    threshold: float = ACCEPT_THRESHOLD,
+    model: Model, edges: DataFrame, known_assertions: DataFrame, threshold: float = ACCEPT_THRESHOLD
 ) -> DataFrame:
-    """Type the resources of other edges that have no known assertion; the store is only read."""
+    """With the model of another release, type the resources that have no known assertion."""
     known = complete_assertions(known_assertions).select(RESOURCE).distinct()
     frequencies = predicate_frequencies(edges).join(known, RESOURCE, "left_anti")
-    return scoring.score(frequencies, stored_model(store.load()), threshold)
+    return scoring.score(frequencies, model, threshold)

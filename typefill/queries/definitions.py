@@ -13,7 +13,8 @@ def decoded(text: str) -> str:
             regexp_extract_all({text}, '(?s){pair}|\\u[[:xdigit:]]{{4}}|.'),
             lambda token: CASE
                 WHEN length(token) = 1 THEN token
-                WHEN length(token) = 12 THEN chr(65536 + ({first} - 55296) * 1024 + {second} - 56320)
+                WHEN length(token) = 12
+                    THEN chr(65536 + ({first} - 55296) * 1024 + {second} - 56320)
                 WHEN {first} BETWEEN 55296 AND 57343 THEN token
                 ELSE chr({first}) END), '') END"""
 
@@ -80,7 +81,8 @@ CSV_STATEMENTS = rf"""
 CHANGES = f"""
     changes AS (
         SELECT DISTINCT *,
-               CASE WHEN predicate = '{TYPE_PREDICATE}' THEN 'types' ELSE 'properties' END AS dataset
+               CASE WHEN predicate = '{TYPE_PREDICATE}' THEN 'types' ELSE 'properties' END
+                   AS dataset
         FROM triple_changes
         WHERE change_kind IN ('add', 'delete') AND changed_at IS NOT NULL
           AND subject <> '' AND predicate <> '' AND object <> ''),

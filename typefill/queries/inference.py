@@ -112,7 +112,7 @@ def keyed_type_candidates(
 ) -> DataFrame:
     """Store the candidates by key and make them readable through the stored dictionaries."""
     output = output_folder(spark, output)
-    return stored_scoring.keyed_candidates(fitted_store(spark, data_dir, output), output)
+    return stored_scoring.keyed_candidates(*read_graph(spark, data_dir), output)
 
 
 KEYED_TYPE_CANDIDATES_SQL = f"""

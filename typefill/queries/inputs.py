@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from typefill.execution.scratch import Scratch, materialize
+from typefill.execution.scratch import Scratch
 from typefill.operators.ingest import decoded_statements
-from typefill.operators.profiles import build_profiles
+from typefill.operators.profiles import build_profiles, resource_profiles
 from typefill.operators.rows import split_statements
 from typefill.operators.scoring import infer_types
+from typefill.operators.statistics import Counts
 from typefill.plans.stored_scoring import fit_statistics
 from typefill.sources.editions import Langs
 from typefill.sources.line_files import ReleaseFiles, write_lines
@@ -26,6 +27,11 @@ def graph_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_profiles(*read_graph(spark, data_dir))
 
 
+def graph_counts(spark: SparkSession, data_dir: str) -> Counts:
+    """The counts as one lazy plan, for queries that need no profiles beside them."""
+    return Counts.of(resource_profiles(*read_graph(spark, data_dir)))
+
+
 def accepted_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(graph_profiles(spark, data_dir))
 
@@ -52,6 +58,5 @@ def as_files(
 
 
 def dumped_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The edges and the assertions of the later release, parsed once."""
-    statements = decoded_statements(read_table(spark, data_dir, "dump_lines"))
-    return split_statements(materialize(statements))
+    """The edges and the assertions of the later release."""
+    return split_statements(decoded_statements(read_table(spark, data_dir, "dump_lines")))

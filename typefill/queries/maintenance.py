@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typefill.execution.parallel import run_together
+from typefill.execution.scratch import materialize
 from typefill.operators import releases
 from typefill.operators.changes import with_publication_batch
 from typefill.operators.ingest import unescape_iris
-from typefill.operators.profiles import build_profiles
+from typefill.operators.profiles import resource_profiles
 from typefill.operators.rows import complete_edges
-from typefill.operators.statistics import Counts
+from typefill.operators.statistics import Counts, Model
 from typefill.plans import incremental, publication, stored_scoring
 from typefill.queries.definitions import (
     DUMP_STATEMENTS,
@@ -25,13 +25,8 @@ from typefill.queries.definitions import (
     SPLIT,
     decoded,
 )
-from typefill.queries.inputs import (
-    accepted_pairs,
-    dumped_graph,
-    fitted_store,
-    graph_profiles,
-    output_folder,
-)
+from typefill.queries.inputs import accepted_pairs, dumped_graph, graph_counts, output_folder
+from typefill.sources.editions import store_editions
 from typefill.sources.tables import TYPE_PREDICATE, read_graph, read_table
 
 
@@ -111,7 +106,7 @@ def diff_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the links that the new dump adds, and those it drops from the subjects it covers."""
     old_edges = unescape_iris(complete_edges(read_table(spark, data_dir, "graph_edges")))
     new_edges, _ = dumped_graph(spark, data_dir)
-    return releases.link_changes(old_edges, new_edges)
+    return releases.link_changes(old_edges, materialize(new_edges))
 
 
 DIFF_RELEASES_SQL = f"""
@@ -129,11 +124,11 @@ DIFF_RELEASES_SQL = f"""
 
 def score_new_release(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type the untyped resources of the new dump with the stored model of the loaded release."""
-    store, (edges, new_assertions) = run_together(
-        spark, lambda: fitted_store(spark, data_dir, output), lambda: dumped_graph(spark, data_dir)
-    )
+    votes = graph_counts(spark, data_dir).weighted_distributions()
+    model = Model.from_votes(store_editions(votes, f"{output_folder(spark, output)}/model"))
+    edges, new_assertions = dumped_graph(spark, data_dir)
     known = read_table(spark, data_dir, "type_assertions").unionByName(new_assertions)
-    return stored_scoring.score_release(store, edges, known)
+    return stored_scoring.score_release(model, edges, known)
 
 
 SCORE_NEW_RELEASE_SQL = f"""
@@ -144,12 +139,8 @@ SCORE_NEW_RELEASE_SQL = f"""
 
 def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the types at each predicate end moved between the loaded release and the dump."""
-    old, new = run_together(
-        spark,
-        lambda: graph_profiles(spark, data_dir),
-        lambda: build_profiles(*dumped_graph(spark, data_dir)),
-    )
-    return releases.model_drift(Counts.of(old), Counts.of(new))
+    new_counts = Counts.of(resource_profiles(*dumped_graph(spark, data_dir)))
+    return releases.model_drift(graph_counts(spark, data_dir), new_counts)
 
 
 MODEL_DRIFT_SQL = f"""

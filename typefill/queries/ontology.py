@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from typefill.operators import ontology
 from typefill.operators.profiles import frequencies_of, untyped
 from typefill.operators.scoring import infer_types
-from typefill.operators.statistics import Counts
 from typefill.plans.publication import with_origin
 from typefill.queries.definitions import GRAPH
-from typefill.queries.inputs import accepted_pairs, graph_profiles, output_folder
+from typefill.queries.inputs import accepted_pairs, graph_counts, graph_profiles, output_folder
 from typefill.sources.editions import store_editions
 from typefill.sources.tables import read_table
 from typefill.vocabulary import PAIR, SCORE_FLOOR
@@ -114,8 +113,7 @@ DOMAIN_RANGE_ENTAILMENT_SQL = f"""
 
 def induce_domains_and_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each predicate's domain and range from the data and compare with the axioms."""
-    counts = Counts.of(graph_profiles(spark, data_dir))
-    return ontology.induced_declarations(counts, _axioms(spark, data_dir))
+    return ontology.induced_declarations(graph_counts(spark, data_dir), _axioms(spark, data_dir))
 
 
 INDUCE_DOMAINS_AND_RANGES_SQL = f"""

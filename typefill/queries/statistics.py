@@ -10,7 +10,7 @@ from typefill.operators.ingest import TERMS
 from typefill.operators.rows import complete_assertions, complete_edges, to_statements
 from typefill.plans import conversion, stored_scoring
 from typefill.queries.definitions import GRAPH, LOADED
-from typefill.queries.inputs import fitted_store, graph_profiles, output_folder
+from typefill.queries.inputs import fitted_store, graph_counts, output_folder
 from typefill.sources.tables import read_graph, read_table
 from typefill.vocabulary import OBJECT_END, SUBJECT_END
 
@@ -104,7 +104,7 @@ PREDICATE_FREQUENCIES_SQL = f"WITH {GRAPH} SELECT * FROM frequencies"
 
 def type_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of each predicate's links that have each type at each end."""
-    return statistics.Counts.of(graph_profiles(spark, data_dir)).distributions().drop("n_matches")
+    return graph_counts(spark, data_dir).distributions().drop("n_matches")
 
 
 TYPE_DISTRIBUTIONS_SQL = f"WITH {GRAPH} SELECT * EXCLUDE (n_matches) FROM distributions"
@@ -128,7 +128,7 @@ OBJECT_TYPE_DISTRIBUTION_SQL = f"{TYPE_DISTRIBUTIONS_SQL} WHERE outin = 1"
 
 def predicate_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the types at each predicate end depart from the priors."""
-    return statistics.Counts.of(graph_profiles(spark, data_dir)).weights()
+    return graph_counts(spark, data_dir).weights()
 
 
 PREDICATE_WEIGHTS_SQL = f"WITH {GRAPH} SELECT * FROM weights"

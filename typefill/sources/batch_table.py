@@ -9,15 +9,14 @@ is written from time to time to keep their number small. Committed folders are n
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from typefill.execution import filesystem
-
-# Reduces rows from several batches to one row per key. It must not depend on their order.
-Combine = Callable[[DataFrame], DataFrame]
+from typefill.execution.joins import fits_broadcast
 
 # The number of the snapshot that precedes the first batch.
 SEED = -1
@@ -28,79 +27,115 @@ _SNAPSHOT, _BATCH = "snapshot", "batch"
 _WRITTEN_BY = "written_by"
 
 
-def latest(keys: list[str], order: Sequence[str] = (_WRITTEN_BY,)) -> Combine:
+class Upsert(NamedTuple):
+    """How rows from several batches become one row per key, whatever their order."""
+
+    keys: list[str]
+    combine: Callable[[DataFrame], DataFrame]
+
+
+def latest(keys: list[str], order: Sequence[str] = (_WRITTEN_BY,)) -> Upsert:
     """Keep, per key, the row written last, or the greatest in `order`, where nulls come first."""
 
     def combine(rows: DataFrame) -> DataFrame:
         winner = F.max_by(F.struct(*rows.drop(*keys).columns), F.struct(*order))
         return rows.groupBy(keys).agg(winner.alias("winner")).select(*keys, "winner.*")
 
-    return combine
+    return Upsert(keys, combine)
 
 
-def summed(keys: list[str], measures: list[str]) -> Combine:
+def summed(keys: list[str], measures: list[str]) -> Upsert:
     """Add up the measures per key and drop keys whose first measure has fallen to zero."""
 
     def combine(rows: DataFrame) -> DataFrame:
         sums = rows.groupBy(keys).agg(*[F.sum(measure).alias(measure) for measure in measures])
         return sums.where(F.col(measures[0]) != 0)
 
-    return combine
+    return Upsert(keys, combine)
+
+
+class _Part(NamedTuple):
+    kind: str
+    number: int
 
 
 class BatchTable:
-    """With `combine` the batches are upserts; without it they are appended."""
+    """Without `upsert` the batches are appended."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
-        combine: Combine | None = None,
+        upsert: Upsert | None = None,
         batches_per_snapshot: int = 32,
     ):
-        self._spark = spark
         self.path = path
+        self._spark = spark
         self._schema = StructType.fromDDL(schema).add(_WRITTEN_BY, LongType())
         self._columns = self._schema.names[:-1]
-        self._combine = combine
+        self._upsert = upsert
         self._batches_per_snapshot = batches_per_snapshot
 
-    def has(self, batch_id: int) -> bool:
-        """Whether this batch, or a snapshot with its number, has been committed."""
-        return any(self._is_committed(kind, batch_id) for kind in (_BATCH, _SNAPSHOT))
+    def is_seeded(self) -> bool:
+        """Whether the table has a snapshot to start from."""
+        return any(part.kind == _SNAPSHOT for part in self._live_parts())
 
     def next_batch_id(self) -> int:
-        return max((number for _, number in self._live_parts()), default=SEED) + 1
+        return max((part.number for part in self._live_parts()), default=SEED) + 1
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give the table its first content, unless it has some."""
+        if not self._live_parts():
+            self._write(_Part(_SNAPSHOT, SEED), rows)
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Take in a batch with one row per key, unless it is there already; return it as stored."""
-        if not self._is_committed(_BATCH, batch_id):
-            if batch_id < self.next_batch_id():
+        part = _Part(_BATCH, batch_id)
+        if not self._is_committed(part):
+            live = self._live_parts()
+            if live and live[0].number >= batch_id:
                 raise ValueError(f"{self.path} has moved past batch {batch_id}")
-            self._write(_BATCH, batch_id, rows)
-            if self._combine and len(self._live_parts()) > self._batches_per_snapshot:
+            self._write(part, rows)
+            if self._upsert and len(live) >= self._batches_per_snapshot:
                 self.replace(batch_id, self.read())
-        return self._scan([(_BATCH, batch_id)]).select(self._columns)
+        return self._scan([part]).select(self._columns)
 
     def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content as of a batch, unless that is done; return them."""
-        if not self._is_committed(_SNAPSHOT, batch_id):
-            self._write(_SNAPSHOT, batch_id, rows)
-        return self._scan([(_SNAPSHOT, batch_id)]).select(self._columns)
+        part = _Part(_SNAPSHOT, batch_id)
+        if not self._is_committed(part):
+            self._write(part, rows)
+        return self._scan([part]).select(self._columns)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         """The content now, or as it was before a batch.
 
-        `matching` holds values of some key columns. Other rows are dropped before the batches are
-        combined, so that a small update does not shuffle the whole table.
+        While the later batches are small enough to broadcast their keys, the rows of the snapshot
+        that they do not touch are passed through without a shuffle.
+        """
+        parts = self._live_parts(before)
+        if not self._upsert or len(parts) < 2:
+            return self._scan(parts).select(self._columns)
+        keys, combine = self._upsert
+        later, oldest = self._scan(parts[:-1]), self._scan(parts[-1:])
+        if parts[-1].kind != _SNAPSHOT or not fits_broadcast(later.select(keys)):
+            return combine(later.union(oldest)).select(self._columns)
+        touched = F.broadcast(later.select(keys))
+        combined = combine(later.unionByName(oldest.join(touched, keys, "left_semi")))
+        untouched = oldest.join(touched, keys, "left_anti")
+        return combined.select(self._columns).union(untouched.select(self._columns))
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of `read` that match `wanted`, a stored table of some of the key columns.
+
+        Other rows are dropped before the batches are combined.
         """
         parts = self._live_parts(before)
-        rows = self._scan(parts)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if self._combine and len(parts) > 1:
-            rows = self._combine(rows)
+        matcher = F.broadcast(wanted) if parts and fits_broadcast(wanted) else wanted.distinct()
+        rows = self._scan(parts).join(matcher, wanted.columns, "left_semi")
+        if self._upsert and len(parts) > 1:
+            rows = self._upsert.combine(rows)
         return rows.select(self._columns)
 
     def history(self, before: int | None = None) -> DataFrame:
@@ -110,38 +145,37 @@ class BatchTable:
     def superseded_folders(self) -> list[str]:
         """The folders that no reader and no repeated batch needs, for a retention job to clear."""
         needed = self._live_parts(before=self.next_batch_id() - 1)
-        oldest = min((number for _, number in needed), default=SEED)
-        return [self._folder(*part) for part in self._parts() if part[1] < oldest]
+        oldest = min((part.number for part in needed), default=SEED)
+        return [self._folder(part) for part in self._parts() if part.number < oldest]
 
-    def _parts(self) -> list[tuple[str, int]]:
-        """All folders as kind and number, newest first and a snapshot before its batch."""
+    def _parts(self) -> list[_Part]:
+        """All folders, newest first and a snapshot before the batch that it includes."""
         names = [name.partition("=") for name in filesystem.list_names(self._spark, self.path)]
-        parts = [(kind, int(number)) for kind, _, number in names if kind in (_BATCH, _SNAPSHOT)]
-        return sorted(parts, key=lambda part: (part[1], part[0] == _SNAPSHOT), reverse=True)
+        parts = [_Part(kind, int(n)) for kind, _, n in names if kind in (_BATCH, _SNAPSHOT)]
+        return sorted(parts, key=lambda part: (part.number, part.kind == _SNAPSHOT), reverse=True)
 
-    def _live_parts(self, before: int | None = None) -> list[tuple[str, int]]:
+    def _live_parts(self, before: int | None = None) -> list[_Part]:
         live = []
-        for kind, number in self._parts():
-            if (before is None or number < before) and self._is_committed(kind, number):
-                live.append((kind, number))
-                if kind == _SNAPSHOT:
+        for part in self._parts():
+            if (before is None or part.number < before) and self._is_committed(part):
+                live.append(part)
+                if part.kind == _SNAPSHOT:
                     break
         return live
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}={number}"
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{part.kind}={part.number}"
 
-    def _is_committed(self, kind: str, number: int) -> bool:
-        return filesystem.is_committed(self._spark, self._folder(kind, number))
+    def _is_committed(self, part: _Part) -> bool:
+        return filesystem.is_committed(self._spark, self._folder(part))
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        stamped = rows.select(*self._columns, F.lit(number).cast("long").alias(_WRITTEN_BY))
-        stamped.write.mode("overwrite").parquet(self._folder(kind, number))
-        if not self._is_committed(kind, number):
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        stamped = rows.select(*self._columns, F.lit(part.number).cast("long").alias(_WRITTEN_BY))
+        stamped.write.mode("overwrite").parquet(self._folder(part))
+        if not self._is_committed(part):
             raise RuntimeError(f"{self.path} needs an output committer that writes _SUCCESS")
 
-    def _scan(self, parts: list[tuple[str, int]]) -> DataFrame:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        reader = self._spark.read.schema(self._schema)
-        return reader.parquet(*[self._folder(*part) for part in parts])
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder, parts))

@@ -18,7 +18,9 @@ SCHEMAS = {
     "key_dictionaries": "lang string, kind string, iri string, iri_md5 string",
     "type_priors": "lang string, type string, type_count bigint, probability double",
     "predicate_frequencies": "lang string, resource string, predicate string, outin int, tf bigint",
-    "type_distributions": "lang string, predicate string, outin int, type string, percentage double",
+    "type_distributions": (
+        "lang string, predicate string, outin int, type string, percentage double"
+    ),
     "predicate_weights": "lang string, predicate string, outin int, weight double",
     "untyped_resources": "lang string, resource string, resource_md5 string",
 }

@@ -13,7 +13,7 @@ from typefill.operators.profiles import frequencies_of, untyped
 from typefill.operators.scoring import score
 from typefill.operators.statistics import Counts, Model
 from typefill.plans.incremental import MODEL_SCHEMA, StoredProfiles, StoredStatements
-from typefill.sources.batch_table import SEED, BatchTable, latest
+from typefill.sources.batch_table import BatchTable, latest
 from typefill.sources.statistics_store import IncompleteStatistics
 from typefill.streaming.job import StreamJob
 from typefill.vocabulary import ACCEPT_THRESHOLD, EDGE, RDF_TYPE, RESOURCE
@@ -59,7 +59,7 @@ class LiveScores(StreamJob):
 
         def store_model() -> None:
             counts = Counts.of(self._profiles.seed(edges, assertions))
-            self._votes.replace(SEED, counts.weighted_distributions())
+            self._votes.seed(counts.weighted_distributions())
 
         run_together(self.spark, lambda: self._statements.seed(edges, assertions), store_model)
 
@@ -68,12 +68,12 @@ class LiveScores(StreamJob):
         return Model.from_votes(self._votes.read())
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        if not (self._votes.has(SEED) and self._statements.states.has(SEED)):
+        if not (self._votes.is_seeded() and self._statements.states.is_seeded()):
             raise IncompleteStatistics(f"{self.output} holds no loaded release; seed it first")
         return source
 
     def apply(self, batch_id: int, batch: DataFrame, scratch: Scratch) -> None:
-        differences = scratch.keep(self._statements.merge(batch_id, batch))
+        differences = self._statements.update(batch_id, batch, scratch)
         _, touched = self._profiles.update(batch_id, differences, scratch)
         accepted = (
             score(frequencies_of(untyped(touched)), self._model, self._threshold)

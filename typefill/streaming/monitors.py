@@ -11,7 +11,7 @@ from typefill.execution.scratch import Scratch
 from typefill.functions import times
 from typefill.operators.changes import is_add, valid_changes
 from typefill.operators.rows import complete_assertions
-from typefill.sources.batch_table import SEED, BatchTable, latest, summed
+from typefill.sources.batch_table import BatchTable, Upsert, latest, summed
 from typefill.streaming.job import StreamJob
 from typefill.vocabulary import PROPERTIES, RDF_TYPE, RESOURCE, TYPES
 
@@ -140,11 +140,10 @@ class EditSessions(StreamJob):
         return _delivered_once(changes, self._max_lateness)
 
     def apply(self, batch_id: int, batch: DataFrame, scratch: Scratch) -> None:
-        subjects = batch.select(_SUBJECT).distinct()
-        old = scratch.keep(self._sessions.read(before=batch_id, matching=subjects))
+        old = scratch.keep(self._sessions.lookup(batch.select(_SUBJECT), before=batch_id))
         new = _join_spans(old.unionByName(_edit_spans(batch, self._gap)), self._gap)
         withdrawn = old.withColumns({count: -F.col(count) for count in _SESSION_COUNTS})
-        self._sessions.add(batch_id, self._add_up(new.unionByName(withdrawn)))
+        self._sessions.add(batch_id, self._add_up.combine(new.unionByName(withdrawn)))
 
     def result(self) -> DataFrame:
         return self._sessions.read()
@@ -176,7 +175,10 @@ class UntypedAlerts(StreamJob):
         self._grace = grace
         self._typed = BatchTable(spark, f"{output}/typed_before", "lang string, resource string")
         self._adds = BatchTable(
-            spark, f"{output}/first_adds", f"{_FIRST_ADDS}, last_add_at timestamp", _earliest_adds
+            spark,
+            f"{output}/first_adds",
+            f"{_FIRST_ADDS}, last_add_at timestamp",
+            Upsert(RESOURCE, _earliest_adds),
         )
         self._alerts = BatchTable(
             spark, f"{output}/alerts", f"{_FIRST_ADDS}, is_raised boolean", latest(RESOURCE)
@@ -184,7 +186,7 @@ class UntypedAlerts(StreamJob):
 
     def seed(self, assertions: DataFrame) -> None:
         """Store the resources that had a type before the feed began, unless that has been done."""
-        self._typed.replace(SEED, complete_assertions(assertions).select(RESOURCE).distinct())
+        self._typed.seed(complete_assertions(assertions).select(RESOURCE).distinct())
 
     def prepare(self, source: DataFrame) -> DataFrame:
         adds = valid_changes(source, self._type_predicate).where(is_add())
@@ -206,9 +208,9 @@ class UntypedAlerts(StreamJob):
         affected = scratch.keep(touched.select(RESOURCE).union(just_over.select(RESOURCE)))
         self._alerts.add(
             batch_id,
-            self._adds.read(before=batch_id + 1, matching=affected)
+            self._adds.lookup(affected)
             .where(is_over)
-            .join(self._typed.read(matching=affected), RESOURCE, "left_anti")
+            .join(self._typed.lookup(affected), RESOURCE, "left_anti")
             .withColumn("is_raised", F.coalesce(F.col("typed_at") > deadline, F.lit(True))),
         )
 
