@@ -48,6 +48,13 @@ def test_csv_files_are_headerless_and_single_quoted(spark, dumps, tmp_path):
     assert text_lines(tmp_path / "csv/dataset=types")[0] == "'r:A','o:T'"
 
 
+def test_strict_conversion_keeps_escapes_and_drops_foreign_objects(spark, dumps, tmp_path):
+    run("convert-in-namespace --langs en", dumps, prefix="r:", output=tmp_path / "own")
+    run("convert-in-namespace --langs en", dumps, prefix="{lang}:", output=tmp_path / "foreign")
+    assert r"'r:O\'Caf\\u00E9,\\u0020Bar','o:p','r:X'" in text_lines(tmp_path / "own")
+    assert text_lines(tmp_path / "foreign") == [f"'r:{name}','o:T'" for name in "ABC"]
+
+
 def test_rerun_replaces_its_editions_even_with_nothing(spark, dumps, tmp_path):
     output = tmp_path / "csv"
     conversion.convert_dumps(spark, dumps, str(output), ["en", "de"])

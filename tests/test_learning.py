@@ -11,7 +11,9 @@ from tests import brute_force, odd_rows
 from tests.support import assert_same_rows, parse, read_records, rows, run_sql, write_tables
 from typefill.learning import kernels
 from typefill.learning.neighbours import similar_typed
-from typefill.operators.profiles import resource_profiles
+from typefill.learning.weights import learn_weights
+from typefill.operators.profiles import build_profiles, resource_profiles
+from typefill.operators.statistics import Model
 from typefill.queries import learning
 from typefill.queries.evaluation import HOLDOUT_THRESHOLD_SWEEP_SQL
 from typefill.queries.inference import COMPLETE_TYPES_SQL, SCORE_TYPES_SQL
@@ -112,19 +114,25 @@ def test_without_verdicts_the_probability_is_the_capped_score(spark, tmp_path):
     assert_same_rows(found, [("en", "b", "T", 1.5, 1.0), ("en", "b", "U", 0.5, 0.5)])
 
 
-def test_learned_weights_lower_the_loss(spark, data_dir, records, types, vectors):
-    found = rows(learning.learn_predicate_weights(spark, data_dir))
+@pytest.mark.parametrize("n_copies", [0, 3000])
+def test_learned_weights_lower_the_loss(spark, tables, tmp_path, n_copies):
+    edges, assertions = (read_records(tables, name) for name in ("graph_edges", "type_assertions"))
+    linked = brute_force.profiles(edges)
+    known = [row for row in brute_force.complete(assertions) if row[:2] in linked]
+    assertions += [max(known, key=lambda row: len(linked[row[:2]]))] * n_copies
+    data_dir = write_tables(tmp_path, graph_edges=edges, type_assertions=assertions)
+
+    profiles = build_profiles(*read_graph(spark, data_dir))
+    found = rows(learn_weights(profiles, Model.fit(profiles), resources_per_shard=100))
     assert_same_rows([row[:4] for row in found], run_sql(data_dir, PREDICATE_WEIGHTS_SQL))
     assert all(0 <= row[4] < float("inf") for row in found)
 
-    exact, _ = brute_force.model(records["graph_edges"], records["type_assertions"])
-    shares = {end: {type_: float(p) for type_, p in ps.items()} for end, ps in exact.items()}
-    truth = {(*node, type_) for node in vectors if node in types for type_ in types[node]}
+    shares, _ = brute_force.model(edges, assertions)
+    truth, tested = set(known), {row[:2] for row in known}
 
     def loss(column):
-        weights = {row[:3]: row[column] for row in found}
-        scores = brute_force.scores(records["graph_edges"], shares, weights)
-        pairs = truth | {pair for pair in scores if pair[:2] in types}
+        scores = brute_force.scores(edges, shares, {row[:3]: row[column] for row in found})
+        pairs = truth | {pair for pair in scores if pair[:2] in tested}
         return sum((scores.get(pair, 0) - (pair in truth)) ** 2 for pair in pairs)
 
     assert loss(4) < 0.9 * loss(3)

@@ -11,9 +11,9 @@ from typefill import queries
 from typefill.plans import completion, conversion, stored_scoring
 from typefill.session import get_session
 from typefill.sources.editions import checked
-from typefill.sources.line_files import ReleaseFiles
+from typefill.sources.line_files import LANG_PLACEHOLDER, ReleaseFiles
 from typefill.sources.statistics_store import IncompleteStatistics, StatisticsStore
-from typefill.sources.tables import read_graph, read_table
+from typefill.sources.tables import SCHEMAS, read_graph, read_table
 from typefill.streaming.dumps import DumpIngest, LiveDistributions
 from typefill.streaming.graph_state import LiveScores, StatementState
 from typefill.streaming.job import StreamJob
@@ -29,6 +29,7 @@ _OPTIONS = {
     "properties": {"required": True, "help": f"the property files: {_LOCATION}"},
     "types": {"required": True, "help": f"the type files: {_LOCATION}"},
     "tables": {"required": True, "help": "the folder with graph_edges.parquet and the others"},
+    "prefix": {"required": True, "help": "how an edition's own IRIs begin; may hold {lang}"},
     "store": {"required": True, "help": "the folder of the stored statistics"},
     "landing": {"required": True, "help": "the folder in which new files arrive"},
     "output": {"required": True, "help": "the folder below which the results are written"},
@@ -53,7 +54,10 @@ def convert(spark: SparkSession, args: Arguments) -> None:
 
 def convert_in_namespace(spark: SparkSession, args: Arguments) -> None:
     """Convert dumps to CSV: only links into the edition, and true type statements."""
-    editions = read_table(spark, args.tables, "language_editions")
+    if not args.langs:
+        raise SystemExit("typefill: --prefix needs --langs")
+    prefixes = [(lang, args.prefix.replace(LANG_PLACEHOLDER, lang)) for lang in set(args.langs)]
+    editions = spark.createDataFrame(prefixes, SCHEMAS["language_editions"])
     conversion.convert_dumps_in_namespace(
         spark, _files(args), editions, args.output, args.langs, args.type_predicate
     )
@@ -158,7 +162,7 @@ _STREAM = "landing output files-per-batch every"
 
 _COMMANDS = {
     convert: "properties types output langs",
-    convert_in_namespace: "properties types tables output langs type-predicate",
+    convert_in_namespace: "properties types prefix output langs type-predicate",
     load_csv: "properties types output langs",
     complete: "tables output langs threshold",
     complete_from_dumps: "properties types output langs threshold",

@@ -21,6 +21,9 @@ _DERIVATIVES = "lang string, axis bigint, loss double, slope double, curvature d
 _DAMPING = 0.5
 _MAX_LOG_STEP = 2.0
 
+# Learning ends with a step that moves the loss by less than this share of the gain so far.
+_MIN_SHARE_OF_GAIN = 0.25
+
 
 def _sharded(resources: DataFrame, shards: Lookup) -> DataFrame:
     def end_key(end: Column) -> Column:
@@ -48,8 +51,23 @@ def _derivatives(resources: DataFrame, votes: DataFrame, shards: Lookup) -> Data
     )
 
 
+def _next_weight(is_first_step: bool) -> Column:
+    ideal_step = F.coalesce(F.try_divide(-F.col("slope"), F.abs("curvature")), F.lit(0.0))
+    log_step = F.signum(ideal_step) * F.least(_DAMPING * F.abs(ideal_step), F.lit(_MAX_LOG_STEP))
+    moved = F.col("weight") * F.exp(log_step)
+    # Repeated assertions can lift a percentage far above 1, and its weight with the square of
+    # that, which would take many steps to undo. Such an end is made as light as it was heavy.
+    return moved / F.pow(F.greatest("peak", F.lit(1.0)), 4) if is_first_step else moved
+
+
+def _has_levelled_off(losses: list[float]) -> bool:
+    if len(losses) < 3:
+        return False
+    return abs(losses[-2] - losses[-1]) <= _MIN_SHARE_OF_GAIN * (losses[0] - min(losses))
+
+
 def learn_weights(
-    profiles: DataFrame, model: Model, steps: int = 2, resources_per_shard: int = 20_000
+    profiles: DataFrame, model: Model, max_steps: int = 8, resources_per_shard: int = 20_000
 ) -> DataFrame:
     """`(lang, predicate, outin, base_weight, learned_weight)`.
 
@@ -62,20 +80,22 @@ def learn_weights(
     shards = Lookup.measure(known.groupBy("lang").agg(n_shards))
     votes = model.votes.rows.withColumnsRenamed({"end_key": "axis", "type_key": "label"})
     percentages = votes.select("lang", "axis", "label", "percentage")
-    weights = votes.groupBy("lang", "axis", *END).agg(F.max("weight").alias("weight"))
-
-    ideal_step = F.coalesce(F.try_divide(-F.col("slope"), F.abs("curvature")), F.lit(0.0))
-    log_step = F.signum(ideal_step) * F.least(_DAMPING * F.abs(ideal_step), F.lit(_MAX_LOG_STEP))
-    trials = []
+    weights = votes.groupBy("lang", "axis", *END).agg(
+        F.max("weight").alias("weight"), F.max("percentage").alias("peak")
+    )
+    trials, losses = [], []
     with Scratch(profiles.sparkSession) as scratch:
         resources = scratch.keep(_sharded(known, shards))
-        for step in range(steps + 1):
-            weighted = percentages.join(weights.drop(*END), ["lang", "axis"])
+        for step in range(max_steps + 1):
+            weighted = percentages.join(weights.select("axis", "weight"), "axis")
             derivatives = _derivatives(resources, weighted, shards)
             trial = materialize(weights.join(derivatives, ["lang", "axis"]))
             trials.append(trial.withColumn("step", F.lit(step)))
-            moved = trial.withColumn("weight", F.col("weight") * F.exp(log_step))
-            weights = moved.select(weights.columns)
+            by_edition = trial.groupBy("lang").agg(F.max("loss").alias("loss"))
+            losses.append(by_edition.agg(F.sum("loss")).first()[0] or 0.0)
+            if _has_levelled_off(losses):
+                break
+            weights = trial.withColumn("weight", _next_weight(step == 0)).select(weights.columns)
     return (
         reduce(DataFrame.union, trials)
         .groupBy("lang", *END)

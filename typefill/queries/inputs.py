@@ -53,7 +53,10 @@ def as_files(
     spark: SparkSession, data_dir: str, table: str, compression: str = "none"
 ) -> ReleaseFiles:
     """A table of lines laid out, in scratch space, as the files that it stands for."""
-    lines = read_table(spark, data_dir, table)
+    lines, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    if compression != "none" and len(lines.inputFiles()) < cores:
+        # Compressing costs far more than a shuffle, so a table of few files is spread out first.
+        lines = lines.repartition(cores)
     return write_lines(lines, output_folder(spark), compression=compression)
 
 

@@ -82,7 +82,7 @@ class BatchTable:
         return any(part.kind == _SNAPSHOT for part in self._live_parts())
 
     def next_batch_id(self) -> int:
-        return max((part.number for part in self._live_parts()), default=SEED) + 1
+        return next((part.number for part in self._parts() if self._is_committed(part)), SEED) + 1
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first content, unless it has some."""
@@ -93,11 +93,10 @@ class BatchTable:
         """Take in a batch with one row per key, unless it is there already; return it as stored."""
         part = _Part(_BATCH, batch_id)
         if not self._is_committed(part):
-            live = self._live_parts()
-            if live and live[0].number >= batch_id:
+            if batch_id < self.next_batch_id():
                 raise ValueError(f"{self.path} has moved past batch {batch_id}")
             self._write(part, rows)
-            if self._upsert and len(live) >= self._batches_per_snapshot:
+            if self._upsert and len(self._live_parts()) > self._batches_per_snapshot:
                 self.replace(batch_id, self.read())
         return self._scan([part]).select(self._columns)
 
