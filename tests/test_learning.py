@@ -50,7 +50,7 @@ def vectors(records):
     return dict(zip(profiles, matrix))
 
 
-@pytest.mark.parametrize("block_size", [4096, 128])
+@pytest.mark.parametrize("block_size", [4096, 128, 16])
 def test_neighbours_come_close_to_an_exhaustive_search(spark, data_dir, vectors, types, block_size):
     profiles = resource_profiles(*read_graph(spark, data_dir))
     found = rows(similar_typed(profiles, block_size=block_size))
@@ -69,6 +69,14 @@ def test_neighbours_come_close_to_an_exhaustive_search(spark, data_dir, vectors,
     assert sum(row[3] for row in found) >= 0.95 * best
 
 
+def test_faintly_similar_neighbour_is_found_among_many_others(spark, tmp_path):
+    edges = [("en", f"t{n}", f"p{n}", "hub") for n in range(200)] * 9 + parse("t7 q hub, u q hub")
+    assertions = [("en", f"t{n}", "T") for n in range(200)]
+    data_dir = write_tables(tmp_path, graph_edges=edges, type_assertions=assertions)
+    found = similar_typed(resource_profiles(*read_graph(spark, data_dir)), block_size=4)
+    assert_same_rows(found, [("en", "u", "t7", 82**-0.5)])
+
+
 def test_classifier_beats_the_vote_on_held_out_resources(spark, data_dir, vectors, types):
     found = rows(learning.learn_type_classifier(spark, data_dir))
     for lang, resource, _, probability, is_test in found:

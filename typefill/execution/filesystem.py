@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 

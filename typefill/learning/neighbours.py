@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from typefill.execution.joins import skew_join
+from typefill.execution.joins import Lookup, skew_join
 from typefill.execution.scratch import materialize, stage
 from typefill.learning import kernels
 from typefill.learning.features import with_direction
@@ -43,40 +43,74 @@ def _first(rows: DataFrame, k: int, group: list[str], *order: Column | str) -> D
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
+def _axis_matches(entries: DataFrame, k: int) -> DataFrame:
+    """Each query against the k examples that lean most towards each of its axes.
+
+    For a query with a single axis, by far the most common case, these are the true neighbours.
+    """
+    examples = entries.where(F.col("neighbour").isNotNull()).select(
+        "lang", "neighbour", F.col("vector").alias("example"), F.inline("vector")
+    )
+    strongest = _first(examples, k, ["lang", "axis"], F.desc("value"), "neighbour")
+    queries = entries.where(F.col("neighbour").isNull()).select(
+        *_DIRECTION, "vector", F.explode("vector.axis").alias("axis")
+    )
+
+    def add_product(total: Column, component: Column) -> Column:
+        index = F.array_position("example.axis", component["axis"]).cast("int") - 1
+        return total + component["value"] * F.coalesce(F.get("example.value", index), F.lit(0.0))
+
+    cosine = F.aggregate("vector", F.lit(0.0), add_product)
+    pairs = Lookup.measure(strongest).join(queries, ["lang", "axis"])
+    return pairs.select(*_DIRECTION, "neighbour", cosine.alias("similarity"))
+
+
+def _block_matches(entries: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Each query's k best among the examples that lie near it, in each order of signatures."""
+    order = ["ordering", "lang", "signature", "direction"]
+    return (
+        entries.select(
+            *_DIRECTION,
+            "neighbour",
+            F.col("vector.axis").alias("axes"),
+            F.col("vector.value").alias("values"),
+            F.posexplode("signatures").alias("ordering", "signature"),
+        )
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .drop("signature")
+        .mapInPandas(partial(kernels.nearest_in_blocks, k=k, block_size=block_size), _MATCHES)
+    )
+
+
 def similar_typed(
-    profiles: DataFrame, k: int = 5, n_orderings: int = 3, block_size: int = 4096
+    profiles: DataFrame, k: int = 5, n_orderings: int = 2, block_size: int = 2048
 ) -> DataFrame:
     """`(lang, resource, neighbour, similarity)`: up to k typed resources per untyped one.
 
-    Similarities are exact cosines of link counts, but the search is approximate. Equal profiles
-    are searched once. All distinct ones are sorted so that similar ones lie close together, and
-    each untyped one is compared with the typed ones in its block of that order; several orders
-    give several chances. The work is linear in the number of profiles however they cluster, and
-    more orders or larger blocks find more of the true neighbours.
+    Similarities are exact cosines of link counts, but the search is approximate. Distinct untyped
+    profiles are the queries and typed resources the examples. Two searches complement each other:
+    one by single axes, which always finds something if anything is similar at all, and one in
+    blocks of similar profiles, which finds close matches on several axes. The work of both is
+    linear in the number of profiles, however they cluster.
     """
     linked = with_direction(profiles.where(F.col("degree") > 0))
     resources = stage(linked.select(*RESOURCE, "is_typed", "direction", "vector"))
-    orderings = F.explode(F.lit(list(range(n_orderings))))
+    signatures = [_signature(F.col("vector"), F.lit(ordering)) for ordering in range(n_orderings)]
     # Of equal typed profiles no more than k can be needed, and of equal untyped ones just one.
     entries = materialize(
-        _first(resources.rows, k, [*_DIRECTION, "is_typed"], "resource")
+        _first(resources.rows, k, ["direction", "lang", "is_typed"], "resource")
         .where(F.col("is_typed") | (F.col("position") == 1))
-        .withColumn("ordering", orderings)
         .select(
             *_DIRECTION,
-            "ordering",
-            _signature(F.col("vector"), F.col("ordering")).alias("signature"),
+            "vector",
             F.when(F.col("is_typed"), F.col("resource")).alias("neighbour"),
-            F.col("vector.axis").alias("axes"),
-            F.col("vector.value").alias("values"),
+            F.array(*signatures).alias("signatures"),
         )
     )
-    order = ["ordering", "lang", "signature", "direction"]
     matches = (
-        entries.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .drop("signature")
-        .mapInPandas(partial(kernels.nearest_in_blocks, k=k, block_size=block_size), _MATCHES)
+        _axis_matches(entries, k)
+        .union(_block_matches(entries, k, block_size))
         .where(F.col("similarity") > 0)
         .groupBy(*_DIRECTION, "neighbour")
         .agg(F.least(F.max("similarity"), F.lit(1.0)).alias("similarity"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from typefill.execution.scratch import Scratch
 from typefill.operators.ingest import decoded_statements
@@ -56,7 +57,8 @@ def as_files(
     lines, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
     if compression != "none" and len(lines.inputFiles()) < cores:
         # Compressing costs far more than a shuffle, so a table of few files is spread out first.
-        lines = lines.repartition(cores)
+        numbered = lines.withColumn("position", F.monotonically_increasing_id())
+        lines = numbered.repartitionByRange(cores, "lang", "position")
     return write_lines(lines, output_folder(spark), compression=compression)
 
 
