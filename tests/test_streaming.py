@@ -1,5 +1,6 @@
 """Streams under late, repeated and reordered input, and across stops."""
 
+import os
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -98,6 +99,16 @@ def test_running_stream_picks_up_the_first_files_of_an_empty_folder(spark, tmp_p
     assert_same_rows(job.edges.read(), parse("s p o"))
 
 
+def test_file_with_an_old_date_is_not_passed_over(spark, land, tmp_path, output):
+    job = DumpIngest(spark, output)
+    land(job, properties="new p o")
+    download = tmp_path / "dumps/dataset=properties/lang=en/old.nt"
+    download.write_text("<old> <p> <o> .\n")
+    os.utime(download, (1e9, 1e9))
+    land(job)
+    assert_same_rows(job.edges.read(), parse("new p o, old p o"))
+
+
 def test_links_meet_types_whichever_comes_first(spark, land, output):
     job = LiveDistributions(spark, output)
     assert rows(land(job, properties="early p o", types="late is T")) == []

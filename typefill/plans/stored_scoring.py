@@ -125,6 +125,7 @@ def export_editions(
     wanted = {lang: f"{fit} at {threshold}" for lang, fit in store.versions(langs).items()}
     due = {lang: version for lang, version in wanted.items() if finished.get(lang) != version}
     due_langs = sorted(due)
+    # The first run writes even if nothing is due, so that the output folders exist.
     if due or not finished:
         marks.begin(due_langs)
         scores = score_all_resources(store, output, due_langs, min(SCORE_FLOOR, threshold))

@@ -52,11 +52,8 @@ class StatisticsStore:
     def save(self, statistics: Statistics, langs: Sequence[str]) -> None:
         """Replace the statistics of these editions and leave the others untouched."""
         self._marks.begin(langs)
-        writes = [
-            partial(write_editions, table, f"{self.path}/{name}", langs)
-            for name, table in statistics._asdict().items()
-        ]
-        run_together(self.spark, *writes)
+        tables = statistics._asdict().items()
+        run_together(self.spark, *[partial(self._write, *table, langs) for table in tables])
         self._marks.finish(dict.fromkeys(langs, uuid.uuid4().hex))
 
     def editions(self) -> list[str]:
@@ -82,6 +79,12 @@ class StatisticsStore:
         whole = list(self.versions(langs))
         return Statistics(**{name: self._read(name, whole) for name in SCHEMAS})
 
+    def _write(self, name: str, table: DataFrame, langs: Sequence[str]) -> None:
+        # Every task holds every edition, and only the frequencies fill that many files.
+        if name != "predicate_frequencies":
+            table = table.hint("rebalance", "lang")
+        write_editions(table, f"{self.path}/{name}", langs)
+
     def _read(self, name: str, langs: Sequence[str]) -> DataFrame:
         schema = StructType.fromDDL(SCHEMAS[name])
         table = self.spark.read.schema(schema).parquet(f"{self.path}/{name}")

@@ -13,7 +13,9 @@ from typefill.sources.tables import SCHEMAS
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
+    # By default Spark passes over a file that is a week older than the newest, and a download
+    # often keeps the date that it had on the server.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
