@@ -54,8 +54,8 @@ def test_refresh_after_a_stop_equals_a_fresh_fit(spark, tmp_path):
     def refresh():
         return incremental.refresh_statistics(*graph(spark), batches, str(tmp_path), TYPE_PREDICATE)
 
-    def is_last_write(stored, _, number, *rest):
-        return stored.path.endswith("/model") and number == 0
+    def is_last_write(stored, part, _):
+        return stored.path.endswith("/model") and part.number == 0
 
     with stop_at(BatchTable, "_write", is_last_write):
         refresh()

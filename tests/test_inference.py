@@ -128,6 +128,13 @@ def test_a_self_loop_votes_at_both_ends(profiles, model):
     assert_same_rows(votes, [("b", 0, 0.5), ("b", 1, 0.5)])
 
 
+@pytest.mark.parametrize("key", ["end_key", "type_key"])
+def test_colliding_keys_fail_instead_of_mixing_votes(profiles, model, key):
+    colliding = Model(model.votes.reduced(lambda votes: votes.withColumn(key, F.col(key) % 2)))
+    with pytest.raises(Exception, match=f"same {key}"):
+        scoring.score(frequencies_of(profiles), colliding).collect()
+
+
 @pytest.fixture(scope="module")
 def random_graphs():
     """Forty small editions that use the same names."""

@@ -146,7 +146,9 @@ def test_learned_weights_lower_the_loss(spark, tables, tmp_path, n_copies):
     assert loss(4) < 0.9 * loss(3)
 
 
-def test_slope_matches_a_finite_difference():
+@pytest.mark.parametrize("max_cells", [2, 100])
+def test_slope_matches_a_finite_difference_however_the_work_is_cut(monkeypatch, max_cells):
+    monkeypatch.setattr(kernels, "_MAX_CELLS", max_cells)
     resources = pd.DataFrame(
         {"axes": [[1, 2], [2], [1, 2]], "tfs": [[1, 3], [2], [2, 1]], "labels": [[7], [8], [7, 8]]}
     )
@@ -158,6 +160,8 @@ def test_slope_matches_a_finite_difference():
         weighted = votes.assign(weight=[np.exp(log_weight), 0.5, 0.5])
         return kernels.loss_derivatives(resources, weighted).iloc[0]
 
+    errors = [1.2 / 2.5 - 1, 0.6, 0.2, 0.6 - 1, 1.9 / 2.5 - 1, 0.6 - 1]
+    assert first_end(0).loss == pytest.approx(np.square(errors).sum())
     difference = (first_end(1e-6).loss - first_end(-1e-6).loss) / 2e-6
     assert first_end(0).slope == pytest.approx(difference, rel=1e-6)
 

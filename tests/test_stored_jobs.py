@@ -63,10 +63,10 @@ def test_edition_that_was_never_fitted_is_refused(store):
 
 def test_export_resumes_with_the_editions_that_are_due(spark, store, tmp_path):
     output = tmp_path / "export"
-    assert stored_scoring.export_editions(store, str(output), ["de"]) == ["de"]
-    german = data_files(output)
-    with stop_at(exports, "write_ntriples"):
-        stored_scoring.export_editions(store, str(output))
+    with stop_at(exports, "write_ntriples", lambda pairs, path, langs: langs == ["en"]):
+        stored_scoring.export_editions(store, str(output), at_once=1)
+    german = {file for file in data_files(output) if file.parent.name == "lang=de"}
+    assert german
 
     assert stored_scoring.export_editions(store, str(output)) == ["en"]
     assert stored_scoring.export_editions(store, str(output)) == []

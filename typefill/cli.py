@@ -38,6 +38,7 @@ _OPTIONS = {
     "min-score": {"type": float, "default": SCORE_FLOOR, "help": "lowest stored score"},
     "type-predicate": {"default": RDF_TYPE, "help": "the IRI that states a type in the input"},
     "force": {"action": "store_true", "help": "also redo editions that are up to date"},
+    "at-once": {"type": int, "help": "editions to finish together (default: all)"},
     "files-per-batch": {"type": int, "help": "the most files that one batch takes"},
     "every": {"help": "keep running at this interval, such as '1 minute' (default: catch up)"},
 }
@@ -100,7 +101,7 @@ def export(spark: SparkSession, args: Arguments) -> None:
     """Export the inferred types of all or chosen editions from stored statistics."""
     store = StatisticsStore(spark, args.store)
     done = stored_scoring.export_editions(
-        store, args.output, args.langs, args.threshold, args.force
+        store, args.output, args.langs, args.threshold, args.force, args.at_once
     )
     print("Exported:", " ".join(done) or "nothing, all editions were up to date")
 
@@ -169,7 +170,7 @@ _COMMANDS = {
     complete_from_csv: "properties types output langs threshold",
     fit: "tables store langs",
     score_all: "store output langs min-score",
-    export: "store output langs threshold force",
+    export: "store output langs threshold force at-once",
     stream_ingest: _STREAM,
     stream_model: _STREAM,
     stream_state: f"{_STREAM} type-predicate",

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 # Sent along with the tasks, so that executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most cells that a dense matrix over a block of resources may have.
+# The most cells that a dense matrix may have.
 _MAX_CELLS = 4_000_000
 
 
@@ -42,8 +42,19 @@ def loss_derivatives(resources: pd.DataFrame, votes: pd.DataFrame) -> pd.DataFra
     """The squared error of these resources' scores, and its slope and curvature per log weight.
 
     `resources` has the arrays `axes`, `tfs` and `labels`; `votes` has `lang`, `axis`, `label`,
-    `percentage` and `weight`. The curvature is the diagonal of the Gauss-Newton matrix.
+    `percentage` and `weight`. The curvature is the diagonal of the Gauss-Newton matrix. All three
+    are sums over types, so a large vocabulary is worked through a few types at a time.
     """
+    types_at_once = max(1, _MAX_CELLS // max(votes["axis"].nunique(), 1))
+    groups = votes.groupby(pd.factorize(votes["label"])[0] // types_at_once)
+    parts = [_derivatives_for_types(resources, group) for _, group in groups]
+    if not parts:
+        return pd.DataFrame()
+    sums = pd.concat(parts).groupby(["lang", "axis"], as_index=False).sum()
+    return sums.assign(loss=sum(part["loss"].iloc[0] for part in parts))
+
+
+def _derivatives_for_types(resources: pd.DataFrame, votes: pd.DataFrame) -> pd.DataFrame:
     end_of_vote, axes = pd.factorize(votes["axis"])
     type_of_vote, labels = pd.factorize(votes["label"])
     percentage = np.zeros((len(axes), len(labels)))
@@ -53,7 +64,7 @@ def loss_derivatives(resources: pd.DataFrame, votes: pd.DataFrame) -> pd.DataFra
     weight[end_of_vote] = votes["weight"]
 
     loss, slope, curvature = 0.0, np.zeros(len(axes)), np.zeros(len(axes))
-    for block in _chunks(resources, max(1, _MAX_CELLS // max(*percentage.shape, 1))):
+    for block in _chunks(resources, max(1, _MAX_CELLS // max(percentage.shape))):
         mass = _dense(block["axes"], block["tfs"], axes) * weight
         total = mass @ seen
         inverse = np.divide(1.0, total, out=np.zeros_like(total), where=total > 0)

@@ -48,11 +48,9 @@ def nominate(frequencies: DataFrame, model: Model, min_score: float) -> DataFram
     made and summed inside one task and never shuffled.
     """
     is_strong = F.col("percentage") >= min_score - _ROUNDING_SLACK
-    nominations = model.votes.reduced(
-        lambda votes: votes.groupBy("end_key").agg(
-            F.max("weight").alias("weight"),
-            F.collect_list(F.when(is_strong, F.col("type_key"))).alias("nominees"),
-        )
+    nominations = model.per_end(
+        F.max("weight").alias("weight"),
+        F.collect_list(F.when(is_strong, F.col("type_key"))).alias("nominees"),
     )
     return (
         nominations.join(frequencies.withColumn("end_key", term_key(*model.by, *END)), ["end_key"])
@@ -89,17 +87,15 @@ def candidate_evidence(resources: DataFrame, model: Model) -> DataFrame:
 
 
 def _score(frequencies: DataFrame, model: Model, min_score: float, total: Column) -> DataFrame:
-    names = model.votes.reduced(lambda votes: votes.select("type_key", "type").distinct())
     means = (
         candidate_evidence(nominate(frequencies, model, min_score), model)
         .groupBy(*model.by, "resource", "type_key")
         .agg(F.try_divide(F.sum(vote()), total).alias("mean"))
         .where(F.col("mean") >= min_score - _ROUNDING_SLACK)
     )
-    scores = names.join(means, ["type_key"]).select(
-        *model.by, "resource", "type", F.round("mean", SCORE_DIGITS).alias("score")
-    )
-    return accept(scores, min_score)
+    named = model.type_names().join(means, ["type_key"])
+    rounded = F.round("mean", SCORE_DIGITS).alias("score")
+    return accept(named.select(*model.by, "resource", "type", rounded), min_score)
 
 
 def score(frequencies: DataFrame, model: Model, min_score: float = SCORE_FLOOR) -> DataFrame:

@@ -154,3 +154,21 @@ class Model:
             {"end_key": term_key(*by, *END), "type_key": term_key("type")}
         )
         return cls(Lookup.measure(keyed), by)
+
+    def per_end(self, *aggregates: Column) -> Lookup:
+        """Aggregates of the votes for each `end_key`."""
+        return self._per_key("end_key", F.struct(*self.by, *END), *aggregates)
+
+    def type_names(self) -> Lookup:
+        """`(type_key, type)`."""
+        return self._per_key("type_key", F.col("type"), F.collect_set("type")[0].alias("type"))
+
+    def _per_key(self, key: str, term: Column, *aggregates: Column) -> Lookup:
+        """Should two terms ever share a key, the job fails here instead of mixing their votes."""
+        check = F.assert_true(F.size(F.collect_set(term)) == 1, f"Two terms have the same {key}")
+
+        def grouped(votes: DataFrame) -> DataFrame:
+            rows = votes.groupBy(key).agg(check.alias("check"), *aggregates)
+            return rows.where(F.col("check").isNull()).drop("check")
+
+        return self.votes.reduced(grouped)

@@ -98,13 +98,16 @@ def keyed_candidates(edges: DataFrame, assertions: DataFrame, output: str) -> Da
     return keys.decode_scores(*stored)
 
 
+def _store_scores(statistics: Statistics, output: str, langs: Langs, min_score: float) -> DataFrame:
+    scores = scoring.score(statistics.predicate_frequencies, stored_model(statistics), min_score)
+    return store_editions(scores, f"{output}/scores", langs)
+
+
 def score_all_resources(
     store: StatisticsStore, output: str, langs: Langs = None, min_score: float = SCORE_FLOOR
 ) -> DataFrame:
     """Score typed and untyped resources from the store alone. Writes `output/scores`."""
-    statistics = store.load(langs)
-    scores = scoring.score(statistics.predicate_frequencies, stored_model(statistics), min_score)
-    return store_editions(scores, f"{output}/scores", langs)
+    return _store_scores(store.load(langs), output, langs, min_score)
 
 
 def export_editions(
@@ -113,26 +116,32 @@ def export_editions(
     langs: Langs = None,
     threshold: float = ACCEPT_THRESHOLD,
     force: bool = False,
+    at_once: int | None = None,
 ) -> list[str]:
     """Score all resources and export the confident types of the untyped ones, per edition.
 
-    Writes `scores`, `accepted` and `ntriples` below `output`. An edition that was exported from
-    the same fit at the same threshold is left alone unless `force` is set, so a stopped run
-    resumes with the missing ones. These run as one plan, and their codes are returned.
+    Writes `scores`, `accepted` and `ntriples` below `output` and returns the editions it wrote.
+    One that was exported from the same fit at the same threshold is left alone unless `force` is
+    set, so a stopped run resumes with the missing ones. These run as one plan, or `at_once` at a
+    time, in which case a stop loses less.
     """
     marks = EditionMarks(store.spark, output)
     finished = {} if force else marks.read()
     wanted = {lang: f"{fit} at {threshold}" for lang, fit in store.versions(langs).items()}
-    due = {lang: version for lang, version in wanted.items() if finished.get(lang) != version}
-    due_langs = sorted(due)
+    due = sorted(lang for lang, version in wanted.items() if finished.get(lang) != version)
     # The first run writes even if nothing is due, so that the output folders exist.
-    if due or not finished:
-        marks.begin(due_langs)
-        scores = score_all_resources(store, output, due_langs, min(SCORE_FLOOR, threshold))
-        kept = scoring.accept_untyped(scores, store.load(due_langs).untyped_resources, threshold)
-        publish_pairs(kept, output, due_langs)
-        marks.finish(due)
-    return due_langs
+    if finished and not due:
+        return []
+
+    size = at_once or max(len(due), 1)
+    for group in [due[start : start + size] for start in range(0, len(due), size)] or [[]]:
+        marks.begin(group)
+        statistics = store.load(group)
+        scores = _store_scores(statistics, output, group, min(SCORE_FLOOR, threshold))
+        kept = scoring.accept_untyped(scores, statistics.untyped_resources, threshold)
+        publish_pairs(kept, output, group)
+        marks.finish({lang: wanted[lang] for lang in group})
+    return due
 
 
 def score_release(
