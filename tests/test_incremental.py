@@ -5,9 +5,10 @@ from typefill.operators.changes import apply_changes
 from typefill.operators.profiles import resource_profiles
 from typefill.operators.rows import split_statements
 from typefill.operators.statistics import Counts
-from typefill.plans import incremental, publication
+from typefill.plans import incremental, publication, stored_scoring
 from typefill.sources.batch_table import BatchTable
 from typefill.sources.exports import read_ntriples
+from typefill.sources.statistics_store import StatisticsStore
 from typefill.sources.tables import TYPE_PREDICATE
 from typefill.vocabulary import RDF_TYPE
 
@@ -49,22 +50,26 @@ def test_feed_may_come_in_parts_late_and_twice(spark, tmp_path):
 
 
 def test_refresh_after_a_stop_equals_a_fresh_fit(spark, tmp_path):
-    batches = [feed(spark, part) for part in (FEED[1:4], FEED[:1] + FEED[3:])]
-
-    def refresh():
+    def refresh(*parts):
+        batches = [feed(spark, part) for part in parts]
         return incremental.refresh_statistics(*graph(spark), batches, str(tmp_path), TYPE_PREDICATE)
 
     def is_last_write(stored, part, _):
         return stored.path.endswith("/model") and part.number == 0
 
     with stop_at(BatchTable, "_write", is_last_write):
-        refresh()
-    model = refresh()
+        refresh(FEED[1:4])
+    model = refresh(FEED[:1] + FEED[3:6], FEED[2:])
 
     fresh = Counts.of(resource_profiles(*split_statements(edited(spark)), copies="copies"))
     assert_same_rows(model, fresh.weighted_distributions().select(model.columns))
     assert rows(model.select("type", "percentage")) == [("T", 0.8)]
 
+    store = StatisticsStore(spark, f"{tmp_path}/store")
+    incremental.RunningStatistics(spark, str(tmp_path)).save_to(store)
+    assert rows(stored_scoring.score_untyped(store.load())) == [("en", "f", "T", 0.8)]
+    assert_same_rows(store.load().untyped_resources.drop("resource_md5"), parse("f, x"))
+
 
 def test_changeset_is_exported_as_two_sets_of_statements(spark, tmp_path):
     def export(changes):

@@ -135,6 +135,11 @@ def test_power_of_two_floor(spark):
     assert evaluate(spark, buckets.power_of_two_floor, numbers) == expected
 
 
+def test_rounding_is_half_up_at_any_size(spark):
+    cases = {0.7 - 1e-15: 0.7, 1 / 1024: 0.000976563, 3 / 1024: 0.002929688, 0.0: 0.0, 1e12: 1e12}
+    assert evaluate(spark, buckets.rounded, list(cases)) == list(cases.values())
+
+
 def test_case_collisions(spark, tables):
     def fold(iri):
         decomposed = unicodedata.normalize("NFD", iri)

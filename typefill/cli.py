@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from typefill import queries
-from typefill.plans import completion, conversion, stored_scoring
+from typefill.plans import completion, conversion, incremental, stored_scoring
 from typefill.session import get_session
 from typefill.sources.editions import checked
 from typefill.sources.line_files import LANG_PLACEHOLDER, ReleaseFiles
@@ -106,6 +106,14 @@ def export(spark: SparkSession, args: Arguments) -> None:
     print("Exported:", " ".join(done) or "nothing, all editions were up to date")
 
 
+def refresh(spark: SparkSession, args: Arguments) -> None:
+    """Take the edit feed into the state below the output, and renew the stored statistics."""
+    feed = read_table(spark, args.tables, "triple_changes")
+    graph = read_graph(spark, args.tables)
+    incremental.refresh_statistics(*graph, [feed], args.output, args.type_predicate)
+    incremental.RunningStatistics(spark, args.output).save_to(StatisticsStore(spark, args.store))
+
+
 def _follow(job: StreamJob, open_stream: Callable, args: Arguments) -> None:
     source = open_stream(job.spark, args.landing, args.files_per_batch)
     if args.every:
@@ -171,6 +179,7 @@ _COMMANDS = {
     fit: "tables store langs",
     score_all: "store output langs min-score",
     export: "store output langs threshold force at-once",
+    refresh: "tables output store type-predicate",
     stream_ingest: _STREAM,
     stream_model: _STREAM,
     stream_state: f"{_STREAM} type-predicate",

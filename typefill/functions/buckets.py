@@ -6,10 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from typefill.functions import iris
+from typefill.vocabulary import SCORE_DIGITS
 
 N_FOLDS = 4
 
 
+def rounded(value: Column) -> Column:
+    """A number that is not negative, rounded half up to the places that scores have.
+
+    Spark's `round` takes every value through a decimal string, which costs a fifth of all scoring.
+    """
+    scale = 10.0**SCORE_DIGITS
+    nearest_even = F.rint(value * scale)
+    return (nearest_even + (value * scale - nearest_even == 0.5).cast("double")) / scale
+
+
 def power_of_two_floor(number: Column) -> Column:
     """The greatest power of two that is not above a positive integer."""
     return F.pow(2, F.length(F.bin(number)) - 1).cast("long")

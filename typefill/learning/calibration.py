@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typefill.execution.scratch import stage
-from typefill.vocabulary import PAIR, SCORE_DIGITS
+from typefill.functions.buckets import rounded
+from typefill.vocabulary import PAIR
 
 
 def calibrate(candidates: DataFrame, verdicts: DataFrame, n_bins: int = 20) -> DataFrame:
@@ -35,4 +36,4 @@ def calibrate(candidates: DataFrame, verdicts: DataFrame, n_bins: int = 20) -> D
         featuresCol="score", labelCol="share_right", weightCol="size", predictionCol="probability"
     )
     calibrated = regression.fit(bins.rows).transform(candidates)
-    return calibrated.withColumn("probability", F.round("probability", SCORE_DIGITS))
+    return calibrated.withColumn("probability", rounded(F.col("probability")))

@@ -6,20 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typefill.execution.joins import Lookup
+from typefill.functions.buckets import rounded
 from typefill.operators import scoring
 from typefill.operators.profiles import assertions_of, frequencies_of, typed
 from typefill.operators.rows import complete_edges
 from typefill.operators.statistics import Counts, Model
-from typefill.vocabulary import (
-    ACCEPT_THRESHOLD,
-    EDGE,
-    END,
-    OBJECT_END,
-    PAIR,
-    RESOURCE,
-    SCORE_DIGITS,
-    SCORE_FLOOR,
-)
+from typefill.vocabulary import ACCEPT_THRESHOLD, EDGE, END, OBJECT_END, PAIR, RESOURCE, SCORE_FLOOR
 
 
 def top_types(scores: DataFrame, k: int = 3) -> DataFrame:
@@ -37,7 +29,7 @@ def strongest_votes(
     """For each accepted pair, the k votes with the largest `contribution` to its score."""
     pair = Window.partitionBy(PAIR)
     total_weight = F.sum(scoring.vote_weight()).over(pair)
-    largest_first = pair.orderBy(F.round("contribution", SCORE_DIGITS).desc(), *END)
+    largest_first = pair.orderBy(rounded(F.col("contribution")).desc(), *END)
     return (
         scoring.candidate_evidence(scoring.nominate(frequencies, model, threshold), model)
         .select(
@@ -93,7 +85,7 @@ def _object_fit(profiles: DataFrame) -> DataFrame:
     return (
         usual.join(actual, ["lang", "predicate", "type"])
         .groupBy("lang", "predicate", F.col("resource").alias("object"))
-        .agg(F.round(cosine, SCORE_DIGITS).alias("confidence"))
+        .agg(rounded(cosine).alias("confidence"))
     )
 
 

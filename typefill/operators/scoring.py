@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from typefill.functions.buckets import rounded
 from typefill.functions.iris import term_key
 from typefill.operators.profiles import frequencies_of, untyped
 from typefill.operators.statistics import Model
@@ -33,7 +34,7 @@ def vote() -> Column:
 
 
 def rounded_ratio(votes: Column, weights: Column) -> Column:
-    return F.round(F.try_divide(votes, weights), SCORE_DIGITS)
+    return rounded(F.try_divide(votes, weights))
 
 
 def all_evidence(frequencies: DataFrame, model: Model) -> DataFrame:
@@ -94,8 +95,8 @@ def _score(frequencies: DataFrame, model: Model, min_score: float, total: Column
         .where(F.col("mean") >= min_score - _ROUNDING_SLACK)
     )
     named = model.type_names().join(means, ["type_key"])
-    rounded = F.round("mean", SCORE_DIGITS).alias("score")
-    return accept(named.select(*model.by, "resource", "type", rounded), min_score)
+    scores = named.select(*model.by, "resource", "type", rounded(F.col("mean")).alias("score"))
+    return accept(scores, min_score)
 
 
 def score(frequencies: DataFrame, model: Model, min_score: float = SCORE_FLOOR) -> DataFrame:

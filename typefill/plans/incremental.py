@@ -26,7 +26,9 @@ from typefill.operators.profiles import (
 )
 from typefill.operators.rows import split_statements
 from typefill.operators.statistics import Counts
+from typefill.plans.stored_scoring import save_statistics
 from typefill.sources.batch_table import SEED, BatchTable, latest
+from typefill.sources.statistics_store import StatisticsStore
 from typefill.sources.tables import SCHEMAS
 from typefill.vocabulary import EDITION, END, PAIR, RDF_TYPE, RESOURCE, STATEMENT
 
@@ -62,21 +64,24 @@ class StoredStatements:
         """Start from a loaded release, unless that has been done."""
         self.states.seed(changes.loaded_state(edges, assertions, self._type_predicate))
 
-    def merge(self, batch_id: int, feed: DataFrame) -> DataFrame:
-        """Take in a batch of the feed; return the state that it alone would lead to."""
+    def merge(self, feed: DataFrame, batch_id: int | None = None) -> None:
+        """Take in changes as the given batch, or as the next. A change seen before does nothing."""
+
+        def take(table: BatchTable, rows: DataFrame) -> None:
+            table.add(table.next_batch_id() if batch_id is None else batch_id, rows)
+
         valid = changes.valid_changes(feed, self._type_predicate)
-        decided, _ = run_together(
+        run_together(
             self._spark,
-            lambda: self.states.add(batch_id, changes.decided_state(valid)),
-            lambda: self.invalid.add(batch_id, changes.invalid_changes(feed).distinct()),
+            lambda: take(self.states, changes.decided_state(valid)),
+            lambda: take(self.invalid, changes.invalid_changes(feed).distinct()),
         )
-        return decided
 
-    def update(self, batch_id: int, feed: DataFrame, scratch: Scratch) -> DataFrame:
-        """Like `merge`, but return the `copies` that each statement concerned gains or loses."""
-        decided = self.merge(batch_id, feed)
+    def differences(self, batch_id: int) -> DataFrame:
+        """The `copies` that each statement of a merged batch gained or lost through it."""
+        decided = self.states.batch(batch_id)
         earlier = self.states.lookup(decided.select(STATEMENT), before=batch_id)
-        return scratch.keep(changes.copy_differences(decided, earlier))
+        return changes.copy_differences(decided, earlier)
 
     def present(self) -> DataFrame:
         """The statements that exist now, with their `copies`."""
@@ -92,7 +97,7 @@ class StoredProfiles:
     def seed(self, edges: DataFrame, assertions: DataFrame) -> DataFrame:
         """Start from a loaded release, unless that has been done; return its profiles."""
         self._table.seed(resource_profiles(edges, assertions))
-        return self._table.read(before=0)
+        return self.read(before=0)
 
     def update(
         self, batch_id: int, differences: DataFrame, scratch: Scratch
@@ -113,6 +118,9 @@ class StoredProfiles:
         )
         return old, self._table.add(batch_id, new)
 
+    def read(self, before: int) -> DataFrame:
+        return self._table.read(before)
+
 
 class RunningStatistics:
     """The `counts` and the `model` of a changing graph, equal to a fresh fit after each batch."""
@@ -136,6 +144,12 @@ class RunningStatistics:
         earlier = self._counts.read(before=batch_id)
         self._publish(batch_id, Counts.summed(earlier.unionByName(change)))
 
+    def save_to(self, store: StatisticsStore) -> None:
+        """Hand the statistics of the last finished batch to the jobs that score from a store."""
+        unfinished = self.model.next_batch_id()
+        counts = Counts(self._counts.read(unfinished))
+        save_statistics(self._profiles.read(unfinished), counts, store)
+
     def _publish(self, batch_id: int, counts: Counts) -> None:
         stored = Counts(self._counts.replace(batch_id, counts.rows))
         self.model.replace(batch_id, stored.weighted_distributions())
@@ -154,8 +168,7 @@ def apply_change_feed(
     """
     statements = StoredStatements(edges.sparkSession, output, type_predicate)
     statements.seed(edges, assertions)
-    tables = (statements.states, statements.invalid)
-    statements.merge(max(table.next_batch_id() for table in tables), feed)
+    statements.merge(feed)
     return statements.present()
 
 
@@ -168,8 +181,8 @@ def refresh_statistics(
 ) -> DataFrame:
     """Bring the model stored below `output` up to date with batches of the feed; return it.
 
-    A batch is known by its position. Those taken in before are skipped, so the same call resumes
-    after a stop, and a longer list carries on.
+    The first run stores the loaded release. Changes that were taken in before do nothing, so a
+    later run may bring the same batches again, as after a stop, or new or overlapping ones.
     """
     spark = edges.sparkSession
     statements = StoredStatements(spark, output, type_predicate)
@@ -179,8 +192,10 @@ def refresh_statistics(
         lambda: statements.seed(edges, assertions),
         lambda: statistics.seed(edges, assertions),
     )
-    for batch_id in range(statistics.model.next_batch_id(), len(batches)):
-        with Scratch(spark) as scratch:
-            differences = statements.update(batch_id, batches[batch_id], scratch)
-            statistics.update(batch_id, differences, scratch)
+    for feed in batches:
+        statements.merge(feed)
+        # After a stop, the model can be more than this one batch behind the statements.
+        for batch_id in range(statistics.model.next_batch_id(), statements.states.next_batch_id()):
+            with Scratch(spark) as scratch:
+                statistics.update(batch_id, scratch.keep(statements.differences(batch_id)), scratch)
     return statistics.model.read()

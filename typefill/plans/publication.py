@@ -45,7 +45,7 @@ def merge_types(assertions: DataFrame, inferred: DataFrame, output: str) -> Data
     same_origin = F.col("origin").eqNullSafe(F.col("old_origin"))
     same_score = F.col("score").eqNullSafe(F.col("old_score"))
     compared = with_origin(assertions, inferred).join(published, PAIR, "full")
-    table.add(table.next_batch_id(), compared.where(~(same_origin & same_score)))
+    table.append(compared.where(~(same_origin & same_score)))
     return table.read().where(F.col("origin").isNotNull())
 
 

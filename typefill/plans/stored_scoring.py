@@ -18,7 +18,13 @@ from typefill.operators.profiles import (
 )
 from typefill.operators.rows import complete_assertions
 from typefill.operators.statistics import Counts, Model
-from typefill.sources.editions import EditionMarks, Langs, only_editions, store_editions
+from typefill.sources.editions import (
+    EditionMarks,
+    Langs,
+    languages_of,
+    only_editions,
+    store_editions,
+)
 from typefill.sources.exports import publish_pairs
 from typefill.sources.statistics_store import Statistics, StatisticsStore
 from typefill.vocabulary import ACCEPT_THRESHOLD, RESOURCE, SCORE_FLOOR
@@ -32,8 +38,11 @@ _TOTALS = {
 }
 
 
-def _statistics(profiles: DataFrame, counts: Counts) -> Statistics:
-    return Statistics(
+def save_statistics(
+    profiles: DataFrame, counts: Counts, store: StatisticsStore, langs: Langs = None
+) -> None:
+    """Replace the statistics of the chosen editions; without `langs`, the whole store."""
+    statistics = Statistics(
         key_dictionaries=keys.profile_dictionaries(profiles, counts),
         type_priors=counts.priors(),
         predicate_frequencies=frequencies_of(profiles),
@@ -41,19 +50,19 @@ def _statistics(profiles: DataFrame, counts: Counts) -> Statistics:
         predicate_weights=counts.weights(),
         untyped_resources=keys.with_key(untyped(profiles), "resource"),
     )
+    if langs is None:
+        langs = sorted({*languages_of(counts.rows), *store.editions()})
+    store.save(statistics, langs)
 
 
 def fit_statistics(
     edges: DataFrame, assertions: DataFrame, store: StatisticsStore, langs: Langs = None
 ) -> None:
-    """Fit the chosen editions and replace their statistics; without `langs`, the whole store."""
+    """Fit all or the chosen editions and store their statistics."""
     graph = only_editions(edges, langs), only_editions(assertions, langs)
     with Scratch(store.spark) as scratch:
         profiles = scratch.keep(resource_profiles(*graph))
-        counted = scratch.stage(Counts.of(profiles).rows, langs=F.collect_set("lang"))
-        if langs is None:
-            langs = sorted({*counted.measures["langs"], *store.editions()})
-        store.save(_statistics(profiles, Counts(counted.rows)), langs)
+        save_statistics(profiles, Counts(scratch.keep(Counts.of(profiles).rows)), store, langs)
 
 
 def manifest(statistics: Statistics) -> DataFrame:

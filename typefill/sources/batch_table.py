@@ -98,7 +98,14 @@ class BatchTable:
             self._write(part, rows)
             if self._upsert and len(self._live_parts()) > self._batches_per_snapshot:
                 self.replace(batch_id, self.read())
-        return self._scan([part]).select(self._columns)
+        return self.batch(batch_id)
+
+    def append(self, rows: DataFrame) -> None:
+        """Take in a batch under the next free number."""
+        self.add(self.next_batch_id(), rows)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        return self._scan([_Part(_BATCH, batch_id)]).select(self._columns)
 
     def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content as of a batch, unless that is done; return them."""

@@ -30,7 +30,7 @@ class StatementState(StreamJob):
         self.statements = StoredStatements(spark, output, type_predicate)
 
     def apply(self, batch_id: int, batch: DataFrame, scratch: Scratch) -> None:
-        self.statements.merge(batch_id, batch)
+        self.statements.merge(batch, batch_id)
 
     def result(self) -> DataFrame:
         is_present = (F.col("copies") > 0).alias("is_present")
@@ -73,7 +73,8 @@ class LiveScores(StreamJob):
         return source
 
     def apply(self, batch_id: int, batch: DataFrame, scratch: Scratch) -> None:
-        differences = self._statements.update(batch_id, batch, scratch)
+        self._statements.merge(batch, batch_id)
+        differences = scratch.keep(self._statements.differences(batch_id))
         _, touched = self._profiles.update(batch_id, differences, scratch)
         accepted = (
             score(frequencies_of(untyped(touched)), self._model, self._threshold)
