@@ -71,6 +71,11 @@ def test_other_files_in_the_output_folder_are_left_alone(spark, dumps, tmp_path)
     assert (tmp_path / "types_en.nt").read_text() == TYPE_DUMP
 
 
+def test_conversion_refuses_to_replace_its_own_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="would replace the dumps"):
+        conversion.convert_dumps(spark, ReleaseFiles.under(str(tmp_path)), tmp_path.as_uri())
+
+
 @pytest.mark.parametrize("langs", [None, ["../en"]])
 def test_a_placeholder_needs_proper_language_codes(spark, dumps, langs):
     with pytest.raises(ValueError, match="language"):

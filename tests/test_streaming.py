@@ -159,6 +159,16 @@ def test_late_change_corrects_its_hour_once(spark, deliver, output):
     assert_same_rows(deliver(job), expected)
 
 
+def test_copies_in_consecutive_batches_count_once(spark, tmp_path, output):
+    (tmp_path / "feed").mkdir()
+    for number in range(3):
+        copies = [change(9, "delete", "s p o", 0)] * 500 + [change(number, "delete", "s p o", 1)]
+        pq.write_table(arrow_table("triple_changes", copies), tmp_path / f"feed/{number}.parquet")
+    source = feed_stream(spark, f"{tmp_path}/feed", files_per_batch=1)
+    result = HourlyChanges(spark, output).catch_up(source)
+    assert rows(result) == [("en", "properties", at(0), 0, 4, 0)]
+
+
 def test_a_bound_on_lateness_drops_only_changes_beyond_it(spark, deliver, output):
     job = HourlyChanges(spark, output, max_lateness=timedelta(days=2))
     deliver(job, change(1, "add", "s p o", 10 * DAY))

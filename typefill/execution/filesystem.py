@@ -17,6 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder or below it, however each of the two is spelled."""
+    inner, outer = (
+        system.makeQualified(location).toString() + "/"
+        for system, location in (resolve(spark, path), resolve(spark, folder))
+    )
+    return inner.startswith(outer)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

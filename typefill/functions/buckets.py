@@ -14,7 +14,7 @@ N_FOLDS = 4
 def rounded(value: Column) -> Column:
     """A number that is not negative, rounded half up to the places that scores have.
 
-    Spark's `round` takes every value through a decimal string, which costs a fifth of all scoring.
+    Plain arithmetic, because the built-in function takes every value through a decimal string.
     """
     scale = 10.0**SCORE_DIGITS
     nearest_even = F.rint(value * scale)

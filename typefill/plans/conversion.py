@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
+from typefill.execution import filesystem
 from typefill.execution.parallel import run_together
 from typefill.operators import audits, ingest
 from typefill.operators.rows import split_statements
@@ -33,11 +36,22 @@ def store_csv(statements: DataFrame, output: str, langs: Langs = None) -> DataFr
     return ingest.csv_statements(written, restore_line_breaks=True)
 
 
+def _lines_to_convert(
+    spark: SparkSession, dumps: ReleaseFiles, output: str, langs: Langs
+) -> DataFrame:
+    """Dumps and CSV files share a layout, so the same folder for both would destroy the dumps."""
+    sources, targets = dumps.by_dataset().values(), ReleaseFiles.under(output).by_dataset().values()
+    if any(filesystem.lies_within(spark, *paths) for paths in product(sources, targets)):
+        raise ValueError(f"Writing to {output} would replace the dumps")
+    return read_dump(spark, dumps, langs)
+
+
 def convert_dumps(
     spark: SparkSession, dumps: ReleaseFiles, output: str, langs: Langs = None
 ) -> DataFrame:
     """Convert dumps to CSV, keeping every link and decoding escapes."""
-    return store_csv(ingest.decoded_statements(read_dump(spark, dumps, langs)), output, langs)
+    lines = _lines_to_convert(spark, dumps, output, langs)
+    return store_csv(ingest.decoded_statements(lines), output, langs)
 
 
 def convert_dumps_in_namespace(
@@ -49,7 +63,7 @@ def convert_dumps_in_namespace(
     type_predicate: str = RDF_TYPE,
 ) -> DataFrame:
     """Convert dumps to CSV, keeping only links into the edition and true type statements."""
-    lines = read_dump(spark, dumps, langs)
+    lines = _lines_to_convert(spark, dumps, output, langs)
     return store_csv(ingest.namespace_statements(lines, editions, type_predicate), output, langs)
 
 

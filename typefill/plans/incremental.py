@@ -68,7 +68,10 @@ class StoredStatements:
         """Take in changes as the given batch, or as the next. A change seen before does nothing."""
 
         def take(table: BatchTable, rows: DataFrame) -> None:
-            table.add(table.next_batch_id() if batch_id is None else batch_id, rows)
+            if batch_id is None:
+                table.append(rows)
+            else:
+                table.add(batch_id, rows)
 
         valid = changes.valid_changes(feed, self._type_predicate)
         run_together(

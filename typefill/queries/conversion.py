@@ -88,7 +88,7 @@ UNESCAPE_IRIS_SQL = f"""
 def prepare_dumps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn dump files straight into an edge table and a type table, with no CSV in between."""
     graph = conversion.prepare_dumps(spark, as_files(spark, data_dir, "dump_lines"))
-    return to_statements(*conversion.store_graph(*graph, output_folder(spark, output)))
+    return to_statements(*conversion.store_graph(*graph, f"{output_folder(spark, output)}/tables"))
 
 
 PREPARE_DUMPS_SQL = f"WITH {DUMP_STATEMENTS} SELECT * FROM statements"
@@ -150,7 +150,8 @@ READ_TYPES_CSV_SQL = f"WITH {CSV_STATEMENTS}, {SPLIT} SELECT * FROM assertions"
 def load_csv_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load CSV files into an edge table and a type table and set the bad lines aside."""
     files = as_files(spark, data_dir, "csv_lines")
-    return to_statements(*conversion.load_csv(spark, files, output_folder(spark, output)))
+    graph = conversion.load_csv(spark, files, f"{output_folder(spark, output)}/tables")
+    return to_statements(*graph)
 
 
 LOAD_CSV_TABLES_SQL = f"WITH {CSV_STATEMENTS} SELECT * FROM statements"

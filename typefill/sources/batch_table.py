@@ -8,7 +8,9 @@ is written from time to time to keep their number small. Committed folders are n
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +47,11 @@ def latest(keys: list[str], order: Sequence[str] = (_WRITTEN_BY,)) -> Upsert:
 
 
 def summed(keys: list[str], measures: list[str]) -> Upsert:
-    """Add up the measures per key and drop keys whose first measure has fallen to zero."""
+    """Add up the measures per key and drop keys whose measures have all fallen to zero."""
 
     def combine(rows: DataFrame) -> DataFrame:
         sums = rows.groupBy(keys).agg(*[F.sum(measure).alias(measure) for measure in measures])
-        return sums.where(F.col(measures[0]) != 0)
+        return sums.where(reduce(operator.or_, [F.col(measure) != 0 for measure in measures]))
 
     return Upsert(keys, combine)
 

@@ -16,6 +16,7 @@ from typefill.streaming.job import StreamJob
 from typefill.vocabulary import PROPERTIES, RDF_TYPE, RESOURCE, TYPES
 
 _HOUR = ["lang", "dataset", "hour_start"]
+_HOUR_COUNTS = ["n_adds", "n_deletes", "n_late"]
 _HOURS = (
     "lang string, dataset string, hour_start timestamp, n_adds bigint, n_deletes bigint,"
     " n_late bigint"
@@ -30,13 +31,23 @@ _FIRST_ADDS = "lang string, resource string, first_link_at timestamp, typed_at t
 
 
 def _delivered_once(changes: DataFrame, max_lateness: timedelta | None) -> DataFrame:
-    """Each change once. Without a bound on lateness every id is remembered and nothing is lost.
+    """Each change of a stream once, in the batch in which it first arrives.
 
-    With a bound, a watermark frees the state, and changes that break the bound may be dropped.
+    Without a bound on lateness every change is remembered and none is lost. With a bound, a
+    watermark frees the state, and changes that break the bound may be dropped.
+
+    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle, so a flood of one
+    change does not land on one task. In a stream, the current time is that of the batch.
     """
     if max_lateness is not None:
         changes = changes.withWatermark("changed_at", f"{times.micros(max_lateness)} microseconds")
-    return changes.dropDuplicates(["change_id", "changed_at"])
+    return (
+        changes.withColumn("batch_time", F.current_timestamp())
+        .groupBy(changes.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 class HourlyChanges(StreamJob):
@@ -54,24 +65,24 @@ class HourlyChanges(StreamJob):
         self._type_predicate = type_predicate
         self._late_after = late_after
         self._max_lateness = max_lateness
-        self._hours = BatchTable(spark, f"{output}/hourly_changes", _HOURS, latest(_HOUR))
+        self._hours = BatchTable(
+            spark, f"{output}/hourly_changes", _HOURS, summed(_HOUR, _HOUR_COUNTS)
+        )
 
     def prepare(self, source: DataFrame) -> DataFrame:
         is_late = F.col("published_at") > times.after("changed_at", self._late_after)
-        return (
-            _delivered_once(valid_changes(source, self._type_predicate), self._max_lateness)
-            .groupBy("lang", "dataset", F.window("changed_at", "1 hour"))
-            .agg(
-                F.count_if(is_add()).alias("n_adds"),
-                F.count_if(~is_add()).alias("n_deletes"),
-                F.count_if(is_late).alias("n_late"),
-            )
-            .withColumn("hour_start", F.col("window.start"))
-            .drop("window")
+        changes = valid_changes(source, self._type_predicate).select(
+            "change_id", "changed_at", "change_kind", "lang", "dataset", is_late.alias("is_late")
         )
+        return _delivered_once(changes, self._max_lateness)
 
     def apply(self, batch_id: int, batch: DataFrame, scratch: Scratch) -> None:
-        self._hours.add(batch_id, batch)
+        counts = batch.groupBy("lang", "dataset", F.window("changed_at", "1 hour")).agg(
+            F.count_if(is_add()).alias("n_adds"),
+            F.count_if(~is_add()).alias("n_deletes"),
+            F.count_if("is_late").alias("n_late"),
+        )
+        self._hours.add(batch_id, counts.withColumn("hour_start", F.col("window.start")))
 
     def result(self) -> DataFrame:
         return self._hours.read()
