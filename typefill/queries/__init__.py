@@ -1,8 +1,8 @@
 """Every job and report as a function of a session and a folder of input tables.
 
-A query that writes takes an optional `output` folder and otherwise writes to scratch space. Where
-its result can be stated in SQL, a constant `<NAME>_SQL` next to it does so, in DuckDB's dialect
-and in the most direct way, and the tests compare the two.
+A batch query that writes takes an optional `output` folder and otherwise writes to scratch space,
+as the replayed streams always do. Where a result can be stated in SQL, a constant `<NAME>_SQL`
+next to the query does so, in DuckDB's dialect and in a direct way, and the tests compare the two.
 """
 
 from __future__ import annotations

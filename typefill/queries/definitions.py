@@ -120,7 +120,7 @@ ENDS = """
 
 
 def model(ends: str = "ends", assertions: str = "assertions") -> str:
-    """`priors`, `distributions`, `weights` and `votes`, from single edge ends and assertions."""
+    """`priors`, `distributions`, `weights` and `votes`, by joining single edge ends."""
     return f"""
     priors AS (
         SELECT lang, type, count(*) AS type_count, count(*) / any_value(n) AS probability
@@ -129,10 +129,10 @@ def model(ends: str = "ends", assertions: str = "assertions") -> str:
         GROUP BY ALL),
     distributions AS (
         SELECT lang, predicate, outin, type,
-               count(*) AS n_matches, count(*) / any_value(n) AS percentage
+               sum(copies)::BIGINT AS n_matches, n_matches / any_value(n) AS percentage
         FROM (SELECT *, count(*) OVER (PARTITION BY lang, predicate, outin) AS n FROM {ends})
-        JOIN {assertions} USING (lang, resource)
-        GROUP BY ALL),
+        JOIN (SELECT *, count(*) AS copies FROM {assertions} GROUP BY ALL) USING (lang, resource)
+        GROUP BY lang, predicate, outin, type),
     weights AS (
         SELECT lang, predicate, outin, sum(pow(percentage - probability, 2)) AS weight
         FROM distributions JOIN priors USING (lang, type)
