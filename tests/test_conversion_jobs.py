@@ -4,9 +4,11 @@ import bz2
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, rows, text_lines
+import typefill
+from tests.support import assert_same_rows, data_files, rows, stop_at, text_lines
 from typefill.cli import main
 from typefill.plans import conversion
+from typefill.sources import statistics_store
 from typefill.sources.line_files import ReleaseFiles
 from typefill.sources.tables import read_graph
 from typefill.vocabulary import RDF_TYPE
@@ -117,6 +119,25 @@ def test_every_route_from_dumps_gives_the_same_statements(spark, dumps, tmp_path
     assert text_lines(tmp_path / "direct/ntriples") == []
 
 
+def test_stopped_csv_job_gives_the_same_statements_when_run_again(spark, dumps, tmp_path):
+    conversion.convert_dumps(spark, dumps, f"{tmp_path}/csv", ["en"])
+    files, output = ReleaseFiles.under(f"{tmp_path}/csv"), tmp_path / "result"
+    with stop_at(statistics_store, "write_editions", lambda _, path, *rest: "priors" in path):
+        typefill.complete_from_csv(spark, files, str(output))
+    assert not (output / "ntriples").exists()
+
+    typefill.complete_from_csv(spark, files, str(output))
+    assert text_lines(output / "ntriples") == INFERRED
+    assert read_graph(spark, f"{output}/tables")[0].count() == 4
+
+
+def test_graph_without_editions_is_exported_as_one_output(spark, dumps, tmp_path):
+    graph = [table.drop("lang") for table in conversion.prepare_dumps(spark, dumps, ["en"])]
+    accepted = typefill.complete_one_graph(*graph, f"{tmp_path}/result")
+    assert rows(accepted) == [("r:O'Café, Bar", "o:T", 0.75)]
+    assert text_lines(tmp_path / "result/ntriples") == INFERRED
+
+
 def test_command_line_reports_a_missing_store(spark, tmp_path):
     with pytest.raises(SystemExit, match="lacks the tables"):
         run("score-all", store=tmp_path / "nowhere", output=tmp_path)

@@ -1,9 +1,14 @@
 """Fills in the missing entity types of an RDF knowledge graph, on Apache Spark."""
 
-from typefill.operators.profiles import build_profiles
+from typefill.operators.profiles import build_profiles, frequencies_of
 from typefill.operators.scoring import infer_types, score
 from typefill.operators.statistics import Model
-from typefill.plans.completion import complete_from_csv, complete_from_dumps, complete_types
+from typefill.plans.completion import (
+    complete_from_csv,
+    complete_from_dumps,
+    complete_one_graph,
+    complete_types,
+)
 from typefill.plans.stored_scoring import export_editions, fit_statistics, score_all_resources
 from typefill.session import get_session
 from typefill.sources.line_files import ReleaseFiles
@@ -17,9 +22,11 @@ __all__ = [
     "build_profiles",
     "complete_from_csv",
     "complete_from_dumps",
+    "complete_one_graph",
     "complete_types",
     "export_editions",
     "fit_statistics",
+    "frequencies_of",
     "get_session",
     "infer_types",
     "score",
