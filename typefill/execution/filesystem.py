@@ -17,13 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute spelling of a path, with its scheme, which means the same on every machine."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a path is the folder or below it, however each of the two is spelled."""
-    inner, outer = (
-        system.makeQualified(location).toString() + "/"
-        for system, location in (resolve(spark, path), resolve(spark, folder))
-    )
-    return inner.startswith(outer)
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -39,15 +41,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = resolve(spark, path)
     stream = system.open(location)
