@@ -47,8 +47,9 @@ def test_prefix_encoding_equals_merging(chance, words):
             merges.append(pair)
             tokens.append("".join(pair))
     encoder = PrefixEncoder({token: n for n, token in enumerate(tokens)}, merges)
-    for word in words + [token for token in tokens if len(token) < 60]:
-        assert [tokens[n] for n in encoder.encode(word)] == merged_one_by_one(word, merges)
+    words = words + sorted(words + [token for token in tokens if len(token) < 60])
+    for word, ids in zip(words, encoder.encode(words), strict=True):
+        assert [tokens[n] for n in ids] == merged_one_by_one(word, merges)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -57,6 +58,7 @@ def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark, name
     characters = [chr(n) for n in [*range(0xD800), *range(0xE000, 0x20000)]]
     texts = ODD_TEXTS + TRICKY + [prose(1, 20_000), "word", "word"]
     texts += ["".join(chance.choices(characters[:size], k=4000)) for size in (128, 900, None)]
+    texts += [" ".join(f"{c} a{c}B {c}'s 1{c}! {c}{c}" for c in characters[:0x300])]
     own, library = BpeTokenizer(spark, path_of(name)), Tokenizer.from_file(path_of(name))
     encoded = documents(spark, texts).coalesce(1).withColumn("ids", own.encode("text"))
     for row in by_id(encoded.withColumn("decoded", own.decode("ids"))):

@@ -4,7 +4,16 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.support import ODD_TEXTS, ascii_lower, by_id, documents, frame, plan_of, prose, read_rows
+from tests.llm.support import (
+    ODD_TEXTS,
+    ascii_lower,
+    by_id,
+    documents,
+    frame,
+    plan_of,
+    prose,
+    read_rows,
+)
 from typefill.llm import queries
 from typefill.llm.kneser_ney import LanguageModel
 

@@ -5,33 +5,32 @@ encoding of theirs. So each prefix of a word has one last token: among the token
 which an automaton lists, the one that is compatible with the last token of the prefix before it.
 Following those back from the end gives the ids, in linear time and without replaying any merge.
 
-Tokenizer files are in the JSON format of the `tokenizers` library, which is used only to normalise
-and split text as the file prescribes.
+Tokenizer files are in the JSON format of the `tokenizers` library, whose model is never used.
 """
 
 from __future__ import annotations
 
 import json
-import struct
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import lru_cache, partial
+from itertools import count
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
-from tokenizers import Tokenizer
 
 from typefill.llm.arrays import bytes_of, lists
-from typefill.llm.words import NOT_SPACE, Words
+from typefill.llm.pretokenizer import SPECIAL, WordSplitter, text_rules
 from typefill.llm.workers import MIB, map_texts, map_values
 
 MAX_FILE_BYTES = 64 * MIB
 
-_REMEMBERED = 1 << 17
+_BATCH_BYTES = 8 * MIB
+_KNOWN_PAIRS = 1 << 18
 # Added to the last character of a word, where the vocabulary tells word ends apart.
 _WORD_END = 0x10000
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -61,11 +60,15 @@ class PrefixEncoder:
                 self._made[token] = (rank, left, right)
                 spellings[token] = spellings[left] + spellings[right]
 
-        self._automaton = ahocorasick.Automaton()
-        for token, text in spellings.items():
-            self._automaton.add_word(text, (token, len(text)))
-        self._automaton.make_automaton()
-        self._compatible = lru_cache(_REMEMBERED)(partial(self._stay_apart, until=len(merges)))
+        # The automaton's states are the beginnings of tokens. Each lists the tokens that end in it,
+        # the longest first, and falls back on its own suffixes where it cannot go on.
+        tokens = {text: ((token, len(text)),) for token, text in spellings.items()}
+        self._matches: dict[str, tuple[tuple[int, int], ...]] = {"": ()}
+        states = {text[:n] for text in tokens for n in range(1, len(text) + 1)}
+        for state in sorted(states, key=len):
+            shorter = next(state[n:] for n in count(1) if state[n:] in self._matches)
+            self._matches[state] = tokens.get(state, ()) + self._matches[shorter]
+        self._compatible = lru_cache(_KNOWN_PAIRS)(partial(self._stay_apart, until=len(merges)))
 
     def _ended(self, word: str) -> str:
         return word[:-1] + chr(ord(word[-1]) + _WORD_END) if self._marks_ends else word
@@ -87,77 +90,65 @@ class PrefixEncoder:
                 return True
         return False
 
-    def encode(self, word: str) -> list[int]:
-        last: list[tuple[int, int]] = []
-        compatible, solved = self._compatible, 0
-        for end, match in self._automaton.iter(self._ended(word)):
-            if end == solved:
-                token, length = match
-                if length > end or compatible(last[end - length][0], token):
-                    last.append(match)
-                    solved += 1
-        if solved < len(word):
-            raise ValueError(f"The vocabulary has no token for {word[solved]!r}.")
-        tokens = []
-        while solved:
-            token, length = last[solved - 1]
-            tokens.append(token)
-            solved -= length
-        return tokens[::-1]
-
-
-def _pack(*ids: int) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _text_rules(definition: dict) -> Tokenizer:
-    """The normaliser, splitter and decoder of a tokenizer, without its model."""
-    no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
-    return Tokenizer.from_str(json.dumps(definition | no_model))
+    def encode(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of each word. A prefix shared with the word before is not worked out again."""
+        matches, compatible = self._matches, self._compatible
+        previous, states, last = "", [""], [(-1, 0)]
+        for word in map(self._ended, words):
+            solved = 0
+            for one, other in zip(word, previous):
+                if one != other:
+                    break
+                solved += 1
+            del states[solved + 1 :], last[solved + 1 :]
+            for character in word[solved:]:
+                state, solved = states[-1] + character, solved + 1
+                while state not in matches:
+                    state = state[1:]
+                for match in matches[state]:
+                    if match[1] == solved or compatible(last[solved - match[1]][0], match[0]):
+                        break
+                else:
+                    raise ValueError(f"The vocabulary has no token for {character!r}.")
+                states.append(state)
+                last.append(match)
+            previous, tokens = word, []
+            while solved:
+                token, length = last[solved]
+                tokens.append(token)
+                solved -= length
+            yield tokens[::-1]
 
 
 class _TextEncoder:
-    """Encodes batches of texts, and remembers the ids of recent words."""
+    """Encodes batches of texts. Each distinct word of a batch is worked out once."""
 
     def __init__(self, definition: dict):
-        model, rules = definition["model"], _text_rules(definition)
+        model = definition["model"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        words = PrefixEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
-        self._split = rules.pre_tokenizer.pre_tokenize_str
-        self._drops_space = not self._split(self._normalize(" \t\n\v\f\r"))
-        self._added = ahocorasick.Automaton()
-        for token in definition["added_tokens"]:
-            self._added.add_word(token["content"], (token["id"], len(token["content"])))
-        self._added.make_automaton()
-        self._word = lru_cache(_REMEMBERED)(lambda word: _pack(*words.encode(word)))
-        self._recent_stretch = lru_cache(_REMEMBERED)(self._stretch)
-
-    def _plain(self, text: str) -> list[bytes]:
-        return [self._word(word) for word, _ in self._split(self._normalize(text))]
-
-    def _stretch(self, content: bytes) -> bytes:
-        text, packed, done = content.decode(), [], 0
-        for end, (token, length) in self._added.iter_long(text) if len(self._added) else ():
-            packed += [*self._plain(text[done : end + 1 - length]), _pack(token)]
-            done = end + 1
-        return b"".join(packed + self._plain(text[done:]))
+        self._words = PrefixEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
+        self._splitter = WordSplitter(definition)
 
     def encode(self, texts: pa.Array, packed: bool) -> pa.Array:
-        if self._drops_space:
-            # What lies between spaces is then encoded on its own, and so once for the batch.
-            words = Words.of(texts, NOT_SPACE, lower=False)
-            numbers, stretches = words.numbered()
-            bounds, encode = words.offsets, self._recent_stretch
-        else:
-            numbers, stretches = np.arange(len(texts)), texts.cast(pa.large_binary())
-            bounds, encode = np.arange(len(texts) + 1), self._stretch
-        encoded = [*map(encode, stretches.to_numpy(zero_copy_only=False))]
-        ids, offsets = bytes_of(pa.array(encoded, pa.large_binary()).take(numbers))
+        numbers, bounds, stretches = self._splitter.split(texts)
+        words = stretches.flatten().dictionary_encode()
+        order = pc.sort_indices(words.dictionary).to_numpy()
+        ordered = words.dictionary.take(order).to_numpy(zero_copy_only=False)
+        n_special = bisect_left(ordered, chr(ord(SPECIAL) + 1))
+        encoded = [[int(word)] for word in ordered[:n_special]]
+        encoded += self._words.encode(ordered[n_special:])
+
+        by_word = pa.array(encoded, pa.list_(pa.int32())).take(np.argsort(order)[words.indices])
+        by_text = _joined(_joined(by_word, stretches.offsets.to_numpy()).take(numbers), bounds)
         if not packed:
-            return lists(ids.view("<i4"), np.diff(offsets[bounds]) // 4)
-        buffers = [None, pa.py_buffer(offsets[bounds].astype(np.int32)), pa.py_buffer(ids)]
-        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+            return by_text
+        parts = 4 * by_text.offsets.to_numpy(), by_text.values.to_numpy().astype("<u4")
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, *map(pa.py_buffer, parts)])
+
+
+def _joined(rows: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists between each two bounds as one."""
+    return pa.ListArray.from_arrays(rows.offsets.take(bounds), rows.values)
 
 
 class _TextDecoder:
@@ -166,7 +157,7 @@ class _TextDecoder:
         tokens |= {token["id"]: token["content"] for token in definition["added_tokens"]}
         # One more place, with no token, stands for all unknown ids.
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.string())
-        self._decoder = _text_rules(definition).decoder
+        self._decoder = text_rules(definition).decoder
 
     def decode(self, rows: pa.Array) -> pa.Array:
         if pa.types.is_list(rows.type):
@@ -226,7 +217,7 @@ class BpeTokenizer:
         if `packed`, little-endian unsigned 32-bit integers, the usual layout of training shards.
         """
         kernel = partial(_encode, self._definition, packed)
-        return map_texts(kernel, text, "binary" if packed else "array<int>")
+        return map_texts(kernel, text, "binary" if packed else "array<int>", _BATCH_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of ids in either form, with special tokens. Nulls and unknown ids give none.
