@@ -215,16 +215,19 @@ class TextClassifier:
         names = [f"label_{n}" for n in range(len(label_columns))]
         means = [F.avg(name).alias(name) for name in names]
         texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-        drawn = (
+        known = (
             labels.select(id_column, *(F.col(name).cast("double") for name in label_columns))
             .toDF("id", *names)
             .groupBy("id")
             .agg(*means)
             .join(texts, "id", "left_semi")
-            .orderBy(F.xxhash64("id"), "id")
-            .limit(max_labelled)
         )
         with Scratch(docs.sparkSession) as scratch:
+            labelled = scratch.stage(known)
+            # The filter keeps about twice the sample, so that no task passes on more than its part.
+            lot = F.pmod(F.xxhash64("id"), F.lit(labelled.n_rows + 1))
+            likely = labelled.rows.where(lot < 2 * max_labelled + 50)
+            drawn = likely.orderBy(lot, "id").limit(max_labelled)
             sample = scratch.keep(texts.join(F.broadcast(drawn), "id").groupBy("text").agg(*means))
             candidates = _candidate_cues(sample, names)
             kernel = partial(_listed_features, candidates)
