@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
-from typefill.execution.scratch import stage
+from typefill.execution.scratch import Scratch
 
 # Session settings, each with its default.
 BROADCAST_LIMIT = ("spark.typefill.broadcastLimitBytes", 256 * 1024 * 1024)
@@ -87,9 +87,11 @@ def skew_join(
     return hot.split(rows).join(hot.spread(lookup), [*on, SLICE], how).drop(SLICE)
 
 
-def _field_bytes(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, ArrayType):
+def _field_bytes(field: StructField, parent: Column | None = None) -> Column:
+    value = F.col(field.name) if parent is None else parent[field.name]
+    if isinstance(field.dataType, StructType):
+        payload = sum((_field_bytes(inner, value) for inner in field.dataType), F.lit(0))
+    elif isinstance(field.dataType, ArrayType):
         payload = F.octet_length(F.to_json(value)) + F.size(value) * _BYTES_PER_FIELD
     elif isinstance(field.dataType, (StringType, BinaryType)):
         payload = F.octet_length(value)
@@ -109,24 +111,29 @@ def fits_broadcast(stored: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table of measured size: broadcast if it is small, joined with salting if it is not."""
+    """A table of measured size: broadcast if it is small, joined with salting if it is not.
+
+    What it has to write goes to `scratch`, or else stays until the application ends.
+    """
 
     rows: DataFrame
     is_small: bool
+    scratch: Scratch | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame) -> Lookup:
-        table = stage(rows, n_bytes=_total_bytes(rows))
-        return cls(table.rows, table.measures["n_bytes"] <= _setting(rows, BROADCAST_LIMIT))
+    def measure(cls, rows: DataFrame, scratch: Scratch | None = None) -> Lookup:
+        table = (scratch or Scratch(rows.sparkSession)).stage(rows, n_bytes=_total_bytes(rows))
+        is_small = table.measures["n_bytes"] <= _setting(rows, BROADCAST_LIMIT)
+        return cls(table.rows, is_small, scratch)
 
     def reduced(self, reduce: Callable[[DataFrame], DataFrame]) -> Lookup:
         """The lookup after a filter, projection or aggregation, which cannot make it larger."""
-        return Lookup(reduce(self.rows), self.is_small)
+        return replace(self, rows=reduce(self.rows))
 
     def join(self, rows: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
         """`rows` joined with this table as the right side."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), on, how)
         # Salting reads its input twice, which would double the work of each join before it.
-        stored = stage(rows)
+        stored = (self.scratch or Scratch(rows.sparkSession)).stage(rows)
         return skew_join(stored.rows, self.rows, on, how, stored.n_rows)

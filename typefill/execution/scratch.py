@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -73,6 +74,11 @@ class Scratch:
         measured = observation.get
         return Staged(written, measured.pop("n_rows"), measured, name)
 
+    def together(self, tables: Sequence[Staged]) -> DataFrame:
+        """The rows of like tables of this folder as one scan, which keeps a loop's plans small."""
+        paths = [f"{self.folder}/{table.name}" for table in tables]
+        return self._spark.read.schema(tables[0].rows.schema).parquet(*paths)
+
     def discard(self, table: Staged) -> None:
         """Free a table of this folder early, so that a long loop needs constant space."""
         system, location = filesystem.resolve(self._spark, f"{self.folder}/{table.name}")
