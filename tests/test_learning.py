@@ -1,5 +1,6 @@
 """Learned models, measured on data that they did not see or against an exhaustive search."""
 
+import random
 from collections import Counter, defaultdict
 from hashlib import md5
 
@@ -10,9 +11,16 @@ import pytest
 from tests import brute_force, odd_rows
 from tests.support import assert_same_rows, parse, read_records, rows, run_sql, write_tables
 from typefill.learning import kernels
+from typefill.learning.classifier import TypeClassifier
 from typefill.learning.neighbours import similar_typed
 from typefill.learning.weights import learn_weights
-from typefill.operators.profiles import build_profiles, resource_profiles
+from typefill.operators.profiles import (
+    assertions_of,
+    build_profiles,
+    resource_profiles,
+    typed,
+    untyped,
+)
 from typefill.operators.statistics import Model
 from typefill.queries import learning
 from typefill.queries.evaluation import HOLDOUT_THRESHOLD_SWEEP_SQL
@@ -91,6 +99,21 @@ def test_classifier_beats_the_vote_on_held_out_resources(spark, data_dir, vector
     assert f1 > 2 * vote.n_correct.sum() / (vote.n_predicted.sum() + vote.n_actual.sum()) + 0.05
 
 
+def test_classifier_scores_every_resource_even_with_unseen_predicates(spark, tables, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        graph_edges=read_records(tables, "graph_edges") + parse("stranger unseen other"),
+        type_assertions=read_records(tables, "type_assertions"),
+    )
+    profiles = build_profiles(*read_graph(spark, data_dir))
+    asked = untyped(profiles)
+    scored = TypeClassifier.train(typed(profiles)).predict(asked, min_probability=0)
+    n_types = assertions_of(typed(profiles)).select("type").distinct().count()
+    expected = [(*resource, n_types) for resource in rows(asked.select("lang", "resource"))]
+    assert ("en", "stranger", n_types) in expected
+    assert_same_rows(scored.groupBy("lang", "resource").count(), expected)
+
+
 def test_classifier_does_not_see_held_out_types(spark, tables, tmp_path):
     edges = read_records(tables, "graph_edges")
     assertions = brute_force.complete(read_records(tables, "type_assertions"))
@@ -194,3 +217,34 @@ def test_embeddings_recover_hidden_types(spark, records, vectors, types, tmp_pat
     hidden = [row for row in found if row[:2] in types and is_held_out(row[1])]
     assert len({row[3] for row in hidden}) > 20
     assert np.mean([row[3] in types[row[:2]] for row in hidden]) > 0.6
+
+
+def families(n_families, n_predicates, n_members, n_links):
+    """Made-up resources that draw their links from the predicates of their own family."""
+    draw = random.Random(5)
+    return [
+        ("en", f"r{family}-{member}", f"p{family}-{draw.randrange(n_predicates)}", "hub")
+        for family in range(n_families)
+        for member in range(n_members)
+        for _ in range(n_links)
+    ]
+
+
+def test_embeddings_recover_hidden_types_among_thousands_of_predicates(spark, tmp_path):
+    edges = families(n_families=8, n_predicates=500, n_members=400, n_links=10)
+    truth = {subject: f"T{subject[1]}" for _, subject, *_ in edges}
+    visible = [("en", *pair) for pair in truth.items() if not is_held_out(pair[0])]
+    data_dir = write_tables(tmp_path, graph_edges=edges, type_assertions=visible)
+    found = rows(learning.resource_embeddings(spark, data_dir))
+    hidden = [row for row in found if row[1] in truth and is_held_out(row[1])]
+    assert np.mean([row[3] == truth[row[1]] for row in hidden]) > 0.95
+
+
+def test_clusters_settle_on_varied_profiles(spark, tmp_path):
+    edges = families(n_families=12, n_predicates=4, n_members=100, n_links=8)
+    profiles = brute_force.profiles(edges)
+    data_dir = write_tables(tmp_path, graph_edges=edges)
+    found = rows(learning.cluster_untyped_resources(spark, data_dir))
+    points = pd.DataFrame(brute_force.unit(profiles[row[:2]]) for row in found).fillna(0)
+    centres = points.groupby([row[2] for row in found]).transform("mean")
+    assert ((points - centres) ** 2).sum().sum() < 0.4 * ((points - points.mean()) ** 2).sum().sum()

@@ -14,12 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from typefill.execution.joins import Lookup
+from typefill.execution.joins import Lookup, skew_join
 from typefill.execution.parallel import run_together
 from typefill.execution.scratch import stage
 from typefill.functions.iris import term_key
-from typefill.functions.tuning import sort_prefix
-from typefill.learning.features import with_kind
+from typefill.learning.features import with_kind, with_pattern
 from typefill.operators.profiles import assertions_of, frequencies_of
 from typefill.vocabulary import END, PAIR, RESOURCE
 
@@ -29,11 +28,8 @@ _KINDS = (
 )
 _LIFTS = "predicate string, outin int, kind bigint, log_lift double"
 
-# A kind that is this much less probable than the best one is ruled out.
-_NEGLIGIBLE_ODDS = 1e-3
-
-# An end that a kind has this much less often than usual is taken for noise, like an unseen one.
-_NOISE_RATIO = 0.3
+# A predicate end at which every resource stands and which has no lift for any kind.
+_ANY_END = {"predicate": "", "outin": -1}
 
 
 def _kinds(counts: DataFrame, smoothing: float) -> DataFrame:
@@ -54,20 +50,16 @@ def _kinds(counts: DataFrame, smoothing: float) -> DataFrame:
 
 
 def _lifts(ends: DataFrame, n_ends: int, smoothing: float) -> DataFrame:
-    return (
-        ends.withColumn("usual", F.sum("n").over(Window.partitionBy(END)) / n_ends)
-        .withColumn("expected", F.col("usual") * F.sum("n").over(Window.partitionBy("kind")))
-        .where(F.col("n") >= _NOISE_RATIO * F.col("expected"))
-        .select(*END, "kind", F.log1p(F.col("n") / (smoothing * F.col("usual"))).alias("log_lift"))
-    )
+    usual = F.sum("n").over(Window.partitionBy(END)) / n_ends
+    return ends.select(*END, "kind", F.log1p(F.col("n") / (smoothing * usual)).alias("log_lift"))
 
 
 @dataclass(frozen=True)
 class TypeClassifier:
     """The log odds of a kind are `log_size`, plus `log_unseen` and any `log_lift` per end.
 
-    Only ends seen with a kind have a lift, so the model is sparse. A kind that has none for any
-    end of a resource is ruled out for it.
+    Only ends seen with a kind have a lift, so the model is sparse. No kind is ever ruled out:
+    a resource with unknown ends alone is judged by their number and the sizes of the kinds.
     """
 
     kinds: DataFrame
@@ -104,37 +96,51 @@ class TypeClassifier:
         )
 
     def predict(self, profiles: DataFrame, min_probability: float = 0.5) -> DataFrame:
-        """`(lang, resource, type, probability, is_typed)`; only the links of a profile count."""
+        """`(lang, resource, type, probability, is_typed)` for all linked resources.
+
+        Only the ends of a profile count, so each distinct set of ends is worked out once.
+        """
+        resources = stage(with_pattern(profiles).select(*RESOURCE, "is_typed", "pattern", "ends"))
+        predicted = self._predict_patterns(resources.rows.select("pattern", "ends").distinct())
+        likely = predicted.where(F.col("probability") >= min_probability)
+        members = resources.rows.drop("ends")
+        joined = skew_join(members, likely, ["pattern"], at_most=resources.n_rows)
+        return joined.select(*PAIR, "probability", "is_typed")
+
+    def _predict_patterns(self, patterns: DataFrame) -> DataFrame:
+        any_end = [F.lit(value).alias(name) for name, value in _ANY_END.items()]
+        no_lifts = self.kinds.select(*any_end, "kind", F.lit(0.0))
         kinds, lifts = run_together(
-            profiles.sparkSession,
+            patterns.sparkSession,
             lambda: Lookup.measure(self.kinds),
-            lambda: Lookup.measure(self.lifts),
+            lambda: Lookup.measure(self.lifts.union(no_lifts)),
         )
-        ends = frequencies_of(
-            profiles.repartition(*RESOURCE), "is_typed", F.size("ends").alias("n_ends")
+        # Each pattern becomes many rows, which adaptive execution cannot foresee.
+        n_tasks = int(patterns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ends = patterns.repartition(n_tasks, "pattern").select(
+            "pattern",
+            F.size("ends").alias("n_ends"),
+            F.inline(F.array_append("ends", F.struct(*any_end))),
         )
         lifted = (
             lifts.join(ends, END)
-            .groupBy(*RESOURCE, "is_typed", "n_ends", "kind")
+            .groupBy("pattern", "n_ends", "kind")
             .agg(F.sum("log_lift").alias("log_lift"))
         )
-        resource = Window.partitionBy(sort_prefix(*RESOURCE), *RESOURCE)
+        pattern = Window.partitionBy("pattern")
         log_odds = F.col("log_size") + F.col("n_ends") * F.col("log_unseen") + F.col("log_lift")
         posteriors = (
             kinds.reduced(lambda table: table.drop("types"))
             .join(lifted, ["kind"])
             .withColumn("log_odds", log_odds)
-            .withColumn("odds", F.exp(F.col("log_odds") - F.max("log_odds").over(resource)))
-            .where(F.col("odds") >= _NEGLIGIBLE_ODDS)
-            .withColumn("posterior", F.col("odds") / F.sum("odds").over(resource))
+            .withColumn("odds", F.exp(F.col("log_odds") - F.max("log_odds").over(pattern)))
+            .withColumn("posterior", F.col("odds") / F.sum("odds").over(pattern))
         )
         probability = F.least(F.sum(F.col("posterior") * F.col("share")), F.lit(1.0))
         return (
             kinds.reduced(lambda table: table.select("kind", "types"))
             .join(posteriors, ["kind"])
-            .select(*RESOURCE, "is_typed", "posterior", F.inline("types"))
-            .groupBy(*PAIR, "is_typed")
+            .select("pattern", "posterior", F.inline("types"))
+            .groupBy("pattern", "type")
             .agg(probability.alias("probability"))
-            .where(F.col("probability") >= min_probability)
-            .select(*PAIR, "probability", "is_typed")
         )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typefill.execution.joins import Lookup, skew_join
-from typefill.execution.scratch import materialize, stage
+from typefill.execution.scratch import Scratch, materialize, stage
 from typefill.learning.features import with_direction
 from typefill.vocabulary import RESOURCE
 
@@ -20,8 +22,8 @@ def _components(points: DataFrame) -> DataFrame:
     return points.select("*", F.inline(F.array_append("vector", offset))).drop("vector")
 
 
-def _centres(assigned_points: DataFrame) -> Lookup:
-    """`(cluster_id, axis, centre)`: the weighted mean of each cluster as a sparse vector."""
+def _centres(assigned_points: DataFrame, scratch: Scratch) -> Lookup:
+    """`(cluster_id, axis, centre, total)`: the weighted mean of each cluster as a sparse vector."""
     cluster = Window.partitionBy("cluster_id")
     is_offset = F.col("axis") == _OFFSET_AXIS
     size = F.sum(F.when(is_offset, F.col("total"))).over(cluster)
@@ -32,7 +34,8 @@ def _centres(assigned_points: DataFrame) -> Lookup:
         .groupBy("cluster_id", "axis")
         .agg(F.sum(F.col("n") * F.col("value")).alias("total"))
         .withColumn("mean", F.col("total") / size)
-        .select("cluster_id", "axis", centre.alias("centre"))
+        .select("cluster_id", "axis", centre.alias("centre"), "total"),
+        scratch,
     )
 
 
@@ -47,24 +50,37 @@ def _nearest(points: DataFrame, centres: Lookup) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, k: int = 20, iterations: int = 3) -> DataFrame:
+def _spread(centres: Lookup) -> float:
+    """The summed squared distance of the points, all of length 1, from their cluster's mean."""
+    offsets = centres.rows.where(F.col("axis") == _OFFSET_AXIS)
+    return offsets.agg(F.sum(F.col("total") * (1 + 2 * F.col("centre")))).first()[0] or 0.0
+
+
+def cluster_profiles(profiles: DataFrame, k: int = 20, tolerance: float = 1e-3) -> DataFrame:
     """`(lang, resource, cluster_id)` by k-means over link counts of length 1, editions together.
 
-    Equal profiles are one weighted point, and the k most common ones are the first centres, so
-    the result is repeatable. Vectors stay sparse, whatever the number of predicates.
+    It runs until an update lowers the spread by no more than the share `tolerance`. Equal profiles
+    are one weighted point, and the k most common ones are the first centres, so the result is
+    repeatable. Vectors stay sparse, whatever the number of predicates.
     """
     resources = stage(with_direction(profiles).select(*RESOURCE, "direction", "vector"))
-    points = materialize(resources.rows.groupBy("direction", "vector").agg(F.count("*").alias("n")))
-    seeds = (
-        points.orderBy(F.desc("n"), "direction")
-        .limit(k)
-        .agg(F.sort_array(F.collect_list(F.struct("n", "vector")), asc=False).alias("seeds"))
-        .select(F.posexplode("seeds").alias("cluster_id", "seed"))
-        .select("cluster_id", "seed.*")
-    )
-    clusters = _nearest(points, _centres(seeds))
-    for _ in range(iterations):
-        clusters = _nearest(points, _centres(points.join(clusters, "direction")))
+    with Scratch(profiles.sparkSession) as scratch:
+        counted = resources.rows.groupBy("direction", "vector").agg(F.count("*").alias("n"))
+        points = scratch.keep(counted)
+        seeds = (
+            points.orderBy(F.desc("n"), "direction")
+            .limit(k)
+            .agg(F.sort_array(F.collect_list(F.struct("n", "vector")), asc=False).alias("seeds"))
+            .select(F.posexplode("seeds").alias("cluster_id", "seed"))
+            .select("cluster_id", "seed.*")
+        )
+        centres, spread = _centres(seeds, scratch), math.inf
+        while True:
+            centres = _centres(points.join(_nearest(points, centres), "direction"), scratch)
+            previous, spread = spread, _spread(centres)
+            if previous - spread <= tolerance * abs(spread):
+                break
+        clusters = materialize(_nearest(points, centres))
     members = resources.rows.drop("vector")
     assigned = skew_join(members, clusters, ["direction"], at_most=resources.n_rows)
     return assigned.select(*RESOURCE, "cluster_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ _DERIVATIVES = "lang string, axis bigint, loss double, slope double, curvature d
 _DAMPING = 0.5
 _MAX_LOG_STEP = 2.0
 
-# Learning ends with a step that moves the loss by less than this share of the gain so far.
-_MIN_SHARE_OF_GAIN = 0.25
+# A loss that can fall towards 0 for ever is not followed below this.
+_NO_LOSS = 1e-6
 
 
 def _sharded(resources: DataFrame, shards: Lookup) -> DataFrame:
@@ -60,20 +61,20 @@ def _next_weight(is_first_step: bool) -> Column:
     return moved / F.pow(F.greatest("peak", F.lit(1.0)), 4) if is_first_step else moved
 
 
-def _has_levelled_off(losses: list[float]) -> bool:
-    if len(losses) < 3:
-        return False
-    return abs(losses[-2] - losses[-1]) <= _MIN_SHARE_OF_GAIN * (losses[0] - min(losses))
+def _has_converged(losses: list[float], tolerance: float) -> bool:
+    """Whether the last two steps both failed to lower the best loss by this share of it."""
+    return len(losses) > 2 and min(losses[-2:]) >= (1 - tolerance) * min(losses[:-2]) - _NO_LOSS
 
 
 def learn_weights(
-    profiles: DataFrame, model: Model, max_steps: int = 8, resources_per_shard: int = 20_000
+    profiles: DataFrame, model: Model, tolerance: float = 0.005, resources_per_shard: int = 20_000
 ) -> DataFrame:
     """`(lang, predicate, outin, base_weight, learned_weight)`.
 
     The loss is the squared difference between score and truth over all typed resources and types.
     Damped Gauss-Newton steps on the logarithms keep the weights positive. Every step is measured
-    on all typed resources and each edition keeps its best one, so no loss ever rises.
+    on all typed resources and each edition keeps its best one, so no loss ever rises. Learning
+    ends when two steps together gain less than the share `tolerance` of the loss.
     """
     known = typed(profiles)
     n_shards = F.ceil(F.count("*") / resources_per_shard).alias("n_shards")
@@ -86,14 +87,14 @@ def learn_weights(
     trials, losses = [], []
     with Scratch(profiles.sparkSession) as scratch:
         resources = scratch.keep(_sharded(known, shards))
-        for step in range(max_steps + 1):
+        for step in count():
             weighted = percentages.join(weights.select("axis", "weight"), "axis")
             derivatives = _derivatives(resources, weighted, shards)
             trial = materialize(weights.join(derivatives, ["lang", "axis"]))
             trials.append(trial.withColumn("step", F.lit(step)))
             by_edition = trial.groupBy("lang").agg(F.max("loss").alias("loss"))
             losses.append(by_edition.agg(F.sum("loss")).first()[0] or 0.0)
-            if _has_levelled_off(losses):
+            if _has_converged(losses, tolerance):
                 break
             weights = trial.withColumn("weight", _next_weight(step == 0)).select(weights.columns)
     return (
