@@ -94,6 +94,19 @@ def test_distances_take_few_iterations_on_a_long_chain(spark, shapes, iterations
     assert len(iterations) < 40
 
 
+def test_distances_take_few_iterations_on_a_long_ladder(spark, tmp_path, iterations):
+    rungs = [("xl", f"left{n}", "p", f"right{n}") for n in range(301)]
+    data_dir = write_tables(
+        tmp_path,
+        graph_edges=chain("left", 300) + chain("right", 300) + rungs,
+        type_assertions=parse("left0 T", "xl"),
+    )
+    expected = [("xl", f"left{n}", n, "left0") for n in range(1, 301)]
+    expected += [("xl", f"right{n}", n + 1, "left0") for n in range(301)]
+    assert_same_rows(graph.distance_to_typed(spark, data_dir), expected)
+    assert len(iterations) < 50
+
+
 def test_pagerank(spark, shapes):
     assert_ranks(graph.rank_untyped_resources(spark, shapes), shapes)
 

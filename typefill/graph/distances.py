@@ -5,6 +5,9 @@ A label is `(node, hops, nearest_typed)`; of two labels the smaller one, in that
 
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,11 @@ from typefill.vocabulary import RESOURCE
 
 _LABEL = ["node", "hops", "nearest_typed"]
 
+_PLAIN_STEPS = 3
+_MAX_PARTS = 16
+# The most arcs per node, on average over those with and without shortcuts, that are extended.
+_NARROW = 16
+
 
 def _into_other_nodes(arcs: Staged, labelled: DataFrame) -> DataFrame:
     """The arcs that do not end at a labelled node."""
@@ -63,24 +71,52 @@ def _skip_corridors(arcs: Staged) -> DataFrame:
     )
 
 
+def _longer_shortcuts(shortcuts: DataFrame, level: int) -> DataFrame:
+    """Arcs that stand for paths twice as long, from half as many nodes as on the level before.
+
+    In a narrow strip of the graph every level has about the same size. A node that reaches more
+    than its due lies where the graph is wide and paths are short anyway, and gets no shortcuts.
+    """
+    share = min(1.0, 2.0 ** (2 - level))
+    sizes = shortcuts.groupBy("source").count()
+    narrow = shortcuts.join(sizes.where(F.col("count") * share <= _NARROW), "source", "left_semi")
+    heads = narrow.where(F.pmod(F.xxhash64("source"), F.lit(2**40)) < share * 2**40)
+    longer = (
+        heads.toDF("source", "via", "head")
+        .join(narrow.toDF("via", "target", "tail"), "via")
+        .select("source", "target", F.col("head") + F.col("tail"))
+    )
+    paths = heads.union(longer).where(F.col("source") != F.col("target"))
+    return paths.groupBy("source", "target").agg(F.min("length").alias("length"))
+
+
+def _best(labels: DataFrame) -> DataFrame:
+    best = F.min(F.struct("hops", "nearest_typed")).alias("best")
+    return labels.groupBy("node").agg(best).select("node", "best.*")
+
+
 def _relax(scratch: Scratch, arcs: Staged, start: DataFrame) -> DataFrame:
-    """The best labels that the arcs lead to, by passing on improved ones until none improves."""
-
-    def best(labels: DataFrame) -> Staged:
-        # On a tie the old label wins, because false sorts before true.
-        ranked = F.struct("hops", "nearest_typed", "is_new")
-        winners = labels.groupBy("node").agg(F.min(ranked).alias("best")).select("node", "best.*")
-        return scratch.stage(winners, n_new=F.count_if("is_new"))
-
-    def new_offers(labels: DataFrame) -> DataFrame:
-        return _offers(arcs, labels).withColumn("is_new", F.lit(True))
-
-    labels = best(new_offers(start))
-    while labels.measures["n_new"]:
-        settled = labels.rows.withColumn("is_new", F.lit(False))
-        previous, labels = labels, best(settled.union(new_offers(labels.rows.where("is_new"))))
-        scratch.discard(previous)
-    return labels.rows.select(_LABEL)
+    """The best labels that the arcs lead to, by passing on improved ones until none improves.
+
+    Only the improved labels are joined and written. If the search goes on for long, it also takes
+    ever longer shortcuts. They are true paths, so they save iterations and change no result.
+    """
+    levels, found = [arcs], [scratch.stage(_best(_offers(arcs, start)))]
+    frontier, rank = found[0], F.struct("hops", "nearest_typed")
+    for level in count(1 - _PLAIN_STEPS):
+        if not frontier.n_rows:
+            return _best(scratch.together(found))
+        if level > 0 and levels[-1].n_rows:
+            levels.append(scratch.stage(_longer_shortcuts(levels[-1].rows, level)))
+            n_arcs = arcs.n_rows + levels[-1].n_rows
+            arcs = replace(arcs, rows=scratch.together(levels), n_rows=n_arcs)
+        if len(found) > _MAX_PARTS:
+            found = [scratch.stage(_best(scratch.together(found)))]
+        rivals = scratch.together(found).select(F.col("node").alias("rival"), rank.alias("rank"))
+        is_beaten = (F.col("node") == F.col("rival")) & (F.col("rank") <= rank)
+        offers = _best(_offers(arcs, frontier.rows))
+        frontier = scratch.stage(offers.join(rivals, is_beaten, "left_anti"))
+        found.append(frontier)
 
 
 def nearest_typed(edges: DataFrame, assertions: DataFrame) -> DataFrame:
