@@ -29,6 +29,9 @@ def unescape(text: str) -> str:
     return re.sub(r"(\\u[0-9a-fA-F]{4})+", decode, text)
 
 
+CSV_ESCAPES = {r"\'": "'", r"\\": "\\", r"\n": "\n", r"\r": "\r"}
+
+
 def csv_fields(line: str, needed: int) -> list[str] | None:
     """The first fields of a record, character by character; None if it must be rejected."""
     fields, at = [], 0
@@ -39,9 +42,9 @@ def csv_fields(line: str, needed: int) -> list[str] | None:
             while line[at : at + 2] not in ("'", "',"):
                 if at >= len(line):
                     return None
-                at += line[at : at + 2] in ("\\'", "\\\\")
-                value += line[at]
-                at += 1
+                escaped = CSV_ESCAPES.get(line[at : at + 2])
+                value += escaped or line[at]
+                at += 2 if escaped else 1
             at += 2
         else:
             value = line[at:].split(",")[0]

@@ -19,7 +19,7 @@ from typefill.vocabulary import RDF_TYPE
 FEW_BATCHES = settings(max_examples=12, deadline=None, derandomize=True, database=None)
 
 ESCAPE_PIECES = ["\\", "\\u", "u", "0041", "00e9", "\\uD83D", "\\ude00", "\\u005C", "\\u0000", '"']
-CSV_PIECES = ["'", ",", "\\", "','", "a", "é", " ", "\\u000A"]
+CSV_PIECES = ["'", ",", "\\", "','", "a", "é", " ", "\\u000A", "n", "\\r"]
 
 
 def texts(pieces):
@@ -124,7 +124,7 @@ def test_lines_of_an_unknown_dataset_are_rejected(spark):
 def test_any_text_survives_quoting(spark, values):
     def there_and_back(value):
         fields = csv_records.leading_fields(csv_records.record(value, value))
-        return csv_records.unquote(fields[1], restore_line_breaks=True)
+        return csv_records.unquote(fields[1])
 
     assert evaluate(spark, there_and_back, values) == values
 

@@ -1,9 +1,9 @@
 r"""Expressions for the headerless, single-quoted CSV dialect of converted dumps.
 
 A field that opens with an apostrophe ends at the next unescaped apostrophe before a comma or the
-line end. Inside it `\'` is an apostrophe and `\\` a backslash; bare apostrophes and other
-backslashes are data. Spark's CSV reader cannot be set to this rule and hides unclosed quotes,
-so records are read as text and split here.
+line end. Inside it `\'` is an apostrophe, `\\` a backslash, and `\n` and `\r` are line breaks; bare
+apostrophes and other backslashes are data. Spark's CSV reader cannot be set to this rule and hides
+unclosed quotes, so records are read as text and split here.
 """
 
 from pyspark.sql import Column
@@ -14,7 +14,7 @@ _BARE = r"[^',][^,]*+"
 _NEXT_FIELD = rf"\G({_QUOTED}|{_BARE})(?:,|\z)"
 
 # A record is one line, so that files can be split. Line breaks are written as these escapes.
-_LINE_BREAKS = {"\n": r"\u000A", "\r": r"\u000D"}
+_LINE_BREAKS = {"\n": r"\n", "\r": r"\r"}
 
 
 def leading_fields(record: Column) -> Column:
@@ -22,13 +22,12 @@ def leading_fields(record: Column) -> Column:
     return F.regexp_extract_all(record, F.lit(_NEXT_FIELD), 1)
 
 
-def unquote(field: Column, restore_line_breaks: bool = False) -> Column:
-    """The value of a field. With `restore_line_breaks` this is the exact inverse of `quote`."""
+def unquote(field: Column) -> Column:
+    """The value of a field; the exact inverse of `quote`."""
     content = field
-    if restore_line_breaks:
-        for character, escape in _LINE_BREAKS.items():
-            after_whole_pairs = rf"(?<!\\)((?:\\\\)*+)\{escape}"
-            content = F.regexp_replace(content, after_whole_pairs, f"$1{character}")
+    for character, escape in _LINE_BREAKS.items():
+        after_whole_pairs = rf"(?<!\\)((?:\\\\)*+)\{escape}"
+        content = F.regexp_replace(content, after_whole_pairs, f"$1{character}")
     value = F.regexp_replace(content, r"\A'|\\(['\\])|'\z", "$1")
     return (
         F.when(~field.startswith("'"), field)

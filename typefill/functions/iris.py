@@ -1,8 +1,7 @@
 """Expressions that decode, encode, key and compare IRIs."""
 
-import unicodedata
-
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,20 +71,11 @@ def host(iri: Column) -> Column:
     return F.translate(name, _UPPER_CASE, _UPPER_CASE.lower())
 
 
-def fold(iri: Column) -> Column:
-    """The IRI as a store that ignores case and accents sees it.
-
-    Spark has no Unicode decomposition, so IRIs with non-ASCII characters, and only those, take
-    a trip through Python.
-    """
-
-    def fold_text(text: str) -> str:
-        decomposed = unicodedata.normalize("NFD", text)
-        return "".join(c for c in decomposed if unicodedata.category(c) != "Mn").lower()
+def without_accents(iri: Column) -> Column:
+    """The canonical decomposition without its nonspacing marks, by two Arrow kernels."""
 
     @F.arrow_udf("string")
-    def fold_unicode(texts: pa.Array) -> pa.Array:
-        return pa.array([text and fold_text(text) for text in texts.to_pylist()], pa.string())
+    def strip_marks(texts: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFD"), r"\p{Mn}", "")
 
-    is_ascii = F.octet_length(iri) == F.length(iri)
-    return F.when(is_ascii, F.lower(iri)).otherwise(fold_unicode(F.when(~is_ascii, iri)))
+    return strip_marks(iri)

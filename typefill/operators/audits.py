@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typefill.execution.joins import skew_join
-from typefill.execution.scratch import stage
+from typefill.execution.scratch import materialize, stage
 from typefill.functions import iris, ntriples
 from typefill.operators.ingest import mark_namespace
 from typefill.operators.rows import complete_edges, is_complete
@@ -19,16 +19,22 @@ from typefill.operators.rows import complete_edges, is_complete
 MAX_IRI_LENGTH = 1000
 
 
-def line_kinds(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """The `kind` and `length` of each line; only a malformed one keeps its `value`."""
+    line = F.col("value")
+    kinds = lines.withColumns({"kind": ntriples.line_kind(line), "length": F.length(line)})
+    return kinds.withColumn("value", F.when(F.col("kind") == ntriples.MALFORMED, line))
+
+
+def line_kinds(classified: DataFrame) -> DataFrame:
     """Per edition, dataset and kind of line, how many there are and how long the longest is."""
-    kind = ntriples.line_kind(F.col("value")).alias("kind")
-    return lines.groupBy("lang", "dataset", kind).agg(
-        F.count("*").alias("n_lines"), F.max(F.length("value")).alias("max_length")
+    return classified.groupBy("lang", "dataset", "kind").agg(
+        F.count("*").alias("n_lines"), F.max("length").alias("max_length")
     )
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(ntriples.line_kind(F.col("value")) == ntriples.MALFORMED)
+def malformed_lines(classified: DataFrame) -> DataFrame:
+    return classified.where(F.col("kind") == ntriples.MALFORMED).drop("kind", "length")
 
 
 def table_quality(table: DataFrame, name: str, max_length: int = MAX_IRI_LENGTH) -> DataFrame:
@@ -60,7 +66,11 @@ def table_quality(table: DataFrame, name: str, max_length: int = MAX_IRI_LENGTH)
 def case_collisions(endpoints: DataFrame) -> DataFrame:
     """The resources that equal another one of their edition but for case and accents."""
     group = ["lang", "folded"]
-    folded = stage(endpoints.withColumn("folded", iris.fold(F.col("resource"))).drop("degree"))
+    resources, iri = materialize(endpoints.drop("degree")), F.col("resource")
+    is_ascii = F.octet_length(iri) == F.length(iri)
+    plain = resources.where(is_ascii).withColumn("folded", F.lower(iri))
+    others = resources.where(~is_ascii).withColumn("folded", F.lower(iris.without_accents(iri)))
+    folded = stage(plain.union(others))
     sizes = folded.rows.groupBy(group).agg(F.count("*").alias("group_size"))
     shared = sizes.where(F.col("group_size") > 1)
     colliding = skew_join(folded.rows, shared, group, at_most=folded.n_rows)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typefill.functions import csv_records, iris, ntriples
@@ -72,34 +72,37 @@ def namespace_statements(
     return edges.unionByName(extract_types(lines, type_predicate))
 
 
-def _split_records(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", once(csv_records.leading_fields(F.col("value"))))
+def parse_csv(lines: DataFrame) -> DataFrame:
+    """Each CSV record as a statement or, if it lacks a field, as a `rejected` line.
 
+    Surplus fields are ignored.
+    """
+    first, second, third = (csv_records.unquote(F.get("fields", index)) for index in range(3))
+    is_edge = F.col("dataset") == PROPERTIES
+    needed = F.when(is_edge, 3).when(F.col("dataset") == TYPES, 2)
+    is_loadable = F.coalesce(F.size("fields") >= needed, F.lit(False))
+    return lines.withColumn("fields", once(csv_records.leading_fields(F.col("value")))).select(
+        "lang",
+        "dataset",
+        first.alias("subject"),
+        F.when(is_edge, second).alias("predicate"),
+        F.when(is_edge, third).otherwise(second).alias("object"),
+        is_loadable.alias("is_loadable"),
+        F.when(~is_loadable, F.col("value")).alias("rejected"),
+    )
 
-def _is_loadable() -> Column:
-    needed = F.when(F.col("dataset") == PROPERTIES, 3).when(F.col("dataset") == TYPES, 2)
-    return F.coalesce(F.size("fields") >= needed, F.lit(False))
 
+def split_outcomes(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The statements and the rejected lines among the rows of `parse_csv`."""
+    rejected = parsed.where(~F.col("is_loadable")).withColumnRenamed("rejected", "value")
+    return parsed.where("is_loadable").select(STATEMENT), rejected.select(*STATEMENT[:2], "value")
 
-def csv_statements(lines: DataFrame, restore_line_breaks: bool = False) -> DataFrame:
-    """The statements of the CSV records that have all their fields; surplus ones are ignored."""
-    first, second, third = (
-        csv_records.unquote(F.get("fields", index), restore_line_breaks) for index in range(3)
-    )
-    is_edge = F.col("dataset") == PROPERTIES
-    return (
-        _split_records(lines)
-        .where(_is_loadable())
-        .select(
-            "lang",
-            "dataset",
-            first.alias("subject"),
-            F.when(is_edge, second).alias("predicate"),
-            F.when(is_edge, third).otherwise(second).alias("object"),
-        )
-    )
+
+def csv_statements(lines: DataFrame) -> DataFrame:
+    """The statements of the CSV records that have all their fields."""
+    return split_outcomes(parse_csv(lines))[0]
 
 
 def rejected_csv_lines(lines: DataFrame) -> DataFrame:
     """Exactly the lines that `csv_statements` leaves out."""
-    return _split_records(lines).where(~_is_loadable()).select(lines.columns)
+    return split_outcomes(parse_csv(lines))[1]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from typefill.execution import filesystem
 from typefill.execution.parallel import run_together
+from typefill.execution.scratch import Scratch, materialize
 from typefill.operators import audits, ingest
 from typefill.operators.rows import split_statements
 from typefill.sources.editions import Langs, store_editions, write_editions
@@ -33,7 +34,7 @@ def store_csv(statements: DataFrame, output: str, langs: Langs = None) -> DataFr
     """Write statements as CSV under `output/dataset=<name>/lang=<code>` and read them back."""
     files = write_csv(statements, output, langs)
     written = read_lines(statements.sparkSession, files, langs)
-    return ingest.csv_statements(written, restore_line_breaks=True)
+    return ingest.csv_statements(written)
 
 
 def _lines_to_convert(
@@ -83,16 +84,19 @@ def load_csv(
     spark: SparkSession, files: ReleaseFiles, output: str, langs: Langs = None
 ) -> tuple[DataFrame, DataFrame]:
     """Load CSV files into an edge and a type table; other lines go to `output/rejected_lines`."""
-    rejected = ingest.rejected_csv_lines(read_lines(spark, files, langs))
-    graph, _ = run_together(
-        spark,
-        lambda: store_graph(*read_csv(spark, files, langs), output, langs),
-        lambda: write_editions(rejected, f"{output}/rejected_lines", langs),
-    )
+    with Scratch(spark) as scratch:
+        parsed = scratch.keep(ingest.parse_csv(read_lines(spark, files, langs)))
+        statements, rejected = ingest.split_outcomes(parsed)
+        graph, _ = run_together(
+            spark,
+            lambda: store_graph(*split_statements(statements), output, langs),
+            lambda: write_editions(rejected, f"{output}/rejected_lines", langs),
+        )
     return graph
 
 
 def audit_dumps(lines: DataFrame, output: str, langs: Langs = None) -> DataFrame:
     """Count dump lines by kind and set the malformed ones aside in `output/malformed_lines`."""
-    write_editions(audits.malformed_lines(lines), f"{output}/malformed_lines", langs)
-    return audits.line_kinds(lines)
+    classified = materialize(audits.classify_lines(lines))
+    write_editions(audits.malformed_lines(classified), f"{output}/malformed_lines", langs)
+    return audits.line_kinds(classified)

@@ -58,6 +58,9 @@ DUMP_STATEMENTS = f"""{LINKS},
         FROM links)"""
 
 _FIELD = r"(?s)^(''(?:\\.|[^\\])*?''|[^'',][^,]*)(?:,|$)"
+_UNQUOTED = r"""
+    array_to_string(list_transform(regexp_extract_all(field[2:-2], '(?s)\\[''\\nr]|.'), lambda c:
+        CASE c WHEN '\n' THEN chr(10) WHEN '\r' THEN chr(13) ELSE c[-1] END), '')"""
 
 CSV_STATEMENTS = rf"""
     records AS (
@@ -66,7 +69,7 @@ CSV_STATEMENTS = rf"""
             UNION ALL
             SELECT lang, dataset,
                    list_append(fields, CASE WHEN field[1] = ''''
-                       THEN regexp_replace(field[2:-2], '\\([''\\])', '\1', 'g') ELSE field END),
+                       THEN {_UNQUOTED} ELSE field END),
                    rest[length(field) + 2:]
             FROM (SELECT *, regexp_extract(rest, '{_FIELD}', 1) AS field FROM parts)
             WHERE field NOT IN ('', '''''') AND len(fields) < 3)

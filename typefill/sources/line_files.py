@@ -15,6 +15,9 @@ from typefill.vocabulary import PROPERTIES, TYPES
 
 LANG_PLACEHOLDER = "{lang}"
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_MARKED_LINES_PER_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class ReleaseFiles:
@@ -84,6 +87,28 @@ def write_lines(
     return files
 
 
+def lay_out(lines: DataFrame, folder: str, compression: str = "none") -> ReleaseFiles:
+    """`write_lines` for any lines, so that reading the files gives exactly these back.
+
+    Readers drop a byte order mark at the start of a file. Lines that begin with that character
+    therefore go into files of their own, after a mark that is there to be dropped.
+    """
+    is_marked = F.col("value").startswith(_BYTE_ORDER_MARK)
+    marked = lines.where(is_marked & F.col("dataset").isin(PROPERTIES, TYPES))
+    files, has_none = run_together(
+        lines.sparkSession,
+        lambda: write_lines(lines.where(~is_marked), folder, compression=compression),
+        marked.isEmpty,
+    )
+    if not has_none:
+        file = F.floor(F.monotonically_increasing_id() / _MARKED_LINES_PER_FILE)
+        content = F.concat(F.lit(_BYTE_ORDER_MARK), F.concat_ws("\n", F.collect_list("value")))
+        contents = marked.withColumn("file", file).groupBy("dataset", "lang", "file").agg(content)
+        writer = contents.drop("file").write.mode("append").option("maxRecordsPerFile", 1)
+        writer.partitionBy("dataset", "lang").text(folder, compression)
+    return files
+
+
 def write_csv(statements: DataFrame, folder: str, langs: Langs = None) -> ReleaseFiles:
     """Write statements as single-quoted CSV: three fields for an edge, two for an assertion."""
     record = csv_records.record(F.col("subject"), F.col("predicate"), F.col("object"))

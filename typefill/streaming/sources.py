@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from typefill.operators.changes import with_publication_batch
-from typefill.sources.line_files import read_lines, write_lines
+from typefill.sources.line_files import lay_out, read_lines
 from typefill.sources.tables import SCHEMAS
 
 
@@ -38,7 +38,7 @@ def _files_per_batch(table: DataFrame, n_batches: int) -> int:
 def replay_dumps(lines: DataFrame, folder: str, n_batches: int = 3) -> DataFrame:
     """Lay a table of lines out as dump files and stream these in about `n_batches` batches."""
     spark = lines.sparkSession
-    written = read_lines(spark, write_lines(lines, folder))
+    written = read_lines(spark, lay_out(lines, folder))
     return dump_stream(spark, folder, _files_per_batch(written, n_batches))
 
 
