@@ -1,13 +1,19 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows
-from typefill.sources.batch_table import BatchTable, latest, summed
+from tests.support import assert_same_rows, data_files
+from typefill.sources.batch_table import BatchTable, DifferentRelease, latest, summed
 
 SCHEMA = "key string, n bigint"
 
 
+def files_of(rows):
+    return {Path(urlparse(file).path) for file in rows.inputFiles()}
+
+
 @pytest.fixture
 def counts(spark):
     def make(**values):
@@ -30,7 +36,7 @@ def test_batches_too_large_to_broadcast_give_the_same(spark, counts, tmp_path, a
     table = BatchTable(spark, str(tmp_path), SCHEMA, latest(["key"]))
     table.seed(counts(a=1, b=1))
     table.add(0, counts(a=0, c=3))
-    table.seed(counts(ignored=1))
+    table.seed(counts(b=1, a=1))
     assert_same_rows(table.read(), [("a", 0), ("b", 1), ("c", 3)])
     assert_same_rows(table.lookup(counts(a=0, z=0).select("key")), [("a", 0)])
 
@@ -61,8 +67,44 @@ def test_snapshots_keep_the_content_and_bound_the_files(spark, counts, tmp_path,
 
     assert_same_rows(table.read(), [("a", total), ("other", 9)])
     assert_same_rows(table.lookup(counts(a=0).select("key")), [("a", total)])
-    needed = table.read().inputFiles() + table.read(before=5).inputFiles()
-    needed_folders = {Path(file).parent.name for file in needed}
-    assert needed_folders == {"snapshot=3", "batch=4", "snapshot=5"}
-    superseded = {Path(folder).name for folder in table.superseded_folders()}
-    assert superseded and not superseded & needed_folders
+    needed = {file.parent for file in files_of(table.read()) | files_of(table.read(before=5))}
+    parts = {folder.relative_to(tmp_path).parts[0] for folder in needed}
+    assert parts == {"snapshot=-1", "snapshot=3", "batch=4", "snapshot=5"}
+    superseded = set(map(Path, table.superseded_folders()))
+    assert len(superseded) == 5 and not superseded & needed
+
+
+def test_other_first_content_is_refused(spark, counts, tmp_path):
+    seeded, unseeded = (BatchTable(spark, f"{tmp_path}/{name}", SCHEMA) for name in "ab")
+    seeded.seed(counts(a=1))
+    unseeded.add(0, counts(a=1))
+    for table, other in ((seeded, counts(a=1).union(counts(a=1))), (unseeded, counts(a=1))):
+        with pytest.raises(DifferentRelease):
+            table.seed(other)
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_bucket(spark, counts, tmp_path):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, summed(["key"], ["n"]), 1, n_buckets=20)
+    table.seed(spark.range(2000).selectExpr("concat('k', id) AS key", "1L AS n"))
+    found = table.lookup(counts(k7=0).select("key"))
+    assert_same_rows(found, [("k7", 1)])
+    assert sum(pq.read_metadata(file).num_rows for file in files_of(found)) < 2000 / 10
+
+    seeded = data_files(tmp_path)
+    table.add(0, counts(k7=-1))
+    assert len(data_files(tmp_path / "snapshot=0")) == 1
+    assert seeded - files_of(table.read()) == files_of(found)
+    assert table.read().count() == 1999
+
+
+def test_appended_batches_are_compacted_into_few_folders(spark, counts, tmp_path):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, batches_per_snapshot=2)
+    n_folders = []
+    for batch_id in range(10):
+        table.add(batch_id, counts(a=batch_id // 2))
+        n_folders.append(len({file.parent for file in files_of(table.read())}))
+    assert n_folders == [1, 1, 2, 1, 2, 2, 3, 1, 2, 2]
+
+    # As after a crash while the last number was being noted.
+    (tmp_path / "_begun").write_text("")
+    assert_same_rows(table.read(), [("a", n // 2) for n in range(10)])

@@ -5,14 +5,16 @@ import bz2
 import pytest
 
 import typefill
-from tests.support import assert_same_rows, data_files, rows, stop_at, text_lines
+from tests.support import assert_same_rows, data_files, rows, stop_at, text_lines, write_tables
 from typefill.cli import main
 from typefill.plans import conversion
+from typefill.queries import conversion as queries
 from typefill.sources import statistics_store
 from typefill.sources.line_files import ReleaseFiles
 from typefill.sources.tables import read_graph
 from typefill.vocabulary import RDF_TYPE
 
+MARK = "\N{BYTE ORDER MARK}"
 PROPERTY_DUMP = r"""# made up for the test
 <r:A> <o:p> <r:X> .
 <r:B> <o:p> <r:X> .
@@ -97,6 +99,34 @@ def test_bad_csv_lines_are_set_aside(spark, tmp_path):
     assert_same_rows(rejected, [["'a','p'"], [""], ["'a','p','cut"], [",T"]])
 
 
+def test_line_breaks_in_iris_survive_conversion_and_loading(spark, dumps, tmp_path):
+    (tmp_path / "types_en.nt").write_text(r"<a\u000Ab\u000D\n> <is> <T> .")
+    conversion.convert_dumps(spark, dumps, f"{tmp_path}/csv", ["en"])
+    files = ReleaseFiles.under(f"{tmp_path}/csv")
+    _, assertions = conversion.load_csv(spark, files, f"{tmp_path}/tables")
+    assert rows(assertions) == [("en", "a\nb\r\\n", "T")]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_line_keeps_its_byte_order_mark_wherever_it_stands(spark, tmp_path, step):
+    def lines(*values):
+        return [("en", "types", value) for value in values][::step]
+
+    data_dir = write_tables(
+        tmp_path,
+        csv_lines=lines(f"{MARK}a,T", f"{MARK}{MARK}b,T", "c,T"),
+        dump_lines=lines(f"{MARK}<a> <is> <T> .", "<c> <is> <T> ."),
+    )
+    loaded = queries.load_csv_tables(spark, data_dir).select("subject")
+    assert_same_rows(loaded, [[f"{MARK}a"], [f"{MARK}{MARK}b"], ["c"]])
+    assert rows(queries.convert_dumps_to_csv(spark, data_dir).select("subject")) == [("c",)]
+
+
+def test_the_byte_order_mark_of_a_real_file_is_not_data(spark, dumps, tmp_path):
+    (tmp_path / "types_en.nt").write_text(f"{MARK}<a> <is> <T> .", "utf-8")
+    assert rows(conversion.prepare_dumps(spark, dumps, ["en"])[1]) == [("en", "a", "T")]
+
+
 def test_malformed_dump_lines_are_set_aside(spark, tables, tmp_path):
     run("query dump_line_audit", tables=tables, output=tmp_path)
     audit = spark.read.parquet(f"{tmp_path}/dump_line_audit").where("kind = 'malformed'")

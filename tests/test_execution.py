@@ -1,18 +1,27 @@
 """Salting, measured broadcasts, scratch space, and the shape of the main plans."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from typefill.execution.joins import ROWS_PER_SLICE, SLICE, HotKeys, Lookup, skew_join
+from typefill.execution.joins import (
+    ROWS_PER_SLICE,
+    SLICE,
+    HotKeys,
+    Lookup,
+    fits_broadcast,
+    skew_join,
+)
 from typefill.execution.scratch import Scratch, shared_folder
 from typefill.operators import ingest, scoring
 from typefill.operators.profiles import build_profiles, resource_profiles
-from typefill.queries import evaluation
+from typefill.queries import audits, conversion, evaluation, statistics
 from typefill.sources.tables import read_graph, read_table
 
 
@@ -45,6 +54,11 @@ def test_small_lookup_is_broadcast(skewed):
     assert "Exchange hashpartitioning" not in plan_of(Lookup.measure(keys).join(facts, ["key"]))
 
 
+def test_texts_inside_structs_count_towards_the_broadcast_limit(spark):
+    wide = spark.range(300).select(F.struct(F.repeat(F.lit("x"), 2**20)).alias("key"))
+    assert fits_broadcast(wide.limit(200)) and not fits_broadcast(wide)
+
+
 def test_large_lookup_is_shuffled_with_salt(skewed, as_if_huge):
     facts, keys = skewed
     plan = plan_of(Lookup.measure(keys).join(facts, ["key"]))
@@ -87,6 +101,50 @@ def test_votes_are_never_shuffled(spark, tables):
     assert not any(node in plan for node in ("Python", "Cartesian", "NestedLoop", "SortMerge"))
 
 
+def test_only_a_resource_and_its_keyed_ends_are_shuffled_for_the_vote(spark, tables, capsys):
+    scoring.infer_types(build_profiles(*read_graph(spark, tables))).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: (.*resource.*)", capsys.readouterr().out)
+    assert [re.findall(r"(\w+)#", row) for row in shuffled] == [["lang", "resource", "ends"]]
+
+
+@pytest.mark.parametrize("end", ["subject", "object"])
+def test_one_sided_distributions_pick_their_end_at_the_scan(spark, tables, end):
+    plan = plan_of(getattr(statistics, f"{end}_type_distribution")(spark, tables))
+    assert "posexplode" not in plan and re.search(rf"hashpartitioning\(lang#\d+, {end}#", plan)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(plan_of(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
+def test_csv_files_and_dump_lines_are_parsed_once(spark, tables, written_plans):
+    conversion.load_csv_tables(spark, tables)
+    assert sum("FileScan text" in plan for plan in written_plans) == 1
+    audit = plan_of(audits.dump_line_audit(spark, tables))
+    assert sum("RLIKE" in plan for plan in [*written_plans, audit]) == 1
+
+
+def test_only_vocabulary_sized_statistics_are_shuffled_by_edition(spark, tables, written_plans):
+    statistics.fit_and_store_statistics(spark, tables)
+    rebalanced = [plan for plan in written_plans if "REBALANCE" in plan]
+    assert len(rebalanced) == 3 and not any("resource#" in plan for plan in rebalanced)
+
+
+def test_only_non_ascii_iris_leave_the_jvm(spark, tables, written_plans):
+    audits.iri_case_collisions(spark, tables)
+    (below_python,) = re.findall(r"ArrowEvalPython.*\n(.*)", "\n".join(written_plans))
+    assert "Filter" in below_python and "NOT (octet_length" in below_python
+
+
 def test_strata_are_cut_down_before_they_are_shuffled(spark, tables):
     plan = plan_of(evaluation.review_sample(spark, tables))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())

@@ -1,15 +1,17 @@
 """Batch updates from the feed give what a fresh run gives, however the feed is cut."""
 
+import pytest
+
 from tests.support import assert_same_rows, change, parse, rows, stop_at, table
 from typefill.operators.changes import apply_changes
 from typefill.operators.profiles import resource_profiles
 from typefill.operators.rows import split_statements
 from typefill.operators.statistics import Counts
 from typefill.plans import incremental, publication, stored_scoring
-from typefill.sources.batch_table import BatchTable
+from typefill.sources.batch_table import BatchTable, DifferentRelease
 from typefill.sources.exports import read_ntriples
 from typefill.sources.statistics_store import StatisticsStore
-from typefill.sources.tables import TYPE_PREDICATE
+from typefill.sources.tables import TYPE_PREDICATE, read_graph
 from typefill.vocabulary import RDF_TYPE
 
 FEED = [
@@ -49,6 +51,28 @@ def test_feed_may_come_in_parts_late_and_twice(spark, tmp_path):
     assert rows(invalid.select("change_id")) == [(8,)]
 
 
+def test_another_release_is_refused(spark, tmp_path):
+    (edges, assertions), changes = graph(spark), feed(spark, FEED)
+    incremental.apply_change_feed(edges, assertions, changes, str(tmp_path))
+    with pytest.raises(DifferentRelease):
+        incremental.apply_change_feed(edges.distinct(), assertions, changes, str(tmp_path))
+
+
+def test_one_change_reads_a_small_share_of_the_stored_state(spark, tables, tmp_path, monkeypatch):
+    shares, lookup = [], BatchTable.lookup
+
+    def measured_lookup(stored, *args, **kwargs):
+        found, everything = lookup(stored, *args, **kwargs), stored.read(before=0)
+        files = set(found.inputFiles()) & set(everything.inputFiles())
+        shares.append(spark.read.parquet(*files).count() / everything.count())
+        return found
+
+    monkeypatch.setattr(BatchTable, "lookup", measured_lookup)
+    batches = [feed(spark, FEED[:1])]
+    incremental.refresh_statistics(*read_graph(spark, tables), batches, str(tmp_path))
+    assert len(shares) == 2 and max(shares) < 0.2
+
+
 def test_refresh_after_a_stop_equals_a_fresh_fit(spark, tmp_path):
     def refresh(*parts):
         batches = [feed(spark, part) for part in parts]

@@ -2,9 +2,19 @@
 
 import pytest
 
-from tests.support import assert_same_rows, data_files, parse, rows, stop_at, table, text_lines
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    parse,
+    rows,
+    stop_at,
+    table,
+    text_lines,
+    write_tables,
+)
 from typefill import IncompleteStatistics, StatisticsStore
 from typefill.plans import propagation, publication, stored_scoring
+from typefill.queries import inference
 from typefill.sources import exports, statistics_store
 from typefill.sources.batch_table import BatchTable
 from typefill.vocabulary import RDF_TYPE
@@ -79,6 +89,32 @@ def test_export_resumes_with_the_editions_that_are_due(spark, store, tmp_path):
     assert stored_scoring.export_editions(store, str(output), ["de"], force=True) == ["de"]
 
 
+def test_export_query_resumes_without_touching_finished_editions(spark, tmp_path):
+    langs = [f"x{letter}" for letter in "abcdefghij"]
+
+    def export(name, last_types=TYPES):
+        data_dir = write_tables(
+            tmp_path / name,
+            graph_edges=[row for lang in langs for row in parse(EDGES, lang)],
+            type_assertions=[row for lang in langs[:-1] for row in parse(TYPES, lang)]
+            + parse(last_types, langs[-1]),
+            language_editions=[(lang, "r:") for lang in langs],
+        )
+        return inference.export_all_editions(spark, data_dir, f"{tmp_path}/output")
+
+    def files_of(editions):
+        return {f for f in data_files(tmp_path / "output") if f.parent.name[5:] in editions}
+
+    with stop_at(exports, "write_ntriples", lambda pairs, path, group: langs[-1] in group):
+        export("first")
+    finished = files_of(langs[:8])
+    assert len(text_lines(tmp_path / "output/ntriples")) == 8
+
+    assert export("again").count() == 10 and files_of(langs[:8]) == finished
+    finished = files_of(langs[:-1])
+    assert export("changed", "a T").count() == 9 and files_of(langs[:-1]) == finished
+
+
 def test_scoring_a_release_only_reads_the_store(spark, store, tmp_path):
     files = data_files(tmp_path)
     edges, known = graph(spark, "n p x, m p x, n unknown y", "m U", ["en", "fr"])

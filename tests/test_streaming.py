@@ -2,13 +2,15 @@
 
 import os
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import START, arrow_table, assert_same_rows, change, parse, rows, stop_at, table
-from typefill import IncompleteStatistics
-from typefill.execution.scratch import Scratch
+from typefill import DifferentRelease, IncompleteStatistics
+from typefill.execution.filesystem import list_names
+from typefill.execution.scratch import Scratch, shared_folder
 from typefill.sources.batch_table import BatchTable
 from typefill.sources.tables import TYPE_PREDICATE
 from typefill.streaming.dumps import DumpIngest, LiveDistributions
@@ -149,6 +151,27 @@ def test_scores_appear_and_are_withdrawn(spark, deliver, output):
     assert rows(deliver(resumed)) == [("en", "quiet", "T", 0.75)]
 
 
+def test_batches_leave_no_scratch_tables_with_a_large_model(spark, deliver, output, as_if_huge):
+    job = LiveScores(spark, output, TYPE_PREDICATE)
+    edges = table(spark, "graph_edges", parse("b p x"))
+    job.seed(edges, table(spark, "type_assertions", parse("b T")))
+    listings = []
+    for number in range(2):
+        assert deliver(job, change(number, "add", f"n{number} p x", 0)).count() == number + 1
+        listings.append(list_names(spark, shared_folder(spark)))
+    assert listings[0] == listings[1]
+    with pytest.raises(DifferentRelease):
+        job.seed(edges, table(spark, "type_assertions", parse("b U")))
+
+
+def test_only_change_ids_are_remembered_and_on_disk(spark, deliver, output):
+    deliver(HourlyChanges(spark, output), change(7, "add", "s p o", 0))
+    assert "RocksDB" in Path(output, "checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    state = spark.read.format("statestore").load(f"{output}/checkpoint")
+    assert rows(state.select("key.*")) == [(7,)]
+
+
 def test_late_change_corrects_its_hour_once(spark, deliver, output):
     job = HourlyChanges(spark, output, TYPE_PREDICATE)
     repeated = change(1, "add", "s p o", 59, delay=60)
@@ -198,3 +221,5 @@ def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_types(spark, deliv
     with stop_before_writing("alerts"):
         deliver(job, change(6, "add", "ok a T", DAY), change(7, "add", "slow a T", DAY + 1))
     assert rows(deliver(job)) == [("en", "slow", at(0), at(DAY + 1))]
+    with pytest.raises(DifferentRelease):
+        job.seed(table(spark, "type_assertions", parse("slow T")))

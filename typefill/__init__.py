@@ -11,10 +11,12 @@ from typefill.plans.completion import (
 )
 from typefill.plans.stored_scoring import export_editions, fit_statistics, score_all_resources
 from typefill.session import get_session
+from typefill.sources.batch_table import DifferentRelease
 from typefill.sources.line_files import ReleaseFiles
 from typefill.sources.statistics_store import IncompleteStatistics, StatisticsStore
 
 __all__ = [
+    "DifferentRelease",
     "IncompleteStatistics",
     "Model",
     "ReleaseFiles",

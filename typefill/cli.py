@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 
 from typefill import queries
 from typefill.plans import completion, conversion, incremental, stored_scoring
+from typefill.plans.stored_scoring import EDITIONS_AT_ONCE
 from typefill.session import get_session
+from typefill.sources.batch_table import DifferentRelease
 from typefill.sources.editions import checked
 from typefill.sources.line_files import LANG_PLACEHOLDER, ReleaseFiles
 from typefill.sources.statistics_store import IncompleteStatistics, StatisticsStore
@@ -38,7 +40,7 @@ _OPTIONS = {
     "min-score": {"type": float, "default": SCORE_FLOOR, "help": "lowest stored score"},
     "type-predicate": {"default": RDF_TYPE, "help": "the IRI that states a type in the input"},
     "force": {"action": "store_true", "help": "also redo editions that are up to date"},
-    "at-once": {"type": int, "help": "editions to finish together (default: all)"},
+    "at-once": {"type": int, "default": EDITIONS_AT_ONCE, "help": "editions to finish together"},
     "files-per-batch": {"type": int, "help": "the most files that one batch takes"},
     "every": {"help": "keep running at this interval, such as '1 minute' (default: catch up)"},
 }
@@ -215,5 +217,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         args.handler(get_session(), args)
-    except IncompleteStatistics as error:
+    except (DifferentRelease, IncompleteStatistics) as error:
         raise SystemExit(f"typefill: {error}") from error

@@ -24,14 +24,14 @@ def top_types(scores: DataFrame, k: int = 3) -> DataFrame:
 
 
 def strongest_votes(
-    frequencies: DataFrame, model: Model, threshold: float = ACCEPT_THRESHOLD, k: int = 3
+    profiles: DataFrame, model: Model, threshold: float = ACCEPT_THRESHOLD, k: int = 3
 ) -> DataFrame:
     """For each accepted pair, the k votes with the largest `contribution` to its score."""
     pair = Window.partitionBy(PAIR)
     total_weight = F.sum(scoring.vote_weight()).over(pair)
     largest_first = pair.orderBy(rounded(F.col("contribution")).desc(), *END)
     return (
-        scoring.candidate_evidence(scoring.nominate(frequencies, model, threshold), model)
+        scoring.candidate_evidence(scoring.nominate(profiles, model, threshold), model)
         .select(
             *PAIR,
             *END,
@@ -51,7 +51,7 @@ def missing_types(
 ) -> DataFrame:
     """Confident types that resources with other assertions do not have yet."""
     known = typed(profiles)
-    confident = scoring.score(frequencies_of(known), model, threshold)
+    confident = scoring.score(known, model, threshold)
     return confident.join(assertions_of(known), PAIR, "left_anti")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typefill.functions import buckets
-from typefill.operators.profiles import assertions_of, frequencies_of, typed
+from typefill.operators.profiles import assertions_of, typed
 from typefill.operators.scoring import score
 from typefill.operators.statistics import Counts, Model
 from typefill.vocabulary import ACCEPT_THRESHOLD, PAIR, RESOURCE, SCORE_FLOOR
@@ -34,7 +34,7 @@ def holdout_pairs(profiles: DataFrame, min_score: float = SCORE_FLOOR) -> DataFr
     """Test pairs from a model that saw neither the types nor the links of held-out resources."""
     model = Model.fit(profiles.where(~buckets.is_held_out(F.col("resource"))))
     tested = held_out(profiles)
-    return with_truth(score(frequencies_of(tested), model, min_score), tested)
+    return with_truth(score(tested, model, min_score), tested)
 
 
 def cross_validated_pairs(profiles: DataFrame, min_score: float = ACCEPT_THRESHOLD) -> DataFrame:
@@ -48,7 +48,7 @@ def cross_validated_pairs(profiles: DataFrame, min_score: float = ACCEPT_THRESHO
     lent = Counts.of(folded, by).rows.withColumn("fold", F.explode(other_folds))
     models = Model.from_counts(Counts.summed(lent, by))
     tested = typed(folded)
-    return with_truth(score(frequencies_of(tested, "fold"), models, min_score), tested)
+    return with_truth(score(tested, models, min_score), tested)
 
 
 def _outcomes(threshold: float) -> list[Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typefill.execution.joins import Lookup
@@ -22,6 +22,9 @@ from typefill.vocabulary import (
 )
 
 SUBCLASS_OF, DISJOINT_WITH, DOMAIN, RANGE = "subclass_of", "disjoint_with", "domain", "range"
+KEPT, WITHDRAWN, IMPLIED = "kept", "withdrawn", "implied"
+
+_TYPES_PER_SLICE = 16
 
 
 def _stated(axioms: DataFrame, kind: str) -> DataFrame:
@@ -107,6 +110,62 @@ def disjoint_conflicts(pairs: DataFrame, axioms: DataFrame) -> DataFrame:
     )
 
 
+def _closures(axioms: DataFrame) -> Lookup:
+    """For each type in the axioms, its `closure` and the `opposites` of anything in that."""
+    disjoint = _stated(axioms, DISJOINT_WITH).where(F.col("term") != F.col("other_term"))
+    opposites = disjoint.union(disjoint.select("other_term", "term")).toDF("member", "opposite")
+    above = superclasses(axioms).select("type", F.col("superclass").alias("member"))
+    own = above.select("type").union(opposites.select("member")).distinct()
+    return Lookup.measure(
+        above.union(own.select("type", "type"))
+        .join(opposites, "member", "left")
+        .groupBy("type")
+        .agg(F.collect_set("member").alias("closure"), F.collect_set("opposite").alias("opposites"))
+    )
+
+
+def settle_conflicts(scores: DataFrame, axioms: DataFrame) -> DataFrame:
+    """Scored pairs, and those that they imply, with a `status` that leaves no contradiction.
+
+    A resource's types are taken from the highest score down, in a tie by name. One is `withdrawn`
+    if it or a superclass is disjoint with another of those or with what is held so far, and `kept`
+    otherwise. Further superclasses of the kept ones are `implied`, and have no score.
+    """
+    nothing = F.array().cast("array<string>")
+    claim = F.struct(
+        -F.col("score"),
+        "type",
+        "score",
+        F.coalesce("closure", F.array("type")).alias("closure"),
+        F.coalesce("opposites", nothing).alias("opposites"),
+    )
+
+    def take(held: Column, claim: Column) -> Column:
+        wider = F.array_union(held, claim.closure)
+        return F.when(F.arrays_overlap(wider, claim.opposites), held).otherwise(wider)
+
+    def outcome(type_: Column, status: Column, score: Column) -> Column:
+        return F.struct(type_.alias("type"), status.alias("status"), score.alias("score"))
+
+    # A withdrawn type cannot come back as a superclass, for its conflict would come with it.
+    def judged(claim: Column) -> Column:
+        status = F.when(F.array_contains("held", claim.type), KEPT).otherwise(WITHDRAWN)
+        return outcome(claim.type, status, claim.score)
+
+    implied = F.transform(
+        F.array_except("held", "claims.type"),
+        lambda type_: outcome(type_, F.lit(IMPLIED), F.lit(None).cast("double")),
+    )
+    return (
+        _closures(axioms)
+        .join(scores, ["type"], "left")
+        .groupBy(RESOURCE)
+        .agg(F.sort_array(F.collect_list(claim)).alias("claims"))
+        .withColumn("held", F.aggregate("claims", nothing, take))
+        .select(*RESOURCE, F.inline(F.concat(F.transform("claims", judged), implied)))
+    )
+
+
 def entailed_types(frequencies: DataFrame, axioms: DataFrame) -> DataFrame:
     """The types that declared domains and ranges give, with the number of link ends behind each."""
     entailments = Lookup.measure(declarations(axioms)).join(frequencies, END)
@@ -139,19 +198,28 @@ def type_implications(
     """The rules "type, so implied_type" that the assertions bear out, and if each is declared.
 
     Resources with the same types are counted as one weighted set, so the work after that depends
-    on how many different sets there are and not on the number of resources.
+    on how many different sets there are and not on the number of resources. Types that are too
+    rare for any rule leave the sets first, and the pairs of a large set are made by many tasks.
     """
     sets = type_sets(assertions).groupBy("lang", "types").agg(F.count("*").alias("n"))
-    members = materialize(sets).withColumn("type", F.explode("types"))
+    numbered = materialize(sets.withColumn("set", F.monotonically_increasing_id()))
+    members = numbered.select("lang", "set", "n", F.explode("types").alias("type"))
     frequent = Lookup.measure(
         members.groupBy("lang", "type")
         .agg(F.sum("n").alias("n_type"))
         .where(F.col("n_type") >= min_support)
     )
     declared = superclasses(axioms).withColumnRenamed("superclass", "implied_type")
+    starts = F.sequence(F.lit(1), F.size("types"), F.lit(_TYPES_PER_SLICE))
     return (
         frequent.join(members, ["lang", "type"])
-        .withColumn("implied_type", F.explode(F.array_remove("types", F.col("type"))))
+        .groupBy("lang", "set", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("type", "n_type"))).alias("types"))
+        .withColumn("start", F.explode(starts))
+        .repartition("set", "start")
+        .select("*", F.inline(F.slice("types", "start", _TYPES_PER_SLICE)))
+        .withColumn("implied_type", F.explode("types.type"))
+        .where(F.col("implied_type") != F.col("type"))
         .groupBy("lang", "type", "implied_type")
         .agg(F.sum("n").alias("n_both"), (F.sum("n") / F.max("n_type")).alias("confidence"))
         .where((F.col("n_both") >= min_support) & (F.col("confidence") >= min_confidence))

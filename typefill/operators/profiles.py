@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from typefill.execution.scratch import materialize
 from typefill.functions.tuning import sort_prefix
 from typefill.operators.rows import complete_assertions, complete_edges
-from typefill.vocabulary import END, PAIR, RESOURCE
+from typefill.vocabulary import END, PAIR, RESOURCE, SUBJECT_END
 
 
 def _n_rows(copies: str | None) -> Column:
@@ -38,6 +38,13 @@ def predicate_frequencies(edges: DataFrame, copies: str | None = None) -> DataFr
     return edge_ends(edges).groupBy(*RESOURCE, *END).agg(_n_rows(copies).alias("tf"))
 
 
+def end_frequencies(edges: DataFrame, outin: int) -> DataFrame:
+    """The `predicate_frequencies` of the subject ends or of the object ends alone."""
+    resource = F.col("subject" if outin == SUBJECT_END else "object").alias("resource")
+    counted = complete_edges(edges).groupBy("lang", resource, "predicate").count()
+    return counted.select(*RESOURCE, "predicate", F.lit(outin), "count").toDF(*RESOURCE, *END, "tf")
+
+
 def assertion_counts(assertions: DataFrame, copies: str | None = None) -> DataFrame:
     """`(lang, resource, type, copies)`. `copies` names a column that weights the rows."""
     return complete_assertions(assertions).groupBy(PAIR).agg(_n_rows(copies).alias("copies"))

@@ -12,12 +12,15 @@ score at one of the resource's ends is a candidate, and only candidates collect
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typefill.functions.buckets import rounded
 from typefill.functions.iris import term_key
-from typefill.operators.profiles import frequencies_of, untyped
+from typefill.functions.tuning import sort_prefix
+from typefill.operators.profiles import untyped
 from typefill.operators.statistics import Model
 from typefill.vocabulary import ACCEPT_THRESHOLD, END, PAIR, RESOURCE, SCORE_DIGITS, SCORE_FLOOR
 
@@ -42,11 +45,29 @@ def all_evidence(frequencies: DataFrame, model: Model) -> DataFrame:
     return model.votes.join(frequencies, [*model.by, *END]).drop("end_key", "type_key")
 
 
-def nominate(frequencies: DataFrame, model: Model, min_score: float) -> DataFrame:
+def _keyed_ends(by: Sequence[str]) -> Column:
+    def keyed(end: Column) -> Column:
+        key = term_key(*by, end["predicate"], end["outin"])
+        return F.struct(key.alias("end_key"), end["tf"].alias("tf"))
+
+    return F.transform("ends", keyed).alias("ends")
+
+
+def _by_resource(links: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`(*by, resource, end_key, tf)`, shuffled with nothing else; a profile travels as one row."""
+    resource = [*by, "resource"]
+    if "ends" in links.columns:
+        profiles = links.select(*resource, _keyed_ends(by)).repartition(*resource)
+        return profiles.select(*resource, F.inline_outer("ends"))
+    frequencies = links.select(*resource, term_key(*by, *END).alias("end_key"), "tf")
+    return frequencies.repartition(*resource)
+
+
+def nominate(links: DataFrame, model: Model, min_score: float) -> DataFrame:
     """One row per resource: its voting `ends`, their `total_weight` and its `candidates`.
 
-    The result is partitioned by resource, so with a broadcast model the votes that follow are
-    made and summed inside one task and never shuffled.
+    `links` are profiles or frequencies. They are partitioned by resource before they meet the
+    model, so if that is broadcast, the votes are made and summed inside one task.
     """
     is_strong = F.col("percentage") >= min_score - _ROUNDING_SLACK
     nominations = model.per_end(
@@ -54,26 +75,21 @@ def nominate(frequencies: DataFrame, model: Model, min_score: float) -> DataFram
         F.collect_list(F.when(is_strong, F.col("type_key"))).alias("nominees"),
     )
     return (
-        nominations.join(frequencies.withColumn("end_key", term_key(*model.by, *END)), ["end_key"])
-        .groupBy(*model.by, "resource")
+        nominations.join(_by_resource(links, model.by), ["end_key"])
+        .groupBy(sort_prefix("resource"), *model.by, "resource")
         .agg(
             F.collect_list(F.struct("end_key", "tf")).alias("ends"),
             F.sum(vote_weight()).alias("total_weight"),
             F.array_distinct(F.flatten(F.collect_list("nominees"))).alias("candidates"),
         )
+        .drop("sort_prefix")
     )
 
 
 def nominate_asserted(profiles: DataFrame) -> DataFrame:
     """Profiles in the shape that `nominate` gives, with their asserted types as candidates."""
-
-    def keyed(end: Column) -> Column:
-        key = term_key("lang", end["predicate"], end["outin"])
-        return F.struct(key.alias("end_key"), end["tf"].alias("tf"))
-
-    candidates = F.transform("types", lambda assertion: term_key(assertion["type"]))
-    ends = F.transform("ends", keyed)
-    return profiles.select(*RESOURCE, "degree", ends.alias("ends"), candidates.alias("candidates"))
+    keys = F.transform("types", lambda assertion: term_key(assertion["type"]))
+    return profiles.select(*RESOURCE, "degree", _keyed_ends(["lang"]), keys.alias("candidates"))
 
 
 def candidate_evidence(resources: DataFrame, model: Model) -> DataFrame:
@@ -87,9 +103,9 @@ def candidate_evidence(resources: DataFrame, model: Model) -> DataFrame:
     return votes.join(ballots, ["end_key", "type_key"])
 
 
-def _score(frequencies: DataFrame, model: Model, min_score: float, total: Column) -> DataFrame:
+def _score(links: DataFrame, model: Model, min_score: float, total: Column) -> DataFrame:
     means = (
-        candidate_evidence(nominate(frequencies, model, min_score), model)
+        candidate_evidence(nominate(links, model, min_score), model)
         .groupBy(*model.by, "resource", "type_key")
         .agg(F.try_divide(F.sum(vote()), total).alias("mean"))
         .where(F.col("mean") >= min_score - _ROUNDING_SLACK)
@@ -99,16 +115,16 @@ def _score(frequencies: DataFrame, model: Model, min_score: float, total: Column
     return accept(scores, min_score)
 
 
-def score(frequencies: DataFrame, model: Model, min_score: float = SCORE_FLOOR) -> DataFrame:
-    """`(lang, resource, type, score)` for all pairs that score at least `min_score`."""
-    return _score(frequencies, model, min_score, F.sum(vote_weight()))
+def score(links: DataFrame, model: Model, min_score: float = SCORE_FLOOR) -> DataFrame:
+    """`(lang, resource, type, score)` from profiles or frequencies, from `min_score` on."""
+    return _score(links, model, min_score, F.sum(vote_weight()))
 
 
 def score_fully_normalized(
-    frequencies: DataFrame, model: Model, min_score: float = SCORE_FLOOR
+    links: DataFrame, model: Model, min_score: float = SCORE_FLOOR
 ) -> DataFrame:
     """The stricter vote, in which an end that never had a type counts against it."""
-    return _score(frequencies, model, min_score, F.max("total_weight"))
+    return _score(links, model, min_score, F.max("total_weight"))
 
 
 def score_evidence(evidence: DataFrame, *keep: str) -> DataFrame:
@@ -131,4 +147,4 @@ def accept_untyped(
 
 def infer_types(profiles: DataFrame, min_score: float = ACCEPT_THRESHOLD) -> DataFrame:
     """Fit a model on the profiles and score the untyped resources among them."""
-    return score(frequencies_of(untyped(profiles)), Model.fit(profiles), min_score)
+    return score(untyped(profiles), Model.fit(profiles), min_score)

@@ -12,12 +12,13 @@ Repeated rows count and nothing is clamped, so all three can exceed 1.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from typefill.execution.joins import Lookup
+from typefill.execution.scratch import Scratch
 from typefill.functions.iris import term_key
 from typefill.operators.rows import complete_assertions
 from typefill.vocabulary import EDITION, END
@@ -155,6 +156,10 @@ class Model:
         )
         return cls(Lookup.measure(keyed), by)
 
+    def using(self, scratch: Scratch) -> Model:
+        """The same model, whose joins leave nothing behind once this scratch folder is cleared."""
+        return replace(self, votes=replace(self.votes, scratch=scratch))
+
     def per_end(self, *aggregates: Column) -> Lookup:
         """Aggregates of the votes for each `end_key`."""
         return self._per_key("end_key", F.struct(*self.by, *END), *aggregates)

@@ -28,6 +28,7 @@ from typefill.operators.rows import split_statements
 from typefill.operators.statistics import Counts
 from typefill.plans.stored_scoring import save_statistics
 from typefill.sources.batch_table import SEED, BatchTable, latest
+from typefill.sources.fingerprints import fingerprint
 from typefill.sources.statistics_store import StatisticsStore
 from typefill.sources.tables import SCHEMAS
 from typefill.vocabulary import EDITION, END, PAIR, RDF_TYPE, RESOURCE, STATEMENT
@@ -60,9 +61,9 @@ class StoredStatements:
             spark, f"{folder}/invalid_changes", SCHEMAS["triple_changes"], latest(["change_id"])
         )
 
-    def seed(self, edges: DataFrame, assertions: DataFrame) -> None:
-        """Start from a loaded release, unless that has been done."""
-        self.states.seed(changes.loaded_state(edges, assertions, self._type_predicate))
+    def seed(self, edges: DataFrame, assertions: DataFrame, release: str) -> None:
+        """Start from the loaded release with this fingerprint, unless that has been done."""
+        self.states.seed(changes.loaded_state(edges, assertions, self._type_predicate), release)
 
     def merge(self, feed: DataFrame, batch_id: int | None = None) -> None:
         """Take in changes as the given batch, or as the next. A change seen before does nothing."""
@@ -97,9 +98,9 @@ class StoredProfiles:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = BatchTable(spark, f"{folder}/profiles", _PROFILES, latest(RESOURCE))
 
-    def seed(self, edges: DataFrame, assertions: DataFrame) -> DataFrame:
+    def seed(self, edges: DataFrame, assertions: DataFrame, release: str) -> DataFrame:
         """Start from a loaded release, unless that has been done; return its profiles."""
-        self._table.seed(resource_profiles(edges, assertions))
+        self._table.seed(resource_profiles(edges, assertions), release)
         return self.read(before=0)
 
     def update(
@@ -108,7 +109,7 @@ class StoredProfiles:
         """Apply gained and lost `copies` of statements.
 
         Returns the profiles of the resources that these statements name, before and after. Only
-        these are shuffled and written, and a hub among them is one row like any other.
+        their buckets are read, only they are written, and a hub among them is one ordinary row.
         """
         edges, assertions = split_statements(differences)
         touched = edge_ends(edges).select(RESOURCE).union(assertions.select(RESOURCE))
@@ -133,10 +134,11 @@ class RunningStatistics:
         self._counts = BatchTable(spark, f"{folder}/counts", _COUNTS)
         self.model = BatchTable(spark, f"{folder}/model", MODEL_SCHEMA)
 
-    def seed(self, edges: DataFrame, assertions: DataFrame) -> None:
-        """Start from a loaded release, unless that has been done."""
+    def seed(self, edges: DataFrame, assertions: DataFrame, release: str) -> None:
+        """Start from the loaded release with this fingerprint, unless that has been done."""
+        profiles = self._profiles.seed(edges, assertions, release)
         if not self.model.is_seeded():
-            self._publish(SEED, Counts.of(self._profiles.seed(edges, assertions)))
+            self._publish(SEED, Counts.of(profiles))
 
     def update(self, batch_id: int, differences: DataFrame, scratch: Scratch) -> None:
         """Take out what the touched resources had contributed and put in what they do now."""
@@ -167,10 +169,11 @@ def apply_change_feed(
 ) -> DataFrame:
     """Merge a feed into the statements stored below `output`; return those present afterwards.
 
-    The first run stores the loaded tables. Later runs may bring new changes or the same again.
+    The first run stores the loaded tables. Later runs may bring new changes or the same again;
+    other tables than the first are refused with `DifferentRelease`.
     """
     statements = StoredStatements(edges.sparkSession, output, type_predicate)
-    statements.seed(edges, assertions)
+    statements.seed(edges, assertions, fingerprint(edges, assertions))
     statements.merge(feed)
     return statements.present()
 
@@ -185,15 +188,16 @@ def refresh_statistics(
     """Bring the model stored below `output` up to date with batches of the feed; return it.
 
     The first run stores the loaded release. Changes that were taken in before do nothing, so a
-    later run may bring the same batches again, as after a stop, or new or overlapping ones.
+    later run may bring the same batches again, as after a stop, or new or overlapping ones. Another
+    release is refused with `DifferentRelease`.
     """
-    spark = edges.sparkSession
+    spark, release = edges.sparkSession, fingerprint(edges, assertions)
     statements = StoredStatements(spark, output, type_predicate)
     statistics = RunningStatistics(spark, output)
     run_together(
         spark,
-        lambda: statements.seed(edges, assertions),
-        lambda: statistics.seed(edges, assertions),
+        lambda: statements.seed(edges, assertions, release),
+        lambda: statistics.seed(edges, assertions, release),
     )
     for feed in batches:
         statements.merge(feed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from typefill.execution import filesystem
 from typefill.execution.scratch import Scratch
-from typefill.operators.profiles import frequencies_of, resource_profiles, untyped
+from typefill.operators.profiles import resource_profiles, untyped
 from typefill.operators.scoring import score
 from typefill.operators.statistics import Counts, Model
 from typefill.vocabulary import ACCEPT_THRESHOLD, RESOURCE
@@ -54,7 +54,7 @@ def propagate_types(
                 remaining = scratch.keep(remaining.join(passes[-1], RESOURCE, "left_anti"))
             folder = f"{run}/round_no={number}"
             if not filesystem.is_committed(spark, folder):
-                accepted = score(frequencies_of(remaining), Model.from_counts(counts), threshold)
+                accepted = score(remaining, Model.from_counts(counts), threshold)
                 accepted.write.mode("overwrite").parquet(folder)
             stored = spark.read.schema(_PAIRS).parquet(folder)
             passes.append(stored.withColumn("round_no", F.lit(number)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from typefill.execution.parallel import run_together
 from typefill.execution.scratch import Scratch
 from typefill.operators.changes import ADD, DELETE, apply_changes
+from typefill.operators.ontology import WITHDRAWN, settle_conflicts
 from typefill.operators.profiles import resource_profiles
 from typefill.operators.releases import pair_changes
 from typefill.operators.rows import complete_assertions, split_statements
@@ -49,6 +50,24 @@ def merge_types(assertions: DataFrame, inferred: DataFrame, output: str) -> Data
     return table.read().where(F.col("origin").isNotNull())
 
 
+def publish_consistent(accepted: DataFrame, axioms: DataFrame, output: str) -> DataFrame:
+    """Publish the accepted pairs that agree with the ontology, with their superclasses.
+
+    Writes the table `consistent_types`, its `ntriples`, and the quarantined `withdrawn_types` below
+    `output`, in place of earlier ones, and returns the rows of both tables.
+    """
+    spark, is_withdrawn = accepted.sparkSession, F.col("status") == WITHDRAWN
+    with Scratch(spark) as scratch:
+        settled = scratch.keep(settle_conflicts(accepted, axioms))
+        published, withdrawn, _ = run_together(
+            spark,
+            lambda: store_editions(settled.where(~is_withdrawn), f"{output}/consistent_types"),
+            lambda: store_editions(settled.where(is_withdrawn), f"{output}/withdrawn_types"),
+            lambda: write_ntriples(settled.where(~is_withdrawn), f"{output}/ntriples"),
+        )
+    return published.union(withdrawn)
+
+
 def export_changeset(
     edges: DataFrame,
     assertions: DataFrame,

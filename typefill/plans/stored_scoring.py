@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,9 +27,12 @@ from typefill.sources.editions import (
     store_editions,
 )
 from typefill.sources.exports import publish_pairs
+from typefill.sources.fingerprints import edition_fingerprints
 from typefill.sources.statistics_store import Statistics, StatisticsStore
 from typefill.vocabulary import ACCEPT_THRESHOLD, RESOURCE, SCORE_FLOOR
 
+EDITIONS_AT_ONCE = 8
+
 # The column of a stored table whose sum the manifest shows as a check value.
 _TOTALS = {
     "type_priors": "type_count",
@@ -39,7 +43,11 @@ _TOTALS = {
 
 
 def save_statistics(
-    profiles: DataFrame, counts: Counts, store: StatisticsStore, langs: Langs = None
+    profiles: DataFrame,
+    counts: Counts,
+    store: StatisticsStore,
+    langs: Langs = None,
+    versions: dict[str, str] | None = None,
 ) -> None:
     """Replace the statistics of the chosen editions; without `langs`, the whole store."""
     statistics = Statistics(
@@ -52,17 +60,33 @@ def save_statistics(
     )
     if langs is None:
         langs = sorted({*languages_of(counts.rows), *store.editions()})
-    store.save(statistics, langs)
+    store.save(statistics, langs, versions)
 
 
 def fit_statistics(
-    edges: DataFrame, assertions: DataFrame, store: StatisticsStore, langs: Langs = None
+    edges: DataFrame,
+    assertions: DataFrame,
+    store: StatisticsStore,
+    langs: Langs = None,
+    versions: dict[str, str] | None = None,
 ) -> None:
     """Fit all or the chosen editions and store their statistics."""
     graph = only_editions(edges, langs), only_editions(assertions, langs)
     with Scratch(store.spark) as scratch:
         profiles = scratch.keep(resource_profiles(*graph))
-        save_statistics(profiles, Counts(scratch.keep(Counts.of(profiles).rows)), store, langs)
+        counts = Counts(scratch.keep(Counts.of(profiles).rows))
+        save_statistics(profiles, counts, store, langs, versions)
+
+
+def fit_changed_editions(
+    edges: DataFrame, assertions: DataFrame, store: StatisticsStore, langs: Sequence[str]
+) -> list[str]:
+    """Fit those editions whose stored statistics are not of this very input, and return them."""
+    found = edition_fingerprints(only_editions(edges, langs), only_editions(assertions, langs))
+    due = store.outdated({lang: found.get(lang, "empty") for lang in langs})
+    if due or not store.editions():
+        fit_statistics(edges, assertions, store, list(due), due)
+    return list(due)
 
 
 def manifest(statistics: Statistics) -> DataFrame:
@@ -97,7 +121,7 @@ def keyed_candidates(edges: DataFrame, assertions: DataFrame, output: str) -> Da
     with Scratch(spark) as scratch:
         profiles = scratch.keep(resource_profiles(edges, assertions))
         counts = Counts(scratch.keep(Counts.of(profiles).rows))
-        scores = scoring.score(frequencies_of(untyped(profiles)), Model.from_counts(counts))
+        scores = scoring.score(untyped(profiles), Model.from_counts(counts))
         dictionaries = keys.profile_dictionaries(profiles, counts)
         stored = run_together(
             spark,
@@ -107,16 +131,13 @@ def keyed_candidates(edges: DataFrame, assertions: DataFrame, output: str) -> Da
     return keys.decode_scores(*stored)
 
 
-def _store_scores(statistics: Statistics, output: str, langs: Langs, min_score: float) -> DataFrame:
-    scores = scoring.score(statistics.predicate_frequencies, stored_model(statistics), min_score)
-    return store_editions(scores, f"{output}/scores", langs)
-
-
 def score_all_resources(
     store: StatisticsStore, output: str, langs: Langs = None, min_score: float = SCORE_FLOOR
 ) -> DataFrame:
     """Score typed and untyped resources from the store alone. Writes `output/scores`."""
-    return _store_scores(store.load(langs), output, langs, min_score)
+    statistics = store.load(langs)
+    scores = scoring.score(statistics.predicate_frequencies, stored_model(statistics), min_score)
+    return store_editions(scores, f"{output}/scores", langs)
 
 
 def export_editions(
@@ -125,14 +146,14 @@ def export_editions(
     langs: Langs = None,
     threshold: float = ACCEPT_THRESHOLD,
     force: bool = False,
-    at_once: int | None = None,
+    at_once: int = EDITIONS_AT_ONCE,
 ) -> list[str]:
     """Score all resources and export the confident types of the untyped ones, per edition.
 
     Writes `scores`, `accepted` and `ntriples` below `output` and returns the editions it wrote.
     One that was exported from the same fit at the same threshold is left alone unless `force` is
-    set, so a stopped run resumes with the missing ones. These run as one plan, or `at_once` at a
-    time, in which case a stop loses less.
+    set, so a stopped run resumes with the missing ones. These are finished `at_once` at a time,
+    so a stop loses the work on one group at most.
     """
     marks = EditionMarks(store.spark, output)
     finished = {} if force else marks.read()
@@ -142,12 +163,13 @@ def export_editions(
     if finished and not due:
         return []
 
-    size = at_once or max(len(due), 1)
-    for group in [due[start : start + size] for start in range(0, len(due), size)] or [[]]:
+    statistics = store.load(due)
+    model, floor = stored_model(statistics), min(SCORE_FLOOR, threshold)
+    for group in [due[start : start + at_once] for start in range(0, len(due), at_once)] or [[]]:
         marks.begin(group)
-        statistics = store.load(group)
-        scores = _store_scores(statistics, output, group, min(SCORE_FLOOR, threshold))
-        kept = scoring.accept_untyped(scores, statistics.untyped_resources, threshold)
+        scores = scoring.score(only_editions(statistics.predicate_frequencies, group), model, floor)
+        stored = store_editions(scores, f"{output}/scores", group)
+        kept = scoring.accept_untyped(stored, statistics.untyped_resources, threshold)
         publish_pairs(kept, output, group)
         marks.finish({lang: wanted[lang] for lang in group})
     return due

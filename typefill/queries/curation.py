@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typefill.operators import curation, languages
-from typefill.operators.profiles import endpoints, frequencies_of, type_sets, untyped
+from typefill.operators import curation, influence, languages
+from typefill.operators.profiles import endpoints, type_sets, untyped
 from typefill.operators.statistics import Model
 from typefill.queries.definitions import GRAPH
 from typefill.queries.inputs import accepted_pairs, candidate_pairs, graph_profiles
@@ -31,7 +31,7 @@ TOP_TYPES_PER_RESOURCE_SQL = f"""
 def explain_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the three kinds of link that did most for each inferred type."""
     profiles = graph_profiles(spark, data_dir)
-    return curation.strongest_votes(frequencies_of(untyped(profiles)), Model.fit(profiles))
+    return curation.strongest_votes(untyped(profiles), Model.fit(profiles))
 
 
 EXPLAIN_INFERRED_TYPES_SQL = f"""
@@ -148,3 +148,28 @@ CROSS_LANGUAGE_AGREEMENT_SQL = f"""
            n_confirmed / n_checked AS agreement
     FROM checks
     GROUP BY lang, other_lang"""
+
+
+def trace_assertion_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many inferred types rest on each assertion, to verify the weightiest first."""
+    return influence.assertion_influence(graph_profiles(spark, data_dir))
+
+
+TRACE_ASSERTION_INFLUENCE_SQL = f"""
+    WITH {GRAPH},
+    cast_votes AS (
+        SELECT lang, type, predicate, outin,
+               tf * weight / sum(tf * percentage * weight) OVER (PARTITION BY lang, resource, type)
+                   AS leverage
+        FROM evidence SEMI JOIN accepted USING (lang, resource, type)),
+    parts AS (
+        SELECT lang, resource, type, predicate, outin, tf / n_links AS part
+        FROM assertions
+        JOIN frequencies USING (lang, resource)
+        JOIN (SELECT lang, predicate, count(*) AS n_links FROM edges GROUP BY ALL)
+            USING (lang, predicate))
+    SELECT lang, resource, type, sum(part * leverage) AS influence, n_inferred
+    FROM parts
+    JOIN cast_votes USING (lang, type, predicate, outin)
+    JOIN (SELECT lang, type, count(*) AS n_inferred FROM accepted GROUP BY ALL) USING (lang, type)
+    GROUP BY ALL"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from typefill.operators import estimates
-from typefill.operators.profiles import assertions_of, frequencies_of
+from typefill.operators.profiles import assertions_of
 from typefill.operators.scoring import score
 from typefill.operators.statistics import Model
 from typefill.queries.definitions import LOADED
@@ -21,7 +21,7 @@ def approx_graph_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of each type's scores, where it is asserted and where it is not."""
     profiles = graph_profiles(spark, data_dir)
-    scores = score(frequencies_of(profiles), Model.fit(profiles))
+    scores = score(profiles, Model.fit(profiles))
     return estimates.score_quantiles(scores, assertions_of(profiles))
 
 

@@ -31,6 +31,7 @@ from typefill.queries.inputs import (
 )
 from typefill.sources.editions import languages_of
 from typefill.sources.exports import read_ntriples
+from typefill.sources.statistics_store import StatisticsStore
 from typefill.sources.tables import read_graph, read_table
 from typefill.vocabulary import ACCEPT_THRESHOLD, OBJECT_END, PAIR
 
@@ -145,7 +146,9 @@ def export_all_editions(spark: SparkSession, data_dir: str, output: str | None =
     """Export the confident types of every listed edition from stored statistics, resumably."""
     output = output_folder(spark, output)
     langs = languages_of(read_table(spark, data_dir, "language_editions"))
-    stored_scoring.export_editions(fitted_store(spark, data_dir, output, langs), output, langs)
+    store = StatisticsStore(spark, f"{output}/statistics")
+    stored_scoring.fit_changed_editions(*read_graph(spark, data_dir), store, langs)
+    stored_scoring.export_editions(store, output, langs)
     return read_ntriples(spark, f"{output}/ntriples", langs)
 
 
@@ -171,8 +174,7 @@ COMPLETE_TYPES_ONE_GRAPH_SQL = f"""
 def complete_types_fully_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer types with the stricter vote, where a link that never had a type counts against it."""
     profiles = graph_profiles(spark, data_dir)
-    frequencies = frequencies_of(untyped(profiles))
-    return scoring.score_fully_normalized(frequencies, Model.fit(profiles), ACCEPT_THRESHOLD)
+    return scoring.score_fully_normalized(untyped(profiles), Model.fit(profiles), ACCEPT_THRESHOLD)
 
 
 COMPLETE_TYPES_FULLY_NORMALIZED_SQL = f"""

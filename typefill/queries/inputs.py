@@ -12,8 +12,7 @@ from typefill.operators.rows import split_statements
 from typefill.operators.scoring import infer_types
 from typefill.operators.statistics import Counts
 from typefill.plans.stored_scoring import fit_statistics
-from typefill.sources.editions import Langs
-from typefill.sources.line_files import ReleaseFiles, write_lines
+from typefill.sources.line_files import ReleaseFiles, lay_out
 from typefill.sources.statistics_store import StatisticsStore
 from typefill.sources.tables import read_graph, read_table
 from typefill.vocabulary import SCORE_FLOOR
@@ -41,12 +40,10 @@ def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(graph_profiles(spark, data_dir), SCORE_FLOOR)
 
 
-def fitted_store(
-    spark: SparkSession, data_dir: str, output: str | None = None, langs: Langs = None
-) -> StatisticsStore:
+def fitted_store(spark: SparkSession, data_dir: str, output: str | None = None) -> StatisticsStore:
     """A store in `output/statistics` with the statistics of the loaded tables."""
     store = StatisticsStore(spark, f"{output_folder(spark, output)}/statistics")
-    fit_statistics(*read_graph(spark, data_dir), store, langs)
+    fit_statistics(*read_graph(spark, data_dir), store)
     return store
 
 
@@ -59,7 +56,7 @@ def as_files(
         # Compressing costs far more than a shuffle, so a table of few files is spread out first.
         numbered = lines.withColumn("position", F.monotonically_increasing_id())
         lines = numbered.repartitionByRange(cores, "lang", "position")
-    return write_lines(lines, output_folder(spark), compression=compression)
+    return lay_out(lines, output_folder(spark), compression)
 
 
 def dumped_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

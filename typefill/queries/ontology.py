@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from typefill.operators import ontology
 from typefill.operators.profiles import frequencies_of, untyped
 from typefill.operators.scoring import infer_types
-from typefill.plans.publication import with_origin
+from typefill.plans.publication import publish_consistent, with_origin
 from typefill.queries.definitions import GRAPH
 from typefill.queries.inputs import accepted_pairs, graph_counts, graph_profiles, output_folder
 from typefill.sources.editions import store_editions
@@ -149,3 +149,11 @@ MINE_TYPE_IMPLICATIONS_SQL = f"""
     SELECT rules.*, distance IS NOT NULL AS is_declared
     FROM rules LEFT JOIN reach ON reach.type = rules.type AND reached = implied_type
     WHERE n_both >= 5 AND confidence >= 0.9"""
+
+
+def publish_consistent_types(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Settle contradictions in favour of the stronger type, add superclasses and export."""
+    accepted, axioms = accepted_pairs(spark, data_dir), _axioms(spark, data_dir)
+    return publish_consistent(accepted, axioms, output_folder(spark, output))

@@ -110,9 +110,17 @@ def type_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 TYPE_DISTRIBUTIONS_SQL = f"WITH {GRAPH} SELECT * EXCLUDE (n_matches) FROM distributions"
 
 
+def _distributions_at(spark: SparkSession, data_dir: str, outin: int) -> DataFrame:
+    edges, assertions = read_graph(spark, data_dir)
+    one_sided = profiles.gather_profiles(
+        profiles.end_frequencies(edges, outin), profiles.assertion_counts(assertions)
+    )
+    return statistics.Counts.of(one_sided).distributions().drop("n_matches")
+
+
 def subject_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the types of each predicate's subjects."""
-    return type_distributions(spark, data_dir).where(F.col("outin") == SUBJECT_END)
+    return _distributions_at(spark, data_dir, SUBJECT_END)
 
 
 SUBJECT_TYPE_DISTRIBUTION_SQL = f"{TYPE_DISTRIBUTIONS_SQL} WHERE outin = 0"
@@ -120,7 +128,7 @@ SUBJECT_TYPE_DISTRIBUTION_SQL = f"{TYPE_DISTRIBUTIONS_SQL} WHERE outin = 0"
 
 def object_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the types of each predicate's objects."""
-    return type_distributions(spark, data_dir).where(F.col("outin") == OBJECT_END)
+    return _distributions_at(spark, data_dir, OBJECT_END)
 
 
 OBJECT_TYPE_DISTRIBUTION_SQL = f"{TYPE_DISTRIBUTIONS_SQL} WHERE outin = 1"

@@ -1,24 +1,27 @@
 """A Parquet table that takes in numbered batches, each exactly once.
 
 A batch is written to a folder of its own and counts only when its job has committed, so a stop
-leaves no half-applied batch and a repeated batch is skipped. Writing costs as much as the batch,
-not as the table. Readers combine the last snapshot with the batches after it, and a new snapshot
-is written from time to time to keep their number small. Committed folders are never changed.
+leaves no half-applied batch and a repeated batch is skipped. From time to time the batches are
+merged into a snapshot, which is partitioned into buckets by a hash of the key. A lookup reads only
+the buckets of its keys, and a snapshot holds only the buckets that have changed; a small file
+beside it says in which earlier snapshot each other bucket lies. Committed folders never change.
 """
 
 from __future__ import annotations
 
+import json
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from typefill.execution import filesystem
 from typefill.execution.joins import fits_broadcast
+from typefill.sources.fingerprints import fingerprint
 
 # The number of the snapshot that precedes the first batch.
 SEED = -1
@@ -29,6 +32,10 @@ _SNAPSHOT, _BATCH = "snapshot", "batch"
 _WRITTEN_BY = "written_by"
 
 
+class DifferentRelease(RuntimeError):
+    """A folder holds state that began from other input than the job was given."""
+
+
 class Upsert(NamedTuple):
     """How rows from several batches become one row per key, whatever their order."""
 
@@ -61,8 +68,19 @@ class _Part(NamedTuple):
     number: int
 
 
+class _Version(NamedTuple):
+    """The snapshot in which each bucket lies, if in any, and the folders of later batches."""
+
+    homes: list[int | None]
+    batches: list[str]
+
+
 class BatchTable:
-    """Without `upsert` the batches are appended."""
+    """Without `upsert` the batches are appended.
+
+    `bucket_by` are the columns that lookups name, by default the keys. The number of buckets is
+    fixed by the first snapshot; by default it grows with the cluster.
+    """
 
     def __init__(
         self,
@@ -71,6 +89,8 @@ class BatchTable:
         schema: str,
         upsert: Upsert | None = None,
         batches_per_snapshot: int = 32,
+        bucket_by: list[str] | None = None,
+        n_buckets: int | None = None,
     ):
         self.path = path
         self._spark = spark
@@ -78,18 +98,27 @@ class BatchTable:
         self._columns = self._schema.names[:-1]
         self._upsert = upsert
         self._batches_per_snapshot = batches_per_snapshot
+        self._bucket_by = bucket_by or (upsert.keys if upsert else [])
+        self._n_buckets = n_buckets or max(16, 2 * spark.sparkContext.defaultParallelism)
 
     def is_seeded(self) -> bool:
         """Whether the table has a snapshot to start from."""
-        return any(part.kind == _SNAPSHOT for part in self._live_parts())
+        return bool(self._version().homes)
 
     def next_batch_id(self) -> int:
-        return next((part.number for part in self._parts() if self._is_committed(part)), SEED) + 1
+        return next((part.number for part in self._committed_parts()), SEED) + 1
+
+    def seed(self, rows: DataFrame, release: str | None = None) -> None:
+        """Give the table its first content. If it has some, that must have begun with these rows.
 
-    def seed(self, rows: DataFrame) -> None:
-        """Give the table its first content, unless it has some."""
-        if not self._live_parts():
-            self._write(_Part(_SNAPSHOT, SEED), rows)
+        `release` is the fingerprint of what the rows are made from, if that is cheaper to take.
+        """
+        release, mark = release or fingerprint(rows), f"{self.path}/_release"
+        if not any(self._committed_parts()):
+            filesystem.write_text(self._spark, mark, release)
+            self.replace(SEED, rows)
+        elif not self._is_committed(_Part(_SNAPSHOT, SEED)) or self._text(mark) != release:
+            raise DifferentRelease(f"{self.path} began from other input; use a new folder")
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Take in a batch with one row per key, unless it is there already; return it as stored."""
@@ -97,9 +126,10 @@ class BatchTable:
         if not self._is_committed(part):
             if batch_id < self.next_batch_id():
                 raise ValueError(f"{self.path} has moved past batch {batch_id}")
-            self._write(part, rows)
-            if self._upsert and len(self._live_parts()) > self._batches_per_snapshot:
-                self.replace(batch_id, self.read())
+            self._write(part, rows.select(self._columns))
+            version = self._version()
+            if len(version.batches) >= self._batches_per_snapshot:
+                self._compact(batch_id, version)
         return self.batch(batch_id)
 
     def append(self, rows: DataFrame) -> None:
@@ -107,83 +137,145 @@ class BatchTable:
         self.add(self.next_batch_id(), rows)
 
     def batch(self, batch_id: int) -> DataFrame:
-        return self._scan([_Part(_BATCH, batch_id)]).select(self._columns)
+        return self._scan([self._folder(_Part(_BATCH, batch_id))]).select(self._columns)
 
     def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content as of a batch, unless that is done; return them."""
-        part = _Part(_SNAPSHOT, batch_id)
-        if not self._is_committed(part):
-            self._write(part, rows)
-        return self._scan([part]).select(self._columns)
+        if not self._is_committed(_Part(_SNAPSHOT, batch_id)):
+            self._snapshot(batch_id, rows, [batch_id] * (self._n_buckets if self._bucket_by else 1))
+        return self.read(before=batch_id + 1)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The content now, or as it was before a batch.
-
-        While the later batches are small enough to broadcast their keys, the rows of the snapshot
-        that they do not touch are passed through without a shuffle.
-        """
-        parts = self._live_parts(before)
-        if not self._upsert or len(parts) < 2:
-            return self._scan(parts).select(self._columns)
-        keys, combine = self._upsert
-        later, oldest = self._scan(parts[:-1]), self._scan(parts[-1:])
-        if parts[-1].kind != _SNAPSHOT or not fits_broadcast(later.select(keys)):
-            return combine(later.union(oldest)).select(self._columns)
-        touched = F.broadcast(later.select(keys))
-        combined = combine(later.unionByName(oldest.join(touched, keys, "left_semi")))
-        untouched = oldest.join(touched, keys, "left_anti")
-        return combined.select(self._columns).union(untouched.select(self._columns))
+        """The content now, or as it was before a batch."""
+        return self._combined(self._version(before))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of `read` that match `wanted`, a stored table of some of the key columns.
+        """The rows of `read` that match `wanted`, a stored table of the `bucket_by` columns.
 
-        Other rows are dropped before the batches are combined.
+        Other buckets are not read, and other rows are dropped before the batches are combined.
         """
-        parts = self._live_parts(before)
-        matcher = F.broadcast(wanted) if parts and fits_broadcast(wanted) else wanted.distinct()
-        rows = self._scan(parts).join(matcher, wanted.columns, "left_semi")
-        if self._upsert and len(parts) > 1:
+        version = self._version(before)
+        buckets = self._buckets_of(wanted, len(version.homes)) if version.homes else []
+        folders = self._bucket_folders(version, buckets) + version.batches
+        matcher = F.broadcast(wanted) if folders and fits_broadcast(wanted) else wanted.distinct()
+        rows = self._scan(folders).join(matcher, wanted.columns, "left_semi")
+        if self._upsert and len(version.batches) + bool(version.homes) > 1:
             rows = self._upsert.combine(rows)
         return rows.select(self._columns)
 
-    def history(self, before: int | None = None) -> DataFrame:
-        """The rows that `read` would combine, for questions that need no shuffle."""
-        return self._scan(self._live_parts(before)).select(self._columns)
-
     def superseded_folders(self) -> list[str]:
         """The folders that no reader and no repeated batch needs, for a retention job to clear."""
-        needed = self._live_parts(before=self.next_batch_id() - 1)
-        oldest = min((part.number for part in needed), default=SEED)
-        return [self._folder(part) for part in self._parts() if part.number < oldest]
-
-    def _parts(self) -> list[_Part]:
-        """All folders, newest first and a snapshot before the batch that it includes."""
-        names = [name.partition("=") for name in filesystem.list_names(self._spark, self.path)]
-        parts = [_Part(kind, int(n)) for kind, _, n in names if kind in (_BATCH, _SNAPSHOT)]
-        return sorted(parts, key=lambda part: (part.number, part.kind == _SNAPSHOT), reverse=True)
-
-    def _live_parts(self, before: int | None = None) -> list[_Part]:
-        live = []
-        for part in self._parts():
-            if (before is None or part.number < before) and self._is_committed(part):
-                live.append(part)
-                if part.kind == _SNAPSHOT:
-                    break
-        return live
+        needed = self._version(before=self.next_batch_id() - 1)
+        merged = max((home for home in needed.homes if home is not None), default=SEED)
+        folders = []
+        for name in filesystem.list_names(self._spark, self.path):
+            kind, _, number = name.partition("=")
+            if kind == _BATCH and int(number) <= merged:
+                folders.append(f"{self.path}/{name}")
+            elif kind == _SNAPSHOT and int(number) < merged:
+                folders += self._written_buckets(int(number)).values()
+        return sorted(set(folders) - set(self._bucket_folders(needed)))
+
+    def _compact(self, batch_id: int, version: _Version) -> None:
+        if self._bucket_by:
+            homes = version.homes or [None] * self._n_buckets
+            touched = self._buckets_of(self._scan(version.batches), len(homes))
+            homes = [batch_id if bucket in touched else home for bucket, home in enumerate(homes)]
+        else:
+            # Buckets of appended rows double in size and fill like the digits of a binary counter,
+            # so their number, and how often a row is rewritten, grow only with the logarithm.
+            touched = range([*version.homes, None].index(None))
+            homes = [None] * len(touched) + [batch_id] + version.homes[len(touched) + 1 :]
+        self._snapshot(batch_id, self._combined(version, touched), homes)
+
+    def _combined(self, version: _Version, buckets: Collection[int] | None = None) -> DataFrame:
+        """The batches merged into all or some buckets.
+
+        While the batches are small enough to broadcast their keys, the rows that they do not touch
+        are passed through without a shuffle.
+        """
+        old, new = self._bucket_folders(version, buckets), version.batches
+        if not self._upsert or len(new) + bool(old) < 2:
+            return self._scan(old + new).select(self._columns)
+        (keys, combine), oldest, later = self._upsert, self._scan(old), self._scan(new)
+        if not old or not fits_broadcast(later.select(keys)):
+            return combine(later.union(oldest)).select(self._columns)
+        touched = F.broadcast(later.select(keys))
+        combined = combine(later.unionByName(oldest.join(touched, keys, "left_semi")))
+        untouched = oldest.join(touched, keys, "left_anti")
+        return combined.select(self._columns).union(untouched.select(self._columns))
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), F.lit(n_buckets))
+
+    def _buckets_of(self, rows: DataFrame, n_buckets: int) -> set[int]:
+        return set(rows.agg(F.collect_set(self._bucket(n_buckets))).first()[0])
+
+    def _written_buckets(self, snapshot: int) -> dict[int, str]:
+        folder = self._folder(_Part(_SNAPSHOT, snapshot))
+        names = [n for n in filesystem.list_names(self._spark, folder) if n.startswith("bucket=")]
+        return {int(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+
+    def _bucket_folders(self, version: _Version, only: Collection[int] | None = None) -> list[str]:
+        homes = {n: home for n, home in enumerate(version.homes) if only is None or n in only}
+        return [
+            folder
+            for home in set(homes.values()) - {None}
+            for bucket, folder in self._written_buckets(home).items()
+            if homes.get(bucket) == home
+        ]
+
+    def _committed_parts(self, before: int | None = None) -> Iterator[_Part]:
+        """Newest first. Counting down from the last number begun spares a listing of all."""
+        begun = self._text(f"{self.path}/_begun")
+        if begun.endswith("\n"):
+            newest = int(begun)
+        else:
+            names = [name.partition("=") for name in filesystem.list_names(self._spark, self.path)]
+            newest = max([SEED] + [int(n) for kind, _, n in names if kind in (_BATCH, _SNAPSHOT)])
+        for number in range(newest if before is None else min(newest, before - 1), SEED - 1, -1):
+            yield from filter(self._is_committed, [_Part(_SNAPSHOT, number), _Part(_BATCH, number)])
+
+    def _version(self, before: int | None = None) -> _Version:
+        batches = []
+        for part in self._committed_parts(before):
+            if part.kind == _SNAPSHOT:
+                return _Version(json.loads(self._text(self._homes_file(part.number))), batches)
+            batches.append(self._folder(part))
+        return _Version([], batches)
 
     def _folder(self, part: _Part) -> str:
         return f"{self.path}/{part.kind}={part.number}"
 
+    def _homes_file(self, snapshot: int) -> str:
+        return f"{self.path}/_buckets/{snapshot}.json"
+
+    def _text(self, path: str) -> str:
+        is_there = filesystem.exists(self._spark, path)
+        return filesystem.read_text(self._spark, path) if is_there else ""
+
     def _is_committed(self, part: _Part) -> bool:
         return filesystem.is_committed(self._spark, self._folder(part))
 
+    def _snapshot(self, number: int, rows: DataFrame, homes: list[int | None]) -> None:
+        filesystem.write_text(self._spark, self._homes_file(number), json.dumps(homes))
+        rows = rows.select(self._columns)
+        if self._bucket_by:
+            rows = rows.withColumn("bucket", self._bucket(len(homes))).hint("rebalance", "bucket")
+        else:
+            rows = rows.withColumn("bucket", F.lit(homes.index(number)))
+        self._write(_Part(_SNAPSHOT, number), rows)
+
     def _write(self, part: _Part, rows: DataFrame) -> None:
-        stamped = rows.select(*self._columns, F.lit(part.number).cast("long").alias(_WRITTEN_BY))
-        stamped.write.mode("overwrite").parquet(self._folder(part))
+        begun = max(part.number, self.next_batch_id() - 1)
+        filesystem.write_text(self._spark, f"{self.path}/_begun", f"{begun}\n")
+        stamped = rows.withColumn(_WRITTEN_BY, F.lit(part.number).cast("long"))
+        partitions = ["bucket"] if part.kind == _SNAPSHOT else None
+        stamped.write.parquet(self._folder(part), "overwrite", partitions)
         if not self._is_committed(part):
             raise RuntimeError(f"{self.path} needs an output committer that writes _SUCCESS")
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*map(self._folder, parts))
+        return self._spark.read.schema(self._schema).parquet(*folders)

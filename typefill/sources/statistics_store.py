@@ -24,6 +24,7 @@ SCHEMAS = {
     "predicate_weights": "lang string, predicate string, outin int, weight double",
     "untyped_resources": "lang string, resource string, resource_md5 string",
 }
+_VOCABULARY_SIZED = {"type_priors", "type_distributions", "predicate_weights"}
 
 
 class Statistics(NamedTuple):
@@ -49,21 +50,27 @@ class StatisticsStore:
         self.path = path
         self._marks = EditionMarks(spark, path)
 
-    def save(self, statistics: Statistics, langs: Sequence[str]) -> None:
-        """Replace the statistics of these editions and leave the others untouched."""
+    def save(
+        self, statistics: Statistics, langs: Sequence[str], versions: dict[str, str] | None = None
+    ) -> None:
+        """Replace the statistics of these editions, under the given versions or a fresh one."""
         self._marks.begin(langs)
         tables = statistics._asdict().items()
         run_together(self.spark, *[partial(self._write, *table, langs) for table in tables])
-        self._marks.finish(dict.fromkeys(langs, uuid.uuid4().hex))
+        self._marks.finish(versions or dict.fromkeys(langs, uuid.uuid4().hex))
 
     def editions(self) -> list[str]:
         """The editions for which a fit was ever begun."""
         return list(self._marks.read())
 
+    def outdated(self, versions: dict[str, str]) -> dict[str, str]:
+        """Those of these editions' versions of which the store holds no whole fit."""
+        marks = {} if self._lost_tables() else self._marks.read()
+        return {lang: version for lang, version in versions.items() if marks.get(lang) != version}
+
     def versions(self, langs: Langs = None) -> dict[str, str]:
         """The id of each edition's stored fit. Raises if an edition has no whole one."""
-        lost = [n for n in SCHEMAS if not filesystem.exists(self.spark, f"{self.path}/{n}")]
-        if lost:
+        if lost := self._lost_tables():
             raise IncompleteStatistics(f"{self.path} lacks the tables {', '.join(lost)}")
         marks = self._marks.read()
         versions = marks if langs is None else {lang: marks.get(lang) for lang in langs}
@@ -79,9 +86,12 @@ class StatisticsStore:
         whole = list(self.versions(langs))
         return Statistics(**{name: self._read(name, whole) for name in SCHEMAS})
 
+    def _lost_tables(self) -> list[str]:
+        return [n for n in SCHEMAS if not filesystem.exists(self.spark, f"{self.path}/{n}")]
+
     def _write(self, name: str, table: DataFrame, langs: Sequence[str]) -> None:
-        # Every task holds every edition, and only the frequencies fill that many files.
-        if name != "predicate_frequencies":
+        # Every task holds every edition, which for a small table would make many tiny files.
+        if name in _VOCABULARY_SIZED:
             table = table.hint("rebalance", "lang")
         write_editions(table, f"{self.path}/{name}", langs)
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from typefill.execution.parallel import run_together
 from typefill.execution.scratch import Scratch
-from typefill.operators.profiles import frequencies_of, untyped
+from typefill.operators.profiles import untyped
 from typefill.operators.scoring import score
 from typefill.operators.statistics import Counts, Model
 from typefill.plans.incremental import MODEL_SCHEMA, StoredProfiles, StoredStatements
 from typefill.sources.batch_table import BatchTable, latest
+from typefill.sources.fingerprints import fingerprint
 from typefill.sources.statistics_store import IncompleteStatistics
 from typefill.streaming.job import StreamJob
 from typefill.vocabulary import ACCEPT_THRESHOLD, EDGE, RDF_TYPE, RESOURCE
@@ -55,13 +56,16 @@ class LiveScores(StreamJob):
         self._accepted = BatchTable(spark, f"{output}/accepted", _ACCEPTED, latest(RESOURCE))
 
     def seed(self, edges: DataFrame, assertions: DataFrame) -> None:
-        """Store the loaded release and its model, unless that has been done."""
+        """Store the loaded release and its model, once; another release is refused."""
+        release = fingerprint(edges, assertions)
 
         def store_model() -> None:
-            counts = Counts.of(self._profiles.seed(edges, assertions))
-            self._votes.seed(counts.weighted_distributions())
+            counts = Counts.of(self._profiles.seed(edges, assertions, release))
+            self._votes.seed(counts.weighted_distributions(), release)
 
-        run_together(self.spark, lambda: self._statements.seed(edges, assertions), store_model)
+        run_together(
+            self.spark, lambda: self._statements.seed(edges, assertions, release), store_model
+        )
 
     @cached_property
     def _model(self) -> Model:
@@ -77,7 +81,7 @@ class LiveScores(StreamJob):
         differences = scratch.keep(self._statements.differences(batch_id))
         _, touched = self._profiles.update(batch_id, differences, scratch)
         accepted = (
-            score(frequencies_of(untyped(touched)), self._model, self._threshold)
+            score(untyped(touched), self._model.using(scratch), self._threshold)
             .groupBy(RESOURCE)
             .agg(F.collect_list(F.struct("type", "score")).alias("accepted"))
         )

@@ -2,13 +2,39 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from typefill.execution.scratch import Scratch
 
+# The change feed has no bound on lateness, so its state belongs on disk and not on the heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts. Those that the user made stand."""
+    with _starting:
+        unset = [name for name in _STATE_STORE if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_STORE[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 class StreamJob(ABC):
     """A stream that keeps tables below one folder up to date.
@@ -42,7 +68,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .foreachBatch(self._run_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_on_disk(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Work through everything that has arrived, stop, and return the result."""

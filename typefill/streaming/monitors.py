@@ -12,6 +12,7 @@ from typefill.functions import times
 from typefill.operators.changes import is_add, valid_changes
 from typefill.operators.rows import complete_assertions
 from typefill.sources.batch_table import BatchTable, Upsert, latest, summed
+from typefill.sources.fingerprints import fingerprint
 from typefill.streaming.job import StreamJob
 from typefill.vocabulary import PROPERTIES, RDF_TYPE, RESOURCE, TYPES
 
@@ -27,27 +28,20 @@ _SESSIONS = (
     "lang string, subject string, started_at timestamp, ended_at timestamp, n_changes bigint,"
     " n_deletes bigint"
 )
-_FIRST_ADDS = "lang string, resource string, first_link_at timestamp, typed_at timestamp"
+_RESOURCES = "lang string, resource string"
+_FIRST_ADDS = f"{_RESOURCES}, first_link_at timestamp, typed_at timestamp"
 
 
 def _delivered_once(changes: DataFrame, max_lateness: timedelta | None) -> DataFrame:
     """Each change of a stream once, in the batch in which it first arrives.
 
-    Without a bound on lateness every change is remembered and none is lost. With a bound, a
-    watermark frees the state, and changes that break the bound may be dropped.
-
-    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle, so a flood of one
-    change does not land on one task. In a stream, the current time is that of the batch.
+    Without a bound on lateness the id of every change is remembered and none is lost. With a
+    bound, a watermark frees the state, and changes that break the bound may be dropped.
     """
-    if max_lateness is not None:
-        changes = changes.withWatermark("changed_at", f"{times.micros(max_lateness)} microseconds")
-    return (
-        changes.withColumn("batch_time", F.current_timestamp())
-        .groupBy(changes.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    if max_lateness is None:
+        return changes.dropDuplicates(["change_id"])
+    watermarked = changes.withWatermark("changed_at", f"{times.micros(max_lateness)} microseconds")
+    return watermarked.dropDuplicates(["change_id", "changed_at"])
 
 
 class HourlyChanges(StreamJob):
@@ -144,7 +138,9 @@ class EditSessions(StreamJob):
         self._gap = gap
         self._max_lateness = max_lateness
         self._add_up = summed([*_SUBJECT, "started_at", "ended_at"], _SESSION_COUNTS)
-        self._sessions = BatchTable(spark, f"{output}/sessions", _SESSIONS, self._add_up)
+        self._sessions = BatchTable(
+            spark, f"{output}/sessions", _SESSIONS, self._add_up, bucket_by=_SUBJECT
+        )
 
     def prepare(self, source: DataFrame) -> DataFrame:
         changes = valid_changes(source).select("change_id", "changed_at", "change_kind", *_SUBJECT)
@@ -162,9 +158,7 @@ class EditSessions(StreamJob):
 
 def _earliest_adds(adds: DataFrame) -> DataFrame:
     return adds.groupBy(RESOURCE).agg(
-        F.min("first_link_at").alias("first_link_at"),
-        F.min("typed_at").alias("typed_at"),
-        F.max("last_add_at").alias("last_add_at"),
+        F.min("first_link_at").alias("first_link_at"), F.min("typed_at").alias("typed_at")
     )
 
 
@@ -184,20 +178,21 @@ class UntypedAlerts(StreamJob):
         super().__init__(spark, output)
         self._type_predicate = type_predicate
         self._grace = grace
-        self._typed = BatchTable(spark, f"{output}/typed_before", "lang string, resource string")
+        self._typed = BatchTable(spark, f"{output}/typed_before", _RESOURCES, bucket_by=RESOURCE)
         self._adds = BatchTable(
-            spark,
-            f"{output}/first_adds",
-            f"{_FIRST_ADDS}, last_add_at timestamp",
-            Upsert(RESOURCE, _earliest_adds),
+            spark, f"{output}/first_adds", _FIRST_ADDS, Upsert(RESOURCE, _earliest_adds)
         )
+        # Times are in microseconds here, so that Parquet can skip the deadlines of other days.
+        self._deadlines = BatchTable(spark, f"{output}/deadlines", f"{_RESOURCES}, due bigint")
+        self._clock = BatchTable(spark, f"{output}/clock", "before bigint, now bigint")
         self._alerts = BatchTable(
             spark, f"{output}/alerts", f"{_FIRST_ADDS}, is_raised boolean", latest(RESOURCE)
         )
 
     def seed(self, assertions: DataFrame) -> None:
-        """Store the resources that had a type before the feed began, unless that has been done."""
-        self._typed.seed(complete_assertions(assertions).select(RESOURCE).distinct())
+        """Store the resources that had a type before the feed began, once; others are refused."""
+        typed = complete_assertions(assertions).select(RESOURCE)
+        self._typed.seed(typed.distinct(), fingerprint(typed))
 
     def prepare(self, source: DataFrame) -> DataFrame:
         adds = valid_changes(source, self._type_predicate).where(is_add())
@@ -206,16 +201,18 @@ class UntypedAlerts(StreamJob):
             F.col("subject").alias("resource"),
             F.when(F.col("dataset") == PROPERTIES, F.col("changed_at")).alias("first_link_at"),
             F.when(F.col("dataset") == TYPES, F.col("changed_at")).alias("typed_at"),
-            F.col("changed_at").alias("last_add_at"),
+            F.unix_micros("changed_at").alias("time"),
         )
 
     def apply(self, batch_id: int, batch: DataFrame, scratch: Scratch) -> None:
         touched = self._adds.add(batch_id, _earliest_adds(batch))
         deadline = times.after("first_link_at", self._grace)
-        is_over = deadline < self._clock(before=batch_id + 1)
-        was_over = deadline < self._clock(before=batch_id)
+        before, now = self._advance_clock(batch_id, batch)
+        due, is_over = F.col("due"), F.unix_micros(deadline) < now
+        waiting = touched.where(~is_over).withColumn("due", F.unix_micros(deadline))
+        self._deadlines.add(batch_id, waiting)
         # Only a resource in this batch, or one whose deadline has just passed, can change.
-        just_over = self._adds.history(before=batch_id).where(is_over & ~was_over)
+        just_over = self._deadlines.read(before=batch_id).where((due >= before) & (due < now))
         affected = scratch.keep(touched.select(RESOURCE).union(just_over.select(RESOURCE)))
         self._alerts.add(
             batch_id,
@@ -228,7 +225,10 @@ class UntypedAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts.read().where("is_raised").drop("is_raised")
 
-    def _clock(self, before: int) -> Column:
-        """The time of the latest add in the batches before this one; null if there is none."""
-        (latest_add,) = self._adds.history(before).agg(F.max(F.unix_micros("last_add_at"))).first()
-        return F.timestamp_micros(F.lit(latest_add).cast("long"))
+    def _advance_clock(self, batch_id: int, batch: DataFrame) -> tuple[int | None, int | None]:
+        """The time of the latest add before and after this batch; None if there is none."""
+        earlier = self._clock.read(before=batch_id).select("now")
+        clock = earlier.unionByName(batch.select("time"), allowMissingColumns=True).agg(
+            F.max("now").alias("before"), F.max(F.coalesce("now", "time")).alias("now")
+        )
+        return self._clock.replace(batch_id, clock).first()
