@@ -27,6 +27,11 @@ LAYOUTS = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>{OTHER}</table>",
     "many comments": f'<div class="post">{STORY}</div><div id="comments">{REPLIES}</div>',
     "unmarked comments": f"<article>{STORY}</article><div>{REPLIES}</div>",
+    "all unmarked": f"<ul>{LINKS}</ul><div><div>{STORY}</div><div>{REPLIES}</div></div><p>{OTHER}",
+    "mostly a list": f"<ul>{LINKS}</ul><div><h2>Title</h2><ul><li>{A}<li>Yes.<li>{B}</ul><pre>{C}",
+    "split by an advert": '<div><div class="post-header"><h1 id="on-cookies">Title</h1></div>'
+    f'<div class="text"><p>{A}<p>Yes.<p>{B}</div><div class="promo">{OTHER}</div>'
+    f'<div class="text"><p>{C}</div></div><div>{OTHER}</div>',
     "comments as articles": f'<div>{STORY}</div><ol class="commentList"><li><article>{REPLIES}',
     "clutter inside": f'<article><header><h1>Title</h1></header><p>{A}</p><div class="ad-slot">'
     f"{OTHER}</div><p>Yes.</p><form><p>{OTHER}</p></form><p>{B}<button>Like</button></p>"

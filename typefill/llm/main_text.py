@@ -22,6 +22,10 @@ _MENU_LINK_SHARE = 0.7
 _PART_SHARE = 0.2
 # An <article> without the page's title is taken at its word from this share of the text on.
 _ARTICLE_SHARE = 0.25
+# Fewer characters than this beside a title are a motto or a byline, not an article.
+_RUNNING_TEXT = 300
+# Elements that are a piece of an article and never the whole of it.
+_PIECES = {"blockquote", "dd", "dl", "figure", "li", "ol", "p", "pre", "section", "ul"}
 
 
 def _path_up(block: Block | None) -> Iterator[Block]:
@@ -45,8 +49,8 @@ class _Page:
     def __init__(self, html: str):
         self.blocks = blocks = parse_blocks(html)
         self.sizes = self._totals([1] * len(blocks))
-        self.titles = self._totals([block.tag == "h1" for block in blocks])
         self.is_noise = self._find_noise()
+        self.titles = self._totals([b.tag == "h1" and not self.is_noise[b.number] for b in blocks])
         self.chars = self._totals([len(block.text) for block in blocks])
 
         # Noise weighs on the blocks around it as a link does.
@@ -56,7 +60,7 @@ class _Page:
         links = self._totals([block.links for block in blocks])
         tags = self._totals([bool(block.tag) + block.links for block in blocks])
         share = link_chars[0] / max(self.chars[0], 1)
-        self.content_chars = self.chars[0] - link_chars[0]
+        self.content = [chars - linked for chars, linked in zip(self.chars, link_chars)]
         self.density = [
             _composite_density(self.chars[n], tags[n] - bool(b.tag), link_chars[n], links[n], share)
             for n, b in enumerate(blocks)
@@ -75,11 +79,12 @@ class _Page:
         plain = self._totals([len(block.text) - block.link_chars for block in blocks])
         linked = self._totals([block.link_chars for block in blocks])
         links = self._totals([block.links for block in blocks])
+        titles = self._totals([block.tag == "h1" for block in blocks])
         mains = self._totals([block.tag == "main" for block in blocks])
         prose = self._totals([block.tag == "p" and plain[n] > 0 for n, block in enumerate(blocks)])
         is_noise = [False] * len(blocks)
         for n, block in enumerate(blocks[1:], 1):
-            wraps = mains[n] or (self.titles[n] and prose[n] and 2 * plain[n] > plain[0])
+            wraps = mains[n] or (titles[n] and prose[n] and 2 * plain[n] > plain[0])
             is_menu = links[n] > 1 and linked[n] > _MENU_LINK_SHARE * (linked[n] + plain[n])
             is_noise[n] = (
                 is_noise[block.parent.number]
@@ -94,16 +99,32 @@ class _Page:
     def _is_declared_content(self, article: Block | None) -> bool:
         return article is not None and bool(
             self.titles[article.number]
-            or self.chars[article.number] >= _ARTICLE_SHARE * self.content_chars
+            or self.content[article.number] >= _ARTICLE_SHARE * self.content[0]
         )
 
-    def _heart(self) -> Block:
+    def _titled_region(self) -> Block:
+        """The smallest block that holds the last title and some running text; else the body."""
+        titles = [b for b in self.blocks if b.tag == "h1" and not self.is_noise[b.number]]
+        enough = min(_RUNNING_TEXT, _ARTICLE_SHARE * self.content[0])
+        for block in _path_up(titles[-1] if titles else None):
+            if self.content[block.number] - self.content[titles[-1].number] >= enough:
+                return block
+        return self.blocks[0]
+
+    def _heart(self, region: Block) -> Block:
         blocks = [block for block in self.blocks if not self.is_noise[block.number]]
         declared = [block for block in blocks if self._is_declared_content(block.article)]
-        return max(declared or blocks, key=lambda block: self.density_sum[block.number])
+        inside = self._below(region)
+        candidates = declared or [block for block in blocks if block.number in inside]
+        densest = max(candidates, key=lambda block: self.density_sum[block.number])
+        return next(
+            block
+            for block in _path_up(densest)
+            if block.tag not in _PIECES or block is region or block.parent.parent is None
+        )
 
-    def _further_parts(self, heart: Block) -> Iterator[Block]:
-        """Dense blocks that the body reaches without falling below the threshold."""
+    def _further_parts(self, heart: Block, region: Block) -> Iterator[Block]:
+        """Blocks like the heart that the body reaches without falling below the threshold."""
         path = set(_path_up(heart))
         threshold = min(self.density[block.number] for block in path)
         least_sum = _PART_SHARE * self.density_sum[heart.number]
@@ -114,31 +135,35 @@ class _Page:
             if block is heart or self.is_noise[n] or self.density[n] < threshold:
                 continue
             is_alike = (block.tag, block.classes) == (heart.tag, heart.classes)
-            is_beside = block.parent is heart.parent and block.tag in ("p", "section")
-            if block not in path and (is_beside or is_alike and self.density_sum[n] >= least_sum):
+            is_beside = block.parent is heart.parent and n in self._below(region)
+            if block not in path and (
+                (is_alike and (heart.classes or self.titles[n]))
+                or (is_alike and is_beside and self.density_sum[n] >= least_sum)
+                or (is_beside and block.tag in ("p", "section"))
+            ):
                 yield block
             else:
                 pending += block.children
 
-    def _content(self) -> range:
+    def _article(self) -> range:
         """The numbers of the blocks from the article's title to its last part."""
-        heart = self._heart()
+        region = self._titled_region()
+        heart = self._heart(region)
         if self._is_declared_content(heart.article):
             return self._below(heart.article)
-        parts = [self._below(part) for part in (heart, *self._further_parts(heart))]
+        if region.tag == "main":
+            return self._below(region)
+        parts = [self._below(part) for part in (heart, *self._further_parts(heart, region))]
         start, stop = min(part.start for part in parts), max(part.stop for part in parts)
-        titled = next((block for block in _path_up(heart) if self.titles[block.number]), heart)
-        if titled.tag == "main":
-            return self._below(titled)
-        for block in reversed(self.blocks[titled.number : start]):
-            if block.tag == "h1" and not self.is_noise[block.number]:
-                # A title that shares only the body with the article may be that of the site.
-                is_own = titled.parent is not None or block.parent is titled
-                return range(block.number if is_own else start, stop)
+        for block in self.blocks[region.number : start]:
+            # A title that shares only the body with the article may be that of the site.
+            is_own = region.parent is not None or block.parent is region
+            if block.tag == "h1" and is_own and not self.is_noise[block.number]:
+                return range(block.number, stop)
         return range(start, stop)
 
     def main_text(self) -> str:
-        texts = (self.blocks[n].text for n in self._content() if not self.is_noise[n])
+        texts = (self.blocks[n].text for n in self._article() if not self.is_noise[n])
         return "\n\n".join(filter(None, texts))
 
 

@@ -19,6 +19,7 @@ _UNSHOWN = set(
     "audio button canvas datalist iframe noframes noscript object script select style svg template"
     " textarea title video".split()
 )
+_HEADINGS = {f"h{level}" for level in range(1, 7)}
 _FRAME = {"html", "head", "body"}
 # The open elements that a start tag ends, beside a paragraph.
 _ENDS = {
@@ -43,6 +44,7 @@ _SURROUNDING_WORDS = set(
     " replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe"
     " toolbar topbar widget".split()
 )
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # Class names that describe a state or a topic, such as "has-sidebar" or "tag-cookies".
 _DESCRIBING = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -79,14 +81,14 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 def _is_surrounding(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
     words = {tag} & {"header"}
-    if attributes:
+    if attributes and tag not in _HEADINGS:
         names = _DESCRIBING.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
         words.update(map(str.lower, _WORD.findall(names)))
     return (
         tag in _SURROUNDING_TAGS
         or attributes.get("role") in _SURROUNDING_ROLES
         or not words.isdisjoint(_SURROUNDING_WORDS)
-        or ("header" in words and not in_article)
+        or ("header" in words and not in_article and words.isdisjoint(_ARTICLE_WORDS))
     )
 
 
