@@ -8,16 +8,16 @@ lists each distinct row of counts once and gives each key a small code.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from typefill.execution import filesystem
 from typefill.llm.arrays import lists, run_heads
@@ -32,6 +32,7 @@ MAX_SHARDS = 1 << 16
 _STORED_BITS = np.uint64(48)
 _STORED_MASK = np.uint64((1 << 48) - 1)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_setting_cleanup = threading.Lock()
 
 
 def _placed(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -133,15 +134,20 @@ class _Shard:
         return self.counts.reshape(width, -1).take(self.codes[places], axis=1) * found
 
 
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a job's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+def _freeing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows, whose shuffle files Spark frees as soon as their job ends.
+
+    Otherwise they stay until some later garbage collection. Spark reads this setting when a
+    DataFrame is made, not when it is computed.
+    """
+    settings = rows.sparkSession.conf
+    with _setting_cleanup:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 @dataclass(frozen=True)
@@ -189,8 +195,7 @@ class CountTable:
 
         blocks = map_batches(rows, send, "shard long, size long, block binary")
         stored = blocks.groupBy("shard").applyInArrow(store, "shard long, summary array<long>")
-        with _freeing_shuffles(spark):
-            summaries = dict(stored.collect())
+        summaries = dict(_freeing_shuffles(stored).collect())
         totals = [sum(figures) for figures in zip(*summaries.values())]
         return cls(folder, width, n_shards, sorted(summaries), totals)
 
