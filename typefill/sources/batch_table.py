@@ -271,7 +271,8 @@ class BatchTable:
         filesystem.write_text(self._spark, f"{self.path}/_begun", f"{begun}\n")
         stamped = rows.withColumn(_WRITTEN_BY, F.lit(part.number).cast("long"))
         partitions = ["bucket"] if part.kind == _SNAPSHOT else None
-        stamped.write.parquet(self._folder(part), "overwrite", partitions)
+        writer = stamped.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(part), "overwrite", partitions)
         if not self._is_committed(part):
             raise RuntimeError(f"{self.path} needs an output committer that writes _SUCCESS")
 
