@@ -23,14 +23,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
-from typefill.llm.arrays import bytes_of, lists
+from typefill.llm.arrays import bytes_of, lists, structs
 from typefill.llm.pretokenizer import SPECIAL, WordSplitter, text_rules
-from typefill.llm.workers import MIB, map_texts, map_values
+from typefill.llm.workers import MIB, map_texts, map_values, slices
 
 MAX_FILE_BYTES = 64 * MIB
 
 _BATCH_BYTES = 8 * MIB
-_KNOWN_PAIRS = 1 << 18
+_KNOWN_PAIRS = 1 << 17
 # Added to the last character of a word, where the vocabulary tells word ends apart.
 _WORD_END = 0x10000
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -189,10 +189,16 @@ def _decode(definition: Broadcast, rows: pa.Array) -> pa.Array:
     return _of_this_worker(_TextDecoder, definition.value).decode(rows)
 
 
+def _round_trip(definition: Broadcast, texts: pa.Array) -> pa.Array:
+    ids = _encode(definition, True, texts)
+    decoded = [_decode(definition, ids[run]) for run in slices(ids, 1 * MIB)]
+    return structs(ids=ids, decoded=pa.concat_arrays(decoded))
+
+
 class BpeTokenizer:
-    """A byte-level BPE tokenizer, with or without word ends, as two column functions.
+    """A byte-level BPE tokenizer, with or without word ends, as column functions.
 
-    Both work row by row, so repeated rows, other columns and empty tables need no care, and
+    They work row by row, so repeated rows, other columns and empty tables need no care, and
     nothing is shuffled.
     """
 
@@ -225,3 +231,8 @@ class BpeTokenizer:
         If the file names no decoder, the tokens are joined by spaces as they are spelled.
         """
         return map_values(partial(_decode, self._definition), ids, "string")
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the packed `ids` and their `decoded` text, made by one worker per task."""
+        kernel = partial(_round_trip, self._definition)
+        return map_texts(kernel, text, "ids binary, decoded string", _BATCH_BYTES)

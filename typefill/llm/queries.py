@@ -107,11 +107,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode its ids again."""
     tokenizer = load_tokenizer(spark)
     docs = read_table(spark, data_dir, "documents")
-    return docs.withColumn("ids", tokenizer.encode("text", packed=True)).select(
+    return docs.withColumn("trip", tokenizer.round_trip("text")).select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        (F.length("trip.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

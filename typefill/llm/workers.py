@@ -78,6 +78,8 @@ def map_texts(
         for texts in batches:
             for run in slices(texts, batch_bytes):
                 yield kernel(texts[run])
+            # Workers outlive their tasks, and Arrow would keep its largest batch's memory for ever.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_texts, result_type)(text_or_empty(text))
 
