@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,8 @@ from typefill.vocabulary import ACCEPT_THRESHOLD, RESOURCE, SCORE_FLOOR
 
 EDITIONS_AT_ONCE = 8
 
+_RESOURCES_PER_TASK = 50_000
+
 # The column of a stored table whose sum the manifest shows as a check value.
 _TOTALS = {
     "type_priors": "type_count",
@@ -50,13 +52,15 @@ def save_statistics(
     versions: dict[str, str] | None = None,
 ) -> None:
     """Replace the statistics of the chosen editions; without `langs`, the whole store."""
+    # Every task writes a file for every edition, so tasks with few rows are merged, unshuffled.
+    n_tasks = profiles.count() // _RESOURCES_PER_TASK + 1
     statistics = Statistics(
-        key_dictionaries=keys.profile_dictionaries(profiles, counts),
+        key_dictionaries=keys.profile_dictionaries(profiles, counts).coalesce(n_tasks),
         type_priors=counts.priors(),
-        predicate_frequencies=frequencies_of(profiles),
+        predicate_frequencies=frequencies_of(profiles).coalesce(n_tasks),
         type_distributions=counts.distributions().drop("n_matches"),
         predicate_weights=counts.weights(),
-        untyped_resources=keys.with_key(untyped(profiles), "resource"),
+        untyped_resources=keys.with_key(untyped(profiles), "resource").coalesce(n_tasks),
     )
     if langs is None:
         langs = sorted({*languages_of(counts.rows), *store.editions()})
@@ -165,13 +169,23 @@ def export_editions(
 
     statistics = store.load(due)
     model, floor = stored_model(statistics), min(SCORE_FLOOR, threshold)
-    for group in [due[start : start + at_once] for start in range(0, len(due), at_once)] or [[]]:
+
+    def store_scores(group: list[str]) -> tuple[list[str], DataFrame]:
         marks.begin(group)
         scores = scoring.score(only_editions(statistics.predicate_frequencies, group), model, floor)
-        stored = store_editions(scores, f"{output}/scores", group)
-        kept = scoring.accept_untyped(stored, statistics.untyped_resources, threshold)
+        return group, store_editions(scores, f"{output}/scores", group)
+
+    def publish(group: list[str], scores: DataFrame) -> None:
+        kept = scoring.accept_untyped(scores, statistics.untyped_resources, threshold)
         publish_pairs(kept, output, group)
         marks.finish({lang: wanted[lang] for lang in group})
+
+    # Each group is published while the next one is scored.
+    scored = store_scores(due[:at_once])
+    for start in range(at_once, len(due), at_once):
+        following = partial(store_scores, due[start : start + at_once])
+        _, scored = run_together(store.spark, partial(publish, *scored), following)
+    publish(*scored)
     return due
 
 
