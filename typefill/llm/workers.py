@@ -22,6 +22,7 @@ from typefill.execution.scratch import Scratch
 
 MIB = 1024 * 1024
 
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = __name__.partition(".")[0]
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _supplying = threading.Lock()
@@ -40,8 +41,13 @@ def _zipped_package() -> bytes:
     return content.getvalue()
 
 
-def supply_package(spark: SparkSession) -> None:
-    """Make this library importable on executors where it is not installed."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on executors, and have batches sent in a size that suits it.
+
+    The JVM and the worker each hold several copies of a batch. A size that the user set stands.
+    """
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, "7m")
     with _supplying:
         if spark.sparkContext not in _supplied:
             path = filesystem.qualified(spark, f"{Scratch(spark).folder}/{_PACKAGE}-workers.zip")
@@ -72,7 +78,7 @@ def map_texts(
     batch_bytes: int = 2 * MIB,
 ) -> Column:
     """A column that a kernel computes from batches of texts; only the texts leave the JVM."""
-    supply_package(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -88,7 +94,7 @@ def map_values(
     kernel: Callable[[pa.Array], pa.Array], values: Column | str, result_type: str, rows: int = 512
 ) -> Column:
     """A column that a kernel computes from so many values of another column at a time."""
-    supply_package(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     def over_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -104,5 +110,5 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """`mapInArrow` for a kernel of this library."""
-    supply_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(kernel, schema)
