@@ -85,6 +85,9 @@ def test_hidden_labels_are_recovered(spark, test_data):
     assert sum(row.is_toxic == row.toxic for row in rows) >= 0.97 * len(rows)
     clean = [row for row in rows if row.quality and not row.toxic]
     assert sum(row.keep for row in clean) >= 0.99 * len(clean)
+    toxic = [row for row in rows if row.toxic]
+    assert sum(row.is_toxic for row in toxic) >= 0.9 * len(toxic)
+    assert sum(row.keep for row in toxic) <= 0.02 * len(toxic)
 
 
 def made_up_corpus(spark, extra=()):
@@ -111,6 +114,26 @@ def test_odd_rows_are_judged_and_clean_ones_kept(spark):
     assert not {400, 401, 402} & set(ids)
 
 
+def test_an_insult_is_known_by_its_stem_in_any_case_and_weighed_against_the_length(spark):
+    # The insult is made up. Some long, harmless texts happen to have one word with its stem.
+    def insults(n, how_many):
+        return "".join(f" ñurg{prose(n + k, 1)}{k}" for k in range(how_many))
+
+    texts = [(prose(n, 40 + 5 * n) + insults(n, 2 + n // 12), 1) for n in range(40)]
+    texts += [(prose(100 + n, 40 + 5 * n) + insults(n, int(n > 150)), 0) for n in range(160)]
+    docs = frame(spark, "doc_id text toxic", [(n, *row) for n, row in enumerate(texts)])
+    classifier = TextClassifier.train(docs, docs, ["toxic"])
+    cases = {
+        prose(500, 60) + " ñurgzz ñurgyy": True,
+        prose(501, 60) + " Ñurgzz Ñurgyy": True,
+        prose(502, 3000) + " ñurgzz ñurgyy" * 30: True,
+        prose(503, 3000) + " ñurgzz": False,
+        prose(504, 60): False,
+    }
+    odds = classifier.evidence("text")["toxic"] + classifier.priors["toxic"]
+    assert_same_rows(frame(spark, "text", zip(cases)).select("text", odds > 0), [*cases.items()])
+
+
 def test_the_bound_on_labelled_rows_holds(spark):
     classifier = TextClassifier.train(*made_up_corpus(spark), ["quality"], max_labelled=1)
     assert abs(classifier.priors["quality"]) == pytest.approx(math.log(3))

@@ -1,9 +1,14 @@
-"""Logistic classifiers over the shape of a text and the telling word stems in it."""
+"""Logistic classifiers over the shape of a text and the telling word stems in it.
+
+Such a stem is a cue of the label that it goes with. The cues of a label are also counted together,
+so that what was learned from its common cues carries over to those with few examples.
+"""
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,10 +35,16 @@ _KIND_OF_BYTE = bytes(
 _N_SHAPE_FIGURES = 4 + 2 * (len(_BYTE_KINDS) + 5)
 
 _STEM_LENGTHS = range(3, 10)
-# A stem is a candidate cue if its labels are e to this power times likelier than by chance.
-_MIN_SURPRISE = 11.0
-_N_CANDIDATES = 1024
+_LONGEST_WORD = 30
+# A stem is tested as a cue if this many labelled texts have it.
+_MIN_TEXTS = 3
+# The bar for a cue is set so that at most about this many of the tested stems pass it by chance.
+_CHANCE_CUES = 3
+_N_RANKED = 4096
+_CANDIDATES_PER_CUE = 4
 _MAX_OVERLAP = 0.9
+# Cues are weighed against a rate of one in so many words; a long text has some by chance.
+_WORDS_PER_CUE = (30, 300)
 _RIDGE = 0.1
 _TOLERANCE = 1e-6
 
@@ -71,38 +82,46 @@ def _distinct_pairs(texts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray,
 
 
 def _stems(vocabulary: pa.Array) -> Iterator[pa.Array]:
-    """The starts of the words, for each length; one that ends in a space is a whole word."""
-    space, nothing = (pa.scalar(value, vocabulary.type) for value in (b" ", b""))
-    closed = pc.binary_join_element_wise(vocabulary, space, nothing)
+    """The whole words, each with a space after it, and then their shorter starts of each length."""
+    folded = pc.utf8_lower(vocabulary.cast(pa.large_string())).cast(vocabulary.type)
+    space, nothing = (pa.scalar(value, folded.type) for value in (b" ", b""))
+    whole, sizes = pc.binary_join_element_wise(folded, space, nothing), pc.binary_length(folded)
+    yield pc.if_else(pc.less_equal(sizes, _LONGEST_WORD), whole, None)
     for length in _STEM_LENGTHS:
-        is_long_enough = pc.greater_equal(pc.binary_length(closed), length)
-        yield pc.if_else(is_long_enough, pc.binary_slice(closed, 0, length), None)
+        yield pc.if_else(pc.greater(sizes, length), pc.binary_slice(folded, 0, length), None)
 
 
 def _features(cues: list[bytes], texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text its shape, its distinct words with each cue, and whether it has any word."""
+    """Each text's shape and its numbers of words, by cue and in all. No cue may start another."""
     words = Words.of(texts, ALPHANUMERIC)
     numbers, vocabulary = words.numbered()
-    owners, used = _distinct_pairs(words.owners(), numbers)
+    matches = [pc.index_in(stems, pa.array(cues, stems.type)) for stems in _stems(vocabulary)]
+    places = pc.coalesce(*matches).fill_null(-1).to_numpy()[numbers]
+    found = np.flatnonzero(places >= 0)
     counts = np.zeros((len(texts), len(cues)), np.int32)
-    for stems in _stems(vocabulary):
-        places = pc.index_in(stems, pa.array(cues, stems.type)).fill_null(-1).to_numpy()[used]
-        found = np.flatnonzero(places >= 0)
-        np.add.at(counts, (owners[found], places[found]), 1)
-    return _shapes(texts, words, numbers), counts, words.counts > 0
+    np.add.at(counts, (words.owners()[found], places[found]), 1)
+    return _shapes(texts, words, numbers), counts, words.counts
 
 
 def _listed_features(cues: list[bytes], texts: pa.Array) -> pa.Array:
-    shapes, counts, _ = _features(cues, texts)
+    shapes, counts, n_words = _features(cues, texts)
     return structs(
         shape=lists(shapes.ravel(), [shapes.shape[1]] * len(texts)),
-        counts=lists(np.minimum(counts, 127).astype(np.int8).ravel(), [len(cues)] * len(texts)),
+        counts=lists(counts.ravel(), [len(cues)] * len(texts)),
+        n_words=n_words,
     )
 
 
-def _design(shapes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One word with a cue may be chance, so further ones get weights of their own."""
-    return np.hstack([shapes, counts > 0, counts > 1, counts > 2])
+def _design(
+    cues: dict[bytes, int], shapes: np.ndarray, counts: np.ndarray, n_words: np.ndarray
+) -> np.ndarray:
+    """The shape, which cues occur, and for each label how many of its cues and how densely."""
+    columns, labels = [shapes, counts > 0], np.array(list(cues.values()))
+    for label in np.unique(labels):
+        hits = counts[:, labels == label].sum(axis=1)
+        columns += [hits > 0, hits > 1, hits > 2]
+        columns += [hits / (hits + 1 + n_words / spacing) for spacing in _WORDS_PER_CUE]
+    return np.column_stack(columns)
 
 
 def _tally_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,36 +142,66 @@ def _tally_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(tallies).drop_null()
 
 
-def _candidate_cues(sample: DataFrame, labels: Sequence[str]) -> list[bytes]:
-    """The stems that go most clearly with the rarer value of some label, the best first."""
-    surprises = [F.lit(0.0)] * 2
-    for name, rate in zip(labels, sample.agg(*map(F.avg, labels)).first()):
-        if rate is not None and 0 < rate < 1:
-            n, ones = F.col(f"n_{name}"), F.col(name)
-            cells = [(ones, n * rate), (n - ones, n * (1 - rate))]
-            parts = [F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in cells]
-            surprises.append(F.when((ones > n * rate) == (rate < 0.5), sum(parts)))
+def _surprise(ones: Column, n_texts: Column, rate: float) -> Column:
+    """How much likelier than by chance a stem's labels are, as a logarithm.
+
+    It is 0 unless the stem goes with the label's rarer value.
+    """
+    cells = [(ones, n_texts * rate), (n_texts - ones, n_texts * (1 - rate))]
+    parts = [F.when(seen > 0, seen * F.log(seen / due)).otherwise(0) for seen, due in cells]
+    return F.when((ones > n_texts * rate) == (rate < 0.5), F.round(sum(parts), 6)).otherwise(0)
+
+
+def _ranked_stems(sample: DataFrame, labels: Sequence[str], scratch: Scratch) -> dict[bytes, int]:
+    """The stems that go with a label beyond chance, the best first, and that label's number."""
+    surprises = [
+        F.struct(_surprise(F.col(name), F.col(f"n_{name}"), rate), F.lit(labels.index(name)))
+        for name, rate in zip(labels, sample.agg(*map(F.avg, labels)).first())
+        if rate is not None and 0 < rate < 1
+    ]
+    if not surprises:
+        return {}
     schema = ", ".join(["stem binary", *(f"n_{name} double, {name} double" for name in labels)])
     tallies = map_batches(sample.select("text", *labels), _tally_stems, schema)
-    best = (
+    best = F.array_max(F.array(*surprises)).cast("struct<surprise: double, label: int>")
+    tested = scratch.stage(
         tallies.groupBy("stem")
         .agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
-        .select("stem", F.round(F.greatest(*surprises), 6).alias("surprise"))
-        .where(F.col("surprise") > _MIN_SURPRISE)
+        .where(F.array_max(F.array(*(f"n_{name}" for name in labels))) >= _MIN_TEXTS)
+        .select("stem", best["surprise"].alias("surprise"), best["label"].alias("label"))
+    )
+    ranked = (
+        tested.rows.where(F.col("surprise") > math.log1p(tested.n_rows / _CHANCE_CUES))
         .orderBy(F.desc("surprise"), F.length("stem").desc(), "stem")
-        .limit(_N_CANDIDATES)
+        .limit(_N_RANKED)
     )
-    return [bytes(row.stem) for row in best.collect()]
+    return {bytes(row.stem): row.label for row in ranked.collect()}
+
+
+def _unnested(stems: Iterable[bytes], n_wanted: int) -> list[bytes]:
+    """The first stems, passing over those that start, or start with, a chosen one."""
+    chosen: list[bytes] = []
+    for stem in stems:
+        if len(chosen) == n_wanted:
+            break
+        if not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
+            chosen.append(stem)
+    return chosen
 
 
 def _distinct_cues(counts: np.ndarray, n_cues: int) -> list[int]:
-    """The first candidates, passing over those that mostly occur together with a chosen one."""
+    """The first candidates, passing over rare ones that merely accompany a chosen one.
+
+    Those are mostly ordinary words of a few near copies that share a label.
+    """
     is_present, chosen = counts > 0, []
     n_texts = is_present.sum(axis=0)
     is_open = n_texts > 0
     while is_open.any() and len(chosen) < n_cues:
-        chosen.append(int(is_open.argmax()))
-        is_open &= is_present[is_present[:, chosen[-1]]].sum(axis=0) < _MAX_OVERLAP * n_texts
+        chosen.append(best := int(is_open.argmax()))
+        accompanies = is_present[is_present[:, best]].sum(axis=0) >= _MAX_OVERLAP * n_texts
+        is_open &= ~(accompanies & (2 * n_texts < n_texts[best]))
+        is_open[best] = False
     return chosen
 
 
@@ -190,9 +239,9 @@ def _evidence_weights(features: np.ndarray, truth: np.ndarray) -> tuple[np.ndarr
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """For each label, weights over shared features and the label's log odds in training."""
+    """The cues with their labels' numbers, and each label's weights and log odds in training."""
 
-    cues: list[bytes]
+    cues: dict[bytes, int]
     weights: dict[str, np.ndarray]
     priors: dict[str, float]
 
@@ -229,16 +278,17 @@ class TextClassifier:
             likely = labelled.rows.where(lot < 2 * max_labelled + 50)
             drawn = likely.orderBy(lot, "id").limit(max_labelled)
             sample = scratch.keep(texts.join(F.broadcast(drawn), "id").groupBy("text").agg(*means))
-            candidates = _candidate_cues(sample, names)
-            kernel = partial(_listed_features, candidates)
-            features = map_texts(kernel, "text", "shape array<double>, counts array<byte>")
+            ranked = _ranked_stems(sample, names, scratch)
+            candidates = _unnested(ranked, _CANDIDATES_PER_CUE * n_cues)
+            fields = "shape array<double>, counts array<int>, n_words long"
+            features = map_texts(partial(_listed_features, candidates), "text", fields)
             rows = sample.withColumn("features", features).select("features.*", *names).toArrow()
         shapes = pc.list_flatten(rows["shape"]).to_numpy().reshape(len(rows), _N_SHAPE_FIGURES)
         counts = pc.list_flatten(rows["counts"]).to_numpy().reshape(len(rows), len(candidates))
         chosen = _distinct_cues(counts, n_cues)
-        matrix = _design(shapes, counts[:, chosen])
+        cues = {candidates[place]: ranked[candidates[place]] for place in chosen}
+        matrix = _design(cues, shapes, counts[:, chosen], rows["n_words"].to_numpy())
         weights, priors = zip(*(_evidence_weights(matrix, rows[n].to_numpy()) for n in names))
-        cues = [candidates[place] for place in chosen]
         return cls(cues, dict(zip(label_columns, weights)), dict(zip(label_columns, priors)))
 
     def evidence(self, text: Column | str) -> Column:
@@ -247,7 +297,7 @@ class TextClassifier:
         return map_texts(self._weigh, text, fields)
 
     def _weigh(self, texts: pa.Array) -> pa.StructArray:
-        *parts, has_words = _features(self.cues, texts)
-        features = _design(*parts)
+        shapes, counts, n_words = _features(list(self.cues), texts)
+        features, is_blank = _design(self.cues, shapes, counts, n_words), n_words == 0
         ratios = {name: (features * weights).sum(axis=1) for name, weights in self.weights.items()}
-        return structs(**{name: pa.array(ratio, mask=~has_words) for name, ratio in ratios.items()})
+        return structs(**{name: pa.array(ratio, mask=is_blank) for name, ratio in ratios.items()})
