@@ -1,12 +1,16 @@
 """All messages and names here are made up."""
 
+import random
+
 import pytest
 
-from tests.llm.support import ODD_TEXTS, frame, prose
-from typefill.llm.quotations import build_conversations, parse_message
+from tests.llm.support import ODD_TEXTS, frame, plan_of, prose
+from typefill.llm.quotations import THREAD_BYTES, build_conversations, parse_message
 
 COLUMNS = "conv_id turn role text"
 
+in_and_across_tasks = pytest.mark.parametrize("thread_bytes", [THREAD_BYTES, 0])
+
 
 def branches(spark, messages, **options):
     """For each `(conv_id, first_turn, part)`: the turn that it answers, and its own turns."""
@@ -45,7 +49,8 @@ def test_quotes_and_their_introductions_leave_the_body(text, body):
     assert parse_message(text)["body"] == body
 
 
-def test_messages_follow_those_that_they_quote(spark, as_if_huge):
+@in_and_across_tasks
+def test_messages_follow_those_that_they_quote(spark, as_if_huge, thread_bytes):
     two_topics = {0: "Tea? Cake?", 1: "> Tea?\nGreen.", 2: "> Cake?\nPlum.", 3: "> Green.\nGood."}
     two_topics[4] = ">> Cake?\n> Plum.\nFine."
     lost_parent = {0: "First.", 1: "Aside.", 3: ">> First.\n> Not in the archive.\nAgreed."}
@@ -53,7 +58,8 @@ def test_messages_follow_those_that_they_quote(spark, as_if_huge):
     longest_quote = {0: "A long first thought.", 1: "Short.", 2: "> Short. A long first thought."}
     other_thread = {7: "Hello.", 8: "> Tea?\n> Later.\nWhat?", 9: "Later."}
     threads = [two_topics, lost_parent, said_twice, longest_quote, other_thread]
-    assert branches(spark, [m for n, texts in enumerate(threads) for m in thread(n, texts)]) == {
+    messages = [message for n, texts in enumerate(threads) for message in thread(n, texts)]
+    assert branches(spark, messages, thread_bytes=thread_bytes) == {
         (0, 0, 0): (None, [0, 1, 3]),
         (0, 2, 0): (0, [2, 4]),
         (1, 0, 0): (None, [0, 1]),
@@ -66,19 +72,49 @@ def test_messages_follow_those_that_they_quote(spark, as_if_huge):
     }
 
 
-def test_a_long_thread_goes_on_in_parts(spark):
+@in_and_across_tasks
+def test_a_long_thread_goes_on_in_parts(spark, thread_bytes):
     messages = thread(1, dict.fromkeys(range(25), "> Again.\nAgain."))
     expected = {(1, 0, part): (None, [*range(25)][10 * part :][:10]) for part in range(3)}
-    assert branches(spark, messages, max_turns=10) == expected
+    assert branches(spark, messages, max_turns=10, thread_bytes=thread_bytes) == expected
+
+
+def test_the_size_bound_does_not_change_tangled_threads(spark):
+    chance = random.Random(4)
+
+    def line():
+        return ">" * chance.choice([0, 0, 1, 1, 2]) + prose(n := chance.randrange(12), 1 + n % 3)
+
+    def message(conv_id):
+        text = ".\n".join(line() for _ in range(chance.randrange(5)))
+        return conv_id, chance.choice([None, *range(0, 20_000, 700)]), "user", text
+
+    messages = [message(n or None) for n in range(60) for _ in range(2 + n % 30)]
+    table = frame(spark, COLUMNS, messages + messages[::7])
+    in_tasks, mixed = (
+        sorted(map(repr, build_conversations(table, 3, bound).collect()))
+        for bound in (THREAD_BYTES, 4000)
+    )
+    assert len(in_tasks) > 300 and in_tasks == mixed
+
+
+def test_ordinary_threads_are_shuffled_once_and_may_span_batches(spark):
+    texts = {turn: f"> Point {turn - 1}.\nPoint {turn}." for turn in range(7000)}
+    table = frame(spark, COLUMNS, [message for n in range(4) for message in thread(n, texts)])
+    result = build_conversations(table.withColumn("conv_id", table.conv_id.cast("string")), 7000)
+    assert plan_of(result).count("Exchange") == 1
+    expected = [(turn, "user", f"Point {turn}.", turn > 0) for turn in texts]
+    assert [[*map(tuple, row.messages)] for row in result.collect()] == [expected] * 4
 
 
-def test_nulls_ties_repeated_rows_odd_texts_and_clashing_columns(spark):
+@in_and_across_tasks
+def test_nulls_ties_repeated_rows_odd_texts_and_clashing_columns(spark, thread_bytes):
     texts = [*ODD_TEXTS, prose(1, 50_000)]
     messages = [(None, 0, None, "Hi."), (None, None, "assistant", "> Hi.\nHello.")] * 2
     messages += [(-1, 0, "user", "Ask."), (-1, 1, "user", "One."), (-1, 1, "user", "Two.")]
     messages += [(n, 0, "user", text) for n, text in enumerate(texts)]
     table = frame(spark, f"{COLUMNS} message", [(*row, "x") for row in messages])
-    rows = build_conversations(table).collect()
+    rows = build_conversations(table, thread_bytes=thread_bytes).collect()
 
     (nameless,) = (row for row in rows if row.conv_id is None)
     assert [*map(tuple, nameless.messages)] == [

@@ -3,13 +3,19 @@
 The sentences of every message are hashed, each with its level of quotation. A quoted sentence is
 joined to the latest earlier message that said it, and each message answers the one that it quotes
 most directly. The chains of answers, with the quotes taken out, are the conversations.
+
+Threads are measured first. Ordinary ones are shuffled once and joined by a hash table in the task
+that receives them. Those too large for this are joined across the cluster, to equal effect.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
-from itertools import groupby
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -17,12 +23,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from typefill.execution.joins import skew_join
+from typefill.execution.joins import Lookup, skew_join
 from typefill.execution.scratch import Staged, materialize, stage
 from typefill.graph.chains import follow_chains
-from typefill.llm.workers import map_texts
+from typefill.llm.workers import MIB, map_batches, map_texts, text_or_empty
 
 MAX_TURNS = 256
+THREAD_BYTES = 8 * MIB
+
+# What a message takes up in a task beside its text.
+_MESSAGE_BYTES = 512
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)+")
 _FENCE = re.compile(r" {0,3}(```|~~~)")
@@ -38,6 +48,19 @@ _PARSED = pa.struct(
     ]
 )
 _PARSED_TYPE = "body string, passages array<struct<hash: long, level: long, size: long>>"
+_ENTRY = pa.struct(
+    {"turn": pa.int64(), "role": pa.string(), "content": pa.string(), "by_quote": pa.bool_()}
+)
+_PART = {
+    "first_turn": pa.int64(),
+    "branches_from": pa.int64(),
+    "part": pa.int64(),
+    "messages": pa.list_(_ENTRY),
+}
+_PART_TYPE = (
+    "first_turn long, branches_from long, part long,"
+    " messages array<struct<turn: long, role: string, content: string, by_quote: boolean>>"
+)
 
 _LAST_TURN = 2**63 - 1
 # Every message says and, at this level, quotes the passage -1, which links it to the one before.
@@ -84,16 +107,71 @@ def _parse_messages(texts: pa.Array) -> pa.Array:
     return pa.array(map(parse_message, texts.to_pylist()), _PARSED)
 
 
-def _parsed(messages: DataFrame) -> Staged:
-    """`(message, role, body, passages)`; `message` is a key that sorts by thread and turn."""
-    key = F.struct(
-        F.col("conv_id"),
+def _keyed(messages: DataFrame) -> DataFrame:
+    """`(conv_id, turn, variant, role, text)`; `variant` tells the messages of one turn apart."""
+    return messages.select(
+        "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         F.xxhash64(F.isnull("role"), "role", "text").alias("variant"),
+        F.make_valid_utf8(F.coalesce("role", F.lit("unknown"))).alias("role"),
+        text_or_empty("text").alias("text"),
     )
-    once = messages.select(key.alias("message"), "role", "text").distinct()
+
+
+def _branches(thread: Iterable[dict]) -> list[tuple[int | None, list[tuple]]]:
+    """The chains of answers among one thread's sorted rows, each with the turn that it answers."""
+    entries, branches, speakers, unanswered = [], [], {}, {}
+    for turn, tied in groupby(thread, itemgetter("turn")):
+        said, previous = {}, len(entries) - 1
+        for _, copies in groupby(tied, itemgetter("variant")):
+            row, quoted = next(copies), Counter()
+            parsed = parse_message(row["text"])
+            for passage, level, size in parsed["passages"]:
+                if level == 0:
+                    said[passage] = len(entries)
+                elif passage in speakers:
+                    quoted[level, speakers[passage]] += size
+            merits = [(-level, size, speaker) for (level, speaker), size in quoted.items()]
+            parent = max(merits)[2] if merits else previous
+            branch = unanswered[len(entries)] = unanswered.pop(parent, [])
+            if not branch:
+                branches.append((entries[parent][0] if parent >= 0 else None, branch))
+            stated = None if turn == _LAST_TURN else turn
+            entries.append((stated, row["role"], parsed["body"], bool(merits)))
+            branch.append(entries[-1])
+        speakers |= said
+    return branches
+
+
+def _link_threads(max_turns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if (first := next(batches, None)) is None:
+        return
+    schema = pa.schema({"conv_id": first["conv_id"].type, **_PART})
+    rows = (row for batch in chain([first], batches) for row in batch.to_pylist())
+    parts, n_bytes = [], 0
+    for conv_id, thread in groupby(rows, itemgetter("conv_id")):
+        for answered, entries in _branches(thread):
+            for part, start in enumerate(range(0, len(entries), max_turns)):
+                head = conv_id, entries[0][0], None if part else answered, part
+                parts.append(dict(zip(schema.names, (*head, entries[start : start + max_turns]))))
+            n_bytes += sum(len(content) + _MESSAGE_BYTES for _, _, content, _ in entries)
+        if n_bytes > 2 * MIB:
+            yield pa.RecordBatch.from_pylist(parts, schema)
+            parts, n_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(parts, schema)
+
+
+def _linked_in_tasks(keyed: DataFrame, max_turns: int) -> DataFrame:
+    ordered = keyed.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "variant")
+    schema = f"conv_id {keyed.schema['conv_id'].dataType.simpleString()}, {_PART_TYPE}"
+    return map_batches(ordered, partial(_link_threads, max_turns), schema)
+
+
+def _parsed(keyed: DataFrame) -> Staged:
+    """`(message, role, body, passages)`; `message` is a key that sorts by thread and turn."""
+    key = F.struct("conv_id", "turn", "variant").alias("message")
     parsed = map_texts(_parse_messages, "text", _PARSED_TYPE)
-    rows = once.withColumn("parsed", parsed).select("message", "role", "parsed.*")
+    rows = keyed.distinct().withColumn("parsed", parsed).select(key, "role", "parsed.*")
     return stage(rows, n_passages=F.sum(F.size("passages") + 1))
 
 
@@ -153,6 +231,33 @@ def _turn(message: str) -> Column:
     return F.nullif(F.col(message)["turn"], F.lit(_LAST_TURN))
 
 
+def _linked_across_tasks(keyed: DataFrame, max_turns: int) -> DataFrame:
+    parsed = _parsed(keyed)
+    parents = materialize(_parents(parsed))
+    continuing = parents.groupBy("parent").agg(F.min("message")).toDF("target", "node")
+    chains = follow_chains(continuing).withColumnRenamed("node", "message")
+    place = F.coalesce("hops", F.lit(0))
+    entry = F.struct(
+        _turn("message").alias("turn"),
+        "role",
+        F.col("body").alias("content"),
+        F.coalesce("by_quote", F.lit(False)).alias("by_quote"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(place, entry.alias("entry"))))["entry"]
+    parts = (
+        parsed.rows.join(parents, "message", "left")
+        .join(chains, "message", "left")
+        .withColumns({"first": F.coalesce("last", "message"), "part": F.floor(place / max_turns)})
+        .groupBy("first", "part")
+        .agg(
+            F.max(F.when(place == 0, _turn("parent"))).alias("branches_from"),
+            in_order.alias("messages"),
+        )
+    )
+    first_turn = _turn("first").alias("first_turn")
+    return parts.select("first.conv_id", first_turn, "branches_from", "part", "messages")
+
+
 def chat_text(messages: Column | str) -> Column:
     """An array of `(role, content)` messages in the ChatML layout."""
     layout = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -160,7 +265,9 @@ def chat_text(messages: Column | str) -> Column:
     return F.array_join(turns, "")
 
 
-def build_conversations(messages: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
+def build_conversations(
+    messages: DataFrame, max_turns: int = MAX_TURNS, thread_bytes: int = THREAD_BYTES
+) -> DataFrame:
     """The `(conv_id, turn, role, text)` messages of threads as conversations in reply order.
 
     A message answers the earlier one of its thread from which it quotes most text at the
@@ -174,35 +281,22 @@ def build_conversations(messages: DataFrame, max_turns: int = MAX_TURNS) -> Data
 
     Exact repeats count once. Different messages with one turn all stay, and do not answer each
     other. A null turn comes last, a null role is `unknown`, a null text is empty, and null is a
-    thread like any other. Further columns are ignored. No thread is gathered in one task.
+    thread like any other. Further columns are ignored. A thread of more than `thread_bytes` is
+    never gathered in one task; that bound chooses the plan and has no effect on the result.
     """
-    parsed = _parsed(messages)
-    parents = materialize(_parents(parsed))
-    continuing = parents.groupBy("parent").agg(F.min("message")).toDF("target", "node")
-    chains = follow_chains(continuing).withColumnRenamed("node", "message")
-    place = F.coalesce("hops", F.lit(0))
-    entry = F.struct(
-        _turn("message").alias("turn"),
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.col("body").alias("content"),
-        F.coalesce("by_quote", F.lit(False)).alias("by_quote"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(place, entry.alias("entry"))))["entry"]
-    parts = (
-        parsed.rows.join(parents, "message", "left")
-        .join(chains, "message", "left")
-        .withColumns({"first": F.coalesce("last", "message"), "part": F.floor(place / max_turns)})
-        .groupBy("first", "part")
-        .agg(
-            F.max(F.when(place == 0, _turn("parent"))).alias("branches_from"),
-            in_order.alias("messages"),
+    if max_turns < 1:
+        raise ValueError("A conversation has room for at least one turn.")
+    keyed, thread = _keyed(messages), F.xxhash64("conv_id").alias("thread")
+    n_bytes = F.sum(F.octet_length("text") + F.octet_length("role") + _MESSAGE_BYTES)
+    sizes = keyed.groupBy(thread).agg(n_bytes.alias("n_bytes"))
+    large = Lookup.measure(sizes.where(F.col("n_bytes") > thread_bytes).select("thread"))
+    if large.rows.isEmpty():
+        parts = _linked_in_tasks(keyed, max_turns)
+    else:
+        others, oversized = (
+            large.join(keyed.select("*", thread), ["thread"], how).drop("thread")
+            for how in ("left_anti", "left_semi")
         )
-    )
-    return parts.select(
-        "first.conv_id",
-        _turn("first").alias("first_turn"),
-        "branches_from",
-        "part",
-        "messages",
-        chat_text("messages").alias("text"),
-    )
+        parts = _linked_in_tasks(others, max_turns)
+        parts = parts.unionByName(_linked_across_tasks(oversized, max_turns))
+    return parts.withColumn("text", chat_text("messages"))
