@@ -191,10 +191,11 @@ EXAMPLES = {
         english(("u", "T", 2, 2), ("u", "Z", 1, 2), ("w", "Z", 1, 1)),
     ),
     "cross_language_agreement": (LINKED, english(("de", 2, 1, 0.5))),
-    # The pairs of c and u rest on a for one third and on b for two; that of w on a alone.
+    # The pairs of c and u rest on a for one third and on b for two. The objects of r are
+    # 3/4 T and 3/4 U, so w gets both types, from a alone.
     "trace_assertion_influence": (
         graph(f"{STAR}, y r a, y r a, y r a, y r w, far s x", "a T, b T, b T, far T, a U"),
-        english(("a", "T", 2 * 1 / 3 + 1, 3), ("b", "T", 2 * 2 / 3, 3)),
+        english(("a", "T", 2 * 1 / 3 + 1, 3), ("b", "T", 2 * 2 / 3, 3), ("a", "U", 1.0, 1)),
     ),
     "holdout_threshold_sweep": (
         HELD_OUT,
