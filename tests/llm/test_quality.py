@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, frame, prose
+from tests.llm.support import ODD_TEXTS, frame, prose, read_rows
 from tests.support import assert_same_rows
 from typefill.llm.quality import combine_with_sites, judge_quality, keep_good, site_of
 from typefill.llm.queries import document_site
@@ -134,6 +134,48 @@ def test_an_insult_is_known_by_its_stem_in_any_case_and_weighed_against_the_leng
     assert_same_rows(frame(spark, "text", zip(cases)).select("text", odds > 0), [*cases.items()])
 
 
+def made_up_words(seed, how_many, letters="jkqvwxyz"):
+    chance = random.Random(seed)
+    return ["".join(chance.choices(letters, k=9)) for _ in range(how_many)]
+
+
+def test_every_telling_word_is_a_cue_of_each_label_that_it_goes_with(spark):
+    # The 300 insults are made up. Each is in ten of the labelled texts.
+    insults, plain = made_up_words(0, 300), prose(0, 240_000).split()
+    endings = enumerate(insults * 10 + made_up_words(0, 9000, "abcdefgh"))
+    texts = [(" ".join([*plain[20 * n : 20 * n + 20], word]), int(n < 3000)) for n, word in endings]
+    docs = frame(spark, "doc_id text toxic", [(n, *row) for n, row in enumerate(texts)])
+    docs = docs.withColumn("quality", 1 - F.col("toxic"))
+    classifier = TextClassifier.train(docs, docs, ["quality", "toxic"])
+    unseen = frame(spark, "text", [(f"{prose(20_000, 20)} {word}",) for word in insults])
+    odds = classifier.evidence("text")["toxic"] + classifier.priors["toxic"]
+    assert unseen.where(odds > 0).count() == len(insults)
+    assert len(classifier.cues) == 2
+    for cues in classifier.cues:
+        assert all(f"{word} ".encode().startswith(tuple(cues)) for word in insults)
+
+
+def test_labelled_near_copies_count_once_and_hide_no_insult_of_any_language(spark, test_data):
+    docs = {doc["doc_id"]: doc for doc in read_rows(test_data / "sf0.1", "documents")}
+    columns = "doc_id text lang quality toxic"
+    known = [docs[row["doc_id"]] | row for row in read_rows(test_data / "sf0.1", "labels")]
+    rows = [[row[name] for name in columns.split()] for row in known]
+    # A made-up rant, posted 300 times with one word changed.
+    rant = made_up_words(1, 120)
+    for n in range(300):
+        text = " ".join([*rant[: n % 120], f"edit{n}", *rant[n % 120 + 1 :]])
+        rows.append([3 * (10**6 + n) + 1, text, "en", 1, 1])
+    table, is_hidden = frame(spark, columns, rows), F.col("doc_id") % 3 == 0
+    classifier = TextClassifier.train(table, table.where(~is_hidden), ["quality", "toxic"])
+    odds = classifier.evidence("text")["toxic"] + classifier.priors["toxic"]
+    toxic = table.where(is_hidden).where("toxic = 1 AND quality = 1")
+    flagged = toxic.select("lang", (odds > 0).cast("int").alias("flagged"))
+    recalls = dict(flagged.groupBy("lang").avg("flagged").collect())
+    assert len(recalls) == 4 and min(recalls.values()) >= 0.9, recalls
+    rate = sum(row["toxic"] for row in known) / len(known)
+    assert classifier.priors["toxic"] == pytest.approx(math.log(rate / (1 - rate)), abs=0.1)
+
+
 def test_the_bound_on_labelled_rows_holds(spark):
     classifier = TextClassifier.train(*made_up_corpus(spark), ["quality"], max_labelled=1)
     assert abs(classifier.priors["quality"]) == pytest.approx(math.log(3))

@@ -2,6 +2,7 @@
 
 Such a stem is a cue of the label that it goes with. The cues of a label are also counted together,
 so that what was learned from its common cues carries over to those with few examples.
+A text has few of the cues, so they are held sparsely and there may be any number of them.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 
 from typefill.execution.scratch import Scratch
 from typefill.llm.arrays import distinct, lists, structs
+from typefill.llm.near_copies import N_HASHES, first_copies, sketches
 from typefill.llm.words import ALPHANUMERIC, Words, as_lines
 from typefill.llm.workers import MIB, map_batches, map_texts, slices, text_or_empty
 
 MAX_LABELLED = 20_000
-N_CUES = 64
 
 # Kinds of byte: capitals, digits, sentence marks, line ends, spaces, letters, and other symbols.
 _BYTE_KINDS = (rb"[A-Z]", rb"[0-9]", rb"[.,;:?'\"-]", rb"\n", rb"\s", rb"[a-z\x80-\xFF]", rb".")
@@ -40,9 +41,6 @@ _LONGEST_WORD = 30
 _MIN_TEXTS = 3
 # The bar for a cue is set so that at most about this many of the tested stems pass it by chance.
 _CHANCE_CUES = 3
-_N_RANKED = 4096
-_CANDIDATES_PER_CUE = 4
-_MAX_OVERLAP = 0.9
 # Cues are weighed against a rate of one in so many words; a long text has some by chance.
 _WORDS_PER_CUE = (30, 300)
 _RIDGE = 0.1
@@ -91,37 +89,78 @@ def _stems(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater(sizes, length), pc.binary_slice(folded, 0, length), None)
 
 
-def _features(cues: list[bytes], texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's shape and its numbers of words, by cue and in all. No cue may start another."""
+def _features(cues: list[list[bytes]], texts: pa.Array) -> pa.StructArray:
+    """Each text's `shape`, its `n_words`, and as `hits` the cue of every word that has one.
+
+    The cues are numbered through all labels. No cue may start another of its label.
+    """
     words = Words.of(texts, ALPHANUMERIC)
     numbers, vocabulary = words.numbered()
-    matches = [pc.index_in(stems, pa.array(cues, stems.type)) for stems in _stems(vocabulary)]
-    places = pc.coalesce(*matches).fill_null(-1).to_numpy()[numbers]
-    found = np.flatnonzero(places >= 0)
-    counts = np.zeros((len(texts), len(cues)), np.int32)
-    np.add.at(counts, (words.owners()[found], places[found]), 1)
-    return _shapes(texts, words, numbers), counts, words.counts
-
-
-def _listed_features(cues: list[bytes], texts: pa.Array) -> pa.Array:
-    shapes, counts, n_words = _features(cues, texts)
+    stems = pa.chunked_array(list(_stems(vocabulary)))
+    places, first = np.empty((len(vocabulary), len(cues)), np.int32), 0
+    for label, own in enumerate(cues):
+        matches = pc.add(pc.index_in(stems, pa.array(own, stems.type)), first).fill_null(-1)
+        places[:, label] = matches.to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1).max(axis=0)
+        first += len(own)
+    found, labels = np.nonzero((places >= 0)[numbers])
+    n_hits = np.diff(np.searchsorted(found, words.offsets))
     return structs(
-        shape=lists(shapes.ravel(), [shapes.shape[1]] * len(texts)),
-        counts=lists(counts.ravel(), [len(cues)] * len(texts)),
-        n_words=n_words,
+        shape=lists(_shapes(texts, words, numbers).ravel(), [_N_SHAPE_FIGURES] * len(texts)),
+        hits=lists(places[numbers[found], labels], n_hits),
+        n_words=words.counts,
     )
 
 
-def _design(
-    cues: dict[bytes, int], shapes: np.ndarray, counts: np.ndarray, n_words: np.ndarray
-) -> np.ndarray:
-    """The shape, which cues occur, and for each label how many of its cues and how densely."""
-    columns, labels = [shapes, counts > 0], np.array(list(cues.values()))
-    for label in np.unique(labels):
-        hits = counts[:, labels == label].sum(axis=1)
-        columns += [hits > 0, hits > 1, hits > 2]
-        columns += [hits / (hits + 1 + n_words / spacing) for spacing in _WORDS_PER_CUE]
-    return np.column_stack(columns)
+@dataclass(frozen=True)
+class _Design:
+    """A row for each text: `dense` figures, and after them zeros but for ones at given cells."""
+
+    dense: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    width: int
+
+    @classmethod
+    def of(cls, cues: list[list[bytes]], features: pa.StructArray) -> _Design:
+        """The shape, for each label how many of its cues occur and how densely, and which cues."""
+        shapes, listed, n_words = features.flatten()
+        n_texts, n_words, ends = len(features), n_words.to_numpy(), np.cumsum([*map(len, cues)])
+        owners = np.repeat(np.arange(n_texts), listed.value_lengths().to_numpy())
+        places = listed.flatten().to_numpy()
+        labels = np.searchsorted(ends, places, "right")
+        figures = [shapes.flatten().to_numpy().reshape(n_texts, _N_SHAPE_FIGURES)]
+        for label in range(len(cues)):
+            hits = np.bincount(owners[labels == label], minlength=n_texts)
+            figures += [hits > 0, hits > 1, hits > 2]
+            figures += [hits / (hits + 1 + n_words / spacing) for spacing in _WORDS_PER_CUE]
+        dense, (rows, present) = np.column_stack(figures), _distinct_pairs(owners, places)
+        return cls(dense, rows, dense.shape[1] + present, dense.shape[1] + int(ends[-1]))
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        of_cues = np.bincount(self.rows, weights[self.columns], len(self.dense))
+        return np.einsum("ij,j->i", self.dense, weights[: self.dense.shape[1]]) + of_cues
+
+    def transposed_times(self, values: np.ndarray) -> np.ndarray:
+        of_cues = np.bincount(self.columns, values[self.rows], self.width)[self.dense.shape[1] :]
+        return np.concatenate([np.einsum("ij,i->j", self.dense, values), of_cues])
+
+
+def _without_near_copies(sample: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """One text of each group of near copies, or one for each way in which its texts are labelled.
+
+    The few words by which differently labelled copies differ are the telling ones.
+    """
+    digest = F.sha2("text", 256).alias("digest")
+    sketch = map_texts(sketches, "text", "array<int>").alias("sketch")
+    verdict = F.xxhash64(*(F.coalesce(F.round(name), F.lit(-1)) for name in labels))
+    rows = sample.select(digest, sketch, verdict.alias("verdict")).toArrow().sort_by("digest")
+    groups = first_copies(pc.list_flatten(rows["sketch"]).to_numpy().reshape(len(rows), N_HASHES))
+    kinds = np.column_stack([groups, rows["verdict"].to_numpy()])
+    repeats = np.delete(np.arange(len(rows)), np.unique(kinds, axis=0, return_index=True)[1])
+    if not len(repeats):
+        return sample
+    repeated = sample.sparkSession.createDataFrame(rows.select(["digest"]).take(repeats))
+    return sample.select("*", digest).join(F.broadcast(repeated), "digest", "anti").drop("digest")
 
 
 def _tally_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,72 +191,76 @@ def _surprise(ones: Column, n_texts: Column, rate: float) -> Column:
     return F.when((ones > n_texts * rate) == (rate < 0.5), F.round(sum(parts), 6)).otherwise(0)
 
 
-def _ranked_stems(sample: DataFrame, labels: Sequence[str], scratch: Scratch) -> dict[bytes, int]:
-    """The stems that go with a label beyond chance, the best first, and that label's number."""
-    surprises = [
-        F.struct(_surprise(F.col(name), F.col(f"n_{name}"), rate), F.lit(labels.index(name)))
+def _ranked_stems(sample: DataFrame, labels: Sequence[str], scratch: Scratch) -> list[list[bytes]]:
+    """For each label, all the stems that go with it beyond chance, the best first."""
+    surprises = {
+        name: _surprise(F.col(name), F.col(f"n_{name}"), rate)
         for name, rate in zip(labels, sample.agg(*map(F.avg, labels)).first())
         if rate is not None and 0 < rate < 1
-    ]
+    }
     if not surprises:
-        return {}
+        return [[] for _ in labels]
     schema = ", ".join(["stem binary", *(f"n_{name} double, {name} double" for name in labels)])
     tallies = map_batches(sample.select("text", *labels), _tally_stems, schema)
-    best = F.array_max(F.array(*surprises)).cast("struct<surprise: double, label: int>")
     tested = scratch.stage(
         tallies.groupBy("stem")
         .agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
         .where(F.array_max(F.array(*(f"n_{name}" for name in labels))) >= _MIN_TEXTS)
-        .select("stem", best["surprise"].alias("surprise"), best["label"].alias("label"))
+        .select("stem", *(surprises.get(name, F.lit(0.0)).alias(name) for name in labels))
     )
-    ranked = (
-        tested.rows.where(F.col("surprise") > math.log1p(tested.n_rows / _CHANCE_CUES))
-        .orderBy(F.desc("surprise"), F.length("stem").desc(), "stem")
-        .limit(_N_RANKED)
+    bar = math.log1p(tested.n_rows / _CHANCE_CUES)
+    passed = tested.rows.where(F.array_max(F.array(*labels)) > bar).collect()
+    rankings = (
+        sorted((-row[name], -len(row.stem), bytes(row.stem)) for row in passed if row[name] > bar)
+        for name in labels
     )
-    return {bytes(row.stem): row.label for row in ranked.collect()}
+    return [[stem for *_, stem in ranking] for ranking in rankings]
 
 
-def _unnested(stems: Iterable[bytes], n_wanted: int) -> list[bytes]:
-    """The first stems, passing over those that start, or start with, a chosen one."""
-    chosen: list[bytes] = []
+def _unnested(stems: Iterable[bytes]) -> list[bytes]:
+    """The stems but those that start, or start with, a chosen one, so that a word counts once."""
+    chosen, taken_starts = set(), set()
     for stem in stems:
-        if len(chosen) == n_wanted:
-            break
-        if not any(stem.startswith(other) or other.startswith(stem) for other in chosen):
-            chosen.append(stem)
-    return chosen
-
-
-def _distinct_cues(counts: np.ndarray, n_cues: int) -> list[int]:
-    """The first candidates, passing over rare ones that merely accompany a chosen one.
-
-    Those are mostly ordinary words of a few near copies that share a label.
-    """
-    is_present, chosen = counts > 0, []
-    n_texts = is_present.sum(axis=0)
-    is_open = n_texts > 0
-    while is_open.any() and len(chosen) < n_cues:
-        chosen.append(best := int(is_open.argmax()))
-        accompanies = is_present[is_present[:, best]].sum(axis=0) >= _MAX_OVERLAP * n_texts
-        is_open &= ~(accompanies & (2 * n_texts < n_texts[best]))
-        is_open[best] = False
-    return chosen
-
-
-def _fit_logistic(features: np.ndarray, truth: np.ndarray) -> np.ndarray:
+        starts = [stem[:length] for length in range(1, len(stem) + 1)]
+        if stem not in taken_starts and chosen.isdisjoint(starts):
+            chosen.add(stem)
+            taken_starts.update(starts)
+    return sorted(chosen)
+
+
+def _newton_step(design: _Design, spread: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """The gradient over the curvature, by conjugate gradients, which need no cue-by-cue matrix."""
+    n_dense = design.dense.shape[1]
+    inverse = np.linalg.inv((design.dense.T * spread) @ design.dense + _RIDGE * np.eye(n_dense))
+    diagonal = design.transposed_times(spread)[n_dense:] + _RIDGE
+
+    def roughly_solved(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([inverse @ values[:n_dense], values[n_dense:] / diagonal])
+
+    step, residual, direction = np.zeros(design.width), gradient, roughly_solved(gradient)
+    error = first_error = residual @ direction
+    while error > _TOLERANCE * first_error:
+        curved = design.transposed_times(spread * design.times(direction)) + _RIDGE * direction
+        length = error / (direction @ curved)
+        step, residual = step + length * direction, residual - length * curved
+        guess = roughly_solved(residual)
+        error, previous = residual @ guess, error
+        direction = guess + error / previous * direction
+    return step
+
+
+def _fit_logistic(design: _Design, truth: np.ndarray) -> np.ndarray:
     """Ridge-regularised weights by Newton's method, with steps halved until the loss falls."""
 
     def loss(weights: np.ndarray) -> float:
-        logits = features @ weights
+        logits = design.times(weights)
         return (np.logaddexp(0, logits) - truth * logits).sum() + _RIDGE * weights @ weights / 2
 
-    weights = np.zeros(features.shape[1])
+    weights = np.zeros(design.width)
     while True:
-        chance = (1 + np.tanh(features @ weights / 2)) / 2
-        gradient = features.T @ (chance - truth) + _RIDGE * weights
-        curvature = (features.T * (chance * (1 - chance))) @ features
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), gradient)
+        chance = (1 + np.tanh(design.times(weights) / 2)) / 2
+        gradient = design.transposed_times(chance - truth) + _RIDGE * weights
+        step = _newton_step(design, chance * (1 - chance), gradient)
         if gradient @ step < _TOLERANCE:
             return weights
         while loss(weights - step) > loss(weights):
@@ -225,23 +268,25 @@ def _fit_logistic(features: np.ndarray, truth: np.ndarray) -> np.ndarray:
         weights -= step
 
 
-def _evidence_weights(features: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, float]:
+def _evidence_weights(
+    cues: list[list[bytes]], features: pa.StructArray, truth: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Weights that give a log likelihood ratio, and the log odds of the label itself."""
     is_labelled = ~np.isnan(truth)
-    truth = truth[is_labelled]
+    design, truth = _Design.of(cues, features.filter(is_labelled)), truth[is_labelled]
     prior = float(np.log((truth.sum() + 0.5) / (len(truth) - truth.sum() + 0.5)))
     if len(set(truth)) < 2:
-        return np.zeros(features.shape[1]), prior
-    weights = _fit_logistic(features[is_labelled], truth)
+        return np.zeros(design.width), prior
+    weights = _fit_logistic(design, truth)
     weights[0] -= prior
     return weights, prior
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """The cues with their labels' numbers, and each label's weights and log odds in training."""
+    """Each label's cues, its weights and its log odds in training."""
 
-    cues: dict[bytes, int]
+    cues: list[list[bytes]]
     weights: dict[str, np.ndarray]
     priors: dict[str, float]
 
@@ -252,14 +297,14 @@ class TextClassifier:
         labels: DataFrame,
         label_columns: Sequence[str],
         max_labelled: int = MAX_LABELLED,
-        n_cues: int = N_CUES,
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> TextClassifier:
         """Fit on up to `max_labelled` labelled documents, which are drawn by a hash of the id.
 
         Labels are 0 or 1; a null one is left out, and several of one id or one text are averaged,
-        so copies count once. A label that has fewer than two values yields no evidence.
+        so copies count once, as do near copies that are labelled alike. A label that has fewer
+        than two values yields no evidence.
         """
         names = [f"label_{n}" for n in range(len(label_columns))]
         means = [F.avg(name).alias(name) for name in names]
@@ -278,17 +323,13 @@ class TextClassifier:
             likely = labelled.rows.where(lot < 2 * max_labelled + 50)
             drawn = likely.orderBy(lot, "id").limit(max_labelled)
             sample = scratch.keep(texts.join(F.broadcast(drawn), "id").groupBy("text").agg(*means))
-            ranked = _ranked_stems(sample, names, scratch)
-            candidates = _unnested(ranked, _CANDIDATES_PER_CUE * n_cues)
-            fields = "shape array<double>, counts array<int>, n_words long"
-            features = map_texts(partial(_listed_features, candidates), "text", fields)
-            rows = sample.withColumn("features", features).select("features.*", *names).toArrow()
-        shapes = pc.list_flatten(rows["shape"]).to_numpy().reshape(len(rows), _N_SHAPE_FIGURES)
-        counts = pc.list_flatten(rows["counts"]).to_numpy().reshape(len(rows), len(candidates))
-        chosen = _distinct_cues(counts, n_cues)
-        cues = {candidates[place]: ranked[candidates[place]] for place in chosen}
-        matrix = _design(cues, shapes, counts[:, chosen], rows["n_words"].to_numpy())
-        weights, priors = zip(*(_evidence_weights(matrix, rows[n].to_numpy()) for n in names))
+            sample = _without_near_copies(sample, names)
+            cues = [_unnested(stems) for stems in _ranked_stems(sample, names, scratch)]
+            fields = "shape array<double>, hits array<int>, n_words long"
+            described = map_texts(partial(_features, cues), "text", fields)
+            rows = sample.select(described.alias("features"), *names).toArrow()
+        fit = partial(_evidence_weights, cues, rows["features"].combine_chunks())
+        weights, priors = zip(*(fit(rows[name].to_numpy()) for name in names))
         return cls(cues, dict(zip(label_columns, weights)), dict(zip(label_columns, priors)))
 
     def evidence(self, text: Column | str) -> Column:
@@ -297,7 +338,7 @@ class TextClassifier:
         return map_texts(self._weigh, text, fields)
 
     def _weigh(self, texts: pa.Array) -> pa.StructArray:
-        shapes, counts, n_words = _features(list(self.cues), texts)
-        features, is_blank = _design(self.cues, shapes, counts, n_words), n_words == 0
-        ratios = {name: (features * weights).sum(axis=1) for name, weights in self.weights.items()}
+        features = _features(self.cues, texts)
+        design, is_blank = _Design.of(self.cues, features), features.field("n_words").to_numpy() < 1
+        ratios = {name: design.times(weights) for name, weights in self.weights.items()}
         return structs(**{name: pa.array(ratio, mask=is_blank) for name, ratio in ratios.items()})
