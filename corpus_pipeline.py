@@ -32,7 +32,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     identifier = LanguageIdentifier.train(docs)
     if not identifier.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identifier.keep_identified(docs)
+    return identifier.keep_fitting(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """The planted documents here are made up, the insults too."""
 
 import inspect
+import random
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, read_rows, write_corpus
+from tests.llm.support import ODD_TEXTS, frame, plan_of, read_rows, write_corpus
 from typefill.llm import queries
 from typefill.llm.tables import read_table
 
@@ -61,6 +62,23 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents(spark, corpus,
     assert docs.count() == len(new) and docs.where(F.col("n_tokens") == 0).isEmpty()
 
 
+def test_the_language_stage_drops_gibberish_and_unlearned_languages(spark, test_data):
+    data_dir = str(test_data / "sf0.01")
+    docs = [(doc["doc_id"], doc["text"], doc["lang"]) for doc in read_rows(data_dir, "documents")]
+    clean = {row["doc_id"] for row in read_rows(data_dir, "labels") if row["quality"]}
+    known = [doc for doc in docs if doc[0] in clean and doc[2] != "es"]
+    # The only text of a rare language and the gibberish are made up.
+    known += [(7000, "Сегодня с утра идёт дождь, и мы остаёмся дома читать книги.", "ru"), known[0]]
+    unlearned = [(n, text, None) for n, text, lang in docs if lang == "es" and len(text) > 1000]
+    noise = ["".join(random.Random(n).choices("abcdefgjkqvwxyz  ", k=400)) for n in range(2)]
+    gibberish = [(7001, noise[0], None), (7002, noise[1], "en"), (7003, noise[1], "en")]
+    table = frame(spark, "doc_id text lang", known + unlearned + gibberish)
+    kept = corpus_pipeline.filter_language(spark, table, data_dir)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(doc[0] for doc in known)
+    assert kept.columns == table.columns
+    assert plan_of(kept.select("doc_id")).count("EvalPython") == 1
+
+
 def test_run_gives_the_ids_of_most_documents(spark, test_data):
     result = corpus_pipeline.run(spark, str(test_data / "sf0.001"))
     assert result.columns == ["doc_id", "lang", "source", "ids", "n_tokens"]

@@ -9,6 +9,7 @@ A gram, which is a string of a few bytes, is kept as an integer: a leading 1, th
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from typefill.execution.joins import Lookup
 from typefill.execution.scratch import Scratch
 from typefill.llm.arrays import bytes_of, structs
 from typefill.llm.count_tables import Counts, CountTable
@@ -29,6 +31,12 @@ UNDETERMINED = "und"
 MIN_SCORE = 0.5
 MAX_LANGUAGES = 10_000
 
+# A language's usual bits per byte are those that this share of its texts stay within. Near copies
+# code each other almost for free, so a lower rate than that of ordinary prose is not believed.
+_USUAL_SHARE, _LEAST_USUAL_RATE = 0.9, 2.0
+# A text fits a language up to so many times the usual rate, with bits to spare for a name or a key.
+_MAX_RATE_FACTOR, _SPARE_BITS = 2, 256
+
 _BATCH_BYTES = 2 * MIB
 _GRAMS_PER_SHARD = 500_000
 # As a byte after its context a gram has `count`. As a context it has the `total` and the number
@@ -171,6 +179,50 @@ class LanguageIdentifier:
         is_wanted = predicted["lang_pred"].isin(self.languages if wanted is None else wanted)
         return docs.where(is_wanted & (predicted["score"] >= min_score))
 
+    def keep_fitting(
+        self, docs: DataFrame, text_column: str = "text", lang_column: str = "lang"
+    ) -> DataFrame:
+        """Like `keep_identified`, but without gibberish and texts in languages that are not known.
+
+        The score only compares the learned languages with each other. Here a text also goes if it
+        needs far more bits per byte than is usual among the documents that state its predicted
+        language. A few words are too little to tell, and stay.
+        """
+        key, rate = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "rate"))
+        bits, n_bytes = F.col("bits"), F.col("n_bytes")
+        with Scratch(docs.sparkSession) as scratch:
+            coded = scratch.keep(self._coded_unseen(docs, text_column, lang_column))
+            usual = F.percentile_approx(bits / n_bytes, _USUAL_SHARE)
+            bound = _MAX_RATE_FACTOR * F.greatest(usual, F.lit(_LEAST_USUAL_RATE))
+            bounds = dict(coded.dropna().groupBy("lang").agg(bound).collect())
+            if not bounds:
+                return self.keep_identified(docs, text_column=text_column)
+            rates = coded.select("key", (bits - _SPARE_BITS) / n_bytes).toDF(key, rate)
+            costly = rates.where(F.col(rate) > min(bounds.values()))
+            suspects = Lookup.measure(costly.groupBy(key).agg(F.min(rate).alias(rate)))
+        predicted = self._predictions(text_column)
+        by_language = F.map_from_arrays(F.lit(list(bounds)), F.lit(list(bounds.values())))
+        is_foreign = F.col(rate) > F.try_element_at(by_language, predicted["lang_pred"])
+        # A barely learned language wins foreign texts by expecting nothing, and saves no bit.
+        is_foreign |= (predicted["code_bits"] - _SPARE_BITS) / 8 > F.octet_length(text_column)
+        fits = F.when(is_foreign, False).otherwise(predicted["score"] >= MIN_SCORE)
+        rated = suspects.join(docs.withColumn(key, F.xxhash64(text_column)), [key], "left")
+        return rated.where(fits).drop(key, rate)
+
+    def _coded_unseen(self, docs: DataFrame, text_column: str, lang_column: str) -> DataFrame:
+        """`(key, lang, n_bytes, bits)` for each distinct text, coded by the other half's trees.
+
+        Trees that have counted a text know even gibberish by heart.
+        """
+        key, halves = F.xxhash64(text_column), []
+        for half in (0, 1):
+            is_own = F.pmod(key, F.lit(2)) == half
+            other = self.train(docs.where(~is_own), self.order, text_column, lang_column)
+            bits = other._predictions(text_column)["code_bits"]
+            columns = key, F.col(lang_column).cast("string"), F.octet_length(text_column), bits
+            halves.append(docs.where(is_own).select(*columns))
+        return halves[0].union(halves[1]).toDF("key", "lang", "n_bytes", "bits").distinct()
+
     def _predictions(self, text_column: str) -> dict[str, Column]:
         fields = "lang string, score double, bits double"
         best = map_texts(self._choose, text_column, fields, _BATCH_BYTES)
