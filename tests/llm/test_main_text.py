@@ -18,6 +18,7 @@ LINKS = "".join(f'<li><a href="/{n}">section {n}</a>' for n in range(8))
 STORY = f"<h1>Title</h1><p>{A}</p><p>Yes.</p><p>{B}</p><p>{C}</p>"
 BLOCKS = ["Title", A, "Yes.", B, C]
 REPLIES = "".join(f"<div><p>{prose(n, 90)}</p></div>" for n in range(10, 18))
+TEASER = f"<article><h1>Read next</h1><p>{OTHER}</p></article>"
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{STORY}"
@@ -44,6 +45,14 @@ LAYOUTS = {
     "wrapped in a form": f'<form><div class="sidebar-layout"><ul>{LINKS}</ul><div>{STORY}</div>',
     "line breaks": f'<div class="menu">{OTHER}</div><div>' + "<br>\n<br>".join(BLOCKS) + "</div>",
     "bare": STORY,
+    "a teaser before": f"{TEASER}<div>{STORY}</div>",
+    "a teaser after": f"<div>{STORY}</div>{TEASER}",
+    "a long teaser": f"<div>{STORY}</div><article><h1>Read next</h1><p>{D}</p></article>",
+    "only the teaser has a title": f"<div>{TEASER}<div>{STORY.replace('h1>', 'h2>')}</div></div>",
+    "an article and a teaser": f"<article>{STORY}</article>{TEASER}",
+    "split over articles": f"<article><h1>Title</h1><p>{A}<p>Yes.<p>{B}</article><article><p>{C}",
+    "a denser second article": f"<article><h1>Title</h1><p>{A}<p>Yes.</article>"
+    f"<article><p>{B}<p>{C}</article>",
 }
 
 

@@ -26,6 +26,7 @@ _ARTICLE_SHARE = 0.25
 _RUNNING_TEXT = 300
 # Elements that are a piece of an article and never the whole of it.
 _PIECES = {"blockquote", "dd", "dl", "figure", "li", "ol", "p", "pre", "section", "ul"}
+_HEADINGS = {f"h{level}" for level in range(1, 7)}
 
 
 def _path_up(block: Block | None) -> Iterator[Block]:
@@ -111,18 +112,32 @@ class _Page:
                 return block
         return self.blocks[0]
 
-    def _heart(self, region: Block) -> Block:
-        blocks = [block for block in self.blocks if not self.is_noise[block.number]]
-        declared = [block for block in blocks if self._is_declared_content(block.article)]
+    def _own_density_sum(self, block: Block) -> float:
+        """The sum over a block's own paragraphs, which a list of wrapped replies does not have."""
+        paragraphs = (c for c in block.children if not any(inner.tag for inner in c.children))
+        return sum(self.density[paragraph.number] for paragraph in paragraphs)
+
+    def _heart(self, candidates: range, region: Block) -> Block:
+        """The densest block, widened. Away from the title, running texts compete one by one."""
         inside = self._below(region)
-        candidates = declared or [block for block in blocks if block.number in inside]
-        densest = max(candidates, key=lambda block: self.density_sum[block.number])
+
+        def merit(n: int) -> float:
+            if n in inside:
+                return self.density_sum[n]
+            return self._own_density_sum(self.blocks[n]) if self.content[n] >= _RUNNING_TEXT else -1
+
+        densest = self.blocks[max((n for n in candidates if not self.is_noise[n]), key=merit)]
+        if self._is_declared_content(densest.article):
+            return densest.article
         return next(
             block
             for block in _path_up(densest)
             if block.tag not in _PIECES or block is region or block.parent.parent is None
         )
 
+    def _peak(self, block: Block) -> float:
+        return max(self.density_sum[n] for n in self._below(block))
+
     def _further_parts(self, heart: Block, region: Block) -> Iterator[Block]:
         """Blocks like the heart that the body reaches without falling below the threshold."""
         path = set(_path_up(heart))
@@ -132,7 +147,15 @@ class _Page:
         while pending:
             block = pending.pop()
             n = block.number
-            if block is heart or self.is_noise[n] or self.density[n] < threshold:
+            if block is heart or self.is_noise[n]:
+                continue
+            if block not in path and block.tag == heart.tag == "article":
+                # A small article with a heading is a teaser; without one, it continues the story.
+                is_headed = any(self.blocks[k].tag in _HEADINGS for k in self._below(block))
+                if self._peak(block) >= (least_sum if is_headed else min(least_sum, threshold)):
+                    yield block
+                continue
+            if self.density[n] < threshold:
                 continue
             is_alike = (block.tag, block.classes) == (heart.tag, heart.classes)
             is_beside = block.parent is heart.parent and n in self._below(region)
@@ -148,16 +171,24 @@ class _Page:
     def _article(self) -> range:
         """The numbers of the blocks from the article's title to its last part."""
         region = self._titled_region()
-        heart = self._heart(region)
-        if self._is_declared_content(heart.article):
-            return self._below(heart.article)
-        if region.tag == "main":
-            return self._below(region)
-        parts = [self._below(part) for part in (heart, *self._further_parts(heart, region))]
+        heart = self._heart(range(len(self.blocks)), region)
+        found = [heart, *self._further_parts(heart, region)]
+        if heart.number not in self._below(region) and not self.titles[heart.number]:
+            # The densest text has no title, so the text under the title belongs to the article too.
+            heart = self._heart(self._below(region), region)
+            found += [heart, *self._further_parts(heart, region)]
+        is_declared = self._is_declared_content(heart.article)
+        if region.tag == "main" and heart.number in self._below(region) and not is_declared:
+            found.append(region)
+        parts = [self._below(part) for part in found]
         start, stop = min(part.start for part in parts), max(part.stop for part in parts)
+        if is_declared and self.titles[heart.number]:
+            return range(start, stop)
         for block in self.blocks[region.number : start]:
             # A title that shares only the body with the article may be that of the site.
             is_own = region.parent is not None or block.parent is region
+            if block.article not in (None, heart.article):
+                is_own = is_declared and block.article.parent is heart.parent
             if block.tag == "h1" and is_own and not self.is_noise[block.number]:
                 return range(block.number, stop)
         return range(start, stop)
