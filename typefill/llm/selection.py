@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typefill.execution.joins import Lookup
+from typefill.execution.joins import Lookup, shuffled
 
 
 def document_key(id_column: str, text_column: str) -> Column:
@@ -30,6 +30,6 @@ def without(docs: DataFrame, key: Column, rejected_keys: DataFrame) -> DataFrame
 def one_each(docs: DataFrame, key: Column, chosen_keys: DataFrame) -> DataFrame:
     """One document for each chosen key."""
     own, chosen = (f"key_{uuid.uuid4().hex}" for _ in range(2))
-    keyed = docs.withColumn(own, key)
-    found = keyed.join(chosen_keys.toDF(chosen), F.col(own) == F.col(chosen), "left_semi")
+    keyed, keys = docs.withColumn(own, key), shuffled(chosen_keys.toDF(chosen))
+    found = keyed.join(keys, F.col(own) == F.col(chosen), "left_semi")
     return found.dropDuplicates([own]).drop(own)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from typefill.execution.joins import skew_join
+from typefill.execution.joins import shuffled, skew_join
 from typefill.execution.scratch import Scratch, Staged, materialize, stage
 from typefill.graph.components import connected_components
 from typefill.llm.arrays import offsets_of, ranges
@@ -95,7 +95,7 @@ def _verified_pairs(members: DataFrame, max_distance: int) -> DataFrame:
     )
     source, target = F.col("source"), F.col("target")
     is_near = (source < target) & (F.bit_count(source.bitwiseXOR(target)) <= max_distance)
-    return sources.join(targets, "bucket").where(is_near).drop("bucket")
+    return sources.join(shuffled(targets), "bucket").where(is_near).drop("bucket")
 
 
 def _spanning_links(members: np.ndarray, max_distance: int) -> Iterator[tuple[int, int]]:
@@ -143,7 +143,7 @@ def connecting_links(
         while crowded is not None:
             variants = _variants(crowded, width, n_segments)
             shared = variants.groupBy("bucket").count().where(size > 1)
-            members = scratch.stage(variants.join(shared, "bucket"), largest=F.max(size))
+            members = scratch.stage(variants.join(shuffled(shared), "bucket"), largest=F.max(size))
             largest = members.measures["largest"] or 0
             width -= width // n_segments
             # With no bits left to cut, a bucket's members differ in a few wildcards only.
