@@ -26,3 +26,12 @@ def test_dropping_near_copies_broadcasts_neither_variants_nor_kept_keys(spark, p
     joins = [plan for plan in plans() if "Join [bucket" in plan or "LeftSemi" in plan]
     assert len(joins) == 3 and not any("Broadcast" in plan for plan in joins)
     assert sorted(row.doc_id for row in kept.collect()) == list(range(5))
+
+
+def test_grouping_near_copies_broadcasts_no_buckets(spark, plans):
+    groups = simhash.near_duplicate_groups(documents(spark, [prose(n % 3, 40) for n in range(6)]))
+    joins = [plan for plan in plans() if "Join [bucket" in plan]
+    assert len(joins) == 2 and not any("Broadcast" in plan for plan in joins)
+    assert {row.doc_id: row.component_id for row in groups.collect()} == {
+        n: n % 3 for n in range(6)
+    }
