@@ -1,7 +1,9 @@
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import odd_rows
 from tests.support import read_records, write_tables
@@ -59,3 +61,20 @@ def as_if_huge(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def shuffles(monkeypatch, capsys):
+    """A function that gives the columns of each shuffle in the plans written or explained."""
+    start_writing = DataFrameWriter.__init__
+
+    def explaining(writer, rows):
+        rows.explain("formatted")
+        start_writing(writer, rows)
+
+    def found():
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explaining)
+    return found
