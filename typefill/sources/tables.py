@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from typefill.execution.task_sizes import size_tasks_for
+
 # The IRI that stands for the type predicate inside these tables.
 TYPE_PREDICATE = "http://rdf.example/ns#type"
 
@@ -27,9 +29,13 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
-    schema = StructType.fromDDL(SCHEMAS[name])
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(schema.names)
+    """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of files.
+
+    A large table also sets the session's task sizes; see `size_tasks_for`.
+    """
+    schema, path = StructType.fromDDL(SCHEMAS[name]), f"{data_dir}/{name}.parquet"
+    size_tasks_for(spark, path)
+    return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
