@@ -27,6 +27,8 @@ from typefill.vocabulary import ACCEPT_THRESHOLD, END, PAIR, RESOURCE, SCORE_DIG
 # More than rounding can add to a score.
 _ROUNDING_SLACK = 10.0 ** (1 - SCORE_DIGITS)
 
+VOTES_PER_TASK = 2_000_000
+
 
 def vote_weight() -> Column:
     return F.col("tf") * F.col("weight")
@@ -45,6 +47,22 @@ def all_evidence(frequencies: DataFrame, model: Model) -> DataFrame:
     return model.votes.join(frequencies, [*model.by, *END]).drop("end_key", "type_key")
 
 
+def spread_by_votes(
+    frequencies: DataFrame, model: Model, votes_per_task: int = VOTES_PER_TASK
+) -> DataFrame:
+    """Stored frequencies in as many partitions as their `all_evidence` needs.
+
+    A frequency casts a vote for every type seen at its end, so the size of the table, by which
+    Spark would split it, says little about the work. The votes are counted first.
+    """
+    sizes = model.per_end(F.count("*").alias("n_votes"))
+    ends = frequencies.select(term_key(*model.by, *END).alias("end_key"))
+    n_votes = sizes.join(ends, ["end_key"]).agg(F.sum("n_votes")).first()[0] or 0
+    n_cores = frequencies.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_votes // votes_per_task + 1, n_cores)
+    return frequencies.repartition(n_tasks, *model.by, "resource")
+
+
 def _keyed_ends(by: Sequence[str]) -> Column:
     def keyed(end: Column) -> Column:
         key = term_key(*by, end["predicate"], end["outin"])

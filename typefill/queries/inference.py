@@ -71,11 +71,15 @@ COMPLETE_TYPES_FROM_CSV_SQL = f"""
     WITH {CSV_STATEMENTS}, {SPLIT}, {INFERENCE} SELECT lang, {TYPE_LINE} AS line FROM accepted"""
 
 
+def _evidence(profiles: DataFrame, model: Model) -> DataFrame:
+    frequencies = scoring.spread_by_votes(frequencies_of(profiles), model)
+    return scoring.all_evidence(frequencies, model).select(_EVIDENCE)
+
+
 def untyped_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every vote that the links of an untyped resource cast."""
     profiles = graph_profiles(spark, data_dir)
-    votes = scoring.all_evidence(frequencies_of(untyped(profiles)), Model.fit(profiles))
-    return votes.select(_EVIDENCE)
+    return _evidence(untyped(profiles), Model.fit(profiles))
 
 
 UNTYPED_EVIDENCE_SQL = f"""
@@ -86,7 +90,7 @@ UNTYPED_EVIDENCE_SQL = f"""
 def all_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every vote that the links of any resource cast."""
     profiles = graph_profiles(spark, data_dir)
-    return scoring.all_evidence(frequencies_of(profiles), Model.fit(profiles)).select(_EVIDENCE)
+    return _evidence(profiles, Model.fit(profiles))
 
 
 ALL_EVIDENCE_SQL = f"WITH {GRAPH} SELECT {', '.join(_EVIDENCE)} FROM evidence"
