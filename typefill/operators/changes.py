@@ -8,6 +8,8 @@ statement keeps its row, which is why an older add that arrives late cannot revi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +40,19 @@ def invalid_changes(feed: DataFrame) -> DataFrame:
 
 
 def loaded_state(
-    edges: DataFrame, assertions: DataFrame, type_predicate: str = RDF_TYPE
+    edges: DataFrame,
+    assertions: DataFrame,
+    type_predicate: str = RDF_TYPE,
+    place: Callable[[DataFrame], DataFrame] = lambda statements: statements,
 ) -> DataFrame:
-    """The state of the statements of a release before any change."""
+    """The state of the statements of a release before any change.
+
+    `place` may partition the statements before they are counted; a column that it adds is kept.
+    """
+    loaded = to_statements(complete_edges(edges), complete_assertions(assertions), type_predicate)
+    statements = place(loaded)
     return (
-        to_statements(complete_edges(edges), complete_assertions(assertions), type_predicate)
-        .groupBy(STATEMENT)
+        statements.groupBy(statements.columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("changed_at", F.lit(None).cast("timestamp"))
         .withColumn("change_id", F.lit(None).cast("long"))

@@ -63,7 +63,8 @@ class StoredStatements:
 
     def seed(self, edges: DataFrame, assertions: DataFrame, release: str) -> None:
         """Start from the loaded release with this fingerprint, unless that has been done."""
-        self.states.seed(changes.loaded_state(edges, assertions, self._type_predicate), release)
+        loaded = changes.loaded_state(edges, assertions, self._type_predicate, self.states.placed)
+        self.states.seed(loaded, release)
 
     def merge(self, feed: DataFrame, batch_id: int | None = None) -> None:
         """Take in changes as the given batch, or as the next. A change seen before does nothing."""

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from typefill.execution import filesystem
-from typefill.execution.joins import fits_broadcast
+from typefill.execution.joins import fits_broadcast, shuffled
+from typefill.execution.key_filter import KeyFilter
 from typefill.sources.fingerprints import fingerprint
 
 # The number of the snapshot that precedes the first batch.
@@ -31,6 +32,8 @@ _SNAPSHOT, _BATCH = "snapshot", "batch"
 # Every stored row carries the number of the batch that wrote it.
 _WRITTEN_BY = "written_by"
 
+_PIECE, _ROWS_PER_PIECE = "_piece", 300_000
+
 
 class DifferentRelease(RuntimeError):
     """A folder holds state that began from other input than the job was given."""
@@ -108,6 +111,15 @@ class BatchTable:
     def next_batch_id(self) -> int:
         return next((part.number for part in self._committed_parts()), SEED) + 1
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows partitioned into even pieces of buckets, with a column that names the piece.
+
+        Rows that keep this column can be grouped and become a snapshot with no further shuffle.
+        """
+        n_pieces = self._n_buckets * (rows.count() // (self._n_buckets * _ROWS_PER_PIECE) + 1)
+        pieces = rows.withColumn(_PIECE, self._bucket(n_pieces).cast("int"))
+        return pieces.repartitionById(n_pieces, _PIECE)
+
     def seed(self, rows: DataFrame, release: str | None = None) -> None:
         """Give the table its first content. If it has some, that must have begun with these rows.
 
@@ -157,8 +169,12 @@ class BatchTable:
         version = self._version(before)
         buckets = self._buckets_of(wanted, len(version.homes)) if version.homes else []
         folders = self._bucket_folders(version, buckets) + version.batches
-        matcher = F.broadcast(wanted) if folders and fits_broadcast(wanted) else wanted.distinct()
-        rows = self._scan(folders).join(matcher, wanted.columns, "left_semi")
+        rows, matcher = self._scan(folders), shuffled(wanted.distinct())
+        if folders and fits_broadcast(wanted):
+            matcher = F.broadcast(wanted)
+        elif folders:
+            rows, _ = KeyFilter.of(wanted).split(rows)
+        rows = rows.join(matcher, wanted.columns, "left_semi")
         if self._upsert and len(version.batches) + bool(version.homes) > 1:
             rows = self._upsert.combine(rows)
         return rows.select(self._columns)
@@ -259,9 +275,10 @@ class BatchTable:
 
     def _snapshot(self, number: int, rows: DataFrame, homes: list[int | None]) -> None:
         filesystem.write_text(self._spark, self._homes_file(number), json.dumps(homes))
-        rows = rows.select(self._columns)
+        is_placed, rows = _PIECE in rows.columns, rows.select(self._columns)
         if self._bucket_by:
-            rows = rows.withColumn("bucket", self._bucket(len(homes))).hint("rebalance", "bucket")
+            rows = rows.withColumn("bucket", self._bucket(len(homes)))
+            rows = rows if is_placed else rows.hint("rebalance", "bucket")
         else:
             rows = rows.withColumn("bucket", F.lit(homes.index(number)))
         self._write(_Part(_SNAPSHOT, number), rows)
