@@ -13,7 +13,7 @@ from typefill.functions.tuning import sort_prefix
 from typefill.operators.profiles import assertion_counts, gather_profiles, predicate_frequencies
 from typefill.operators.rows import complete_edges
 from typefill.operators.statistics import Counts
-from typefill.vocabulary import END, PAIR, RESOURCE
+from typefill.vocabulary import END, RESOURCE
 
 ALL_PREDICATES = ""
 
@@ -60,10 +60,12 @@ def score_quantiles(scores: DataFrame, asserted: DataFrame, accuracy: int = 1000
     `asserted` holds distinct pairs. A quantile's rank is off by at most 1/`accuracy`.
     """
     group = ["lang", "type", "is_asserted"]
-    flagged = asserted.select(*PAIR, F.lit(True).alias("is_asserted"))
+    # Scores come partitioned by resource, so a join on that alone leaves them where they are.
+    known = asserted.groupBy(RESOURCE).agg(F.collect_list("type").alias("asserted"))
     quantiles = F.percentile_approx("score", [0.1, 0.5, 0.9], accuracy)
     return (
-        scores.join(flagged, PAIR, "left")
+        scores.join(known.hint("shuffle_hash"), RESOURCE, "left")
+        .withColumn("is_asserted", F.array_contains("asserted", F.col("type")))
         .fillna({"is_asserted": False})
         .groupBy(sort_prefix(*group), *group)
         .agg(
