@@ -1,6 +1,9 @@
 """Rows that need not travel stay where they are."""
 
-from tests.support import assert_same_rows, parse, write_tables
+from tests.support import assert_same_rows, parse, table, write_tables
+from typefill.execution.scratch import Scratch
+from typefill.operators.changes import loaded_state
+from typefill.plans.incremental import StoredProfiles
 from typefill.queries.estimates import approx_score_quantiles
 
 
@@ -12,3 +15,16 @@ def test_scores_are_not_shuffled_for_their_quantiles(spark, shuffles, tmp_path):
     quantiles.explain("formatted")
     assert not any("score" in columns for columns in shuffles())
     assert_same_rows(quantiles, [("en", "T", known, 1, 0.5, 0.5, 0.5) for known in (False, True)])
+
+
+def test_stored_profiles_are_shuffled_once_for_an_update(spark, shuffles, tmp_path):
+    graph = table(spark, "graph_edges", parse("a p b")), table(spark, "type_assertions", [])
+    profiles = StoredProfiles(spark, str(tmp_path))
+    profiles.seed(*graph, "first")
+    with Scratch(spark) as scratch:
+        gained = scratch.keep(loaded_state(*graph))
+        shuffles()
+        _, new = profiles.update(0, gained, scratch)
+    # One shuffle counts the changed links, and one brings them together with the profiles.
+    assert len(shuffles()) == 2
+    assert_same_rows(new.select("resource", "degree"), [("a", 2), ("b", 2)])

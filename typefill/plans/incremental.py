@@ -16,22 +16,21 @@ from typefill.execution.parallel import run_together
 from typefill.execution.scratch import Scratch
 from typefill.operators import changes
 from typefill.operators.profiles import (
-    assertion_counts,
     assertions_of,
     edge_ends,
     frequencies_of,
-    gather_profiles,
     predicate_frequencies,
     resource_profiles,
+    sum_profiles,
 )
-from typefill.operators.rows import split_statements
+from typefill.operators.rows import complete_assertions, split_statements
 from typefill.operators.statistics import Counts
 from typefill.plans.stored_scoring import save_statistics
 from typefill.sources.batch_table import SEED, BatchTable, latest
 from typefill.sources.fingerprints import fingerprint
 from typefill.sources.statistics_store import StatisticsStore
 from typefill.sources.tables import SCHEMAS
-from typefill.vocabulary import EDITION, END, PAIR, RDF_TYPE, RESOURCE, STATEMENT
+from typefill.vocabulary import EDITION, PAIR, RDF_TYPE, RESOURCE, STATEMENT
 
 _STATES = (
     "lang string, dataset string, subject string, predicate string, object string,"
@@ -116,12 +115,9 @@ class StoredProfiles:
         touched = edge_ends(edges).select(RESOURCE).union(assertions.select(RESOURCE))
         old = scratch.keep(self._table.lookup(touched, before=batch_id))
         frequencies = frequencies_of(old).unionByName(predicate_frequencies(edges, "copies"))
-        typings = assertions_of(old).unionByName(assertion_counts(assertions, "copies"))
-        new = gather_profiles(
-            frequencies.groupBy(*RESOURCE, *END).agg(F.sum("tf").alias("tf")),
-            typings.groupBy(PAIR).agg(F.sum("copies").alias("copies")),
-        )
-        return old, self._table.add(batch_id, new)
+        gained = complete_assertions(assertions).select(*PAIR, "copies")
+        typings = assertions_of(old).unionByName(gained)
+        return old, self._table.add(batch_id, sum_profiles(frequencies, typings))
 
     def read(self, before: int) -> DataFrame:
         return self._table.read(before)
