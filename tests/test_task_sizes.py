@@ -14,6 +14,7 @@ SPLIT = "spark.sql.files.maxPartitionBytes"
 QUERIES = [
     "score_all_resources",
     "export_all_editions",
+    "materialize_superclasses",
 ]
 
 
