@@ -15,6 +15,7 @@ QUERIES = [
     "score_all_resources",
     "export_all_editions",
     "materialize_superclasses",
+    "accept_untyped",
 ]
 
 
