@@ -1,5 +1,7 @@
 """Batches whose keys are too many to broadcast do not send the whole stored graph on a shuffle."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,3 +44,13 @@ def test_a_release_is_shuffled_once_and_found_in_its_buckets(statements, shuffle
     statements.merge(feed)
     found = statements.differences(0).select("subject", "copies")
     assert_same_rows(found, [("s1", -2), ("new", 1)])
+
+
+def test_untouched_statements_pass_a_merge_by(statements, feed):
+    statements.merge(feed)
+    upsert = statements.states._upsert
+    combine = mock.Mock(wraps=upsert.combine)
+    statements.states._upsert = upsert._replace(combine=combine)
+    expected = [(f"s{n}", 1 + (n == 2)) for n in range(300) if n != 1] + [("new", 1)]
+    assert_same_rows(statements.present().select("subject", "copies"), expected)
+    assert combine.call_args.args[0].count() < 30

@@ -207,18 +207,20 @@ class BatchTable:
     def _combined(self, version: _Version, buckets: Collection[int] | None = None) -> DataFrame:
         """The batches merged into all or some buckets.
 
-        While the batches are small enough to broadcast their keys, the rows that they do not touch
-        are passed through without a shuffle.
+        Nearly all rows that the batches do not touch are passed through without a shuffle.
         """
         old, new = self._bucket_folders(version, buckets), version.batches
         if not self._upsert or len(new) + bool(old) < 2:
             return self._scan(old + new).select(self._columns)
         (keys, combine), oldest, later = self._upsert, self._scan(old), self._scan(new)
-        if not old or not fits_broadcast(later.select(keys)):
-            return combine(later.union(oldest)).select(self._columns)
-        touched = F.broadcast(later.select(keys))
-        combined = combine(later.unionByName(oldest.join(touched, keys, "left_semi")))
-        untouched = oldest.join(touched, keys, "left_anti")
+        if not old:
+            return combine(later).select(self._columns)
+        if fits_broadcast(later.select(keys)):
+            changed = F.broadcast(later.select(keys))
+            touched, untouched = (oldest.join(changed, keys, how) for how in ("semi", "anti"))
+        else:
+            touched, untouched = KeyFilter.of(later.select(keys)).split(oldest)
+        combined = combine(later.unionByName(touched))
         return combined.select(self._columns).union(untouched.select(self._columns))
 
     def _bucket(self, n_buckets: int) -> Column:
