@@ -15,6 +15,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The most cells that a dense matrix may have.
 _MAX_CELLS = 4_000_000
 
+# Few enough resources that they stand at few ends and their matrices stay in the CPU's cache.
+_BLOCK_ROWS = 128
+
 
 def _flatten(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """The row number and the value of every element in a column of arrays."""
@@ -38,6 +41,25 @@ def _chunks(rows: pd.DataFrame, size: int) -> Iterator[pd.DataFrame]:
             yield rows.iloc[positions]
 
 
+def _narrow_blocks(
+    axes: pd.Series, values: pd.Series | None, columns: pd.Index, size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every `size` rows, the positions of the columns in use and `_dense` over just those."""
+    if axes.empty:
+        return
+    rows, keys = _flatten(axes)
+    positions = columns.get_indexer(keys)
+    known = positions >= 0
+    cells = np.ones(len(keys)) if values is None else _flatten(values)[1]
+    rows, positions, cells = rows[known], positions[known], cells[known]
+    for start in range(0, len(axes), size):
+        block = slice(*np.searchsorted(rows, [start, start + size]))
+        used, places = np.unique(positions[block], return_inverse=True)
+        matrix = np.zeros((min(size, len(axes) - start), len(used)))
+        matrix[rows[block] - start, places] = cells[block]
+        yield used, matrix
+
+
 def loss_derivatives(resources: pd.DataFrame, votes: pd.DataFrame) -> pd.DataFrame:
     """The squared error of these resources' scores, and its slope and curvature per log weight.
 
@@ -45,6 +67,8 @@ def loss_derivatives(resources: pd.DataFrame, votes: pd.DataFrame) -> pd.DataFra
     `percentage` and `weight`. The curvature is the diagonal of the Gauss-Newton matrix. All three
     are sums over types, so a large vocabulary is worked through a few types at a time.
     """
+    # Resources of the same types stand at much the same ends, which keeps their blocks narrow.
+    resources = resources.iloc[np.argsort([np.bitwise_xor.reduce(x) for x in resources["labels"]])]
     types_at_once = max(1, _MAX_CELLS // max(votes["axis"].nunique(), 1))
     groups = votes.groupby(pd.factorize(votes["label"])[0] // types_at_once)
     parts = [_derivatives_for_types(resources, group) for _, group in groups]
@@ -57,25 +81,29 @@ def loss_derivatives(resources: pd.DataFrame, votes: pd.DataFrame) -> pd.DataFra
 def _derivatives_for_types(resources: pd.DataFrame, votes: pd.DataFrame) -> pd.DataFrame:
     end_of_vote, axes = pd.factorize(votes["axis"])
     type_of_vote, labels = pd.factorize(votes["label"])
-    percentage = np.zeros((len(axes), len(labels)))
-    percentage[end_of_vote, type_of_vote] = votes["percentage"]
-    seen = (percentage > 0).astype(float)
+    percentages = np.zeros((len(axes), len(labels)))
+    percentages[end_of_vote, type_of_vote] = votes["percentage"]
     weight = np.zeros(len(axes))
     weight[end_of_vote] = votes["weight"]
 
+    size = max(1, min(_BLOCK_ROWS, _MAX_CELLS // max(percentages.shape)))
+    links = _narrow_blocks(resources["axes"], resources["tfs"], axes, size)
+    assertions = _narrow_blocks(resources["labels"], None, labels, size)
     loss, slope, curvature = 0.0, np.zeros(len(axes)), np.zeros(len(axes))
-    for block in _chunks(resources, max(1, _MAX_CELLS // max(percentage.shape))):
-        mass = _dense(block["axes"], block["tfs"], axes) * weight
+    for (used, tf), (asserted, truth) in zip(links, assertions):
+        mass, percentage = tf * weight[used], percentages[used]
+        seen = (percentage > 0).astype(float)
         total = mass @ seen
         inverse = np.divide(1.0, total, out=np.zeros_like(total), where=total > 0)
         score = (mass @ percentage) * inverse
-        error = score - _dense(block["labels"], None, labels)
+        error = score.copy()
+        error[:, asserted] -= truth
         loss += np.square(error).sum()
 
         # A score moves with a log weight by mass * (percentage - score) / total.
         pull, spread, squared = error * inverse, np.square(inverse), np.square(mass).T
-        slope += (mass.T @ pull * percentage - mass.T @ (pull * score) * seen).sum(axis=1)
-        curvature += (
+        slope[used] += (mass.T @ pull * percentage - mass.T @ (pull * score) * seen).sum(axis=1)
+        curvature[used] += (
             squared @ spread * np.square(percentage)
             - 2 * (squared @ (spread * score)) * percentage
             + squared @ (spread * np.square(score)) * seen
