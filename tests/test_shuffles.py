@@ -1,8 +1,11 @@
 """Rows that need not travel stay where they are."""
 
-from tests.support import assert_same_rows, parse, table, write_tables
+from unittest import mock
+
+from tests.support import assert_same_rows, change, parse, table, write_tables
 from typefill.execution.scratch import Scratch
 from typefill.operators.changes import loaded_state
+from typefill.plans import publication
 from typefill.plans.incremental import StoredProfiles
 from typefill.queries.estimates import approx_score_quantiles
 
@@ -28,3 +31,13 @@ def test_stored_profiles_are_shuffled_once_for_an_update(spark, shuffles, tmp_pa
     # One shuffle counts the changed links, and one brings them together with the profiles.
     assert len(shuffles()) == 2
     assert_same_rows(new.select("resource", "degree"), [("a", 2), ("b", 2)])
+
+
+def test_a_changeset_merges_only_statements_that_may_have_changed(spark, tmp_path):
+    edges = table(spark, "graph_edges", [("en", f"s{n}", "p", f"o{n}") for n in range(100)])
+    assertions = table(spark, "type_assertions", [("en", f"s{n}", "T") for n in range(99)])
+    feed = table(spark, "triple_changes", [change(1, "delete", "s99 p o99", 0)])
+    with mock.patch.object(publication, "apply_changes", wraps=publication.apply_changes) as merge:
+        changeset = publication.export_changeset(edges, assertions, feed, str(tmp_path))
+    assert sum(loaded.count() for loaded in merge.call_args.args[:2]) < 20
+    assert_same_rows(changeset, [("en", "s99", "T", "delete", 0.99)])

@@ -7,18 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from typefill.execution.key_filter import KeyFilter
 from typefill.execution.parallel import run_together
 from typefill.execution.scratch import Scratch
-from typefill.operators.changes import ADD, DELETE, apply_changes
+from typefill.operators.changes import ADD, DELETE, apply_changes, valid_changes
 from typefill.operators.ontology import WITHDRAWN, settle_conflicts
 from typefill.operators.profiles import resource_profiles
 from typefill.operators.releases import pair_changes
-from typefill.operators.rows import complete_assertions, split_statements
+from typefill.operators.rows import complete_assertions, split_statements, to_statements
 from typefill.operators.scoring import infer_types
 from typefill.sources.batch_table import BatchTable, latest
 from typefill.sources.editions import store_editions
 from typefill.sources.exports import write_ntriples
-from typefill.vocabulary import ACCEPT_THRESHOLD, PAIR, RDF_TYPE
+from typefill.vocabulary import ACCEPT_THRESHOLD, PAIR, RDF_TYPE, STATEMENT
 
 ASSERTED, INFERRED = "asserted", "inferred"
 
@@ -87,8 +88,12 @@ def export_changeset(
             return infer_types(scratch.keep(resource_profiles(edges, assertions)), threshold)
 
         def new_pairs() -> DataFrame:
-            edited = scratch.keep(apply_changes(edges, assertions, feed, type_predicate))
-            profiles = resource_profiles(*split_statements(edited), copies="copies")
+            # Statements that no change concerns are counted in the profiles and not before.
+            changed = KeyFilter.of(valid_changes(feed, type_predicate).select(STATEMENT))
+            touched, untouched = changed.split(to_statements(edges, assertions, type_predicate))
+            edited = scratch.keep(apply_changes(*split_statements(touched), feed, type_predicate))
+            present = edited.unionByName(untouched.withColumn("copies", F.lit(1)))
+            profiles = resource_profiles(*split_statements(present), copies="copies")
             return infer_types(scratch.keep(profiles), threshold)
 
         differences = pair_changes(*run_together(spark, old_pairs, new_pairs))
