@@ -16,6 +16,7 @@ QUERIES = [
     "export_all_editions",
     "materialize_superclasses",
     "accept_untyped",
+    "cross_validate_by_type",
 ]
 
 
