@@ -17,6 +17,7 @@ QUERIES = [
     "materialize_superclasses",
     "accept_untyped",
     "cross_validate_by_type",
+    "diff_releases",
 ]
 
 
