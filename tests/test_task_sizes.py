@@ -18,6 +18,7 @@ QUERIES = [
     "accept_untyped",
     "cross_validate_by_type",
     "diff_releases",
+    "table_quality_audit",
 ]
 
 
