@@ -19,6 +19,7 @@ QUERIES = [
     "cross_validate_by_type",
     "diff_releases",
     "table_quality_audit",
+    "write_csv",
 ]
 
 
