@@ -20,6 +20,7 @@ QUERIES = [
     "diff_releases",
     "table_quality_audit",
     "write_csv",
+    "merge_inferred_types",
 ]
 
 
