@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.support import documents, prose
 from typefill.execution.scratch import Scratch
+from typefill.graph.components import connected_components
 from typefill.llm import simhash
 
 
@@ -35,3 +36,19 @@ def test_grouping_near_copies_broadcasts_no_buckets(spark, plans):
     assert {row.doc_id: row.component_id for row in groups.collect()} == {
         n: n % 3 for n in range(6)
     }
+
+
+def test_naming_the_groups_broadcasts_no_table_of_documents(spark, plans):
+    groups = simhash.near_duplicate_groups(documents(spark, [prose(n % 2, 40) for n in range(4)]))
+    groups.explain()
+    assert not any("Broadcast" in plan for plan in plans())
+    assert {row.doc_id: row.component_id for row in groups.collect()} == {0: 0, 1: 1, 2: 0, 3: 1}
+
+
+def test_chaining_fingerprints_broadcasts_none_of_them(spark, plans):
+    links = spark.range(5).selectExpr("id AS source", "id + 1 AS target")
+    chained = connected_components(spark.range(8).toDF("node"), links)
+    chained.explain()
+    assert not any("Broadcast" in plan for plan in plans())
+    sizes = chained.groupBy("component").count().collect()
+    assert sorted(row["count"] for row in sizes) == [1, 1, 6]

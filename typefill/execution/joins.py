@@ -82,18 +82,21 @@ def skew_join(
     how: str = "inner",
     at_most: int | None = None,
     keys_from: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner, left, semi or anti join that salts the hot keys of `rows`.
 
     `lookup` must have few rows per key, and exact copies in `rows` should have been counted
     beforehand, as they share a slice. Hot keys are found in one more pass over `rows`, or over
     `keys_from` if that is a cheaper table with the same keys. The pass is left out if `at_most`,
-    a known bound on the number of rows, leaves no room for a hot key.
+    a known bound on the number of rows, leaves no room for a hot key. Without `may_broadcast`,
+    both sides are `shuffled` however small they look to Spark.
     """
+    hinted = (lambda side: side) if may_broadcast else shuffled
     if at_most is not None and at_most <= _setting(rows, ROWS_PER_SLICE):
-        return rows.join(lookup, on, how)
+        return rows.join(hinted(lookup), on, how)
     hot = HotKeys.of(rows if keys_from is None else keys_from, on)
-    return hot.split(rows).join(hot.spread(lookup), [*on, SLICE], how).drop(SLICE)
+    return hot.split(rows).join(hinted(hot.spread(lookup)), [*on, SLICE], how).drop(SLICE)
 
 
 def _field_bytes(field: StructField, parent: Column | None = None) -> Column:

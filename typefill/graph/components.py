@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from typefill.execution.joins import skew_join
+from typefill.execution.joins import shuffled, skew_join
 from typefill.execution.scratch import Scratch, Staged, materialize
 from typefill.graph.numbering import Numbering, both_directions
 from typefill.operators.languages import OTHER, complete_links
 from typefill.operators.profiles import endpoints
 from typefill.vocabulary import RESOURCE
 
+# Every table here grows with the graph, and the broadcasts of successive iterations would pile up.
+_join = partial(skew_join, may_broadcast=False)
+
 
 def _undirected(links: DataFrame) -> DataFrame:
     ordered = links.where(F.col("source") != F.col("target")).select(
@@ -22,7 +27,7 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 def _regrouped(groups: Staged, outer: DataFrame) -> DataFrame:
     """`(node, group)` with each group replaced by its own group in `outer`, if it has one."""
-    joined = skew_join(groups.rows, outer.toDF("group", "outer"), ["group"], "left", groups.n_rows)
+    joined = _join(groups.rows, outer.toDF("group", "outer"), ["group"], "left", groups.n_rows)
     return joined.select("node", F.coalesce("outer", "group").alias("group"))
 
 
@@ -42,7 +47,7 @@ def _groups(scratch: Scratch, links: DataFrame, seed: int) -> Staged:
         .groupBy(F.col("source").alias("node"))
         .agg(F.min_by("target", lot("target")).alias("pick"))
     )
-    joined = skew_join(picks.rows, picks.rows.toDF("pick", "next"), ["pick"], at_most=picks.n_rows)
+    joined = _join(picks.rows, picks.rows.toDF("pick", "next"), ["pick"], at_most=picks.n_rows)
     group = F.when(lot("next") < lot("pick"), F.col("next")).otherwise(F.col("pick"))
     groups = scratch.stage(joined.select("node", group.alias("group")))
     scratch.discard(picks)
@@ -54,7 +59,7 @@ def _contracted(links: Staged, groups: DataFrame) -> DataFrame:
     rows = links.rows
     for end in ("source", "target"):
         lookup = groups.toDF(end, f"{end}_group")
-        rows = skew_join(rows, lookup, [end], at_most=links.n_rows, keys_from=links.rows)
+        rows = _join(rows, lookup, [end], at_most=links.n_rows, keys_from=links.rows)
     return _undirected(rows.select("source_group", "target_group").toDF("source", "target"))
 
 
@@ -79,7 +84,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         for level in reversed(levels):
             components = _regrouped(level, components)
         components = materialize(components)
-    labelled = nodes.join(components, "node", "left")
+    labelled = nodes.join(shuffled(components), "node", "left")
     return labelled.withColumn("component", F.coalesce("group", "node")).drop("group")
 
 

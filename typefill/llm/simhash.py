@@ -185,8 +185,9 @@ def near_duplicate_groups(
     rows = stage(_fingerprinted(docs, shingle_words, key, text_column))
     classes = _classes(rows.rows, max_distance)
     names = classes.rows.groupBy("component").agg(F.min("key.id").alias("component_id"))
-    named = skew_join(classes.rows.drop("key"), names, ["component"], at_most=classes.n_rows)
-    grouped = skew_join(rows.rows, named, ["fingerprint"], at_most=rows.n_rows)
+    join = partial(skew_join, may_broadcast=False)
+    named = join(classes.rows.drop("key"), names, ["component"], at_most=classes.n_rows)
+    grouped = join(rows.rows, named, ["fingerprint"], at_most=rows.n_rows)
     return grouped.select(F.col("key.id").alias(id_column), "fingerprint", "component_id")
 
 
