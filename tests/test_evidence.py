@@ -1,6 +1,8 @@
+from itertools import groupby
+
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, rows, table
 from typefill.operators.profiles import build_profiles, frequencies_of
 from typefill.operators.scoring import all_evidence, spread_by_votes
 from typefill.operators.statistics import Model
@@ -15,3 +17,13 @@ def test_evidence_is_split_by_the_number_of_its_votes(spark):
     sizes = [row["count"] for row in evidence.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) <= 300
     assert_same_rows(evidence, all_evidence(frequencies, model))
+
+
+def test_a_task_lists_its_votes_end_by_end(spark):
+    links = [("en", f"s{n}", f"p{k}", "o") for n in range(100) for k in range(3)]
+    assertions = table(spark, "type_assertions", [("en", f"s{n}", f"T{n}") for n in range(4)])
+    profiles = build_profiles(table(spark, "graph_edges", links), assertions)
+    model = Model.fit(profiles)
+    evidence = all_evidence(spread_by_votes(frequencies_of(profiles), model), model)
+    listed = rows(evidence.select(F.spark_partition_id(), "predicate"))
+    assert len(listed) == 1200 and len(list(groupby(listed))) == len(set(listed))

@@ -6,7 +6,8 @@ becomes some twenty in a hash table or a sort, and Spark's usual sizes fill giga
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from typefill.execution import filesystem
 
@@ -46,3 +47,9 @@ def size_tasks_for(spark: SparkSession, path: str) -> None:
     current = spark.conf.get(_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
     if needed > int(current):
         spark.conf.set(_PARTITIONS, needed)
+
+
+def count_tasks(rows: DataFrame, work: Column | str, per_task: int) -> int:
+    """The tasks that the summed `work` of the rows needs, and at least one for every core."""
+    total = rows.agg(F.sum(work)).first()[0] or 0
+    return max(total // per_task + 1, rows.sparkSession.sparkContext.defaultParallelism)

@@ -17,9 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from typefill.execution.task_sizes import count_tasks
 from typefill.functions.buckets import rounded
 from typefill.functions.iris import term_key
-from typefill.functions.tuning import sort_prefix
+from typefill.functions.tuning import once, sort_prefix
 from typefill.operators.profiles import untyped
 from typefill.operators.statistics import Model
 from typefill.vocabulary import ACCEPT_THRESHOLD, END, PAIR, RESOURCE, SCORE_DIGITS, SCORE_FLOOR
@@ -47,20 +48,27 @@ def all_evidence(frequencies: DataFrame, model: Model) -> DataFrame:
     return model.votes.join(frequencies, [*model.by, *END]).drop("end_key", "type_key")
 
 
+def _n_tasks(frequencies: DataFrame, model: Model, work: Column, per_task: int) -> int:
+    """The tasks for frequencies that each cause `work`, an aggregate of the votes at their end."""
+    ends = frequencies.groupBy(term_key(*model.by, *END).alias("end_key")).count()
+    sized = model.per_end(work.alias("work")).join(ends, ["end_key"])
+    return count_tasks(sized, F.col("count") * F.col("work"), per_task)
+
+
 def spread_by_votes(
     frequencies: DataFrame, model: Model, votes_per_task: int = VOTES_PER_TASK
 ) -> DataFrame:
     """Stored frequencies in as many partitions as their `all_evidence` needs.
 
     A frequency casts a vote for every type seen at its end, so the size of the table, by which
-    Spark would split it, says little about the work. The votes are counted first.
+    Spark would split it, says little about the work. The votes are counted first. A task
+    takes its frequencies end by end, so that equal lists of votes are neighbours and compress well.
     """
-    sizes = model.per_end(F.count("*").alias("n_votes"))
-    ends = frequencies.select(term_key(*model.by, *END).alias("end_key"))
-    n_votes = sizes.join(ends, ["end_key"]).agg(F.sum("n_votes")).first()[0] or 0
-    n_cores = frequencies.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_votes // votes_per_task + 1, n_cores)
-    return frequencies.repartition(n_tasks, *model.by, "resource")
+    n_tasks = _n_tasks(frequencies, model, F.count("*"), votes_per_task)
+    spread = frequencies.repartition(n_tasks, *model.by, "resource")
+    ordered = spread.sortWithinPartitions(term_key(*model.by, *END))
+    # Catalyst drops a sort below a join unless a generator stands between the two.
+    return ordered.withColumn("tf", once(F.col("tf")))
 
 
 def _keyed_ends(by: Sequence[str]) -> Column:
