@@ -29,6 +29,10 @@ from typefill.vocabulary import ACCEPT_THRESHOLD, END, PAIR, RESOURCE, SCORE_DIG
 _ROUNDING_SLACK = 10.0 ** (1 - SCORE_DIGITS)
 
 VOTES_PER_TASK = 2_000_000
+NOMINEES_PER_TASK = 2_000_000
+
+# A frequency takes about the room of so many nominees while its resource is gathered.
+_ROOM_OF_FREQUENCY = 6
 
 
 def vote_weight() -> Column:
@@ -79,29 +83,35 @@ def _keyed_ends(by: Sequence[str]) -> Column:
     return F.transform("ends", keyed).alias("ends")
 
 
-def _by_resource(links: DataFrame, by: Sequence[str]) -> DataFrame:
+def _by_resource(links: DataFrame, by: Sequence[str], n_tasks: int | None) -> DataFrame:
     """`(*by, resource, end_key, tf)`, shuffled with nothing else; a profile travels as one row."""
     resource = [*by, "resource"]
+    partitions = resource if n_tasks is None else [n_tasks, *resource]
     if "ends" in links.columns:
-        profiles = links.select(*resource, _keyed_ends(by)).repartition(*resource)
+        profiles = links.select(*resource, _keyed_ends(by)).repartition(*partitions)
         return profiles.select(*resource, F.inline_outer("ends"))
     frequencies = links.select(*resource, term_key(*by, *END).alias("end_key"), "tf")
-    return frequencies.repartition(*resource)
+    return frequencies.repartition(*partitions)
+
+
+def _is_strong(min_score: float) -> Column:
+    return F.col("percentage") >= min_score - _ROUNDING_SLACK
 
 
-def nominate(links: DataFrame, model: Model, min_score: float) -> DataFrame:
+def nominate(
+    links: DataFrame, model: Model, min_score: float, n_tasks: int | None = None
+) -> DataFrame:
     """One row per resource: its voting `ends`, their `total_weight` and its `candidates`.
 
     `links` are profiles or frequencies. They are partitioned by resource before they meet the
     model, so if that is broadcast, the votes are made and summed inside one task.
     """
-    is_strong = F.col("percentage") >= min_score - _ROUNDING_SLACK
     nominations = model.per_end(
         F.max("weight").alias("weight"),
-        F.collect_list(F.when(is_strong, F.col("type_key"))).alias("nominees"),
+        F.collect_list(F.when(_is_strong(min_score), F.col("type_key"))).alias("nominees"),
     )
     return (
-        nominations.join(_by_resource(links, model.by), ["end_key"])
+        nominations.join(_by_resource(links, model.by, n_tasks), ["end_key"])
         .groupBy(sort_prefix("resource"), *model.by, "resource")
         .agg(
             F.collect_list(F.struct("end_key", "tf")).alias("ends"),
@@ -129,9 +139,11 @@ def candidate_evidence(resources: DataFrame, model: Model) -> DataFrame:
     return votes.join(ballots, ["end_key", "type_key"])
 
 
-def _score(links: DataFrame, model: Model, min_score: float, total: Column) -> DataFrame:
+def _score(
+    links: DataFrame, model: Model, min_score: float, total: Column, n_tasks: int | None = None
+) -> DataFrame:
     means = (
-        candidate_evidence(nominate(links, model, min_score), model)
+        candidate_evidence(nominate(links, model, min_score, n_tasks), model)
         .groupBy(*model.by, "resource", "type_key")
         .agg(F.try_divide(F.sum(vote()), total).alias("mean"))
         .where(F.col("mean") >= min_score - _ROUNDING_SLACK)
@@ -141,9 +153,22 @@ def _score(links: DataFrame, model: Model, min_score: float, total: Column) -> D
     return accept(scores, min_score)
 
 
-def score(links: DataFrame, model: Model, min_score: float = SCORE_FLOOR) -> DataFrame:
+def score(
+    links: DataFrame, model: Model, min_score: float = SCORE_FLOOR, n_tasks: int | None = None
+) -> DataFrame:
     """`(lang, resource, type, score)` from profiles or frequencies, from `min_score` on."""
-    return _score(links, model, min_score, F.sum(vote_weight()))
+    return _score(links, model, min_score, F.sum(vote_weight()), n_tasks)
+
+
+def score_stored(frequencies: DataFrame, model: Model, min_score: float = SCORE_FLOOR) -> DataFrame:
+    """`score` for frequencies that are cheap to read again, in tasks of a fixed size.
+
+    A task holds a sum for every candidate of its resources. The bytes by which Spark would split
+    the table say little about their number, so the nominees are counted first.
+    """
+    room = F.count_if(_is_strong(min_score)) + _ROOM_OF_FREQUENCY
+    n_tasks = _n_tasks(frequencies, model, room, NOMINEES_PER_TASK)
+    return score(frequencies, model, min_score, n_tasks)
 
 
 def score_fully_normalized(

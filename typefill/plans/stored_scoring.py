@@ -140,7 +140,8 @@ def score_all_resources(
 ) -> DataFrame:
     """Score typed and untyped resources from the store alone. Writes `output/scores`."""
     statistics = store.load(langs)
-    scores = scoring.score(statistics.predicate_frequencies, stored_model(statistics), min_score)
+    model = stored_model(statistics)
+    scores = scoring.score_stored(statistics.predicate_frequencies, model, min_score)
     return store_editions(scores, f"{output}/scores", langs)
 
 
@@ -172,7 +173,8 @@ def export_editions(
 
     def store_scores(group: list[str]) -> tuple[list[str], DataFrame]:
         marks.begin(group)
-        scores = scoring.score(only_editions(statistics.predicate_frequencies, group), model, floor)
+        frequencies = only_editions(statistics.predicate_frequencies, group)
+        scores = scoring.score_stored(frequencies, model, floor)
         return group, store_editions(scores, f"{output}/scores", group)
 
     def publish(group: list[str], scores: DataFrame) -> None:
