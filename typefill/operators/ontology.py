@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from typefill.execution.joins import Lookup
 from typefill.execution.scratch import materialize
+from typefill.execution.task_sizes import count_tasks
 from typefill.graph.closure import transitive_closure
 from typefill.operators.profiles import type_sets
-from typefill.operators.rows import is_complete
+from typefill.operators.rows import complete_assertions, is_complete
 from typefill.operators.statistics import Counts
 from typefill.vocabulary import (
     ACCEPT_THRESHOLD,
@@ -24,6 +25,8 @@ from typefill.vocabulary import (
 SUBCLASS_OF, DISJOINT_WITH, DOMAIN, RANGE = "subclass_of", "disjoint_with", "domain", "range"
 KEPT, WITHDRAWN, IMPLIED = "kept", "withdrawn", "implied"
 
+IMPLIED_PER_TASK = 500_000
+
 _TYPES_PER_SLICE = 16
 
 
@@ -45,15 +48,24 @@ def declarations(axioms: DataFrame) -> DataFrame:
     return domains.union(ranges).toDF("predicate", "type", "outin").distinct()
 
 
-def with_superclasses(pairs: DataFrame, axioms: DataFrame) -> DataFrame:
-    """The distinct pairs and all they imply, with the fewest steps from a given type."""
+def with_superclasses(
+    pairs: DataFrame, axioms: DataFrame, implied_per_task: int = IMPLIED_PER_TASK
+) -> DataFrame:
+    """The distinct pairs and all they imply, with the fewest steps from a given type.
+
+    A task holds all pairs of its resources, and a deep hierarchy makes many of them out of a few
+    bytes. They are therefore counted first, in a pass of their own, to choose the number of tasks.
+    """
     step = F.struct(F.col("superclass").alias("type"), "distance")
     ancestry = Lookup.measure(
         superclasses(axioms).groupBy("type").agg(F.collect_list(step).alias("ancestors"))
     )
     itself = F.array(F.struct("type", F.lit(0).alias("distance")))
+    uses = ancestry.join(complete_assertions(pairs).groupBy("type").count(), ["type"], "left")
+    n_implied = F.col("count") * (1 + F.coalesce(F.array_size("ancestors"), F.lit(0)))
     # Partitioning by resource first keeps the multiplied rows out of any shuffle.
-    given = type_sets(pairs).select(*RESOURCE, F.explode("types").alias("type"))
+    sets = type_sets(pairs).repartition(count_tasks(uses, n_implied, implied_per_task), *RESOURCE)
+    given = sets.select(*RESOURCE, F.explode("types").alias("type"))
     return (
         ancestry.join(given, ["type"], "left")
         .select(*RESOURCE, F.inline(F.coalesce(F.concat(itself, "ancestors"), itself)))
