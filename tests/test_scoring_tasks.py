@@ -1,7 +1,10 @@
 """Scoring from stored statistics takes as many tasks as its candidates need."""
 
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, data_files, sql_of, write_tables
 from typefill.operators import scoring
@@ -26,3 +29,12 @@ def test_an_export_is_scored_in_tasks_of_few_candidates(spark, data_dir, tmp_pat
     assert_matches_sql(lines.toArrow(), data_dir, sql_of(query))
     sizes = [pq.read_metadata(file).num_rows for file in data_files(tmp_path / "out" / "scores")]
     assert sum(sizes) == 1200 and max(sizes) <= 200
+
+
+def test_accepted_pairs_are_scored_in_tasks_of_few_candidates(spark, data_dir):
+    query = inference.accept_untyped
+    with mock.patch.object(scoring, "accept_untyped", wraps=scoring.accept_untyped) as accepting:
+        assert_matches_sql(query(spark, data_dir).toArrow(), data_dir, sql_of(query))
+    tasks = accepting.call_args.args[0].groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 1200 and max(sizes) <= 200

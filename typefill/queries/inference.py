@@ -139,7 +139,7 @@ def accept_untyped(spark: SparkSession, data_dir: str, output: str | None = None
     """Pick from the scores of all resources the confident pairs of the stored untyped ones."""
     statistics = fitted_store(spark, data_dir, output).load()
     model = stored_scoring.stored_model(statistics)
-    scores = scoring.score(statistics.predicate_frequencies, model, ACCEPT_THRESHOLD)
+    scores = scoring.score_stored(statistics.predicate_frequencies, model, ACCEPT_THRESHOLD)
     return scoring.accept_untyped(scores, statistics.untyped_resources).select(PAIR)
 
 
