@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from typefill.execution.joins import SLICE, HotKeys, Lookup, skew_join
-from typefill.execution.scratch import Scratch, Staged, materialize
+from typefill.execution.joins import ROWS_PER_SLICE, Lookup, shuffled
+from typefill.execution.scratch import Scratch, materialize
+from typefill.graph import link_blocks
 from typefill.graph.numbering import Numbering
 from typefill.operators.profiles import endpoints
 
+LINKS_PER_BLOCK = 1_000_000
+
 _STEPS_PER_TABLE = 5
 
 
@@ -18,76 +25,108 @@ def _pool() -> Column:
     return F.xxhash64("lang").bitwiseAND(2**62 - 1).bitwiseOR(-(2**63))
 
 
-def _transitions(
-    scratch: Scratch, nodes: DataFrame, links: Staged, sizes: Lookup, damping: float
-) -> DataFrame:
-    """`(source, target, share)`: the part of its value that a node passes on in one step.
+def _block(node: str, nth_slice: Column, n_blocks: int) -> Column:
+    return ((F.pmod(node, F.lit(n_blocks)) + nth_slice) % n_blocks).cast("int").alias("block")
+
+
+def _placed_nodes(nodes: DataFrame, sizes: Lookup, n_blocks: int, damping: float) -> DataFrame:
+    """Each slice of a node in its block, with the parts of its value that it passes on.
 
     A resource passes the damped part along its links and the rest, or everything if it has no
-    links, to all resources alike: to the pool. As the pool is one unit on every resource, it
-    passes on to each target what all resources together would.
+    links, to all resources alike: to the pool, of which every block has a slice.
     """
-    out_degrees = links.rows.groupBy("source").agg(F.sum("n").alias("out_degree"))
-    along_links = skew_join(links.rows, out_degrees, ["source"], at_most=links.n_rows).select(
-        "lang", "source", "target", (damping * F.col("n") / F.col("out_degree")).alias("share")
-    )
+    size, nth_slice = F.col("size"), F.col("nth_slice")
+    pools = sizes.rows.withColumns({"node": _pool(), "n_slices": F.lit(n_blocks)})
+    is_pool = F.col("node") == _pool()
     rest = F.when(F.col("out_degree").isNull(), 1.0).otherwise(1 - damping)
-    sources = nodes.select("lang", F.col("node").alias("source"))
-    to_pool = sizes.join(sources.join(out_degrees, "source", "left"), ["lang"]).select(
-        "lang", "source", _pool().alias("target"), (rest / F.col("size")).alias("share")
-    )
-    from_resources = scratch.keep(along_links.union(to_pool))
-    from_pool = scratch.keep(
-        from_resources.groupBy(_pool().alias("source"), "target").agg(F.sum("share").alias("share"))
+    return (
+        sizes.join(nodes, ["lang"])
+        .unionByName(pools, allowMissingColumns=True)
+        .withColumn("nth_slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+        .select(
+            _block("node", nth_slice, n_blocks),
+            "node",
+            _pool().alias("pool"),
+            F.when(is_pool, 1 / size).otherwise(0.0).alias("start"),
+            (~is_pool & (nth_slice == 0)).alias("is_home"),
+            F.coalesce(damping / F.col("out_degree"), F.lit(0.0)).alias("per_link"),
+            (rest / size).alias("to_pool"),
+        )
     )
-    return from_resources.drop("lang").union(from_pool)
 
 
-def _iterate(scratch: Scratch, values: DataFrame, transitions: DataFrame, steps: int) -> DataFrame:
-    """Move `(source, value)` along the transitions, which are salted and sorted only once."""
-    slices = scratch.stage(HotKeys.of(transitions, ["source"]).slices)
-    hot = HotKeys(["source"], slices.rows) if slices.n_rows else None
-    key = ["source", SLICE] if hot else ["source"]
-    salted = hot.split(transitions) if hot else transitions
-    fixed = salted.repartition(*key).sortWithinPartitions(*key).persist()
+def _placed_links(links: DataFrame, hubs: Lookup, n_blocks: int) -> DataFrame:
+    """The counted links, each in the block of one slice of its source."""
+    rows = links.groupBy("source", "target").agg(F.count("*").alias("n"))
+    for end in ("source", "target"):
+        joined = hubs.join(rows.withColumn("node", F.col(end)), ["node"], "left")
+        rows = joined.select(*rows.columns, F.coalesce("n_slices", F.lit(1)).alias(f"{end}_slices"))
+    block = _block("source", F.pmod(F.xxhash64("target"), "source_slices"), n_blocks)
+    return rows.select(block, "source", "target", "n", "target_slices")
+
+
+def _iterate(scratch: Scratch, packed: DataFrame, n_blocks: int, steps: int) -> DataFrame:
+    """`(node, importance)` after the steps. The blocks stay in place; only their messages move."""
+    fixed = packed.repartitionById(n_blocks, "block").sortWithinPartitions("block").persist()
+
+    def deliver(messages: DataFrame | None, work: Callable, schema: pa.Schema) -> DataFrame:
+        blocks, columns = fixed.groupBy("block"), from_arrow_schema(schema)
+        if messages is None:
+            return blocks.applyInArrow(lambda block: work(block), columns)
+        inboxes = messages.repartitionById(n_blocks, "block").groupBy("block")
+        return blocks.cogroup(inboxes).applyInArrow(work, columns)
+
     try:
         fixed.count()
+        messages = None
         for step in range(steps):
             if step and step % _STEPS_PER_TABLE == 0:
-                values = scratch.keep(values)
-            values = (
-                fixed.hint("merge")
-                .join(hot.spread(values) if hot else values, key)
-                .groupBy(F.col("target").alias("source"))
-                .agg(F.sum(F.col("share") * F.col("value")).alias("value"))
-            )
-        return materialize(values)
+                messages = scratch.keep(messages)
+            messages = deliver(messages, link_blocks.send, link_blocks.MESSAGES)
+        return materialize(deliver(messages, link_blocks.values, link_blocks.VALUES))
     finally:
         fixed.unpersist()
 
 
 def pagerank(
-    edges: DataFrame, assertions: DataFrame, steps: int = 20, damping: float = 0.85
+    edges: DataFrame,
+    assertions: DataFrame,
+    steps: int = 20,
+    damping: float = 0.85,
+    links_per_block: int = LINKS_PER_BLOCK,
 ) -> DataFrame:
     """`(lang, resource, is_typed, importance)`; the importances of an edition sum to 1.
 
     Repeated links and self-loops count, and resources without outgoing links share their value
     among all. A resource's value is held as its own part plus the pool of its edition, which
-    makes a step one join and one aggregation, with no totals to gather in between.
+    makes a step one shuffle, with no totals to gather in between. A task holds one block of about
+    `links_per_block` links, and the links of a hub are spread over several blocks.
     """
+    spark, out_degree = edges.sparkSession, F.col("out_degree")
     numbering = Numbering.of(endpoints(edges, assertions))
-    nodes = numbering.nodes.rows
-    sizes = Lookup.measure(nodes.groupBy("lang").agg(F.count("*").alias("size")))
-    pools = sizes.reduced(lambda table: table.withColumn("source", _pool()))
-    start = pools.rows.select("source", (1 / F.col("size")).alias("value"))
-    counted = numbering.links(edges).groupBy("lang", "source", "target")
-    with Scratch(edges.sparkSession) as scratch:
-        links = scratch.stage(counted.agg(F.count("*").alias("n")))
-        transitions = _transitions(scratch, nodes, links, sizes, damping)
-        values = _iterate(scratch, start, transitions, steps)
-
-    pooled = pools.join(values, ["source"]).select("lang", F.col("value").alias("pooled"))
-    own = nodes.join(values.withColumnRenamed("source", "node"), "node", "left")
-    importance = (F.col("pooled") + F.coalesce("value", F.lit(0.0))).alias("importance")
-    joined = Lookup.measure(pooled).join(own, ["lang"])
-    return joined.select("lang", "resource", "is_typed", importance)
+    resources, links = numbering.nodes.rows, numbering.links(edges)
+    out_degrees = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("out_degree"))
+    with Scratch(spark) as scratch:
+        sizes = Lookup.measure(resources.groupBy("lang").agg(F.count("*").alias("size")), scratch)
+        degrees = scratch.stage(
+            resources.select("lang", "node").join(shuffled(out_degrees), "node", "left"),
+            n_links=F.coalesce(F.sum(out_degree), F.lit(0)),
+        )
+        n_cores = spark.sparkContext.defaultParallelism
+        n_blocks = max(degrees.measures["n_links"] // links_per_block + 1, n_cores)
+        per_slice = int(spark.conf.get(ROWS_PER_SLICE[0], str(ROWS_PER_SLICE[1])))
+        n_slices = F.least(F.ceil(F.coalesce(out_degree, F.lit(1)) / per_slice), F.lit(n_blocks))
+        nodes = degrees.rows.withColumn("n_slices", n_slices)
+        hubs = Lookup.measure(nodes.where(n_slices > 1).select("node", "n_slices"), scratch)
+        packed = (
+            _placed_nodes(nodes, sizes, n_blocks, damping)
+            .groupBy("block")
+            .cogroup(_placed_links(links, hubs, n_blocks).groupBy("block"))
+            .applyInArrow(
+                lambda members, leaving: link_blocks.pack(members, leaving, n_blocks),
+                from_arrow_schema(link_blocks.BLOCKS),
+            )
+        )
+        values = _iterate(scratch, packed, n_blocks, steps)
+    joined = resources.join(shuffled(values), "node")
+    return joined.select("lang", "resource", "is_typed", "importance")
