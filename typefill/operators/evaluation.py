@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from typefill.functions import buckets
-from typefill.operators.profiles import assertions_of, typed
+from typefill.functions.tuning import sort_prefix
+from typefill.operators.profiles import typed
 from typefill.operators.scoring import score
 from typefill.operators.statistics import Counts, Model
 from typefill.vocabulary import ACCEPT_THRESHOLD, PAIR, RESOURCE, SCORE_FLOOR
@@ -20,9 +21,26 @@ DEFAULT_PERCENT = round(ACCEPT_THRESHOLD * 100)
 
 
 def with_truth(scores: DataFrame, tested: DataFrame) -> DataFrame:
-    """Test pairs from scores and the profiles of the tested resources."""
-    truth = assertions_of(tested).select(*PAIR, F.lit(True).alias("is_true"))
-    return scores.select(*PAIR, "score").join(truth, PAIR, "full").fillna({"is_true": False})
+    """Test pairs from scores and the profiles of the tested resources.
+
+    The two meet as one row per resource, on the columns by which the vote was partitioned. The
+    scores thus stay where they were computed, and a resource travels once for all its types.
+    """
+    owner = [column for column in scores.columns if column in tested.columns]
+    by_type = F.map_from_entries(F.collect_list(F.struct("type", "score"))).alias("scores")
+    found = scores.groupBy(sort_prefix("resource"), *owner).agg(by_type).drop("sort_prefix")
+    truth = tested.select(*owner, F.col("types.type").alias("asserted"))
+    asserted = F.coalesce("asserted", F.array())
+    scored = F.coalesce(F.map_keys("scores"), F.array())
+    return (
+        found.join(truth, owner, "full")
+        .withColumn("type", F.explode(F.array_union(asserted, scored)))
+        .select(
+            *PAIR,
+            F.try_element_at("scores", "type").alias("score"),
+            F.array_contains(asserted, F.col("type")).eqNullSafe(True).alias("is_true"),
+        )
+    )
 
 
 def held_out(profiles: DataFrame) -> DataFrame:
