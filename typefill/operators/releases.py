@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typefill.execution.joins import skew_join
-from typefill.execution.scratch import stage
+from typefill.execution.key_filter import KeyFilter
+from typefill.execution.scratch import materialize, stage
 from typefill.operators.changes import ADD, DELETE
 from typefill.operators.statistics import Counts
 from typefill.vocabulary import EDGE, EDITION, END, PAIR
@@ -33,9 +34,13 @@ def _on_one_side(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
 
 
 def link_changes(old_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
-    """The links that a dump adds, and those it drops from the subjects that it covers."""
-    changed = stage(_on_one_side(old_edges.select(EDGE), new_edges.select(EDGE), EDGE))
-    covered = new_edges.select("lang", "subject").distinct()
+    """The links that a dump adds, and those it drops from the subjects that it covers.
+
+    Nearly all old links of other subjects are passed over as they are read, before the comparison.
+    """
+    covered = materialize(new_edges.select("lang", "subject").distinct())
+    comparable, _ = KeyFilter.of(covered).split(old_edges.select(EDGE))
+    changed = stage(_on_one_side(comparable, new_edges.select(EDGE), EDGE))
     return skew_join(changed.rows, covered, ["lang", "subject"], "left_semi", changed.n_rows)
 
 
