@@ -45,10 +45,16 @@ class KeyFilter:
         by_word = keys.groupBy(_word(on, n_words).alias("_word"))
         return cls(on, n_words, by_word.agg(F.bit_or(_bits(on)).alias("_bits")))
 
+    def mark(self, rows: DataFrame, name: str, on: list[str] | None = None) -> DataFrame:
+        """Add the column `name`: whether a row is a candidate, by the key in the columns `on`."""
+        on = on or self.on
+        placed = rows.withColumn("_word", _word(on, self.n_words))
+        joined, bits = placed.join(F.broadcast(self.words), "_word", "left"), _bits(on)
+        is_candidate = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        return joined.select(*rows.columns, is_candidate.alias(name))
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The candidates and the rows that certainly have none of the keys, both unshuffled."""
-        placed = rows.withColumn("_word", _word(self.on, self.n_words))
-        marked, bits = placed.join(F.broadcast(self.words), "_word", "left"), _bits(self.on)
-        is_candidate = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        marked, is_candidate = self.mark(rows, "_is_candidate"), F.col("_is_candidate")
         candidates, others = marked.where(is_candidate), marked.where(~is_candidate)
         return candidates.select(rows.columns), others.select(rows.columns)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typefill.execution.joins import Lookup
+from typefill.execution.key_filter import KeyFilter
+from typefill.execution.scratch import materialize
 from typefill.graph.chains import follow_chains
 from typefill.operators.rows import is_complete
 from typefill.vocabulary import RESOURCE
@@ -44,3 +47,20 @@ def replace_aliases(rows: DataFrame, columns: Sequence[str], aliases: Lookup) ->
         joined = aliases.join(rows.withColumn("alias", F.col(column)), ["lang", "alias"], "left")
         rows = joined.withColumn(column, F.coalesce("final_target", column)).select(rows.columns)
     return rows
+
+
+def alias_filter(aliases: Lookup) -> KeyFilter:
+    """A stored filter for `split_by_aliases`, which is small however many aliases there are."""
+    known = KeyFilter.of(aliases.rows.select("lang", "alias"))
+    return replace(known, words=materialize(known.words))
+
+
+def split_by_aliases(
+    rows: DataFrame, columns: Sequence[str], known: KeyFilter
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may hold an alias in these columns and those that cannot, both unshuffled."""
+    marked, may_hold = rows, F.lit(False)
+    for column in columns:
+        marked = known.mark(marked, f"_{column}_is_candidate", ["lang", column])
+        may_hold |= F.col(f"_{column}_is_candidate")
+    return marked.where(may_hold).select(rows.columns), marked.where(~may_hold).select(rows.columns)

@@ -45,9 +45,18 @@ def end_frequencies(edges: DataFrame, outin: int) -> DataFrame:
     return counted.select(*RESOURCE, "predicate", F.lit(outin), "count").toDF(*RESOURCE, *END, "tf")
 
 
-def assertion_counts(assertions: DataFrame, copies: str | None = None) -> DataFrame:
-    """`(lang, resource, type, copies)`. `copies` names a column that weights the rows."""
-    return complete_assertions(assertions).groupBy(PAIR).agg(_n_rows(copies).alias("copies"))
+def assertion_counts(
+    assertions: DataFrame, copies: str | None = None, are_distinct: bool = False
+) -> DataFrame:
+    """`(lang, resource, type, copies)`. `copies` names a column that weights the rows.
+
+    With `are_distinct` the caller promises that no pair comes twice, which spares the shuffle.
+    """
+    complete = complete_assertions(assertions)
+    if are_distinct:
+        weight = F.lit(1) if copies is None else F.col(copies)
+        return complete.select(*PAIR, weight.cast("long").alias("copies"))
+    return complete.groupBy(PAIR).agg(_n_rows(copies).alias("copies"))
 
 
 def _by_resource(frequencies: DataFrame, counted_assertions: DataFrame) -> DataFrame:
@@ -81,17 +90,19 @@ def sum_profiles(frequencies: DataFrame, counted_assertions: DataFrame) -> DataF
 
 
 def resource_profiles(
-    edges: DataFrame, assertions: DataFrame, copies: str | None = None
+    edges: DataFrame, assertions: DataFrame, copies: str | None = None, are_distinct: bool = False
 ) -> DataFrame:
     """The profiles of a graph, as a lazy plan."""
     return gather_profiles(
-        predicate_frequencies(edges, copies), assertion_counts(assertions, copies)
+        predicate_frequencies(edges, copies), assertion_counts(assertions, copies, are_distinct)
     )
 
 
-def build_profiles(edges: DataFrame, assertions: DataFrame, copies: str | None = None) -> DataFrame:
+def build_profiles(
+    edges: DataFrame, assertions: DataFrame, copies: str | None = None, are_distinct: bool = False
+) -> DataFrame:
     """The profiles of a graph as a scratch table, so that each input is read only once."""
-    return materialize(resource_profiles(edges, assertions, copies))
+    return materialize(resource_profiles(edges, assertions, copies, are_distinct))
 
 
 def untyped(profiles: DataFrame) -> DataFrame:

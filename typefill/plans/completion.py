@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typefill.execution.scratch import Scratch
-from typefill.graph.redirects import alias_lookup, replace_aliases
+from typefill.graph.redirects import alias_filter, alias_lookup, replace_aliases, split_by_aliases
 from typefill.operators import scoring
 from typefill.operators.ingest import unescape_iris
 from typefill.operators.profiles import resource_profiles
@@ -82,12 +82,17 @@ def clean_graph(
 ) -> tuple[DataFrame, DataFrame]:
     """Decode escapes, replace aliases and drop repeats; `output` becomes a folder of tables."""
     aliases = alias_lookup(unescape_iris(redirects, ["resource", "redirects_to"]))
+    known = None if aliases.is_small else alias_filter(aliases)
 
     def clean(rows: DataFrame, resource_columns: list[str]) -> DataFrame:
         decoded = unescape_iris(rows, rows.drop("lang").columns)
+        if known is None:
+            return replace_aliases(decoded, resource_columns, aliases).distinct()
+        # Aliases too many to broadcast cost a shuffle for each column, which most rows can skip.
+        candidates, others = split_by_aliases(decoded, resource_columns, known)
         # Copies of one row would all meet in one task of a shuffled join.
-        unique = decoded if aliases.is_small else decoded.distinct()
-        return replace_aliases(unique, resource_columns, aliases).distinct()
+        replaced = replace_aliases(candidates.distinct(), resource_columns, aliases)
+        return replaced.unionByName(others).distinct()
 
     return conversion.store_graph(
         clean(complete_edges(edges).select(EDGE), ["subject", "object"]),

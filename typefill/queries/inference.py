@@ -221,7 +221,7 @@ def complete_types_after_cleaning(
         read_table(spark, data_dir, "resource_redirects"),
         f"{output_folder(spark, output)}/cleaned",
     )
-    return scoring.infer_types(build_profiles(*cleaned))
+    return scoring.infer_types(build_profiles(*cleaned, are_distinct=True))
 
 
 COMPLETE_TYPES_AFTER_CLEANING_SQL = f"""
